@@ -1,0 +1,77 @@
+"""Small files such as markers and reports, on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """Join path segments. ``pathlib`` would collapse the double slash of a URI."""
+    return "/".join((str(folder).rstrip("/"), *names))
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of a folder's entries; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches anything."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, replacing its content if it exists."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a file that appears with its whole content or not at all."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    draft = child(location.getParent().toString(), f".draft-{uuid4().hex}")
+    write_text(spark, draft, text)
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"Could not create {path}")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new, uniquely named folder under ``parent`` that goes away when the application ends."""
+    path = child(parent, f"{label}-{uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

@@ -1,0 +1,45 @@
+"""Intermediate results, kept on the storage all executors share so that losing one costs nothing."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from pathlib import Path
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
+
+from platewise.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*])?")
+_setup = Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _setup:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+    return context.getCheckpointDir()
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not _SINGLE_PROCESS_MASTER.fullmatch(spark.sparkContext.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return files.create_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri(), "platewise")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that lasts as long as the application."""
+    return files.create_temporary_folder(spark, shared_folder(spark), label)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage. Select the needed columns first: all are stored."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
