@@ -85,8 +85,8 @@ class TreeModel:
         @F.arrow_udf("double")
         def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             score = kernels.Scorer(kernels.link_trees(nodes))
-            for batch in batches:
-                yield pa.array(score(kernels.to_numpy(batch)))
+            for inputs in map(kernels.to_numpy, batches):
+                yield pa.array(score(inputs, [range(len(inputs))])[0])
 
         return predict(*self._kernel_inputs())
 
@@ -109,7 +109,7 @@ class TreeModel:
         def predict_each(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             score = kernels.Scorer(kernels.link_trees(nodes))
             for inputs in map(kernels.to_numpy, batches):
-                yield kernels.to_lists([score([inputs[index] for index in chosen]) for chosen in selections])
+                yield kernels.to_lists(score(inputs, selections))
 
         return predict_each(*columns)
 
@@ -120,8 +120,8 @@ class TreeModel:
         @F.arrow_udf("array<double>")
         def attribute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             explain = kernels.Explainer(kernels.link_trees(nodes), slots)
-            for batch in batches:
-                yield kernels.to_lists(explain(kernels.to_numpy(batch)))
+            for inputs in map(kernels.to_numpy, batches):
+                yield kernels.to_lists(explain(inputs))
 
         return attribute(*self._kernel_inputs())
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 _WORD = 64
 _TREES_PER_BLOCK = 128
-_ROWS_PER_PASS = 512
+_ROWS_PER_PASS = 128
 _MAX_TABULATED_DEPTH = 7
 
 
@@ -85,17 +85,21 @@ class Scorer:
         starts = range(0, len(roots), _TREES_PER_BLOCK)
         self._blocks = [self._index(roots[start : start + _TREES_PER_BLOCK]) for start in starts]
 
-    def __call__(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
-        predictions = np.zeros(len(inputs[0]))
+    def __call__(self, columns: Sequence[np.ndarray], scenarios: Sequence[Sequence[int]]) -> np.ndarray:
+        """One array of predictions per scenario, which says for each input the column to take it from."""
+        predictions = np.zeros((len(scenarios), len(columns[0])))
         for all_leaves, leaf_values, tables in self._blocks:
-            bins = [(np.searchsorted(edges, inputs[source]), table) for source, (edges, table) in tables.items()]
+            in_use = {scenario[source]: tables[source] for scenario in scenarios for source in tables}
+            bins = {column: np.searchsorted(edges, columns[column]) for column, (edges, _) in in_use.items()}
             word_starts = np.arange(len(all_leaves)) * (_WORD + 1)
-            for start in range(0, len(predictions), _ROWS_PER_PASS):
+            for start in range(0, len(columns[0]), _ROWS_PER_PASS):
                 rows = slice(start, start + _ROWS_PER_PASS)
-                reached = np.tile(all_leaves, (len(predictions[rows]), 1))
-                for row_bins, table in bins:
-                    reached &= table.take(row_bins[rows], axis=0)
-                predictions[rows] += leaf_values.take(word_starts + np.bitwise_count(reached - 1)).sum(axis=1)
+                allowed = {column: table.take(bins[column][rows], axis=0) for column, (_, table) in in_use.items()}
+                for totals, scenario in zip(predictions[:, rows], scenarios):
+                    reached = np.tile(all_leaves, (len(totals), 1))
+                    for source in tables:
+                        reached &= allowed[scenario[source]]
+                    totals += leaf_values.take(word_starts + np.bitwise_count(reached - 1)).sum(axis=1)
         return predictions
 
     @staticmethod

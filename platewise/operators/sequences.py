@@ -28,28 +28,29 @@ def with_running_totals(
 ) -> DataFrame:
     """Add sums within each group: ``running`` up to and including the row, ``overall`` over the group.
 
-    ``order`` must be unique within a group. Rows are range-partitioned on group and order, so a hot group
-    spans as many pieces as it needs. An empty ``by`` makes the table one group.
+    ``order`` must be unique within a group, and amounts must not be null. Rows are range-partitioned on group
+    and order, so a hot group spans as many pieces as it needs. An empty ``by`` makes the table one group.
     """
     overall = overall or {}
     group = list(by) or [_WHOLE_TABLE]
     ranged = frame.repartitionByRange(*by, *order).withColumn(_PIECE, F.spark_partition_id())
-    # Range boundaries come from a sample. Storing the rows fixes them for both readers below.
+    # Range boundaries come from a sample. Storing the rows fixes them for every reader and every retry.
     pieces = materialize(ranged if by else ranged.withColumn(_WHOLE_TABLE, F.lit(0)))
+    n_pieces = max(pieces.rdd.getNumPartitions(), 1)
 
-    carried = _carried_over_cuts(pieces, group, running, overall)
-    same_piece = [pieces[name].eqNullSafe(carried[f"_of_{name}"]) for name in (*group, _PIECE)]
     piece = Window.partitionBy(*group, _PIECE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {
-        name: F.sum(amount).over(window) + F.coalesce(carried[f"_carried_{name}"], F.lit(0))
-        for amounts, window in ((running, so_far), (overall, throughout))
-        for name, amount in amounts.items()
-    }
-    # Only the first and last group of a piece can cross a cut, so this broadcasts two rows per piece.
-    joined = pieces.join(F.broadcast(carried), same_piece, "left")
-    return joined.withColumns(sums).select(*frame.columns, *sums)
+    sums = {name: F.sum(amount).over(so_far) for name, amount in running.items()}
+    sums |= {name: F.sum(amount).over(throughout) for name, amount in overall.items()}
+    summed = pieces.repartitionById(n_pieces, _PIECE).withColumns(sums)
+    if n_pieces > 1:
+        # Only the first and last group of a piece can cross a cut, so this broadcasts two rows per piece.
+        carried = F.broadcast(_carried_over_cuts(pieces, group, running, overall))
+        same_piece = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*group, _PIECE)]
+        with_carry = {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}
+        summed = summed.join(carried, same_piece, "left").withColumns(with_carry)
+    return summed.select(*frame.columns, *sums)
 
 
 def _carried_over_cuts(
@@ -111,6 +112,10 @@ def with_next_value(
     Groups are cut every ``piece_span`` steps of the first, integer, order column. The last row of a piece
     takes its successor from a lookup that lists only the groups that were cut.
     """
+    # Usually nothing needs cutting, which Parquet statistics answer without a row being read.
+    if frame.where(~F.col(order[0]).between(0, piece_span - 1)).isEmpty():
+        return frame.withColumn(name, F.lead(value).over(Window.partitionBy(*by).orderBy(*order)))
+
     pieces = materialize(frame.withColumn(_PIECE, F.floor(F.col(order[0]) / piece_span)))
     handovers = (
         pieces.groupBy(*by, _PIECE)

@@ -12,10 +12,12 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from platewise.functions.numeric import add_up
 from platewise.schema import ddl
+from platewise.sources import files
 from platewise.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.platewise.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+_SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -60,7 +62,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def leaves_cores_idle(frame: DataFrame) -> bool:
+    """Whether a frame's files are too small for Spark to cut them into a split per core."""
+    spark, inputs = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return 0 < len(inputs) < cores and sum(files.size(spark, uri) for uri in inputs) < cores * _SMALLEST_SPLIT
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a table stored in few files, ahead of work that is heavy per row."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+    """Give every core a share of a small table, ahead of work that is heavy per row. A large one stays put."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(frame) else frame

@@ -35,17 +35,21 @@ def cluster_batters(rates: DataFrame, n_clusters: int = 4, n_starts: int = 4, se
     A ``cluster`` is named after its lowest batter id, so names do not depend on the seed. ``distance`` is
     how far the batter lies from the mean of its members.
     """
-    points = materialize(rates.sortWithinPartitions("batter").withColumn("features", array_to_vector(F.array(*RATES))))
-    if points.isEmpty():
-        return rates.withColumns({"cluster": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
-
-    starts = [KMeans(k=n_clusters, seed=seed + start, initSteps=5, maxIter=300, tol=1e-5) for start in range(n_starts)]
-    models = run_concurrently(rates.sparkSession, [partial(start.fit, points) for start in starts])
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    centers = assigned.groupBy("prediction").agg(
+    points = materialize(rates.sortWithinPartitions("batter"))
+    assigned = _assign(points, n_clusters, range(seed, seed + n_starts))
+    centers = assigned.groupBy("group").agg(
         F.min("batter").alias("cluster"), *(F.avg(name).alias(f"mean_{name}") for name in RATES)
     )
     distance = F.sqrt(add_up((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in RATES))
     # There are at most ``n_clusters`` centers.
-    with_centers = assigned.join(F.broadcast(centers), "prediction")
-    return with_centers.select(*rates.columns, "cluster", distance.alias("distance"))
+    return assigned.join(F.broadcast(centers), "group").select(*rates.columns, "cluster", distance.alias("distance"))
+
+
+def _assign(points: DataFrame, n_clusters: int, seeds: range) -> DataFrame:
+    """Add each batter's ``group``. With no more distinct points than clusters, every point is its own."""
+    if points.select(*RATES).distinct().count() <= n_clusters:
+        return points.withColumn("group", F.array(*RATES))
+    vectors = points.withColumn("features", array_to_vector(F.array(*RATES)))
+    starts = [KMeans(k=n_clusters, seed=seed, initSteps=5, maxIter=300, predictionCol="group") for seed in seeds]
+    models = run_concurrently(points.sparkSession, [partial(start.fit, vectors) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

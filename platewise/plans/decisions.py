@@ -185,7 +185,9 @@ def decision_features(
 
 def features_from_raw(raw: DataFrame, expectancy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean a raw feed and build its feature table, without storing the full clean table in between."""
-    return decision_features(materialize(feature_sources(clean_pitches(raw), keep)), expectancy, raw, keep)
+    clean = feature_sources(clean_pitches(raw), keep)
+    # Without the feed's run values the rows are checkpointed later, once they have been given theirs.
+    return decision_features(materialize(clean) if "delta_run_exp" in raw.columns else clean, expectancy, raw, keep)
 
 
 def project_features(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

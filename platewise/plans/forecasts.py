@@ -22,7 +22,7 @@ from platewise.sources.workspace import materialize
 VALUE_INPUTS = Inputs(numeric=("plate_x", "plate_z", *COUNT), categorical=("pitch_type",))
 
 # Single run values are mostly noise, so their trees are few, shallow and large-leaved.
-VALUE_SETTINGS = BoostingSettings(n_trees=30, learning_rate=0.2, max_depth=4, max_bins=64, min_leaf_rows=100)
+VALUE_SETTINGS = BoostingSettings(n_trees=30, learning_rate=0.2, max_depth=4, max_bins=64, min_leaf_rows=300)
 
 
 def learned_action_values(bucketed: DataFrame, settings: BoostingSettings = VALUE_SETTINGS) -> DataFrame:
@@ -55,10 +55,13 @@ def infer_pitch_types(raw: DataFrame, n_trees: int = 24, max_depth: int = 9, see
     examples = pitches.where(is_example)
     readings = fit_encoding(examples, Inputs(numeric=MEASUREMENTS))
     types = fit_encoding(examples, Inputs(categorical=("pitch_type",))).encoding
+    # At least three classes are declared: a binary MLlib model holds on to the session and cannot be shipped.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(types.slots), 3)}}
+    label = types.compact("pitch_type").cast("double").alias("label", metadata=classes)
 
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, maxBins=64, minInstancesPerNode=10, featureSubsetStrategy="0.8", seed=seed
-    ).fit(training_set(examples, readings, types.compact("pitch_type").cast("double").alias("label")))
+    ).fit(training_set(examples, readings, label))
     unknown = pitches.where(~is_example).withColumn("features", training_vector(readings.encoding))
     return forest.transform(unknown).select(
         *PITCH_KEY,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,16 @@ SEASON_RANGES: tuple[DateRange, ...] = (
 )
 
 
-def in_date_range(pitches: DataFrame, first_day: str | date, last_day: str | date) -> DataFrame:
-    """The pitches played in a range, ends included. A ``season`` column is used to prune partitions."""
-    first, last = date.fromisoformat(str(first_day)), date.fromisoformat(str(last_day))
+def in_date_ranges(pitches: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
+    """The pitches played in any of the ranges, ends included, from one scan.
+
+    A table partitioned by ``season`` is pruned to the years involved.
+    """
+    days = [[date.fromisoformat(str(day)) for day in ends] for ends in ranges]
     if "season" in pitches.columns:
-        pitches = pitches.where(F.col("season").between(first.year, last.year))
-    return pitches.where(F.col("game_date").between(first, last))
+        years = {year for first, last in days for year in range(first.year, last.year + 1)}
+        pitches = pitches.where(F.col("season").isin(years))
+    return pitches.where(reduce(or_, (F.col("game_date").between(*ends) for ends in days), F.lit(False)))
 
 
 def append_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -36,12 +41,9 @@ def append_tables(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def select_seasons(pitches: DataFrame, ranges: Sequence[DateRange] = SEASON_RANGES) -> DataFrame:
-    """The uncleaned pitches of each range, appended and tagged with their ``season``."""
-    if not ranges:
-        raise ValueError("At least one date range is needed")
-    selected = append_tables(in_date_range(pitches, *days) for days in ranges)
+    """The uncleaned pitches of the ranges, tagged with their ``season``."""
     rest = [f"`{name}`" for name in pitches.columns if name not in ("row_id", "season")]
-    return nans_to_nulls(selected).select("row_id", season().alias("season"), *rest)
+    return nans_to_nulls(in_date_ranges(pitches, ranges)).select("row_id", season().alias("season"), *rest)
 
 
 def latest_season(pitches: DataFrame) -> int | None:

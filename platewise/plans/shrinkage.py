@@ -118,14 +118,17 @@ def _refine(estimates: DataFrame, pool: Pool) -> DataFrame:
     key = ["action", *pool.columns, *(("g_x", "g_z") if pool.nearby else ())]
     residuals = materialize(_pooled_residuals(estimates, key, pool.nearby))
 
-    # Method of moments: the signal is what the pools' residuals vary by beyond their sampling noise.
+    # The signal is what the pools' residuals vary by beyond their sampling noise. Weighting by the root of the
+    # precision keeps a few crowded pools from deciding it alone.
     precision = F.coalesce("pool_precision", F.lit(0.0))
-    excess = weighted_mean(F.col("residual") ** 2 - 1 / precision, precision)
+    excess = weighted_mean(F.col("residual") ** 2 - 1 / precision, F.sqrt(precision))
     signals = residuals.groupBy("action").agg(F.greatest(excess, F.lit(0.0)).alias("signal"))
     doubt = 1 / (1 + F.col("signal") * precision)
+    # Adjacent cells share only part of their error, so a neighbourhood removes less of it.
+    error_left = doubt if pool.nearby else doubt**2
     updates = {
         "estimate": F.col("estimate") + (1 - doubt) * F.coalesce("residual", F.lit(0.0)),
-        "uncertainty": doubt**2 * F.col("uncertainty") + doubt * F.col("signal"),
+        "uncertainty": error_left * F.col("uncertainty") + doubt * F.col("signal"),
     }
     # There is one signal per action.
     pooled = estimates.join(broadcast_if_small(residuals), key, "left").join(F.broadcast(signals), "action", "left")

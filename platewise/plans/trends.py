@@ -5,15 +5,14 @@ The input is ``decisions.rated_pitches`` with ``batter`` and, for the ordered re
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.numeric import add_up, correlation, per_100, weighted_mean
+from platewise.functions.numeric import correlation, per_100, weighted_mean
 from platewise.functions.pitch import season
+from platewise.operators.resampling import resampled_means
 from platewise.operators.sequences import with_position, with_running_totals, with_trailing_mean
 from platewise.operators.sizing import as_lookup, broadcast_if_small
 from platewise.plans.rankings import MIN_PITCHES
@@ -23,9 +22,6 @@ from platewise.sources.workspace import materialize
 FORM_WINDOW = 200
 RELIABILITY_THRESHOLDS = (100, 250, 500, 1000)
 
-# P(X <= k) for a Poisson variable of mean 1. What lies beyond the last entry is about one in ten million.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
-
 
 def season_over_season(rated: DataFrame) -> DataFrame:
     """Each batter's advantage over that season's league, and its change from the year just before."""
@@ -79,27 +75,18 @@ def split_half_reliability(rated: DataFrame, thresholds: Sequence[int] = RELIABI
 
 
 def bootstrap_regret(
-    rated: DataFrame, min_pitches: int = MIN_PITCHES, n_resamples: int = 250, seed: int = 42
+    rated: DataFrame, min_pitches: int = MIN_PITCHES, n_resamples: int = 400, seed: int = 42
 ) -> DataFrame:
-    """A standard error and 95% interval for each qualified batter's regret. Also needs ``row_id``.
-
-    This is the Poisson bootstrap: a pitch enters each resample a Poisson(1) number of times, so no batter's
-    rows ever have to meet. The draws are hashes of the row id, which makes retries and reruns agree.
-    """
+    """A standard error and 95% interval for each qualified batter's regret. Also needs ``row_id``."""
+    pitches = rated.select("batter", "row_id", per_100(LABEL).alias("regret"))
     batters = materialize(
-        rated.groupBy("batter")
-        .agg(F.count("*").alias("n_pitches"), per_100(F.avg(LABEL)).alias("regret_per100"))
+        pitches.groupBy("batter")
+        .agg(F.count("*").alias("n_pitches"), F.avg("regret").alias("regret_per100"))
         .where(F.col("n_pitches") >= min_pitches)
     )
-    uniform = F.xxhash64(F.lit(seed), "row_id", "resample") / 2.0**64 + 0.5
-    times_drawn = add_up((F.col("uniform") > step).cast("int") for step in _POISSON_CDF)
+    qualified = pitches.join(broadcast_if_small(batters.select("batter")), "batter", "left_semi")
     intervals = (
-        rated.join(broadcast_if_small(batters.select("batter")), "batter", "left_semi")
-        .select("batter", "row_id", LABEL, F.explode(F.sequence(F.lit(1), F.lit(n_resamples))).alias("resample"))
-        .withColumn("uniform", uniform)
-        .withColumn("times", times_drawn)
-        .groupBy("batter", "resample")
-        .agg(per_100(weighted_mean(LABEL, "times")).alias("mean"))
+        resampled_means(qualified, "batter", "regret", "row_id", n_resamples, seed)
         .groupBy("batter")
         .agg(
             F.stddev("mean").alias("std_error"),

@@ -31,7 +31,7 @@ FEED = f"(SELECT * {without_nan(*MEASUREMENTS, 'delta_run_exp', 'launch_speed')}
 def scan_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitches from the first default season's opening day to the last one's closing day."""
     first_day, last_day = seasons.SEASON_RANGES[0][0], seasons.SEASON_RANGES[-1][1]
-    selected = seasons.in_date_range(load(spark, data_dir, PITCHES), first_day, last_day)
+    selected = seasons.in_date_ranges(load(spark, data_dir, PITCHES), [(first_day, last_day)])
     return nans_to_nulls(selected.select("row_id", *PITCH_COLUMNS))
 
 
@@ -56,8 +56,9 @@ WHERE game_date BETWEEN '2022-03-31' AND '2022-10-15'
 
 
 def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pitch columns of the default seasons appended by name, copies included."""
-    return seasons.select_seasons(load(spark, data_dir, PITCHES).select("row_id", *PITCH_COLUMNS))
+    """The default seasons, selected one by one and appended by column name, copies included."""
+    feed = load(spark, data_dir, PITCHES).select("row_id", *PITCH_COLUMNS)
+    return seasons.append_tables(seasons.select_seasons(feed, [days]) for days in seasons.SEASON_RANGES)
 
 
 UNION_SEASONS_SQL = f"SELECT row_id, season, {PITCH_FIELDS} FROM ({LOAD_SEASONS_SQL})"

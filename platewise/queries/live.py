@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +18,21 @@ from platewise.queries.feed import FEED, IN_BOUNDS, IS_FIRST_COPY, KEY, PITCH_FI
 from platewise.queries.revised import LATEST_REVISIONS
 from platewise.queries.standings import PREDICTED
 from platewise.queries.values import BUCKET_VALUES_SQL, BUCKETED, rated_sql
-from platewise.schema import FEATURES, PITCHES, REVISIONS
+from platewise.schema import FEATURES, PITCH_COLUMNS, PITCHES, REVISIONS
 from platewise.sources.tables import load
 from platewise.sources.workspace import materialize, scratch_folder
 from platewise.streaming import aggregates, pitches
 from platewise.streaming.runner import replay
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(load(spark, data_dir, PITCHES), PITCHES, "received_at")
+def _replayed(raw: DataFrame, columns: Iterable[str] = PITCH_COLUMNS) -> DataFrame:
+    return replay(raw.select("row_id", "received_at", *columns), "received_at")
 
 
 def stream_clean_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table as the streaming feed leaves it, with gaps filled from the feature table's medians."""
-    folder = scratch_folder(spark, "live")
-    pitches.maintain_clean_pitches(_feed(spark, data_dir), load(spark, data_dir, FEATURES), folder).awaitTermination()
+    feed, folder = _replayed(load(spark, data_dir, PITCHES)), scratch_folder(spark, "live")
+    pitches.maintain_clean_pitches(feed, load(spark, data_dir, FEATURES), folder).awaitTermination()
     return pitches.read_clean_pitches(spark, folder)
 
 
@@ -47,8 +49,8 @@ FROM winners LEFT JOIN history USING (pitch_type) WHERE pitch_type IS NOT NULL
 
 def stream_bucket_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket values as the streaming feed leaves them."""
-    folder = scratch_folder(spark, "live")
-    pitches.maintain_bucket_values(_feed(spark, data_dir), folder).awaitTermination()
+    feed, folder = _replayed(load(spark, data_dir, PITCHES), pitches.VALUE_COLUMNS), scratch_folder(spark, "live")
+    pitches.maintain_bucket_values(feed, folder).awaitTermination()
     return pitches.read_bucket_values(spark, folder)
 
 
@@ -63,7 +65,7 @@ def stream_game_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ActionValues.estimate(bucketed.where(season() < F.lit(year)))
     # Whole games are replayed, so that a copy dated in another year still competes for its pitch.
     games = as_lookup(raw.where(season() == F.lit(year)).select("game_pk").distinct())
-    feed = replay(raw.join(games, "game_pk", "left_semi"), PITCHES, "received_at")
+    feed = _replayed(raw.join(games, "game_pk", "left_semi"), [*pitches.VALUE_COLUMNS, "game_date", "batter"])
     pitches.maintain_game_feedback(feed, values, year, folder).awaitTermination()
     return pitches.read_game_feedback(spark, folder)
 
@@ -80,8 +82,8 @@ WHERE NOT is_history GROUP BY game_pk, batter
 
 def stream_half_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every half-inning's runs and path of states, assembled from the streaming feed."""
-    folder = scratch_folder(spark, "live")
-    pitches.maintain_half_innings(_feed(spark, data_dir), folder).awaitTermination()
+    feed, folder = _replayed(load(spark, data_dir, PITCHES), pitches.STATE_COLUMNS), scratch_folder(spark, "live")
+    pitches.maintain_half_innings(feed, folder).awaitTermination()
     return pitches.read_half_innings(spark, folder)
 
 
@@ -100,7 +102,7 @@ GROUP BY ALL
 def stream_batter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live standings after the stored model has scored the streaming feature rows."""
     folder = scratch_folder(spark, "live")
-    features = replay(load(spark, data_dir, FEATURES), FEATURES, "row_id")
+    features = replay(load(spark, data_dir, FEATURES), "row_id")
     model, names = TreeModel.load(spark, data_dir), materialize(registered_names(spark, data_dir))
     aggregates.maintain_standings(features, model, names, folder).awaitTermination()
     return aggregates.read_standings(spark, folder)
@@ -120,8 +122,8 @@ FROM batters
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid, untyped and late deliveries of the streaming feed in sliding 24-hour windows."""
-    folder = scratch_folder(spark, "live")
-    aggregates.maintain_feed_health(_feed(spark, data_dir), folder).awaitTermination()
+    feed, folder = _replayed(load(spark, data_dir, PITCHES), aggregates.HEALTH_COLUMNS), scratch_folder(spark, "live")
+    aggregates.maintain_feed_health(feed, folder).awaitTermination()
     return aggregates.read_feed_health(spark, folder)
 
 
@@ -137,7 +139,7 @@ GROUP BY ALL
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest correction of every pitch, from a change stream that repeats and reorders its messages."""
     folder = scratch_folder(spark, "live")
-    changes = replay(load(spark, data_dir, REVISIONS), REVISIONS, "revision_id")
+    changes = replay(load(spark, data_dir, REVISIONS), "revision_id")
     aggregates.maintain_latest_revisions(changes, folder).awaitTermination()
     return aggregates.read_latest_revisions(spark, folder)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators.sequences import with_position
-from platewise.operators.sizing import as_lookup
+from platewise.operators.sizing import as_lookup, spread
 from platewise.schema import PITCH_COLUMNS, PITCH_KEY
 from platewise.sources.file_order import with_file_order
 
@@ -46,7 +46,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     records = (
-        lines.where(line != "")
+        spread(lines.where(line != ""))
         .join(as_lookup(_headers(lines)), "file_id")
         .where(~line.eqNullSafe(F.col("_header")))
         .withColumn("_fields", _split_fields(line))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file that a scan reports as its input."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches anything."""
     file_system, location = _locate(spark, pattern)

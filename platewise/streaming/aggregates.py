@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.numeric import nans_to_nulls, per_100, weighted_mean
-from platewise.functions.pitch import within_bounds
+from platewise.functions.pitch import VALID_BOUNDS, within_bounds
 from platewise.model.ensemble import TreeModel
 from platewise.plans.rankings import MIN_PITCHES, with_places
 from platewise.plans.revisions import RECENCY, is_delete
@@ -15,10 +15,13 @@ from platewise.schema import PITCH_COLUMNS, PITCH_KEY
 from platewise.sources import files
 from platewise.sources.versioned import VersionedTable
 from platewise.sources.workspace import materialize
-from platewise.streaming.runner import start
+from platewise.streaming.runner import start_stateful
 
 LATE_AFTER_DAYS = 2
 
+# What the health monitor reads of a delivery, besides ``received_at``.
+HEALTH_COLUMNS = ("game_date", "pitch_type", *VALID_BOUNDS)
+
 
 def _standings_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, files.child(folder, "standings"), ["batter"])
@@ -47,7 +50,7 @@ def maintain_standings(
 
     by_batter = model.predict(features).groupBy("batter")
     running = by_batter.agg(F.count("*").alias("n_pitches"), F.avg(per_100("prediction")).alias("per100"))
-    return start(running, folder, apply, interval)
+    return start_stateful(running, folder, apply, interval)
 
 
 def read_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +75,7 @@ def maintain_feed_health(feed: DataFrame, folder: str, interval: str | None = No
         F.count_if(delay >= LATE_AFTER_DAYS).alias("n_late"),
         F.max(delay).alias("max_delay_days"),
     )
-    return start(windows, folder, _health_table(feed.sparkSession, folder).upsert, interval)
+    return start_stateful(windows, folder, _health_table(feed.sparkSession, folder).upsert, interval)
 
 
 def read_feed_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +98,7 @@ def maintain_latest_revisions(revisions: DataFrame, folder: str, interval: str |
         .agg(winner.alias("winner"), F.count("*").alias("n_revisions"))
         .select(*PITCH_KEY, "winner.*", "n_revisions")
     )
-    return start(latest, folder, _revision_table(revisions.sparkSession, folder).upsert, interval)
+    return start_stateful(latest, folder, _revision_table(revisions.sparkSession, folder).upsert, interval)
 
 
 def read_latest_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ from platewise.sources.versioned import VersionedTable
 from platewise.sources.workspace import materialize
 from platewise.streaming.runner import start
 
+# What valuing a delivery and placing it in its half-inning read of it, besides ``row_id``.
+VALUE_COLUMNS = (*PITCH_KEY, "pitch_type", *VALID_BOUNDS, *COUNT, "description", "delta_run_exp")
+_PLACE = (*HALF_INNING, "at_bat_number", "pitch_number")
+STATE_COLUMNS = (*_PLACE, "on_1b", "on_2b", "on_3b", "outs_when_up", "bat_score", "post_bat_score")
+
 
 def _admit_first_copies(table: VersionedTable, batch: DataFrame, version: int) -> None:
     """Store the pitches of a batch that are new, or that come earlier in the file than the copy held."""
@@ -73,8 +78,7 @@ def maintain_bucket_values(feed: DataFrame, folder: str, interval: str | None =
         _admit_first_copies(pitch_table(batch.sparkSession, folder), batch, version)
         refresh_bucket_totals(batch.sparkSession, folder)
 
-    columns = ("row_id", *PITCH_KEY, "pitch_type", *VALID_BOUNDS, *COUNT, "description", "delta_run_exp")
-    return start(filter_bounds(feed).select(*columns), folder, apply, interval)
+    return start(filter_bounds(feed).select("row_id", *VALUE_COLUMNS), folder, apply, interval)
 
 
 def read_bucket_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,15 +122,14 @@ def _half_inning_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def maintain_half_innings(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep a summary of every half-inning current, reassembling one whenever a pitch of it changes."""
-    key = (*HALF_INNING, "at_bat_number", "pitch_number")
 
     def apply(batch: DataFrame, version: int) -> None:
-        pitches = VersionedTable(batch.sparkSession, files.child(folder, "pitches"), key)
+        pitches = VersionedTable(batch.sparkSession, files.child(folder, "pitches"), _PLACE)
         _admit_first_copies(pitches, batch, version)
         changed = touched_by(pitches.read(), _changed_groups(pitches, version, HALF_INNING), HALF_INNING)
         _half_inning_table(batch.sparkSession, folder).upsert(games.half_inning_summaries(changed), version)
 
-    states = feed.select("row_id", *key, "bat_score", "post_bat_score", base_out_state().alias("state"))
+    states = feed.select("row_id", *_PLACE, "bat_score", "post_bat_score", base_out_state().alias("state"))
     return start(states, folder, apply, interval)
 
 

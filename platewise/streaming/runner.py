@@ -8,43 +8,46 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise.operators.sizing import leaves_cores_idle
 from platewise.schema import Table, ddl
 from platewise.sources import files
 from platewise.sources.workspace import materialize, scratch_folder
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def read_landing_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the table's declared schema."""
-    return spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    reader = spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))
 
 
-def replay(rows: DataFrame, table: Table, arrival: str, n_batches: int = 3) -> DataFrame:
+def replay(rows: DataFrame, arrival: str, n_batches: int = 3) -> DataFrame:
     """Stream stored rows in about ``n_batches`` batches, to build a live table's history or to rehearse it.
 
-    The rows are delivered as files that each cover a stretch of the ``arrival`` column.
+    A large table is delivered split by split; a small one is first cut into stretches of ``arrival``.
     """
     spark = rows.sparkSession
-    landing = files.child(scratch_folder(spark, "replay"), table.name)
-    n_files = max(n_batches, spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    rows.repartitionByRange(n_files, arrival).write.parquet(landing)
+    landing = files.child(scratch_folder(spark, "replay"), "landing")
+    n_files = max(n_batches, spark.sparkContext.defaultParallelism)
+    too_few_splits = n_files == n_batches or leaves_cores_idle(rows) or not rows.inputFiles()
+    (rows.repartitionByRange(n_files, arrival) if too_few_splits else rows).write.parquet(landing)
     n_written = sum(name.endswith(".parquet") for name in files.list_names(spark, landing))
-    return read_landing_folder(spark, landing, table, math.ceil(n_written / n_batches))
+    return read_landing_folder(spark, landing, Table("landing", dict(rows.dtypes)), math.ceil(n_written / n_batches))
 
 
-def start(
-    stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None], interval: str | None
-) -> StreamingQuery:
+def start(stream: DataFrame, folder: str, apply_batch: BatchWriter, interval: str | None) -> StreamingQuery:
     """Feed a stream's new or updated rows to ``apply_batch``, with the batch number as table version.
 
     Progress is recorded in ``folder``. After a stop Spark repeats the last batch under the same number,
     which the versioned tables ignore if they have it. Without an ``interval`` such as ``"1 minute"`` the
     query ends once it has caught up.
     """
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        # Streaming state needs a batch to be computed exactly once, however often it is read or skipped.
-        apply_batch(materialize(batch), number)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", files.child(folder, "_progress")).trigger(**trigger).start()
+
+
+def start_stateful(stream: DataFrame, folder: str, apply_batch: BatchWriter, interval: str | None) -> StreamingQuery:
+    """:func:`start` for a stream with state, whose batches must be computed once even if read twice or never."""
+    return start(stream, folder, lambda batch, number: apply_batch(materialize(batch), number), interval)
