@@ -118,23 +118,31 @@ def _refine(estimates: DataFrame, pool: Pool) -> DataFrame:
     key = ["action", *pool.columns, *(("g_x", "g_z") if pool.nearby else ())]
     residuals = materialize(_pooled_residuals(estimates, key, pool.nearby))
 
-    # The signal is what the pools' residuals vary by beyond their sampling noise. Weighting by the root of the
-    # precision keeps a few crowded pools from deciding it alone.
-    precision = F.coalesce("pool_precision", F.lit(0.0))
-    excess = weighted_mean(F.col("residual") ** 2 - 1 / precision, F.sqrt(precision))
-    signals = residuals.groupBy("action").agg(F.greatest(excess, F.lit(0.0)).alias("signal"))
-    doubt = 1 / (1 + F.col("signal") * precision)
-    # Adjacent cells share only part of their error, so a neighbourhood removes less of it.
-    error_left = doubt if pool.nearby else doubt**2
+    doubt = 1 / (1 + F.col("signal") * F.coalesce("pool_precision", F.lit(0.0)))
     updates = {
         "estimate": F.col("estimate") + (1 - doubt) * F.coalesce("residual", F.lit(0.0)),
-        "uncertainty": error_left * F.col("uncertainty") + doubt * F.col("signal"),
+        "uncertainty": doubt**2 * (F.col("uncertainty") + F.col("undetected")) + doubt * F.col("signal"),
     }
-    # There is one signal per action.
-    pooled = estimates.join(broadcast_if_small(residuals), key, "left").join(F.broadcast(signals), "action", "left")
+    # There is one row of signals per action.
+    signals = F.broadcast(_signals(residuals))
+    pooled = estimates.join(broadcast_if_small(residuals), key, "left").join(signals, "action", "left")
     return materialize(pooled.withColumns(updates).select(*estimates.columns))
 
 
+def _signals(residuals: DataFrame) -> DataFrame:
+    """Per action, the variance of the pools' residuals beyond their noise, and how much could go ``undetected``.
+
+    The latter is the estimate's standard error. Counting it errs toward wide intervals where data are thin.
+    """
+    noise = 1 / F.col("pool_precision")
+    # Full precision weights would let a few crowded pools decide alone.
+    weight = F.sqrt("pool_precision")
+    return residuals.groupBy("action").agg(
+        F.greatest(weighted_mean(F.col("residual") ** 2 - noise, weight), F.lit(0.0)).alias("signal"),
+        (F.sqrt(2 * F.sum((weight * noise) ** 2)) / F.sum(weight)).alias("undetected"),
+    )
+
+
 def _pooled_residuals(estimates: DataFrame, key: Sequence[str], nearby: bool) -> DataFrame:
     """Each pool's precision-weighted mean residual. A cell counts half for every step it lies off center."""
     steps = (-1, 0, 1) if nearby else (0,)
