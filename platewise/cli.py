@@ -56,7 +56,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif default is parameter.empty:
         parser.add_argument(flag, required=True)
     else:
-        parser.add_argument(flag, type=int if parameter.annotation.startswith("int") else str, help=f"default: {default}")
+        kind = int if parameter.annotation.startswith("int") else str
+        parser.add_argument(flag, type=kind, help=f"default: {default}")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -62,7 +62,7 @@ def ranking_value(value: Column | str) -> Column:
 
 def exactly_summable(value: Column | str) -> Column:
     """A run value as a decimal, for totals that values are later subtracted from without a trace."""
-    return as_column(value).cast("decimal(28,15)")
+    return as_column(value).cast("decimal(38,15)")
 
 
 def correlation(left: Column, right: Column) -> Column:

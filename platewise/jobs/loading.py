@@ -67,6 +67,8 @@ def backfill(spark: SparkSession, feed_path: str, table_dir: str, through: int |
     table = VersionedTable(spark, table_dir, PITCH_KEY, partition_by=["season"])
     feed = read_table(spark, feed_path, PITCHES.requiring(["game_date", "received_at"]))
     pending = feed.withColumns({"season": season(), "instalment": _instalment()})
+    # An empty version 0 gives the table its columns before any instalment is there.
+    table.append(pending.limit(0), version=0)
     pending = pending.where(~F.col("instalment").isin(table.versions()))
     if through is not None:
         pending = pending.where(F.col("instalment") <= through)
@@ -78,10 +80,9 @@ def backfill(spark: SparkSession, feed_path: str, table_dir: str, through: int |
     quarters = pending.groupBy("instalment").agg(F.min("game_pk"), F.max("game_pk")).collect()
 
     for instalment, first_game, last_game in sorted(quarters):
-        additions = first_copies(pending.where(F.col("instalment") == instalment))
-        if table.versions():
-            stored = table.read().where(F.col("game_pk").between(first_game, last_game))
-            additions = additions.join(stored, list(PITCH_KEY), "left_anti")
+        delivered = first_copies(pending.where(F.col("instalment") == instalment))
+        stored = table.read().where(F.col("game_pk").between(first_game, last_game))
+        additions = delivered.join(stored, list(PITCH_KEY), "left_anti")
         table.append(additions.select(*pending.columns).sortWithinPartitions("season", "game_date"), instalment)
         log.info("Loaded instalment %d", instalment)
     return table

@@ -1,4 +1,4 @@
-"""Bootstrap resamples of group means, without ever bringing a group's rows together.
+"""Bootstrap resamples of group means, without any task needing a whole group.
 
 This is the Poisson bootstrap (Hanley and MacGibbon, 2006): a row enters each resample a Poisson(1) number of
 times, independently of every other row, so partial sums from any partition simply add up.
@@ -45,8 +45,10 @@ def resampled_means(rows: DataFrame, by: str, value: str, row_id: str, n_resampl
             yield pa.record_batch({by: ids, "totals": pa.array(totals), "sizes": pa.array(sizes)})
 
     hashed = rows.select(F.col(by).cast("bigint"), value, F.xxhash64(F.lit(seed), row_id).alias("row_hash"))
+    # Ranges keep a small group in one batch, so that it yields one set of sums, and still split a hot one.
     return (
-        hashed.sortWithinPartitions(by)
+        hashed.repartitionByRange(by, "row_hash")
+        .sortWithinPartitions(by)
         .mapInArrow(reduce_batches, f"{by} bigint, totals array<double>, sizes array<double>")
         .select(by, "sizes", F.posexplode("totals").alias("resample", "total"))
         .groupBy(by, "resample")

@@ -62,13 +62,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def leaves_cores_idle(frame: DataFrame) -> bool:
-    """Whether a frame's files are too small for Spark to cut them into a split per core."""
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core a share of a table whose files are too small to split, ahead of work that is heavy per row."""
     spark, inputs = frame.sparkSession, frame.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    return 0 < len(inputs) < cores and sum(files.size(spark, uri) for uri in inputs) < cores * _SMALLEST_SPLIT
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a small table, ahead of work that is heavy per row. A large one stays put."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(frame) else frame
+    too_small = 0 < len(inputs) < cores and sum(files.size(spark, uri) for uri in inputs) < cores * _SMALLEST_SPLIT
+    return frame.repartition(cores) if too_small else frame

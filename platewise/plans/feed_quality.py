@@ -124,7 +124,7 @@ def sequence_audit(raw: DataFrame) -> DataFrame:
         return F.col(name) < F.lag(name).over(in_order)
 
     faults = {
-        "n_gaps": F.col("pitch_number") != F.lag("pitch_number", 1, 0).over(in_order) + 1,
+        "n_gaps": F.col("pitch_number") != F.lag("pitch_number", 1, 0).over(in_order).cast("bigint") + 1,
         "n_illegal": ~within_bounds({name: (0, highest) for name, highest in LEGAL_MAXIMUM.items()}),
         "n_backward": fell("balls") | fell("strikes"),
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import as_loss, ranking_value
@@ -26,14 +26,18 @@ def batter_reports(rated: DataFrame) -> DataFrame:
 def half_inning_summaries(pitches: DataFrame) -> DataFrame:
     """Size, runs and path of each half-inning. Only the pitches that change its ``state`` are gathered."""
     in_order = Window.partitionBy(*HALF_INNING).orderBy("at_bat_number", "pitch_number")
-    changes = {f"new_{name}": ~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in ("at_bat_number", "state")}
+
+    def differs_from_last(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+
+    changes = {"new_at_bat": differs_from_last("at_bat_number"), "new_state": differs_from_last("state")}
     steps = F.collect_list(F.when(F.col("new_state"), F.struct("at_bat_number", "pitch_number", "state")))
     return (
         pitches.withColumns(changes)
         .groupBy(*HALF_INNING)
         .agg(
             F.count("*").alias("n_pitches"),
-            F.count_if("new_at_bat_number").alias("n_at_bats"),
+            F.count_if("new_at_bat").alias("n_at_bats"),
             (F.max("post_bat_score") - F.min("bat_score")).alias("runs"),
             F.array_join(F.sort_array(steps)["state"], ">").alias("state_path"),
         )

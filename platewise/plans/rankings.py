@@ -59,7 +59,8 @@ def batter_advantages(scored: DataFrame, names: DataFrame, *aggregates: Column)
 
     Names are joined to the batters, not to their pitches.
     """
-    batters = scored.groupBy("batter").agg(F.count("*").alias("n_pitches"), *aggregates, F.avg("score").alias(ADVANTAGE))
+    mean_score = F.avg("score").alias(ADVANTAGE)
+    batters = scored.groupBy("batter").agg(F.count("*").alias("n_pitches"), *aggregates, mean_score)
     return batters.join(names, "batter", "left").select("batter", "batter_name", *batters.columns[1:])
 
 

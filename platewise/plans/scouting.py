@@ -15,7 +15,7 @@ from platewise.operators.quantiles import exact_medians, ranked_values
 from platewise.operators.sizing import as_lookup
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.plans.rankings import MIN_PITCHES
-from platewise.schema import BUCKET, COUNT, LABEL
+from platewise.schema import AT_BAT, BUCKET, COUNT, LABEL
 from platewise.sources.workspace import materialize
 
 ZONE = ("zone_x", "zone_z")
@@ -86,6 +86,25 @@ def induced_regret(rated: DataFrame) -> DataFrame:
     )
 
 
+def sequencing_effects(rated: DataFrame) -> DataFrame:
+    """The regret a pitch type draws right after another, beyond what is usual for its buckets.
+
+    Needs the pitch key. ``previous_type`` is null where the pitch before is absent, as on a first pitch.
+    """
+    pitch_before = Window.partitionBy(*AT_BAT).orderBy("pitch_number").rangeBetween(-1, -1)
+    return (
+        _with_bucket_mean(rated, LABEL, "usual")
+        .withColumn("previous_type", F.first("pitch_type").over(pitch_before))
+        .groupBy("previous_type", "pitch_type")
+        .agg(
+            _n_pitches(),
+            F.avg("is_swing").alias("swing_rate"),
+            _regret_per100(),
+            per_100(F.avg(F.col("usual") - F.col(LABEL))).alias("induced_per100"),
+        )
+    )
+
+
 def aggression(rated: DataFrame) -> DataFrame:
     """How often each batter swings, how often they should, and what each action costs. Needs ``batter``."""
 

@@ -13,6 +13,7 @@ from platewise.schema import PITCHES, RUN_EXPECTANCY
 from platewise.sources.tables import load, table_path
 from platewise.sources.workspace import scratch_folder
 
+# Pieces of SQL that several statements share.
 BASES = " || ".join(f"(coalesce({base}, 0) <> 0)::INT" for base in ("on_1b", "on_2b", "on_3b"))
 STATE = f"{BASES} || '_' || outs_when_up"
 HALF_INNING_ORDER = "PARTITION BY game_pk, inning, inning_topbot ORDER BY at_bat_number, pitch_number"
@@ -40,7 +41,8 @@ def scan_run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_RUN_EXPECTANCY_SQL = f"""
-SELECT state, run_exp, count(row_id) AS n_rows FROM {_LOOKUP} FULL JOIN ({BASE_OUT_STATE_SQL}) USING (state) GROUP BY ALL
+SELECT state, run_exp, count(row_id) AS n_rows
+FROM {_LOOKUP} FULL JOIN ({BASE_OUT_STATE_SQL}) USING (state) GROUP BY ALL
 """
 
 

@@ -12,6 +12,7 @@ from platewise.schema import FEED_LINES, MEASUREMENTS, PITCH_COLUMNS, PITCH_KEY,
 from platewise.sources.tables import load, table_path
 from platewise.sources.workspace import scratch_folder
 
+# Pieces of SQL that the statements here and in the other query modules share.
 KEY = "game_pk, at_bat_number, pitch_number"
 MEASURES = "release_speed, release_spin_rate, release_extension, plate_x, plate_z"
 PITCH_FIELDS = ", ".join(PITCH_COLUMNS)
@@ -103,7 +104,7 @@ def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FILLED = ", ".join(
-    f"CASE WHEN pitch_type IS NOT NULL THEN coalesce({name}, median({name}) OVER (PARTITION BY pitch_type)) END AS {name}"
+    f"if(pitch_type IS NULL, NULL, coalesce({name}, median({name}) OVER (PARTITION BY pitch_type))) AS {name}"
     for name in MEASUREMENTS
 )
 IMPUTE_GROUP_MEDIAN_SQL = f"SELECT row_id, pitch_type, {_FILLED} FROM {FEED}"

@@ -30,7 +30,7 @@ MODEL_ERROR_SLICES_SQL = f"""
 SELECT dimension, slice, count(*) AS n_rows, avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
 FROM (
     SELECT miss, unnest(['all', 'pitch_type', 'count', 'hands', 'action']) AS dimension,
-        unnest(['all', pitch_type, balls || '-' || strikes, stand || '-' || p_throws, if(is_swing = 1, 'swing', 'take')])
+        unnest(['all', pitch_type, balls || '-' || strikes, stand || '-' || p_throws, if(is_swing, 'swing', 'take')])
         AS slice
     FROM {_LABELED})
 GROUP BY ALL
@@ -52,6 +52,22 @@ GROUP BY ALL
 """
 
 
+def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's ranking of batters lies from the ranking by their real choices."""
+    return diagnostics.ranking_agreement(*_features_and_model(spark, data_dir))
+
+
+RANKING_AGREEMENT_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY round(predicted_per100, 9) DESC, batter) AS predicted_place,
+    row_number() OVER (ORDER BY round(observed_per100, 9) DESC, batter) AS observed_place,
+    observed_place - predicted_place AS place_gap
+FROM (
+    SELECT batter, count(*) AS n_pitches, 100 * avg(prediction) AS predicted_per100,
+        100 * avg(decision_delta) AS observed_per100
+    FROM {_LABELED} GROUP BY batter HAVING n_pitches >= 1000)
+"""
+
+
 def what_if_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pitch type's decisions would cost if its pitches all came in each of the twelve counts."""
     return diagnostics.what_if_counts(*_features_and_model(spark, data_dir))

@@ -18,7 +18,7 @@ from platewise.queries.feed import FEED, IN_BOUNDS, IS_FIRST_COPY, KEY, PITCH_FI
 from platewise.queries.revised import LATEST_REVISIONS
 from platewise.queries.standings import PREDICTED
 from platewise.queries.values import BUCKET_VALUES_SQL, BUCKETED, rated_sql
-from platewise.schema import FEATURES, PITCH_COLUMNS, PITCHES, REVISIONS
+from platewise.schema import FEATURES, MODEL_INPUTS, PITCH_COLUMNS, PITCHES, REVISIONS
 from platewise.sources.tables import load
 from platewise.sources.workspace import materialize, scratch_folder
 from platewise.streaming import aggregates, pitches
@@ -26,7 +26,7 @@ from platewise.streaming.runner import replay
 
 
 def _replayed(raw: DataFrame, columns: Iterable[str] = PITCH_COLUMNS) -> DataFrame:
-    return replay(raw.select("row_id", "received_at", *columns), "received_at")
+    return replay(raw.select("row_id", *columns))
 
 
 def stream_clean_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ WITH once AS (
     QUALIFY row_number() OVER (PARTITION BY {KEY}, inning, inning_topbot ORDER BY row_id) = 1)
 SELECT game_pk, inning, inning_topbot, count(*) AS n_pitches, count(DISTINCT at_bat_number) AS n_at_bats,
     max(post_bat_score) - min(bat_score) AS runs,
-    string_agg(state, '>' ORDER BY at_bat_number, pitch_number) FILTER (state IS DISTINCT FROM state_before) AS state_path
+    string_agg(state, '>' ORDER BY at_bat_number, pitch_number) FILTER (state IS DISTINCT FROM state_before)
+    AS state_path
 FROM (SELECT *, lag(state) OVER ({HALF_INNING_ORDER}) AS state_before FROM once)
 GROUP BY ALL
 """
@@ -102,7 +103,7 @@ GROUP BY ALL
 def stream_batter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live standings after the stored model has scored the streaming feature rows."""
     folder = scratch_folder(spark, "live")
-    features = replay(load(spark, data_dir, FEATURES), "row_id")
+    features = replay(load(spark, data_dir, FEATURES).select("batter", *MODEL_INPUTS))
     model, names = TreeModel.load(spark, data_dir), materialize(registered_names(spark, data_dir))
     aggregates.maintain_standings(features, model, names, folder).awaitTermination()
     return aggregates.read_standings(spark, folder)
@@ -139,7 +140,7 @@ GROUP BY ALL
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest correction of every pitch, from a change stream that repeats and reorders its messages."""
     folder = scratch_folder(spark, "live")
-    changes = replay(load(spark, data_dir, REVISIONS), "revision_id")
+    changes = replay(load(spark, data_dir, REVISIONS))
     aggregates.maintain_latest_revisions(changes, folder).awaitTermination()
     return aggregates.read_latest_revisions(spark, folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.plans import archetypes, decisions, ratings, scouting, trends
 from platewise.queries.feed import KEY
 from platewise.queries.values import BUCKET_KEY, RATED
-from platewise.schema import PITCHES, PLAYING_ORDER
+from platewise.schema import PITCH_KEY, PITCHES, PLAYING_ORDER
 from platewise.sources.tables import load
 
 _REGRETS = f"""(
@@ -32,7 +32,8 @@ WITH spots AS (
         count(*) FILTER (is_swing = 0 AND decision_delta < 0) AS n_bad_takes, -sum(decision_delta) AS runs_lost
     FROM {_REGRETS} GROUP BY ALL)
 SELECT batter,
-    row_number() OVER (PARTITION BY batter ORDER BY round(runs_lost, 9) DESC, balls, strikes, zone_x, zone_z)::INT AS place,
+    row_number() OVER (PARTITION BY batter ORDER BY round(runs_lost, 9) DESC, balls, strikes, zone_x, zone_z)::INT
+    AS place,
     * EXCLUDE (batter)
 FROM spots WHERE n_bad_swings + n_bad_takes > 0 QUALIFY place <= 5
 """
@@ -72,6 +73,20 @@ GROUP BY pitcher, pitch_type
 """
 
 
+def sequencing_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pitch type sets up bad decisions on which."""
+    return scouting.sequencing_effects(_rated(spark, data_dir, *PITCH_KEY))
+
+
+SEQUENCING_EFFECTS_SQL = f"""
+WITH pitch AS (SELECT *, avg(decision_delta) OVER (PARTITION BY {BUCKET_KEY}) AS usual FROM {_REGRETS}),
+setup AS (SELECT game_pk, at_bat_number, pitch_number + 1 AS pitch_number, pitch_type AS previous_type FROM pitch)
+SELECT previous_type, pitch_type, count(*) AS n_pitches, avg(is_swing) AS swing_rate,
+    100 * avg(decision_delta) AS regret_per100, 100 * avg(usual) - regret_per100 AS induced_per100
+FROM pitch LEFT JOIN setup USING ({KEY}) GROUP BY previous_type, pitch_type
+"""
+
+
 def batter_aggression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batter loses more by swinging too often or too rarely."""
     return scouting.aggression(_rated(spark, data_dir, "batter"))

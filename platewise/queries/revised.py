@@ -15,7 +15,8 @@ from platewise.sources.workspace import scratch_folder
 LATEST_REVISIONS = f"""(
     SELECT * {without_nan(*MEASUREMENTS, "delta_run_exp")},
         count(DISTINCT revision_id) OVER (PARTITION BY {KEY}) AS n_revisions
-    FROM pitch_revisions QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY revised_at DESC, revision_id DESC) = 1)"""
+    FROM pitch_revisions
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY revised_at DESC, revision_id DESC) = 1)"""
 
 
 def _new_store(spark: SparkSession, data_dir: str) -> str:

@@ -44,14 +44,15 @@ def predicted_sql(rows: str) -> str:
 
 def _scored_sql(rows: str, value: str) -> str:
     return f"""(
-    SELECT *, 100 * {value} AS per100, round_even(100 * (per100 - avg(per100) OVER ()), 0) / 100 AS score FROM {rows})"""
+    SELECT *, 100 * {value} AS per100, round_even(100 * (per100 - avg(per100) OVER ()), 0) / 100 AS score
+    FROM {rows})"""
 
 
 def _advantages_sql(scored: str) -> str:
     return f"""(
     SELECT *, batter_name IS NOT NULL AND n_pitches >= 1000 AS ranked,
-        CASE WHEN ranked THEN row_number() OVER (PARTITION BY ranked ORDER BY round(decision_adv_per100, 9) DESC, batter)
-        END AS place
+        if(ranked, row_number() OVER (PARTITION BY ranked ORDER BY round(decision_adv_per100, 9) DESC, batter), NULL)
+        AS place
     FROM (SELECT batter, batter_name, count(*) AS n_pitches, avg(score) AS decision_adv_per100
           FROM {scored} LEFT JOIN {NAMES} USING (batter) GROUP BY ALL))"""
 

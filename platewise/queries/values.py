@@ -13,6 +13,7 @@ from platewise.schema import BUCKET, FEATURES, LABEL, PITCH_KEY, PITCHES, RUN_EX
 from platewise.sources.tables import load, write_table
 from platewise.sources.workspace import materialize, scratch_folder
 
+# Pieces of SQL that several statements share.
 BUCKET_KEY = "g_x, g_z, pitch_type, balls, strikes"
 IS_SWING = """coalesce(description IN ('swinging_strike', 'swinging_strike_blocked', 'foul', 'foul_tip',
     'hit_into_play', 'hit_into_play_score'), false)::INT"""
@@ -90,7 +91,8 @@ FROM {FEED} WHERE {IN_BOUNDS}
 def choose_run_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run value of every clean pitch, from the one source chosen for the table."""
     raw = load(spark, data_dir, PITCHES)
-    clean = materialize(cleaning.first_copies(cleaning.filter_bounds(raw)).select("row_id", *PITCH_KEY, "delta_run_exp"))
+    survivors = cleaning.first_copies(cleaning.filter_bounds(raw))
+    clean = materialize(survivors.select("row_id", *PITCH_KEY, "delta_run_exp"))
     return decisions.with_run_value(clean, load(spark, data_dir, RUN_EXPECTANCY), raw).select("row_id", "delta_re")
 
 

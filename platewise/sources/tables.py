@@ -64,7 +64,7 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     is an error.
     """
     path = str(path)
-    frame = _scan_csv(spark, path, table) if _holds_csv(spark, path) else spark.read.parquet(path)
+    frame = _scan_csv(spark, path) if _holds_csv(spark, path) else spark.read.parquet(path)
     found = dict(frame.dtypes)
     if missing := [name for name in table.required if name not in found]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
@@ -84,17 +84,16 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith((".csv", ".csv.gz")) or files.any_match(spark, files.child(path, "*.csv*"))
 
 
-def _scan_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read every field as text. Files whose headers disagree fail, rather than bind by position."""
     reader = spark.read.options(**_CSV_DIALECT, enforceSchema=False)
-    by_line = reader.csv(path)
-    if all(name in table.columns and name != "play_text" for name in by_line.columns):
-        return by_line
-    # Prose and unknown columns may hold line breaks, so their files cannot be split between tasks. Naming
-    # the separator keeps carriage returns inside quotes; it fails only on files with Windows line ends.
-    by_record = reader.csv(path, multiLine=True)
+    leaves_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    if spark.read.text(path).where(leaves_quote_open).isEmpty():
+        return reader.csv(path)
+    # Some field holds a line break, so files cannot be split between tasks. Naming the separator keeps
+    # carriage returns inside quotes; it only does not suit files with Windows line ends.
     verbatim = reader.csv(path, multiLine=True, lineSep="\n")
-    return by_record if verbatim.columns[-1].endswith("\r") else verbatim
+    return reader.csv(path, lineSep="\r\n") if verbatim.columns[-1].endswith("\r") else verbatim
 
 
 def _from_text(text: Column, kind: str) -> Column:

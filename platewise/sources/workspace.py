@@ -6,6 +6,7 @@ import re
 import tempfile
 from pathlib import Path
 from threading import Lock
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark)
+        current = context.getCheckpointDir()
+        if current is None or (configured and urlsplit(configured).path not in current):
+            folder = configured or _local_folder(spark)
             context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+        return context.getCheckpointDir()
 
 
 def _local_folder(spark: SparkSession) -> str:

@@ -19,8 +19,8 @@ from platewise.streaming.runner import start_stateful
 
 LATE_AFTER_DAYS = 2
 
-# What the health monitor reads of a delivery, besides ``received_at``.
-HEALTH_COLUMNS = ("game_date", "pitch_type", *VALID_BOUNDS)
+# What the health monitor reads of a delivery.
+HEALTH_COLUMNS = ("received_at", "game_date", "pitch_type", *VALID_BOUNDS)
 
 
 def _standings_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.operators.sizing import leaves_cores_idle
 from platewise.schema import Table, ddl
 from platewise.sources import files
 from platewise.sources.workspace import materialize, scratch_folder
@@ -22,18 +21,14 @@ def read_landing_folder(spark: SparkSession, folder: str, table: Table, files_pe
     return reader.parquet(str(folder))
 
 
-def replay(rows: DataFrame, arrival: str, n_batches: int = 3) -> DataFrame:
-    """Stream stored rows in about ``n_batches`` batches, to build a live table's history or to rehearse it.
-
-    A large table is delivered split by split; a small one is first cut into stretches of ``arrival``.
-    """
+def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
+    """Stream stored rows, unchanged, in ``n_batches`` batches: to build a live table's history or to rehearse it."""
     spark = rows.sparkSession
     landing = files.child(scratch_folder(spark, "replay"), "landing")
-    n_files = max(n_batches, spark.sparkContext.defaultParallelism)
-    too_few_splits = n_files == n_batches or leaves_cores_idle(rows) or not rows.inputFiles()
-    (rows.repartitionByRange(n_files, arrival) if too_few_splits else rows).write.parquet(landing)
-    n_written = sum(name.endswith(".parquet") for name in files.list_names(spark, landing))
-    return read_landing_folder(spark, landing, Table("landing", dict(rows.dtypes)), math.ceil(n_written / n_batches))
+    rows_per_file = math.ceil(rows.count() / (n_batches * spark.sparkContext.defaultParallelism))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+    n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, landing))
+    return read_landing_folder(spark, landing, Table("landing", dict(rows.dtypes)), math.ceil(n_files / n_batches))
 
 
 def start(stream: DataFrame, folder: str, apply_batch: BatchWriter, interval: str | None) -> StreamingQuery:

@@ -76,7 +76,8 @@ def _plain_policy(pitches: pd.DataFrame, sweeps: int) -> dict[tuple, tuple]:
         for row, following in zip(rows, [*rows[1:], None], strict=True):
             if not math.isnan(row.delta_run_exp):
                 cell = (row.balls, row.strikes, math.floor(row.plate_x), math.floor(row.plate_z))
-                cells[cell][row.is_swing].append((row.delta_run_exp, following and (following.balls, following.strikes)))
+                next_count = following and (following.balls, following.strikes)
+                cells[cell][row.is_swing].append((row.delta_run_exp, next_count))
     counts, worth = {}, {}
     for _ in range(sweeps):
         best = defaultdict(list)
@@ -163,7 +164,7 @@ def _true_value(rows: pd.DataFrame, is_swing) -> pd.Series:
 
 def test_shrunken_values_recover_a_smooth_surface_with_honest_errors(spark):
     random, n = np.random.default_rng(0), 12_000
-    pitches = pd.DataFrame({axis: np.rint(random.normal(0, 2, n)).clip(-4, 4).astype("int32") for axis in ("g_x", "g_z")})
+    pitches = pd.DataFrame({axis: np.rint(random.normal(0, 2, n)).clip(-4, 4) for axis in ("g_x", "g_z")}, dtype=int)
     pitches = pitches.assign(
         pitch_type=random.choice(["FF", "SI", "SL"], n),
         balls=random.integers(4, size=n),

@@ -91,8 +91,9 @@ def test_rejected_and_feature_rows_account_for_the_whole_feed(spark, awkward_dir
 
 
 def test_the_estimated_expectancy_can_replace_the_stored_table(spark, tmp_path):
-    stored = write(tmp_path, [{"base_state": bases, "outs": 0, "run_exp": 9.0} for bases in ("000", "001")], RUN_EXPECTANCY)
-    preparation.estimate_run_expectancy(spark, write(tmp_path, [pitch(1, post_bat_score=1)]), stored, str(tmp_path / "out"))
+    states = [{"base_state": bases, "outs": 0, "run_exp": 9.0} for bases in ("000", "001")]
+    raw, stored = write(tmp_path, [pitch(1, post_bat_score=1)]), write(tmp_path, states, RUN_EXPECTANCY)
+    preparation.estimate_run_expectancy(spark, raw, stored, str(tmp_path / "out"))
     written = read_table(spark, tmp_path / "out" / "run_expectancy", RUN_EXPECTANCY)
     assert dict(written.dtypes) == RUN_EXPECTANCY.columns
     assert mapping(written, "base_state", "run_exp") == {"000": 1.0, "001": 9.0}
@@ -148,7 +149,7 @@ def test_a_stopped_backfill_resumes_at_the_first_unfinished_instalment(spark, tm
         loading.backfill(spark, feed_path, str(folder))
     first_files = set(folder.glob("append/*=20232/season=2023/*.parquet"))
 
-    assert loading.backfill(spark, feed_path, str(folder), through=20234).versions() == [20232, 20233]
+    assert loading.backfill(spark, feed_path, str(folder), through=20234).versions() == [0, 20232, 20233]
     for _ in range(2):
         table = loading.backfill(spark, feed_path, str(folder))
         assert mapping(table.read(), "row_id", "instalment") == {5: 20232, 2: 20233, 3: 20241}

@@ -23,34 +23,35 @@ from tests.comparison import assert_same_rows
 from tests.leagues import ENCODING, random_features, random_model
 from tests.rows import frame, mapping, pitch, records, write
 
-ROWS = sorted([*random_features(seed=11, n=60), pitch(-1, pitch_type=None, plate_x=math.inf)], key=lambda r: r["row_id"])
+ROWS = sorted(random_features(seed=11, n=60), key=lambda row: row["row_id"])
+WITH_EXTREME_ROW = [pitch(-1, pitch_type=None, plate_x=math.inf), *ROWS]
 MODEL = random_model(seed=12, depths=[0, 2, 5, 6])
 
 
 @pytest.fixture
 def features(spark):
-    return frame(spark, ROWS[1:], FEATURES)
+    return frame(spark, ROWS, FEATURES)
 
 
 @pytest.fixture(scope="module")
 def shap() -> pd.DataFrame:
     """One row per pitch and one column per slot."""
     plain = PlainModel(MODEL)
-    return pd.DataFrame([plain.shap(row) for row in ROWS[1:]], index=[row["row_id"] for row in ROWS[1:]])
+    return pd.DataFrame([plain.shap(row) for row in ROWS], index=[row["row_id"] for row in ROWS])
 
 
 @pytest.mark.parametrize("depths", [[0], [1], [6] * 3, [10, 0, 8], [2] * 300])
 def test_predictions_equal_a_walk_down_every_tree(spark, depths):
     model = random_model(seed=len(depths), depths=depths)
     plain = PlainModel(model)
-    predicted = mapping(model.predict(frame(spark, ROWS, FEATURES)), "row_id", "prediction")
-    assert predicted == pytest.approx({row["row_id"]: plain.predict(row) for row in ROWS}, abs=1e-13)
+    predicted = mapping(model.predict(frame(spark, WITH_EXTREME_ROW, FEATURES)), "row_id", "prediction")
+    assert predicted == pytest.approx({row["row_id"]: plain.predict(row) for row in WITH_EXTREME_ROW}, abs=1e-13)
 
 
 @pytest.mark.parametrize("depths", [[0], [1, 6], [10]])
 def test_attributions_equal_shapley_values_over_all_coalitions(spark, depths):
     model = random_model(seed=5, depths=depths, slots=(2, 3, 5, 8, 10))
-    plain, rows = PlainModel(model), ROWS[:15]
+    plain, rows = PlainModel(model), WITH_EXTREME_ROW[:15]
     explained = records(explanations.input_attributions(frame(spark, rows, FEATURES), model), "row_id")
     for row, found in zip(rows, explained, strict=True):
         expected = {"row_id": row["row_id"], "base": plain.base(), "prediction": plain.predict(row)}
@@ -89,7 +90,7 @@ def test_attributions_of_the_stored_model_add_up_to_its_predictions(spark, tiny_
 
 def test_the_explanation_summarizes_and_ranks_every_slot(features, shap):
     found = explanations.explain(features, MODEL, top=5).toPandas().set_index("slot").sort_index()
-    values = pd.DataFrame([[slot_value(slot, row) for slot in ENCODING.slots] for row in ROWS[1:]], index=shap.index)
+    values = pd.DataFrame([[slot_value(slot, row) for slot in ENCODING.slots] for row in ROWS], index=shap.index)
     expected = pd.DataFrame(
         {
             "gain": MODEL.nodes.groupby("slot")["gain"].mean().drop(-1),
@@ -105,7 +106,7 @@ def test_the_explanation_summarizes_and_ranks_every_slot(features, shap):
 
 
 def test_the_explanation_job_writes_both_rankings_in_order(spark, tmp_path):
-    model_dir, features_path = MODEL.save(spark, str(tmp_path / "model")), write(tmp_path, ROWS[1:], FEATURES)
+    model_dir, features_path = MODEL.save(spark, str(tmp_path / "model")), write(tmp_path, ROWS, FEATURES)
     modeling.explain(spark, model_dir, features_path, str(tmp_path))
     for name, strength, n_rows in (("feature_gain", "gain", 7), ("shap_summary", "mean_abs_shap", len(ENCODING.slots))):
         listed = [float(row[strength]) for row in csv.DictReader((tmp_path / f"{name}.csv").read_text().splitlines())]
@@ -119,7 +120,7 @@ def test_the_beeswarm_ranks_features_within_its_sample(features, shap):
     expected = [
         {"row_id": row["row_id"], "feature": slot.feature, "feature_rank": rank}
         | {"slot_value": slot_value(slot, row), "shap": pytest.approx(sample.loc[row["row_id"], slot.slot])}
-        for row in ROWS[1:21]
+        for row in ROWS[:20]
         for rank, slot in enumerate(strongest, 1)
     ]
     assert records(explanations.beeswarm(features, MODEL, n_rows=20, top=3), "row_id", "feature_rank") == expected
@@ -127,7 +128,7 @@ def test_the_beeswarm_ranks_features_within_its_sample(features, shap):
 
 def test_a_batters_effects_split_their_gap_to_the_league(features):
     plain = PlainModel(MODEL)
-    by_input = pd.DataFrame(map(plain.shap_by_input, ROWS[1:]), index=[row["batter"] for row in ROWS[1:]])
+    by_input = pd.DataFrame(map(plain.shap_by_input, ROWS), index=[row["batter"] for row in ROWS])
     found = explanations.batter_effects(features, MODEL, min_pitches=5).toPandas()
     assert set(found["batter"]) == {batter for batter, n in Counter(by_input.index).items() if n >= 5}
     for batter, rows in found.sort_values("driver_rank").groupby("batter"):

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -40,7 +41,7 @@ class Live:
 
     def run(self) -> None:
         stream = runner.read_landing_folder(self.spark, self.root / "landing", self.table)
-        self.maintain(stream, self.folder).awaitTermination()
+        self.maintain(stream, folder=self.folder).awaitTermination()
 
     def deliver(self, *rows: dict, crash: bool = False) -> None:
         """With ``crash``, the stream dies right after its first write, so Spark repeats the batch."""
@@ -61,7 +62,7 @@ class Live:
 
 def test_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     batches = []
-    stream = runner.replay(frame(spark, map(pitch, range(50))), "row_id")
+    stream = runner.replay(frame(spark, map(pitch, range(50))))
     runner.start(stream, str(tmp_path), lambda batch, _: batches.append(batch.count()), None).awaitTermination()
     assert len(batches) == 3
     assert sum(batches) == 50
@@ -69,12 +70,14 @@ def test_replay_delivers_every_row_in_several_batches(spark, tmp_path):
 
 def test_the_first_valid_copy_wins_even_if_it_arrives_last(spark, tmp_path):
     history = frame(spark, [pitch(1, release_extension=6.0), pitch(2, release_extension=7.0)], FEATURES)
-    live = Live(spark, tmp_path, PITCHES, lambda feed, folder: pitches.maintain_clean_pitches(feed, history, folder))
+    live = Live(spark, tmp_path, PITCHES, partial(pitches.maintain_clean_pitches, history=history))
 
     def current() -> dict:
-        return mapping(pitches.read_clean_pitches(spark, live.folder), "row_id", "release_extension", "extension_filled")
+        table = pitches.read_clean_pitches(spark, live.folder)
+        return mapping(table, "row_id", "release_extension", "extension_filled")
 
-    live.deliver(pitch(10, release_extension=NAN), pitch(20), pitch(30), pitch(40, pitch_type="KN", release_extension=None))
+    without_history = pitch(40, pitch_type="KN", release_extension=None)
+    live.deliver(pitch(10, release_extension=NAN), pitch(20), pitch(30), without_history)
     assert current() == {10: (6.5, True), 20: (6.0, False), 30: (6.0, False), 40: (None, False)}
 
     invalid, untyped = pitch(1, at_bat_number=10, plate_x=9.0), pitch(3, at_bat_number=30, pitch_type=None)
@@ -88,16 +91,18 @@ def test_a_displaced_copy_leaves_its_bucket(spark, tmp_path):
     assert mapping(pitches.read_bucket_values(spark, live.folder), "pitch_type", "ev_take") == {"FF": None, "SL": None}
 
     live.deliver(pitch(1, at_bat_number=200, delta_run_exp=0.25), crash=True)
-    assert mapping(pitches.read_bucket_values(spark, live.folder), "pitch_type", "n_rows", "ev_take") == {"FF": (30, 0.25)}
+    buckets = pitches.read_bucket_values(spark, live.folder)
+    assert mapping(buckets, "pitch_type", "n_rows", "ev_take") == {"FF": (30, 0.25)}
 
 
 def test_a_game_report_is_corrected_and_can_vanish(spark, tmp_path):
     history = frame(spark, [pitch(1, description="foul", delta_run_exp=0.5), pitch(2, delta_run_exp=0.25)])
     values = ActionValues.estimate(bucketed_pitches(history), min_obs=1)
-    live = Live(spark, tmp_path, PITCHES, lambda feed, folder: pitches.maintain_game_feedback(feed, values, 2023, folder))
+    live = Live(spark, tmp_path, PITCHES, partial(pitches.maintain_game_feedback, values=values, year=2023))
 
     def current() -> dict:
-        return mapping(pitches.read_game_feedback(spark, live.folder), "batter", "n_pitches", "runs_lost", "worst_at_bat")
+        reports = pitches.read_game_feedback(spark, live.folder)
+        return mapping(reports, "batter", "n_pitches", "runs_lost", "worst_at_bat")
 
     live.deliver(pitch(20), pitch(30, batter=2), pitch(40, batter=3, game_pk=2, description="foul"))
     assert current() == {1: (1, 0.25, 20), 2: (1, 0.25, 30), 3: (1, 0.0, None)}
@@ -119,10 +124,12 @@ def test_a_late_pitch_takes_its_place_in_the_half_inning(spark, tmp_path):
 def test_standings_move_with_the_league(spark, tmp_path):
     model = random_model(seed=2, depths=[3], slots=(5,))
     names = small_frame(spark, [(1, "named")], {"batter": "bigint", "batter_name": "string"})
-    live = Live(spark, tmp_path, FEATURES, lambda rows, folder: aggregates.maintain_standings(rows, model, names, folder, 2))
+    maintain = partial(aggregates.maintain_standings, model=model, names=names, min_pitches=2)
+    live = Live(spark, tmp_path, FEATURES, maintain)
 
     def current() -> dict:
-        return mapping(aggregates.read_standings(spark, live.folder), "batter", "n_pitches", "advantage_per100", "place")
+        standings = aggregates.read_standings(spark, live.folder)
+        return mapping(standings, "batter", "n_pitches", "advantage_per100", "place")
 
     live.deliver(pitch(1))
     assert current() == {1: (1, 0.0, None)}
@@ -154,4 +161,5 @@ def test_only_a_newer_revision_revives_a_deleted_pitch(spark, tmp_path):
     live.deliver(*deletes)
     live.deliver(*deletes, revision(9, 1, day=4), revision(3, 2, day=5), crash=True)
     latest = aggregates.read_latest_revisions(spark, live.folder)
-    assert mapping(latest, "at_bat_number", "revision_id", "deleted", "n_revisions") == {1: (1, True, 2), 2: (3, False, 2)}
+    expected = {1: (1, True, 2), 2: (3, False, 2)}
+    assert mapping(latest, "at_bat_number", "revision_id", "deleted", "n_revisions") == expected

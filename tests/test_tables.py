@@ -18,8 +18,8 @@ SMALL = Table("small", {"row_id": "bigint", "runner": "bigint", "speed": "double
 
 def test_csv_keeps_any_text_exactly(spark, tmp_path):
     # The scorer's prose is made up for the test.
-    texts = [' padded ', 'say "hi", twice', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", "NA", "#ñ", "x" * 20_000]
-    rows = frame(spark, (pitch(row_id, play_text=text, description="foul ") for row_id, text in enumerate([*texts, None])))
+    texts = [" padded ", 'say "hi", twice', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", "NA", "#ñ", "x" * 20_000]
+    rows = frame(spark, (pitch(n, play_text=text, description="foul ") for n, text in enumerate([*texts, None])))
     written = tables.write_table(rows, str(tmp_path), "raw", "csv")
     assert written.n_rows == len(texts) + 1
     assert_same_rows(tables.read_table(spark, written.path, PITCHES), rows)
@@ -36,6 +36,12 @@ def test_csv_binds_by_name_and_passes_unknown_columns_through(spark, tmp_path, l
     ]
 
 
+def test_a_windows_csv_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'note,speed,runner\r\n"two\nlines",1,2\r\nplain,3,4\r\n')
+    table = tables.read_table(spark, tmp_path / "in.csv", SMALL)
+    assert mapping(table, "runner", "note") == {2: "two\nlines", 4: "plain"}
+
+
 def test_row_ids_follow_file_order_across_files_and_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "700")
     for name, runners in (("a", range(1, 41)), ("b", range(41, 401))):

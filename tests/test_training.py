@@ -145,11 +145,11 @@ def _walk_readable(nodes: dict, tree: int, row: dict) -> float:
 
 
 def test_the_written_node_table_is_well_formed_and_in_the_inputs_units(spark, tmp_path):
-    rows = [row | {"release_speed": 90.0, "plate_x": 0.1, "plate_z": 2.5, "release_spin_rate": 2e3} for row in ROWS[:300]]
+    rows = ROWS[:300]
     written = modeling.fit(spark, write(tmp_path, rows, FEATURES), str(tmp_path / "model"), FEW_TREES)
     nodes = {(node["tree"], node["node"]): node for node in records(written.read(spark))}
     for (tree, _), node in nodes.items():
-        split_fields = [node[name] for name in ("feature", "threshold", "left_node", "right_node", "missing_left", "gain")]
+        split_fields = [node[name] for name in node.keys() - {"tree", "node", "leaf_value", "cover"}]
         assert split_fields.count(None) == (0 if node["leaf_value"] is None else 6)
         if node["feature"]:
             assert node["cover"] == nodes[tree, node["left_node"]]["cover"] + nodes[tree, node["right_node"]]["cover"]
@@ -188,12 +188,14 @@ def test_tuning_saves_the_candidate_with_the_lowest_error(spark, tmp_path, featu
     trials = records(modeling.tune(spark, write(tmp_path, ROWS, FEATURES), str(folder), FEW_TREES), "mae")
     assert [trial["chosen"] for trial in trials] == [True, False, False, False]
 
-    best, saved, model = trials[0], json.loads((folder / "settings.json").read_text()), TreeModel.load(spark, str(folder))
+    best, model = trials[0], TreeModel.load(spark, str(folder))
+    saved = json.loads((folder / "settings.json").read_text())
     assert (saved["max_depth"], saved["learning_rate"] * 100) == (best["max_depth"], best["rate_percent"])
     assert saved["n_trees"] == model.n_trees == best["n_trees"]
     held_out = EXAMPLES[EXAMPLES["fold"] == 0]
     predictions = held_out["row_id"].map(mapping(model.predict(features), "row_id", "prediction"))
-    assert (best["n_valid"], best["mae"]) == (len(held_out), pytest.approx((predictions - held_out[LABEL]).abs().mean()))
+    assert best["n_valid"] == len(held_out)
+    assert best["mae"] == pytest.approx((predictions - held_out[LABEL]).abs().mean())
 
 
 def _two_seasons(n: int = 3000) -> list[dict]:

@@ -123,7 +123,8 @@ def test_a_batters_own_values_cannot_touch_their_leave_out_regret(spark):
     others = [pitch(1, batter=2, description="foul", delta_run_exp=0.1), pitch(2, batter=2, delta_run_exp=0.3)]
     feed = frame(spark, [*others, pitch(3, description="foul", delta_run_exp=1e12)])
     judged = value_studies.leave_batter_out(decisions.bucketed_pitches(feed, ["batter"]), min_obs=1)
-    assert mapping(judged, "batter", "n_rated", "regret_per100") == {1: (1, pytest.approx(-20, abs=1e-12)), 2: (0, None)}
+    expected = {1: (1, pytest.approx(-20, abs=1e-12)), 2: (0, None)}
+    assert mapping(judged, "batter", "n_rated", "regret_per100") == expected
 
 
 def test_as_of_values_use_strictly_earlier_days(spark):
