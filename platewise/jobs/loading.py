@@ -86,21 +86,3 @@ def backfill(spark: SparkSession, feed_path: str, table_dir: str, through: int |
         table.append(additions.select(*pending.columns).sortWithinPartitions("season", "game_date"), instalment)
         log.info("Loaded instalment %d", instalment)
     return table
-
-
-def game_day_summary(backfilled: DataFrame) -> DataFrame:
-    """What a backfilled table holds per day, and how much of that came after the day's first instalment."""
-    loads = backfilled.groupBy("game_date", "instalment").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("pitch_type").isNull()).alias("n_untyped"),
-        F.max("row_id").alias("last_row_id"),
-    )
-    days = loads.groupBy("game_date").agg(
-        F.sum("n").alias("n_pitches"),
-        F.count("*").alias("n_instalments"),
-        (F.sum("n") - F.min_by("n", "instalment")).alias("n_backfilled"),
-        F.sum("n_untyped").alias("n_untyped"),
-        F.max("last_row_id").alias("last_row_id"),
-    )
-    games = backfilled.groupBy("game_date").agg(F.count_distinct("game_pk").alias("n_games"))
-    return days.join(games, "game_date").select("game_date", "n_pitches", "n_games", *days.columns[2:])

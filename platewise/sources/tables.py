@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if "row_id" in table.columns and "row_id" not in found:
         frame = with_file_order(frame, "row_id")
     casts = {
-        name: _from_text(F.col(f"`{name}`"), kind) if found[name] == "string" else F.col(f"`{name}`").cast(kind)
+        name: _from_text(F.col(f"`{name}`"), kind) if found[name] == "string" else F.col(f"`{name}`").try_cast(kind)
         for name, kind in table.columns.items()
         if found.get(name, kind) != kind
     }

@@ -22,18 +22,23 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.rows import records
 
 
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def regrets(small_dir) -> pd.DataFrame:
-    return run_sql(values.PITCH_REGRET_SQL, small_dir).to_pandas()
+def regrets(data_dir) -> pd.DataFrame:
+    return run_sql(values.PITCH_REGRET_SQL, data_dir).to_pandas()
 
 
-def test_quantile_estimates_lie_within_their_rank_error(spark, small_dir):
-    raw = run_sql("FROM pitches", small_dir).to_pandas()
+def test_quantile_estimates_lie_within_their_rank_error(spark, data_dir):
+    raw = run_sql("FROM pitches", data_dir).to_pandas()
     readings = {
         (pitch_type, name): np.sort(rows[name].dropna())
         for (pitch_type, rows), name in product(raw.groupby("pitch_type"), MEASUREMENTS)
     }
-    estimates = records(feed.approx_measurement_quantiles(spark, small_dir))
+    estimates = records(feed.approx_measurement_quantiles(spark, data_dir))
     assert len(estimates) == 5 * sum(len(ordered) > 0 for ordered in readings.values())
     for row in estimates:
         ordered = readings[row["pitch_type"], row["measure"]]
@@ -42,16 +47,16 @@ def test_quantile_estimates_lie_within_their_rank_error(spark, small_dir):
         assert np.abs(positions - row["percent"] / 100 * len(ordered)).min() <= 0.001 * len(ordered) + 1
 
 
-def test_distinct_counts_from_stored_sketches_are_close(spark, small_dir):
+def test_distinct_counts_from_stored_sketches_are_close(spark, data_dir):
     exact = run_sql(
         """SELECT period, count(*) AS n_rows, count(DISTINCT batter) AS batters, count(DISTINCT pitcher) AS pitchers,
             count(DISTINCT (batter, pitcher)) AS matchups,
             count(DISTINCT (game_pk, at_bat_number, pitch_number)) AS pitch_keys
         FROM (SELECT *, unnest([strftime(game_date, '%Y-%m'), strftime(game_date, '%Y'), 'all']) AS period FROM pitches)
         GROUP BY period ORDER BY period""",
-        small_dir,
+        data_dir,
     ).to_pylist()
-    estimated = records(feed.approx_feed_cardinality(spark, small_dir), "period")
+    estimated = records(feed.approx_feed_cardinality(spark, data_dir), "period")
     assert estimated == [row | {item: pytest.approx(row[item], rel=0.03) for item in DISTINCT_ITEMS} for row in exact]
 
 
@@ -106,8 +111,8 @@ def _ridge_solution(pitches: pd.DataFrame) -> dict[tuple, float]:
     return dict(zip(design.columns, np.linalg.solve(x.T @ x + 500 * np.eye(x.shape[1]), x.T @ y), strict=True))
 
 
-def test_joint_ratings_equal_the_ridge_solution(spark, small_dir, regrets):
-    found = records(reports.opponent_adjusted_ratings(spark, small_dir))
+def test_joint_ratings_equal_the_ridge_solution(spark, data_dir, regrets):
+    found = records(reports.opponent_adjusted_ratings(spark, data_dir))
     solution = pytest.approx(_ridge_solution(regrets), abs=1e-3)
     assert {(row["role"], row["player_id"]): row["rating"] for row in found} == solution
 
@@ -120,8 +125,8 @@ def test_joint_ratings_converge_for_leagues_that_never_meet(spark, at_scale):
     assert {(row["role"], row["player_id"]): row["rating"] for row in found} == solution
 
 
-def test_bootstrap_intervals_match_the_standard_error_and_repeat(spark, small_dir, regrets):
-    intervals = reports.bootstrap_advantage(spark, small_dir).toArrow()
+def test_bootstrap_intervals_match_the_standard_error_and_repeat(spark, data_dir, regrets):
+    intervals = reports.bootstrap_advantage(spark, data_dir).toArrow()
     qualified = {batter: 100 * rows[LABEL] for batter, rows in regrets.groupby("batter") if len(rows) >= 1000}
     assert sorted(intervals["batter"].to_pylist()) == sorted(qualified)
     for row in intervals.to_pylist():
@@ -130,11 +135,11 @@ def test_bootstrap_intervals_match_the_standard_error_and_repeat(spark, small_di
         assert (row["n_pitches"], row["regret_per100"]) == (len(own), pytest.approx(own.mean()))
         assert row["std_error"] == pytest.approx(error, rel=0.2)
         assert [row["low"], row["high"]] == pytest.approx(own.mean() + np.array([-1.96, 1.96]) * error, abs=0.7 * error)
-    assert_same_rows(reports.bootstrap_advantage(spark, small_dir), intervals)
+    assert_same_rows(reports.bootstrap_advantage(spark, data_dir), intervals)
 
 
-def test_archetypes_are_a_converged_clustering_of_the_swing_rates(spark, small_dir, regrets):
-    batters = reports.batter_archetypes(spark, small_dir).toPandas().set_index("batter").sort_index()
+def test_archetypes_are_a_converged_clustering_of_the_swing_rates(spark, data_dir, regrets):
+    batters = reports.batter_archetypes(spark, data_dir).toPandas().set_index("batter").sort_index()
     in_zone = regrets["g_x"].between(-3, 2) & regrets["g_z"].between(5, 11)
     situations = (in_zone, ~in_zone, (regrets["balls"] == 0) & (regrets["strikes"] == 0), regrets["strikes"] == 2)
     rates = pd.concat([regrets[rows].groupby("batter")["is_swing"].mean() for rows in situations], axis=1).fillna(0)
