@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.operators.sizing import as_lookup
+from platewise.operators.joins import Lookup
 from platewise.sources.workspace import materialize
 
 _PIECE = "_piece"
@@ -124,6 +124,5 @@ def with_next_value(
         .where(F.col("_handover").isNotNull())
     )
     within_piece = F.lead(value).over(Window.partitionBy(*by, _PIECE).orderBy(*order))
-    return pieces.join(as_lookup(handovers), [*by, _PIECE], "left").select(
-        *frame.columns, F.coalesce(within_piece, "_handover").alias(name)
-    )
+    linked = Lookup.computed(handovers).attach(pieces, [*by, _PIECE], "left")
+    return linked.select(*frame.columns, F.coalesce(within_piece, "_handover").alias(name))

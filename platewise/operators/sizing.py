@@ -13,10 +13,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from platewise.functions.numeric import add_up
 from platewise.schema import ddl
 from platewise.sources import files
-from platewise.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.platewise.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = str(32 * 1024 * 1024)
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -33,18 +32,9 @@ def measure_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(variable + _BYTES_PER_FIELD * (len(fields) + 1))).first()[0] or 0
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a cheap-to-read frame for broadcast if its measured size allows.
-
-    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
-    """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(frame) if measure_bytes(frame) <= limit else frame.hint("merge")
-
-
-def as_lookup(frame: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: compute it once, then broadcast it if it is small."""
-    return broadcast_if_small(materialize(frame))
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame's measured size is within the session's broadcast limit."""
+    return measure_bytes(frame) <= int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT))
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:

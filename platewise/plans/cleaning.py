@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from platewise.functions.numeric import nan_to_null, nans_to_nulls
 from platewise.functions.pitch import VALID_BOUNDS, Bounds, within_bounds
 from platewise.operators.dedup import keep_first
+from platewise.operators.joins import Lookup
 from platewise.operators.quantiles import exact_medians
-from platewise.operators.sizing import as_lookup
 from platewise.schema import MEASUREMENTS, PITCH_KEY
 
 
@@ -36,16 +36,16 @@ def readings(pitches: DataFrame, keep: Sequence[str], measures: Sequence[str] =
     return long_form.withColumn("reading", nan_to_null("reading"))
 
 
-def median_lookup(pitches: DataFrame, measures: Sequence[str] = MEASUREMENTS, by: str = "pitch_type") -> DataFrame:
-    """One row per group with an exact ``median_<measure>`` for each measure, ready to be joined."""
+def median_lookup(pitches: DataFrame, measures: Sequence[str] = MEASUREMENTS, by: str = "pitch_type") -> Lookup:
+    """One row per group with an exact ``median_<measure>`` for each measure."""
     grouped = pitches.where(F.col(by).isNotNull())
     medians = exact_medians(readings(grouped, [by], measures), [by, "measure"], "reading")
     columns = (F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}") for name in measures)
-    return as_lookup(medians.groupBy(by).agg(*columns))
+    return Lookup.computed(medians.groupBy(by).agg(*columns))
 
 
 def fill_with_medians(
-    pitches: DataFrame, medians: DataFrame, measures: Sequence[str] = MEASUREMENTS, by: str = "pitch_type"
+    pitches: DataFrame, medians: Lookup, measures: Sequence[str] = MEASUREMENTS, by: str = "pitch_type"
 ) -> DataFrame:
     """Fill missing readings from a :func:`median_lookup`.
 
@@ -53,10 +53,10 @@ def fill_with_medians(
     """
 
     def filled(name: str) -> Column:
-        fallback = [f"median_{name}"] if f"median_{name}" in medians.columns else []
+        fallback = [f"median_{name}"] if f"median_{name}" in medians.rows.columns else []
         return F.when(F.col(by).isNotNull(), F.coalesce(nan_to_null(name), *fallback))
 
-    joined = pitches.join(medians, by, "left").withColumns({name: filled(name) for name in measures})
+    joined = medians.attach(pitches, by, "left").withColumns({name: filled(name) for name in measures})
     return joined.select(*(f"`{name}`" for name in pitches.columns))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import as_column, nan_to_null, weighted_mean
 from platewise.functions.pitch import CELL_SIZE, decision_regret, grid_cell, swing_flag
-from platewise.operators.sizing import broadcast_if_small
+from platewise.operators.joins import Lookup
 from platewise.plans.cleaning import clean_pitches, filter_bounds, usable_pitches
 from platewise.plans.run_expectancy import expectancy_deltas
 from platewise.schema import BUCKET, FEATURES, LABEL, PITCH_KEY, SITUATION_COLUMNS
@@ -99,7 +99,7 @@ def with_fallbacks(valued: DataFrame, fallbacks: Mapping[str, Column]) -> DataFr
 class ActionValues:
     """Values estimated from one set of pitches, ready to rate that set or any other."""
 
-    by_bucket: DataFrame
+    by_bucket: Lookup
     fallbacks: Mapping[str, float | None]
 
     @classmethod
@@ -108,11 +108,11 @@ class ActionValues:
     ) -> ActionValues:
         supported = materialize(supported_buckets(bucket_values(bucketed, run_value, min_obs)))
         fallbacks = supported.agg(*fallback_values()).first().asDict()
-        return cls(broadcast_if_small(supported.select(*BUCKET, "ev_swing", "ev_take")), fallbacks)
+        return cls(Lookup.stored(supported.select(*BUCKET, "ev_swing", "ev_take")), fallbacks)
 
     def attach(self, bucketed: DataFrame) -> DataFrame:
         """Add the bucket's own ``ev_swing`` and ``ev_take``, null where it does not support them."""
-        return bucketed.join(self.by_bucket, list(BUCKET), "left")
+        return self.by_bucket.attach(bucketed, BUCKET, "left")
 
     def rate(self, bucketed: DataFrame) -> DataFrame:
         """Add both values, filled with the fallbacks, whether each was supported, and the regret."""

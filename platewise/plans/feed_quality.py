@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import nan_to_null, nans_to_nulls
 from platewise.functions.pitch import LEGAL_MAXIMUM, VALID_BOUNDS, Bounds, season, within_bounds
-from platewise.operators.sizing import as_lookup
+from platewise.operators.joins import Lookup
 from platewise.plans.cleaning import filter_bounds, first_copies
 from platewise.plans.rankings import MIN_PITCHES
 from platewise.schema import AT_BAT, MEASUREMENTS, PITCH_KEY
@@ -65,7 +65,7 @@ def rejected_pitches(raw: DataFrame, bounds: Bounds = VALID_BOUNDS) -> DataFrame
     rules.append(verdict(F.col("row_id") != F.col("kept_row_id"), "duplicate"))
     rules.append(verdict(F.col("pitch_type").isNull(), "no_pitch_type"))
 
-    judged = raw.join(as_lookup(keepers), list(PITCH_KEY), "left").withColumn("_verdict", F.coalesce(*rules))
+    judged = Lookup.computed(keepers).attach(raw, PITCH_KEY, "left").withColumn("_verdict", F.coalesce(*rules))
     return judged.where(F.col("_verdict").isNotNull()).select(
         *(f"`{name}`" for name in raw.columns),
         "_verdict.reason",
@@ -99,7 +99,7 @@ def column_profile(raw: DataFrame, bounds: Bounds = VALID_BOUNDS) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame, compared: Sequence[str] = COMPARED_BETWEEN_COPIES) -> DataFrame:
     """Pitches delivered more than once, with the columns in which their copies disagree."""
     repeated = raw.groupBy(*PITCH_KEY).count().where(F.col("count") > 1).select(*PITCH_KEY)
-    copies = nans_to_nulls(raw.join(as_lookup(repeated), list(PITCH_KEY), "left_semi"))
+    copies = nans_to_nulls(Lookup.computed(repeated).attach(raw, PITCH_KEY, "left_semi"))
     versions = copies.groupBy(*PITCH_KEY, *compared).agg(
         F.count("*").alias("n"), F.min("row_id").alias("first"), F.max("row_id").alias("last")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.names import full_name, name_key, name_slug
-from platewise.operators.sizing import as_lookup
+from platewise.operators.joins import Lookup
 from platewise.plans.rankings import MIN_PITCHES
 
 
@@ -41,7 +41,7 @@ def attach_names(pitches: DataFrame, players: DataFrame) -> DataFrame:
     """Give every row a ``batter_name``, null for the unlisted, unless the table already carries names."""
     if carries_names(pitches):
         return pitches
-    return pitches.drop("batter_name").join(as_lookup(register_names(players)), "batter", "left")
+    return Lookup.computed(register_names(players)).attach(pitches.drop("batter_name"), "batter", "left")
 
 
 def name_forms() -> list[Column]:
@@ -71,11 +71,9 @@ def resolve_batters(requests: DataFrame, pitches: DataFrame, names: DataFrame) -
     """Match each ``requested_name`` to a batter, flagging unknown names and namesakes."""
     n_matches = F.coalesce("n_matches", F.lit(0))
     status = F.when(n_matches == 0, "unknown").when(n_matches == 1, "found").otherwise("namesakes")
-    return (
-        requests.withColumn("name_key", name_key("requested_name"))
-        .join(as_lookup(_batters_by_name(pitches, names)), "name_key", "left")
-        .select(*requests.columns, "batter", n_matches.alias("n_matches"), status.alias("status"))
-    )
+    keyed = requests.withColumn("name_key", name_key("requested_name"))
+    matched = Lookup.computed(_batters_by_name(pitches, names)).attach(keyed, "name_key", "left")
+    return matched.select(*requests.columns, "batter", n_matches.alias("n_matches"), status.alias("status"))
 
 
 def find_batter(name: str, pitches: DataFrame, names: DataFrame) -> DataFrame:

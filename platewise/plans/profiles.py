@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import per_100, round_half_even, weighted_mean
 from platewise.functions.pitch import count_label, count_slot
-from platewise.operators.sizing import as_lookup
+from platewise.operators.joins import Lookup
 from platewise.schema import COUNT
 from platewise.sources.workspace import materialize
 
@@ -44,8 +44,8 @@ def league_by_count(predicted: DataFrame) -> DataFrame:
 def compare_to_league(predicted: DataFrame) -> DataFrame:
     """Every batter beside the league, themselves included, in each count they faced."""
     batter_counts = materialize(batters_by_count(predicted))
-    league = as_lookup(_pooled(batter_counts).select(*COUNT, "league"))
-    return batter_counts.join(league, list(COUNT)).select("batter", *COUNT, "n_pitches", *_comparison())
+    league = Lookup.computed(_pooled(batter_counts).select(*COUNT, "league"))
+    return league.attach(batter_counts, COUNT).select("batter", *COUNT, "n_pitches", *_comparison())
 
 
 def all_profiles(predicted: DataFrame, names: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import per_100, ranking_value, round_half_even
+from platewise.operators.joins import Lookup
 from platewise.operators.sequences import with_position
-from platewise.operators.sizing import as_lookup
 from platewise.sources.workspace import materialize
 
 MIN_PITCHES = 1000
@@ -51,7 +51,8 @@ def qualified_batters(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> Dat
 
 def keep_qualified(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> DataFrame:
     """The pitches of the qualified batters."""
-    return pitches.join(as_lookup(qualified_batters(pitches, min_pitches).select("batter")), "batter", "left_semi")
+    qualified = Lookup.computed(qualified_batters(pitches, min_pitches).select("batter"))
+    return qualified.attach(pitches, "batter", "left_semi")
 
 
 def batter_advantages(scored: DataFrame, names: DataFrame, *aggregates: Column) -> DataFrame:

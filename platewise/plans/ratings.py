@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import per_100, weighted_mean
-from platewise.operators.sizing import broadcast_if_small
+from platewise.operators.joins import Lookup
 from platewise.schema import LABEL
 from platewise.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ def opponent_adjusted_ratings(
 
 def _against(matchups: DataFrame, ratings: DataFrame, role: str) -> DataFrame:
     """Add to each matchup, as ``opposed``, the rating of the player in ``role``."""
-    return matchups.join(broadcast_if_small(ratings.select("player_id", "rating").toDF(role, "opposed")), role)
+    return Lookup.stored(ratings.select("player_id", "rating").toDF(role, "opposed")).attach(matchups, role)
 
 
 def _best_ratings(matchups: DataFrame, role: str, shrinkage: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import exactly_summable, nan_to_null, nans_to_nulls
 from platewise.operators.dedup import keep_first
-from platewise.operators.sizing import broadcast_if_small
+from platewise.operators.sizing import fits_broadcast
 from platewise.plans.cleaning import filter_bounds, first_copies, typed_only
 from platewise.plans.decisions import TOTALS, VALUES, action_totals, into_buckets, summed_totals, with_supported_values
 from platewise.schema import BUCKET, PITCH_COLUMNS, PITCH_KEY
@@ -50,7 +50,8 @@ def touched_by(stored: DataFrame, changes: DataFrame, key: Sequence[str] = PITCH
     """
     first_game, last_game = changes.agg(F.min("game_pk"), F.max("game_pk")).first()
     in_range = stored.where(F.col("game_pk").between(F.lit(first_game), F.lit(last_game)))
-    return in_range.join(broadcast_if_small(changes.select(*key)), list(key), "left_semi")
+    keys = changes.select(*key)
+    return in_range.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
 
 
 def effective_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from platewise.functions.numeric import as_loss, per_100, ranking_value, weighted_mean
 from platewise.functions.pitch import BATTED_BALL_DESCRIPTIONS, batting_team, chosen_value, season, square_foot_zone
 from platewise.operators.dedup import top_per_group
+from platewise.operators.joins import Lookup
 from platewise.operators.quantiles import exact_medians, ranked_values
-from platewise.operators.sizing import as_lookup
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.plans.rankings import MIN_PITCHES
 from platewise.schema import AT_BAT, BUCKET, COUNT, LABEL
@@ -31,7 +31,7 @@ def _regret_per100() -> Column:
 
 def _with_bucket_mean(rated: DataFrame, column: str, name: str) -> DataFrame:
     """Add the mean of ``column`` in the row's bucket by a lookup; a window would sort hot buckets whole."""
-    return rated.join(as_lookup(rated.groupBy(*BUCKET).agg(F.avg(column).alias(name))), list(BUCKET))
+    return Lookup.computed(rated.groupBy(*BUCKET).agg(F.avg(column).alias(name))).attach(rated, BUCKET)
 
 
 def loss_hotspots(rated: DataFrame, n: int = 5) -> DataFrame:
@@ -63,7 +63,7 @@ def attack_plan(rated: DataFrame, n: int = 3, min_pitches: int = 30) -> DataFram
     weaknesses = faced.where((F.col("n_pitches") >= min_pitches) & (F.col("regret_per100") < 0))
     return (
         top_per_group(weaknesses, ["batter", "p_throws"], [ranking_value("regret_per100"), "pitch_type", *ZONE], n)
-        .join(as_lookup(league), option)
+        .transform(Lookup.computed(league).attach, option)
         .select("batter", "p_throws", "place", "pitch_type", *ZONE, "n_pitches", "regret_per100", "league_per100")
     )
 
@@ -143,8 +143,8 @@ def power_vs_discipline(rated: DataFrame, min_pitches: int = MIN_PITCHES) -> Dat
     for rank, value in {"power_rank": "power", "discipline_rank": "regret_per100"}.items():
         highest_first = -ranking_value(value)
         ranks = ranked_values(batters.select(highest_first.alias("_key")), [], "_key")
-        lookup = as_lookup(ranks.select("_key", F.col("first_rank").alias(rank)))
-        ranked = ranked.withColumn("_key", highest_first).join(lookup, "_key").drop("_key")
+        lookup = Lookup.computed(ranks.select("_key", F.col("first_rank").alias(rank)))
+        ranked = lookup.attach(ranked.withColumn("_key", highest_first), "_key").drop("_key")
     return ranked.withColumn("rank_gap", F.col("discipline_rank") - F.col("power_rank"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import weighted_mean
-from platewise.operators.sizing import as_lookup, broadcast_if_small
+from platewise.operators.joins import Lookup
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.schema import BUCKET, COUNT
 from platewise.sources.workspace import materialize
@@ -109,7 +109,7 @@ def _league_estimates(observations: DataFrame) -> DataFrame:
     starts = counts.join(actions, "action").select(
         "action", *COUNT, "estimate", noise.alias("noise"), uncertainty.alias("uncertainty")
     )
-    started = observations.join(as_lookup(starts), ["action", *COUNT], "left")
+    started = Lookup.computed(starts).attach(observations, ["action", *COUNT], "left")
     return started.withColumn("precision", n / F.col("noise")).drop("variance", "noise")
 
 
@@ -125,7 +125,7 @@ def _refine(estimates: DataFrame, pool: Pool) -> DataFrame:
     }
     # There is one row of signals per action.
     signals = F.broadcast(_signals(residuals))
-    pooled = estimates.join(broadcast_if_small(residuals), key, "left").join(signals, "action", "left")
+    pooled = Lookup.stored(residuals).attach(estimates, key, "left").join(signals, "action", "left")
     return materialize(pooled.withColumns(updates).select(*estimates.columns))
 
 

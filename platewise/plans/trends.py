@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import correlation, per_100, weighted_mean
 from platewise.functions.pitch import season
+from platewise.operators.joins import Lookup
 from platewise.operators.resampling import resampled_means
 from platewise.operators.sequences import with_position, with_running_totals, with_trailing_mean
-from platewise.operators.sizing import as_lookup, broadcast_if_small
 from platewise.plans.rankings import MIN_PITCHES
 from platewise.schema import LABEL, PITCH_KEY, PLAYING_ORDER
 from platewise.sources.workspace import materialize
@@ -27,10 +27,10 @@ def season_over_season(rated: DataFrame) -> DataFrame:
     """Each batter's advantage over that season's league, and its change from the year just before."""
     by_season = rated.groupBy("batter", season().alias("season"))
     seasons = materialize(by_season.agg(F.count("*").alias("n_pitches"), F.avg(LABEL).alias("regret")))
-    league = as_lookup(seasons.groupBy("season").agg(weighted_mean("regret", "n_pitches").alias("league")))
+    league = Lookup.computed(seasons.groupBy("season").agg(weighted_mean("regret", "n_pitches").alias("league")))
     year_before = Window.partitionBy("batter").orderBy("season").rangeBetween(-1, -1)
     return (
-        seasons.join(league, "season")
+        league.attach(seasons, "season")
         .select("batter", "season", "n_pitches", per_100(F.col("regret") - F.col("league")).alias("advantage_per100"))
         .withColumn("previous_pitches", F.max("n_pitches").over(year_before))
         .withColumn("previous_per100", F.max("advantage_per100").over(year_before))
@@ -84,7 +84,7 @@ def bootstrap_regret(
         .agg(F.count("*").alias("n_pitches"), F.avg("regret").alias("regret_per100"))
         .where(F.col("n_pitches") >= min_pitches)
     )
-    qualified = pitches.join(broadcast_if_small(batters.select("batter")), "batter", "left_semi")
+    qualified = Lookup.stored(batters.select("batter")).attach(pitches, "batter", "left_semi")
     intervals = (
         resampled_means(qualified, "batter", "regret", "row_id", n_resamples, seed)
         .groupBy("batter")

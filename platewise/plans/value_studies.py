@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import correlation, exactly_summable, per_100, weighted_mean
 from platewise.functions.pitch import cells_outside_zone, decision_regret
-from platewise.operators.sizing import as_lookup, broadcast_if_small, small_frame
+from platewise.operators.joins import Lookup
+from platewise.operators.sizing import small_frame
 from platewise.plans.decisions import (
     ACTIONS,
     MIN_OBSERVATIONS,
@@ -62,10 +63,9 @@ def leave_batter_out(bucketed: DataFrame, min_obs: int = MIN_OBSERVATIONS) -> Da
         bucketed.groupBy("batter", *BUCKET).agg(*action_totals(exactly_summable("delta_run_exp")), _swings())
     )
     observations = [name for name in TOTALS if name != "n_rows"]
-    league = as_lookup(own.groupBy(*BUCKET).agg(*(F.sum(name).alias(f"league_{name}") for name in observations)))
-    others = own.join(league, list(BUCKET)).withColumns(
-        {name: F.col(f"league_{name}") - F.col(name) for name in observations}
-    )
+    league = own.groupBy(*BUCKET).agg(*(F.sum(name).alias(f"league_{name}") for name in observations))
+    less_their_own = {name: F.col(f"league_{name}") - F.col(name) for name in observations}
+    others = Lookup.computed(league).attach(own, BUCKET).withColumns(less_their_own)
     n_rated = F.sum(F.when(F.col("regret").isNotNull(), F.col("n_rows")).otherwise(0))
     return (
         with_supported_values(others, min_obs)
@@ -95,7 +95,8 @@ def as_of_regret(bucketed: DataFrame, min_obs: int = MIN_OBSERVATIONS) -> DataFr
         .drop("n_rows")
     )
     return (
-        pitches.join(as_lookup(with_supported_values(history, min_obs)), bucket_day)
+        Lookup.computed(with_supported_values(history, min_obs))
+        .attach(pitches, bucket_day)
         .select(*PITCH_KEY, "game_date", "batter", "is_swing", "n_swing", "n_take", "ev_swing", "ev_take")
         .withColumn(LABEL, decision_regret())
     )
@@ -138,17 +139,17 @@ def _values_per_setting(bucketed: DataFrame, thresholds: Sequence[int]) -> DataF
     """Every bucket of every grid under every threshold, with that setting's fallbacks filled in."""
     totals = materialize(bucketed.groupBy("grid_tenths", *BUCKET).agg(*action_totals(), _swings()))
     values = with_supported_values(totals.withColumn("min_obs", F.explode(F.lit(list(thresholds)))), F.col("min_obs"))
-    fallbacks = as_lookup(values.groupBy(*_SETTING).agg(*fallback_values()))
-    return with_fallbacks(values.join(fallbacks, _SETTING), {action: F.col(action) for action in ACTIONS})
+    fallbacks = Lookup.computed(values.groupBy(*_SETTING).agg(*fallback_values()))
+    return with_fallbacks(fallbacks.attach(values, _SETTING), {action: F.col(action) for action in ACTIONS})
 
 
 def _agreement_with_baseline(
     bucketed: DataFrame, values: DataFrame, baseline: tuple[int, int], min_pitches: int
 ) -> DataFrame:
-    lookup = broadcast_if_small(values.select(*_SETTING, *BUCKET, "ev_swing", "ev_take"))
+    lookup = Lookup.stored(values.select(*_SETTING, *BUCKET, "ev_swing", "ev_take"))
     is_baseline = (F.col("grid_tenths") == baseline[0]) & (F.col("min_obs") == baseline[1])
     return (
-        bucketed.join(lookup, ["grid_tenths", *BUCKET])
+        lookup.attach(bucketed, ["grid_tenths", *BUCKET])
         .groupBy("batter", *_SETTING)
         .agg(F.count("*").alias("n_pitches"), F.avg(decision_regret()).alias("regret"))
         .where(F.col("n_pitches") >= min_pitches)

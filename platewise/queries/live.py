@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.pitch import season
 from platewise.model.ensemble import TreeModel
-from platewise.operators.sizing import as_lookup
+from platewise.operators.joins import Lookup
 from platewise.plans.decisions import ActionValues, bucketed_pitches
 from platewise.plans.seasons import latest_season
 from platewise.queries.batters import NAMES, registered_names
@@ -64,8 +64,8 @@ def stream_game_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     year = latest_season(bucketed)
     values = ActionValues.estimate(bucketed.where(season() < F.lit(year)))
     # Whole games are replayed, so that a copy dated in another year still competes for its pitch.
-    games = as_lookup(raw.where(season() == F.lit(year)).select("game_pk").distinct())
-    feed = _replayed(raw.join(games, "game_pk", "left_semi"), [*pitches.VALUE_COLUMNS, "game_date", "batter"])
+    games = Lookup.computed(raw.where(season() == F.lit(year)).select("game_pk").distinct())
+    feed = _replayed(games.attach(raw, "game_pk", "left_semi"), [*pitches.VALUE_COLUMNS, "game_date", "batter"])
     pitches.maintain_game_feedback(feed, values, year, folder).awaitTermination()
     return pitches.read_game_feedback(spark, folder)
 

@@ -9,10 +9,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A lookup too large to broadcast is joined by shuffle, where hot keys must always be split.
+    # Adaptive execution sizes the shuffles and evens out what skew salting leaves.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams and iterative fits would otherwise keep every checkpoint they ever wrote.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No row is ever too late for the streams, so their state has to be able to outgrow the heap.

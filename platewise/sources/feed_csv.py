@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.operators.joins import Lookup
 from platewise.operators.sequences import with_position
-from platewise.operators.sizing import as_lookup, spread
+from platewise.operators.sizing import spread
 from platewise.schema import PITCH_COLUMNS, PITCH_KEY
 from platewise.sources.file_order import with_file_order
 
@@ -30,7 +31,8 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.text(str(folder)).withColumn("file_path", F.col("_metadata.file_path"))
     lines = with_file_order(scan, "_number")
     starts = lines.groupBy("file_path").agg(F.min("_number").alias("_start"))
-    return lines.join(as_lookup(with_position(starts, [], ["_start"], "file_id")), "file_path").select(
+    exports = Lookup.computed(with_position(starts, [], ["_start"], "file_id"))
+    return exports.attach(lines, "file_path").select(
         "file_id",
         (F.col("_number") - F.col("_start") + 1).alias("line_no"),
         F.col("value").alias("line_text"),
@@ -46,8 +48,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     records = (
-        spread(lines.where(line != ""))
-        .join(as_lookup(_headers(lines)), "file_id")
+        Lookup.computed(_headers(lines))
+        .attach(spread(lines.where(line != "")), "file_id")
         .where(~line.eqNullSafe(F.col("_header")))
         .withColumn("_fields", _split_fields(line))
         .withColumn("_texts", F.transform("_positions", _field_at))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.joins import Lookup
 from platewise.operators.sequences import with_running_totals
-from platewise.operators.sizing import as_lookup
 from platewise.sources.workspace import materialize
 
 _SPLIT = ["_file", "_offset"]
@@ -31,7 +31,7 @@ def with_file_order(scan: DataFrame, name: str) -> DataFrame:
     shifts = with_running_totals(splits, [], _SPLIT, {"_last_number": F.col("_n")}).select(
         *_SPLIT, (F.col("_last_number") - F.col("_last_read_id")).alias("_shift")
     )
-    numbered = rows.join(as_lookup(shifts), _SPLIT)
+    numbered = Lookup.computed(shifts).attach(rows, _SPLIT)
     return numbered.select((F.col("_read_id") + F.col("_shift")).alias(name), "*").drop(
         *_SPLIT, "_read_id", "_shift"
     )

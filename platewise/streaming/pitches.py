@@ -58,12 +58,11 @@ def maintain_clean_pitches(
     medians = median_lookup(history, extension)
 
     def apply(batch: DataFrame, version: int) -> None:
-        _admit_first_copies(pitch_table(batch.sparkSession, folder), batch, version)
+        filled = fill_with_medians(batch.withColumn("was_missing", F.isnull("release_extension")), medians, extension)
+        flagged = filled.withColumn("extension_filled", F.col("was_missing") & F.isnotnull("release_extension"))
+        _admit_first_copies(pitch_table(batch.sparkSession, folder), flagged.drop("was_missing"), version)
 
-    plausible = nans_to_nulls(filter_bounds(feed).select("row_id", *PITCH_COLUMNS))
-    filled = fill_with_medians(plausible.withColumn("was_missing", F.isnull(*extension)), medians, extension)
-    flagged = filled.withColumn("extension_filled", F.col("was_missing") & F.isnotnull(*extension))
-    return start(flagged.drop("was_missing"), folder, apply, interval)
+    return start(nans_to_nulls(filter_bounds(feed).select("row_id", *PITCH_COLUMNS)), folder, apply, interval)
 
 
 def read_clean_pitches(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,9 +41,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def at_scale(configure: Callable[[str, str], None]) -> None:
-    """Send small tables down the paths of large ones: many partitions, and no lookup small enough to broadcast."""
+    """Send small tables down the paths of large ones: many partitions, and salted joins for all lookups."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.platewise.broadcastLimitBytes", "-1")
+    configure("spark.platewise.hotKeyRows", "50")
 
 
 @pytest.fixture(scope="session")

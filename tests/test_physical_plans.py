@@ -56,7 +56,9 @@ def test_a_small_bucket_table_is_broadcast_and_the_pitches_stay_put(spark, tiny_
 
 
 def test_a_bucket_table_over_the_limit_is_not_broadcast(spark, tiny_dir, plan_of, at_scale):
-    assert "Broadcast" not in plan_of(values.pitch_regret(spark, tiny_dir))
+    plan = plan_of(values.pitch_regret(spark, tiny_dir))
+    assert re.search(r"SortMergeJoin \[g_x.*_salt", plan)
+    assert "BroadcastHashJoin [g_x" not in plan
 
 
 def test_a_board_needs_no_full_sort(spark, tiny_dir, plan_of):
