@@ -1,11 +1,11 @@
-"""Small files such as markers and reports, on whatever file system Spark is configured for."""
+"""Paths, markers and other small files, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -32,6 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def reads_from(frame: DataFrame, path: str) -> bool:
+    """Whether a frame reads the file at ``path`` or any file below it."""
+    file_system, location = _locate(frame.sparkSession, path)
+    target = urlsplit(file_system.makeQualified(location).toUri().toString())
+    sources = map(urlsplit, frame.inputFiles())
+    return any(source.netloc == target.netloc and f"{source.path}/".startswith(f"{target.path}/") for source in sources)
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file that a scan reports as its input."""
     file_system, location = _locate(spark, unquote(uri))

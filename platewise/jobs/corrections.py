@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise import files
 from platewise.plans import revisions
 from platewise.schema import BUCKET, PITCH_COLUMNS, PITCH_KEY, PITCHES, REVISIONS
-from platewise.sources import files
 from platewise.sources.tables import read_table
 from platewise.sources.versioned import VersionedTable
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 
 def pitch_table(spark: SparkSession, store_dir: str) -> VersionedTable:

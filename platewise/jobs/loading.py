@@ -9,15 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise import files
 from platewise.functions.pitch import season
 from platewise.plans.cleaning import first_copies
 from platewise.plans.seasons import SEASON_RANGES, DateRange, select_seasons
 from platewise.schema import PITCH_COLUMNS, PITCH_KEY, PITCHES
-from platewise.sources import files
 from platewise.sources.feed_csv import parse_feed_lines, read_feed_lines
 from platewise.sources.tables import WrittenTable, read_table, write_table
 from platewise.sources.versioned import VersionedTable
-from platewise.sources.workspace import materialize, scratch_folder
+from platewise.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ class Ingest(NamedTuple):
 
 
 def ingest_exports(spark: SparkSession, exports_dir: str, out_dir: str) -> Ingest:
-    """Read a folder of CSV exports with differing headers into the tables ``pitches`` and ``quarantine``."""
+    """Read a folder of CSV exports with differing headers into the tables ``ingested`` and ``quarantine``."""
     return ingest_lines(read_feed_lines(spark, exports_dir), out_dir)
 
 
@@ -47,7 +47,7 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> Ingest:
     parsed = materialize(parse_feed_lines(lines))
     is_ok = F.col("status") == "ok"
     return Ingest(
-        write_table(parsed.where(is_ok).drop("line_text", "status"), out_dir, "pitches"),
+        write_table(parsed.where(is_ok).drop("line_text", "status"), out_dir, "ingested"),
         write_table(parsed.where(~is_ok).drop(*PITCH_COLUMNS), out_dir, "quarantine"),
     )
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise import files
 from platewise.model.ensemble import TreeModel
-from platewise.sources import files
 from platewise.sources.tables import write_table
 
 

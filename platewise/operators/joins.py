@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.sizing import fits_broadcast
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 HOT_KEY_SETTING = "spark.platewise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = str(1_000_000)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.joins import Lookup
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 _PIECE = "_piece"
 _WHOLE_TABLE = "_whole_table"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from platewise import files
 from platewise.functions.numeric import add_up
 from platewise.schema import ddl
-from platewise.sources import files
 
 BROADCAST_LIMIT_SETTING = "spark.platewise.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = str(32 * 1024 * 1024)

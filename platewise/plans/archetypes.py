@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platewise.functions.numeric import add_up
 from platewise.functions.pitch import cells_outside_zone
 from platewise.operators.concurrency import run_concurrently
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 RATES = ("zone_rate", "chase_rate", "first_pitch_rate", "two_strike_rate")
 

@@ -19,7 +19,7 @@ from platewise.operators.joins import Lookup
 from platewise.plans.cleaning import clean_pitches, filter_bounds, usable_pitches
 from platewise.plans.run_expectancy import expectancy_deltas
 from platewise.schema import BUCKET, FEATURES, LABEL, PITCH_KEY, SITUATION_COLUMNS
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 MIN_OBSERVATIONS = 30
 

@@ -17,7 +17,7 @@ from platewise.plans.cleaning import filter_bounds, first_copies
 from platewise.plans.decisions import ACTIONS
 from platewise.plans.seasons import latest_season
 from platewise.schema import COUNT, LABEL, MEASUREMENTS, PITCH_KEY
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 VALUE_INPUTS = Inputs(numeric=("plate_x", "plate_z", *COUNT), categorical=("pitch_type",))
 

@@ -11,7 +11,7 @@ from platewise.functions.pitch import count_label, square_foot_zone
 from platewise.operators.sizing import collect_bounded, small_frame
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.schema import AT_BAT, COUNT
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 SWEEPS = 50
 

@@ -9,7 +9,7 @@ from platewise.functions.numeric import per_100, round_half_even, weighted_mean
 from platewise.functions.pitch import count_label, count_slot
 from platewise.operators.joins import Lookup
 from platewise.schema import COUNT
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 
 def labeled_count() -> list[Column]:

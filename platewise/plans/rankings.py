@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platewise.functions.numeric import per_100, ranking_value, round_half_even
 from platewise.operators.joins import Lookup
 from platewise.operators.sequences import with_position
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 MIN_PITCHES = 1000
 BOARD_LENGTH = 10

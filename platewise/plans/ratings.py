@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.numeric import per_100, weighted_mean
 from platewise.operators.joins import Lookup
 from platewise.schema import LABEL
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 SHRINKAGE_PITCHES = 500.0
 

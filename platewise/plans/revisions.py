@@ -13,7 +13,7 @@ from platewise.operators.sizing import fits_broadcast
 from platewise.plans.cleaning import filter_bounds, first_copies, typed_only
 from platewise.plans.decisions import TOTALS, VALUES, action_totals, into_buckets, summed_totals, with_supported_values
 from platewise.schema import BUCKET, PITCH_COLUMNS, PITCH_KEY
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 RECENCY = ("revised_at", "revision_id")
 

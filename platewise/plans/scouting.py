@@ -16,7 +16,7 @@ from platewise.operators.quantiles import exact_medians, ranked_values
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.plans.rankings import MIN_PITCHES
 from platewise.schema import AT_BAT, BUCKET, COUNT, LABEL
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 ZONE = ("zone_x", "zone_z")
 

@@ -17,7 +17,7 @@ from platewise.functions.numeric import weighted_mean
 from platewise.operators.joins import Lookup
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.schema import BUCKET, COUNT
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 # Pitch types that move alike. A type not listed is a family of its own.
 PITCH_FAMILIES = {

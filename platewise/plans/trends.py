@@ -17,7 +17,7 @@ from platewise.operators.resampling import resampled_means
 from platewise.operators.sequences import with_position, with_running_totals, with_trailing_mean
 from platewise.plans.rankings import MIN_PITCHES
 from platewise.schema import LABEL, PITCH_KEY, PLAYING_ORDER
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 FORM_WINDOW = 200
 RELIABILITY_THRESHOLDS = (100, 250, 500, 1000)

@@ -26,7 +26,7 @@ from platewise.plans.decisions import (
 )
 from platewise.plans.rankings import MIN_PITCHES
 from platewise.schema import BUCKET, COUNT, LABEL, PITCH_KEY
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 OUTERMOST_BAND = 4
 _SETTING = ["grid_tenths", "min_obs"]

@@ -11,7 +11,7 @@ from platewise.plans import run_expectancy
 from platewise.queries.feed import IS_FIRST_COPY, KEY
 from platewise.schema import PITCHES, RUN_EXPECTANCY
 from platewise.sources.tables import load, table_path
-from platewise.sources.workspace import scratch_folder
+from platewise.workspace import scratch_folder
 
 # Pieces of SQL that several statements share.
 BASES = " || ".join(f"(coalesce({base}, 0) <> 0)::INT" for base in ("on_1b", "on_2b", "on_3b"))

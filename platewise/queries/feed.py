@@ -10,7 +10,7 @@ from platewise.jobs import loading, preparation
 from platewise.plans import cleaning, feed_quality, seasons, sketches
 from platewise.schema import FEED_LINES, MEASUREMENTS, PITCH_COLUMNS, PITCH_KEY, PITCHES
 from platewise.sources.tables import load, table_path
-from platewise.sources.workspace import scratch_folder
+from platewise.workspace import scratch_folder
 
 # Pieces of SQL that the statements here and in the other query modules share.
 KEY = "game_pk, at_bat_number, pitch_number"

@@ -26,7 +26,7 @@ from platewise.schema import (
     RUN_EXPECTANCY,
 )
 from platewise.sources.tables import load, table_path
-from platewise.sources.workspace import scratch_folder
+from platewise.workspace import scratch_folder
 
 _EXAMPLES = f"(SELECT * {without_nan(*MEASUREMENTS, LABEL)} FROM labeled_pitches)"
 _LEVELS = f"(FROM labeled_pitches UNPIVOT (category FOR source_column IN ({', '.join(CATEGORICAL_INPUTS)})))"

@@ -12,7 +12,7 @@ from platewise.queries.feed import CLEAN_PITCHES_SQL, without_nan
 from platewise.queries.standings import PREDICTED, predicted_sql
 from platewise.schema import FEATURES, LABEL, MEASUREMENTS, MODEL_INPUTS, PITCHES
 from platewise.sources.tables import load, table_path
-from platewise.sources.workspace import scratch_folder
+from platewise.workspace import scratch_folder
 
 _LABELED = f"(SELECT *, prediction - decision_delta AS miss FROM {PREDICTED} WHERE NOT isnan(decision_delta))"
 

@@ -20,9 +20,9 @@ from platewise.queries.standings import PREDICTED
 from platewise.queries.values import BUCKET_VALUES_SQL, BUCKETED, rated_sql
 from platewise.schema import FEATURES, MODEL_INPUTS, PITCH_COLUMNS, PITCHES, REVISIONS
 from platewise.sources.tables import load
-from platewise.sources.workspace import materialize, scratch_folder
 from platewise.streaming import aggregates, pitches
 from platewise.streaming.runner import replay
+from platewise.workspace import materialize, scratch_folder
 
 
 def _replayed(raw: DataFrame, columns: Iterable[str] = PITCH_COLUMNS) -> DataFrame:

@@ -10,7 +10,7 @@ from platewise.queries.feed import DEDUP_KEEP_FIRST_SQL, IN_BOUNDS, KEY, PITCH_F
 from platewise.queries.values import BUCKET_KEY, SUPPORTED_VALUES, bucketed_sql
 from platewise.schema import MEASUREMENTS, PITCHES, REVISIONS
 from platewise.sources.tables import table_path
-from platewise.sources.workspace import scratch_folder
+from platewise.workspace import scratch_folder
 
 LATEST_REVISIONS = f"""(
     SELECT * {without_nan(*MEASUREMENTS, "delta_run_exp")},

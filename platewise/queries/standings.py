@@ -12,7 +12,7 @@ from platewise.queries.batters import FEATURED_BATTER, NAMES, RESOLVE_BATTER_SQL
 from platewise.queries.values import RATED
 from platewise.schema import CATEGORICAL_INPUTS, FEATURES, LABEL, NUMERIC_INPUTS, PITCHES, PLAYERS
 from platewise.sources.tables import load, table_path
-from platewise.sources.workspace import materialize, scratch_folder
+from platewise.workspace import materialize, scratch_folder
 
 SLOT_VALUE = " ".join(
     [

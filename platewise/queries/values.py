@@ -11,7 +11,7 @@ from platewise.queries.expectancy import RUN_EXPECTANCY_DELTA_SQL
 from platewise.queries.feed import CLEAN_PITCHES_SQL, FEED, IN_BOUNDS, KEY
 from platewise.schema import BUCKET, FEATURES, LABEL, PITCH_KEY, PITCHES, RUN_EXPECTANCY
 from platewise.sources.tables import load, write_table
-from platewise.sources.workspace import materialize, scratch_folder
+from platewise.workspace import materialize, scratch_folder
 
 # Pieces of SQL that several statements share.
 BUCKET_KEY = "g_x, g_z, pitch_type, balls, strikes"

@@ -1 +1 @@
-"""Reading and writing: Parquet and CSV tables, raw feed exports, versioned tables and scratch space."""
+"""Reading and writing: Parquet and CSV tables, raw feed exports and versioned tables."""

@@ -27,16 +27,17 @@ _DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of exports as ``file_id``, ``line_no``, ``line_text`` and ``file_path``, counted from 1."""
+    """A folder of exports as numbered lines, each with its ``file_path`` and a ``row_id`` in file order."""
     scan = spark.read.text(str(folder)).withColumn("file_path", F.col("_metadata.file_path"))
-    lines = with_file_order(scan, "_number")
-    starts = lines.groupBy("file_path").agg(F.min("_number").alias("_start"))
+    lines = with_file_order(scan, "row_id")
+    starts = lines.groupBy("file_path").agg(F.min("row_id").alias("_start"))
     exports = Lookup.computed(with_position(starts, [], ["_start"], "file_id"))
     return exports.attach(lines, "file_path").select(
         "file_id",
-        (F.col("_number") - F.col("_start") + 1).alias("line_no"),
+        (F.col("row_id") - F.col("_start") + 1).alias("line_no"),
         F.col("value").alias("line_text"),
         "file_path",
+        "row_id",
     )
 
 

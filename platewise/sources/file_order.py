@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.joins import Lookup
 from platewise.operators.sequences import with_running_totals
-from platewise.sources.workspace import materialize
+from platewise.workspace import materialize
 
 _SPLIT = ["_file", "_offset"]
 

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from platewise import files
 from platewise.functions.numeric import nan_to_null
 from platewise.operators.sizing import collect_bounded
 from platewise.schema import Table
-from platewise.sources import files
 from platewise.sources.file_order import with_file_order
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,7 @@ def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
     if spark.read.text(path).where(leaves_quote_open).isEmpty():
         return reader.csv(path)
     # Some field holds a line break, so files cannot be split between tasks. Naming the separator keeps
-    # carriage returns inside quotes; it only does not suit files with Windows line ends.
+    # carriage returns inside quotes. In a Windows file, bare line feeds are what fields break with.
     verbatim = reader.csv(path, multiLine=True, lineSep="\n")
     return reader.csv(path, lineSep="\r\n") if verbatim.columns[-1].endswith("\r") else verbatim
 
@@ -108,6 +108,8 @@ def write_table(frame: DataFrame, folder: str, name: str, file_format: str = "pa
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
     path = files.child(folder, name)
+    if files.reads_from(frame, path):
+        raise ValueError(f"Writing {path} would destroy the job's own input")
     written = Observation()
     writer = frame.observe(written, F.count("*").alias("n_rows")).write.mode("overwrite")
     if file_format == "csv":

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platewise import files
 from platewise.operators.dedup import keep_first
-from platewise.sources import files
 
 _SNAPSHOT, _UPSERT, _APPEND = "snapshot", "upsert", "append"
 _VERSION = "table_version"

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise import files
 from platewise.functions.numeric import nans_to_nulls, per_100, weighted_mean
 from platewise.functions.pitch import VALID_BOUNDS, within_bounds
 from platewise.model.ensemble import TreeModel
 from platewise.plans.rankings import MIN_PITCHES, with_places
 from platewise.plans.revisions import RECENCY, is_delete
 from platewise.schema import PITCH_COLUMNS, PITCH_KEY
-from platewise.sources import files
 from platewise.sources.versioned import VersionedTable
-from platewise.sources.workspace import materialize
 from platewise.streaming.runner import start_stateful
+from platewise.workspace import materialize
 
 LATE_AFTER_DAYS = 2
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise import files
 from platewise.functions.numeric import nans_to_nulls
 from platewise.functions.pitch import VALID_BOUNDS, base_out_state, season
 from platewise.jobs.corrections import pitch_table, refresh_bucket_totals, totals_table
@@ -21,14 +22,14 @@ from platewise.plans.cleaning import fill_with_medians, filter_bounds, median_lo
 from platewise.plans.decisions import ActionValues, into_buckets, with_supported_values
 from platewise.plans.revisions import touched_by
 from platewise.schema import BUCKET, COUNT, HALF_INNING, PITCH_COLUMNS, PITCH_KEY
-from platewise.sources import files
 from platewise.sources.versioned import VersionedTable
-from platewise.sources.workspace import materialize
 from platewise.streaming.runner import start
+from platewise.workspace import materialize
 
-# What valuing a delivery and placing it in its half-inning read of it, besides ``row_id``.
-VALUE_COLUMNS = (*PITCH_KEY, "pitch_type", *VALID_BOUNDS, *COUNT, "description", "delta_run_exp")
 _PLACE = (*HALF_INNING, "at_bat_number", "pitch_number")
+
+# The feed columns, besides ``row_id``, that the bucket values and the half-innings need.
+VALUE_COLUMNS = (*PITCH_KEY, "pitch_type", *VALID_BOUNDS, *COUNT, "description", "delta_run_exp")
 STATE_COLUMNS = (*_PLACE, "on_1b", "on_2b", "on_3b", "outs_when_up", "bat_score", "post_bat_score")
 
 

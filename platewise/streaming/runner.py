@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise import files
 from platewise.schema import Table, ddl
-from platewise.sources import files
-from platewise.sources.workspace import materialize, scratch_folder
+from platewise.workspace import materialize, scratch_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 

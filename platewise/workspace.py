@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.sources import files
+from platewise import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*])?")

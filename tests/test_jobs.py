@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import cli
+from platewise import files
 from platewise.jobs import corrections, end_to_end, loading, modeling, preparation, reporting
 from platewise.model.boosting import BoostingSettings
 from platewise.model.registry import ModelRegistry
@@ -22,7 +23,6 @@ from platewise.plans.players import UnknownBatterError
 from platewise.queries import feed, values
 from platewise.queries.batters import FEATURED_BATTER
 from platewise.schema import FEATURES, LABEL, PITCHES, PLAYERS, REVISIONS, RUN_EXPECTANCY
-from platewise.sources import files
 from platewise.sources.tables import MissingColumnsError, load, read_table, table_path, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import frame, mapping, pitch, records, revision, write

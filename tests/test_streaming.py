@@ -15,10 +15,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from platewise import files
 from platewise.operators.sizing import small_frame
 from platewise.plans.decisions import ActionValues, bucketed_pitches
 from platewise.schema import FEATURES, PITCHES, REVISIONS, Table
-from platewise.sources import files
 from platewise.streaming import aggregates, pitches, runner
 from tests.brute_force import PlainModel
 from tests.leagues import random_model

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators.sizing import small_frame
+from platewise.operators.sizing import small_frame, spread
 from platewise.schema import PITCHES, RUN_EXPECTANCY, Table
-from platewise.sources import files, tables, workspace
+from platewise import files, workspace
+from platewise.sources import tables
 from platewise.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 from tests.rows import frame, mapping, pitch, records
@@ -77,6 +78,15 @@ def test_writing_replaces_the_table_and_nothing_beside_it(spark, tmp_path, file_
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_table_is_never_overwritten_while_it_is_the_input(spark, tmp_path):
+    folder = str(tmp_path / "año 2023")
+    written = tables.write_table(frame(spark, [pitch(1)]), folder, "clean_old")
+    tables.write_table(spread(written.read(spark)), folder, "clean")
+    with pytest.raises(ValueError, match="own input"):
+        tables.write_table(written.read(spark), folder, "clean_old")
+    assert written.read(spark).count() == 1
+
+
 def test_scratch_space_lies_under_the_configured_folder(spark):
     folder = workspace.scratch_folder(spark, "work")
     assert spark.conf.get(workspace.CHECKPOINT_SETTING) in folder
