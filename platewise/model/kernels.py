@@ -1,6 +1,6 @@
 """The two computations that run in numpy on executors: tree scoring and SHAP values.
 
-An ensemble written as nested CASE expressions outgrows what the JVM will compile, so each Arrow batch is
+An ensemble written as nested CASE expressions is already slower at 60 trees, so each Arrow batch is
 evaluated with array operations instead. Both kernels take one array per model input, in the compact
 encoding, with NaN for missing.
 """

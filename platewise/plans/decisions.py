@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numeric import as_column, nan_to_null, weighted_mean
+from platewise.functions.numeric import as_column, nan_to_null, nans_to_nulls, weighted_mean
 from platewise.functions.pitch import CELL_SIZE, decision_regret, grid_cell, swing_flag
 from platewise.operators.joins import Lookup
-from platewise.plans.cleaning import clean_pitches, filter_bounds, usable_pitches
+from platewise.plans.cleaning import clean_pitches, filter_bounds, first_copies, typed_only
 from platewise.plans.run_expectancy import expectancy_deltas
 from platewise.schema import BUCKET, FEATURES, LABEL, PITCH_KEY, SITUATION_COLUMNS
 from platewise.workspace import materialize
@@ -123,8 +123,8 @@ class ActionValues:
 def bucketed_pitches(raw: DataFrame, keep: Sequence[str] = (), cell_size: float = CELL_SIZE) -> DataFrame:
     """The usable pitches of a raw feed as ``keep``, bucket, action and the feed's run value."""
     # Bucketing first lets the shuffle carry a flag and two small integers in place of text and coordinates.
-    bucketed = into_buckets(filter_bounds(raw), cell_size)
-    return usable_pitches(bucketed).select(*keep, *BUCKET, "is_swing", "delta_run_exp")
+    bucketed = first_copies(into_buckets(filter_bounds(raw), cell_size))
+    return nans_to_nulls(typed_only(bucketed)).select(*keep, *BUCKET, "is_swing", "delta_run_exp")
 
 
 def pitch_regret(

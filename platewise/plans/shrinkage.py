@@ -94,8 +94,8 @@ def _league_estimates(observations: DataFrame) -> DataFrame:
     """Start every bucket at its action's mean, and give its own mean a ``precision``: n over the noise."""
     n, league_mean = F.col("n"), weighted_mean("mean", "n")
     total_variance = weighted_mean(F.col("variance") + F.col("mean") ** 2, n) - league_mean**2
-    actions = observations.where(n > 0).groupBy("action")
-    actions = actions.agg(
+    with_values = observations.where(n > 0)
+    actions = with_values.groupBy("action").agg(
         league_mean.alias("estimate"),
         F.greatest(total_variance, F.lit(_SMALLEST_VARIANCE)).alias("total_variance"),
         F.sum(n).alias("n_action"),

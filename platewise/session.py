@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution sizes the shuffles and evens out what skew salting leaves.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile generated methods beyond this size, which projections of wide tables reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Long-running streams and iterative fits would otherwise keep every checkpoint they ever wrote.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No row is ever too late for the streams, so their state has to be able to outgrow the heap.

@@ -22,7 +22,7 @@ MISSING_TOKENS = ("", "NA", "NaN", "null")
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _NUMBER = r"^[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
-_PLAIN_INTEGER = r"^[+-]?\d++\z"
+_PLAIN_INTEGER = r"^[+-]?\d++(?:\.0*+)?\z"
 _DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -56,18 +56,21 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         .withColumn("_texts", F.transform("_positions", _field_at))
     )
     texts = {name: F.col("_texts")[index] for index, name in enumerate(PITCH_COLUMNS)}
-    typed = _with_typed_values(records, texts)
+    values = {name: _typed(texts[name], kind) for name, kind in PITCH_COLUMNS.items()}
+    fits = F.array(*(texts[name].isNull() | value.isNotNull() for name, value in values.items()))
+    # Sharing a projection with ``forall`` keeps the parsers out of whole-stage code generation, which would put
+    # them all in one method too large for the JVM to compile.
+    typed = records.withColumns({**values, "_all_fit": F.forall(fits, lambda fit: fit)})
 
     well_formed = F.coalesce(F.array_size("_fields") == F.col("_n_fields"), F.lit(False))
-    unparsed = F.array(*(text.isNotNull() & F.col(name).isNull() for name, text in texts.items()))
     status = (
         F.when(~well_formed, "field_count")
-        .when(F.array_contains(unparsed, True), "bad_value")
+        .when(~F.col("_all_fit"), "bad_value")
         .when(F.array_contains(F.array(*map(F.isnull, PITCH_KEY)), True), "missing_key")
         .otherwise("ok")
     )
-    values = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in PITCH_COLUMNS)
-    return typed.withColumn("status", status).select(*lines.columns, "status", *values)
+    if_ok = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in PITCH_COLUMNS)
+    return typed.withColumn("status", status).select(*lines.columns, "status", *if_ok)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -105,16 +108,11 @@ def _field_at(position: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def _with_typed_values(records: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    """Add each pitch column in its own type; null where the text is missing or does not fit."""
-    integers = [name for name, kind in PITCH_COLUMNS.items() if kind in ("int", "bigint")]
-    parsers = {"double": _finite_number, "date": _calendar_day, "string": lambda text: text}
-    values = {
-        name: F.col("_wholes")[integers.index(name)].try_cast(kind) if name in integers else parsers[kind](texts[name])
-        for name, kind in PITCH_COLUMNS.items()
-    }
-    wholes = F.transform(F.array(*(texts[name] for name in integers)), _whole_number)
-    return records.withColumn("_wholes", wholes).withColumns(values)
+def _typed(text: Column, kind: str) -> Column:
+    """A field in its column's type; null if it is missing or does not fit."""
+    if kind in ("int", "bigint"):
+        return _whole_number(text).try_cast(kind)
+    return _finite_number(text) if kind == "double" else _calendar_day(text) if kind == "date" else text
 
 
 def _finite_number(text: Column) -> Column:
@@ -132,8 +130,8 @@ def _whole_number(text: Column) -> Column:
     significant = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("smallint"))
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
-        .when(~text.rlike(_NUMBER), None)
+        F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(text.isNull() | ~text.rlike(_NUMBER), None)
         .when(significant == 0, 0)
         .when(significant - F.length(units) <= shift, text.try_cast("decimal(38,0)").try_cast("bigint"))
     )
