@@ -35,7 +35,8 @@ def merge_revisions(spark: SparkSession, revisions_path: str, store_dir: str) ->
     Only the changed rows are written. Revisions that were merged before make no version at all.
     """
     pitches = pitch_table(spark, store_dir)
-    changes = materialize(revisions.effective_changes(pitches.read(), read_table(spark, revisions_path, REVISIONS)))
+    latest = materialize(revisions.latest_revisions(read_table(spark, revisions_path, REVISIONS)))
+    changes = materialize(revisions.effective_changes(pitches.read(only=revisions.touched_by(latest)), latest))
     if not changes.isEmpty():
         pitches.upsert(changes, pitches.versions()[-1] + 1)
     return revisions.live(pitches.read()).select(*PITCH_COLUMNS, "origin", "revision_id")
@@ -53,6 +54,6 @@ def refresh_bucket_totals(spark: SparkSession, store_dir: str) -> VersionedTable
     for version in pitches.versions():
         if version > applied:
             added = pitches.changes(version)
-            removed = revisions.touched_by(pitches.read(as_of=version - 1), added)
+            removed = pitches.read(as_of=version - 1, only=revisions.touched_by(added))
             totals.replace(revisions.adjusted_totals(totals.read(), removed, added), version)
     return totals

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,23 +43,38 @@ def live(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("deleted")).drop("deleted") if "deleted" in stored.columns else stored
 
 
-def touched_by(stored: DataFrame, changes: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
-    """The stored rows that share ``key`` with a change.
+def touched_by(changes: DataFrame, key: Sequence[str] = PITCH_KEY) -> Callable[[DataFrame], DataFrame]:
+    """A filter for stored rows that keeps those which share ``key`` with a change.
 
-    The range of games involved is pushed into the scan, so files of other games are skipped unread.
+    The range of games involved is pushed into the scan, so files of other games are skipped unread. If the keys
+    are too many to broadcast, their games may not be, and then only the rows of those games are shuffled.
     """
     first_game, last_game = changes.agg(F.min("game_pk"), F.max("game_pk")).first()
-    in_range = stored.where(F.col("game_pk").between(F.lit(first_game), F.lit(last_game)))
     keys = changes.select(*key)
-    return in_range.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
+    if fits_broadcast(keys):
+        sieves = [F.broadcast(keys)]
+    else:
+        games = materialize(keys.select("game_pk").distinct())
+        sieves = [F.broadcast(games), keys] if fits_broadcast(games) else [keys]
 
+    def keep_touched(stored: DataFrame) -> DataFrame:
+        stored = stored.where(F.col("game_pk").between(F.lit(first_game), F.lit(last_game)))
+        for sieve in sieves:
+            stored = stored.join(sieve, sieve.columns, "left_semi")
+        return stored
 
-def effective_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The rows to upsert: each key's latest revision, unless the table has seen it or a later one."""
-    latest = materialize(nans_to_nulls(keep_first(revisions, PITCH_KEY, [F.desc(name) for name in RECENCY])))
-    current = touched_by(stored, latest).select(
-        *PITCH_KEY, F.struct(*RECENCY).alias("applied"), (F.col("origin") != "inserted").alias("in_feed")
-    )
+    return keep_touched
+
+
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """The revision of each pitch that was made last; ties go to the highest id."""
+    return nans_to_nulls(keep_first(revisions, PITCH_KEY, [F.desc(name) for name in RECENCY]))
+
+
+def effective_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows to upsert: the :func:`latest_revisions`, unless the table has seen them or later ones."""
+    in_feed = F.col("origin") != "inserted"
+    current = stored.select(*PITCH_KEY, F.struct(*RECENCY).alias("applied"), in_feed.alias("in_feed"))
     is_newer = F.col("applied.revision_id").isNull() | (F.struct(*RECENCY) > F.col("applied"))
     return (
         latest.join(current, list(PITCH_KEY), "left")

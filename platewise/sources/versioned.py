@@ -7,8 +7,9 @@ invisible, and repeating a finished one does nothing. A table has one writer at
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from platewise import files
 from platewise.operators.dedup import keep_first
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 _SNAPSHOT, _UPSERT, _APPEND = "snapshot", "upsert", "append"
 _VERSION = "table_version"
 _MARKERS = "_finished"
@@ -54,20 +57,25 @@ class VersionedTable:
         """The finished versions, oldest first."""
         return sorted({write.version for write in self._writes()})
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was after version ``as_of``."""
+    def read(self, as_of: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The table now, or as it was after version ``as_of``.
+
+        ``only`` selects rows by their key. It is applied before versions are reconciled, which spares the
+        other rows that shuffle.
+        """
         writes = self._in_effect(as_of)
         if not writes:
             raise FileNotFoundError(f"{self.path} has no finished version")
-        base = self._scan([write for write in writes if write.kind != _UPSERT])
+        base = [write for write in writes if write.kind != _UPSERT]
         upserts = [write for write in writes if write.kind == _UPSERT]
-        changed = self._scan(upserts)
-        if len(upserts) > 1:
-            changed = keep_first(changed, self.key, [F.desc(_VERSION)])
-        if base is None or changed is None:
-            return (changed if base is None else base).drop(_VERSION)
-        untouched = base.join(changed.select(*self.key), list(self.key), "left_anti")
-        return changed.unionByName(untouched).drop(_VERSION)
+        if not upserts:
+            return only(self._scan(base)).drop(_VERSION)
+
+        changed = only(self._scan(upserts))
+        rows = keep_first(changed, self.key, [F.desc(_VERSION)]) if len(upserts) > 1 else changed
+        if base:
+            rows = rows.unionByName(only(self._scan(base)).join(changed.select(*self.key), list(self.key), "left_anti"))
+        return rows.drop(_VERSION)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were handed in as ``version``."""
@@ -102,16 +110,17 @@ class VersionedTable:
             return writes
         return [snapshots[-1], *(write for write in writes if write.version > snapshots[-1].version)]
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame | None:
-        scanned = None
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        """The rows of some writes, each with its version. A marker holds its write's schema."""
+        scans = []
         for kind in sorted({write.kind for write in writes}):
             alike = [write for write in writes if write.kind == kind]
             stored = files.read_text(self.spark, files.child(self.path, alike[-1].marker))
             schema = StructType.fromJson(json.loads(stored)).add(_VERSION, "long")
             reader = self.spark.read.schema(schema).option("basePath", files.child(self.path, kind))
-            rows = reader.parquet(*(files.child(self.path, write.folder) for write in alike)).select(*schema.names)
-            scanned = rows if scanned is None else scanned.unionByName(rows)
-        return scanned
+            folders = [files.child(self.path, write.folder) for write in alike]
+            scans.append(reader.parquet(*folders).select(*schema.names))
+        return reduce(lambda top, bottom: top.unionByName(bottom), scans)
 
     def _commit(self, rows: DataFrame, write: _Write) -> None:
         marker = files.child(self.path, write.marker)

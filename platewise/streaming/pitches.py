@@ -22,7 +22,7 @@ from platewise.plans.cleaning import fill_with_medians, filter_bounds, median_lo
 from platewise.plans.decisions import ActionValues, into_buckets, with_supported_values
 from platewise.plans.revisions import touched_by
 from platewise.schema import BUCKET, COUNT, HALF_INNING, PITCH_COLUMNS, PITCH_KEY
-from platewise.sources.versioned import VersionedTable
+from platewise.sources.versioned import KeyFilter, VersionedTable
 from platewise.streaming.runner import start
 from platewise.workspace import materialize
 
@@ -41,14 +41,15 @@ def _admit_first_copies(table: VersionedTable, batch: DataFrame, version: int) -
     arrivals = keep_first(batch, table.key, ["row_id"])
     if versions:
         arrivals = materialize(arrivals)
-        held = touched_by(table.read(), arrivals, table.key).select(*table.key, F.col("row_id").alias("held_row_id"))
+        held = table.read(only=touched_by(arrivals, table.key)).select(*table.key, F.col("row_id").alias("held_row_id"))
         is_first = F.col("held_row_id").isNull() | (F.col("row_id") < F.col("held_row_id"))
         arrivals = arrivals.join(held, list(table.key), "left").where(is_first)
     table.upsert(arrivals.select(*batch.columns), version)
 
 
-def _changed_groups(table: VersionedTable, version: int, group: Sequence[str]) -> DataFrame:
-    return materialize(table.changes(version).select(*group).distinct())
+def _changed_groups(table: VersionedTable, version: int, group: Sequence[str]) -> KeyFilter:
+    """A filter for the rows of every group that a version changed a pitch of."""
+    return touched_by(materialize(table.changes(version).select(*group).distinct()), group)
 
 
 def maintain_clean_pitches(
@@ -99,11 +100,11 @@ def maintain_game_feedback(
         pitches, reports = pitch_table(batch.sparkSession, folder), _report_table(batch.sparkSession, folder)
         _admit_first_copies(pitches, batch, version)
         changed = _changed_groups(pitches, version, ["game_pk"])
-        played = typed_only(touched_by(pitches.read(), changed, ["game_pk"])).where(season() == F.lit(year))
+        played = typed_only(pitches.read(only=changed)).where(season() == F.lit(year))
         fresh = games.batter_reports(values.rate(played))
         if reports.versions():
             # A report whose last pitch was displaced is overwritten with an empty one.
-            known = touched_by(reports.read(), changed, ["game_pk"]).select(*reports.key)
+            known = reports.read(only=changed).select(*reports.key)
             fresh = fresh.join(known, list(reports.key), "full")
         reports.upsert(fresh, version)
 
@@ -126,7 +127,7 @@ def maintain_half_innings(feed: DataFrame, folder: str, interval: str | None = N
     def apply(batch: DataFrame, version: int) -> None:
         pitches = VersionedTable(batch.sparkSession, files.child(folder, "pitches"), _PLACE)
         _admit_first_copies(pitches, batch, version)
-        changed = touched_by(pitches.read(), _changed_groups(pitches, version, HALF_INNING), HALF_INNING)
+        changed = pitches.read(only=_changed_groups(pitches, version, HALF_INNING))
         _half_inning_table(batch.sparkSession, folder).upsert(games.half_inning_summaries(changed), version)
 
     states = feed.select("row_id", *_PLACE, "bat_score", "post_bat_score", base_out_state().alias("state"))

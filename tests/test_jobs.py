@@ -180,11 +180,11 @@ class TestCorrections:
         revived = self.merge(spark, store, revision(20, 2, day=6), revision(21, 9, day=6))
         assert revived == expected | {2: ("updated", 20), 9: ("inserted", 21)}
 
-    @pytest.mark.parametrize("broadcast_limit", ["1000", "0"], ids=["broadcast", "shuffled"])
+    @pytest.mark.parametrize("broadcast_limit", ["1000", "40", "0"], ids=["keys fit", "games fit", "nothing fits"])
     def test_touched_rows_are_found_at_any_size(self, spark, configure, broadcast_limit):
         configure("spark.platewise.broadcastLimitBytes", broadcast_limit)
         stored = frame(spark, (pitch(row_id, game_pk=row_id // 2) for row_id in range(10)))
-        touched = revisions.touched_by(stored, frame(spark, [pitch(2, game_pk=1), pitch(7, game_pk=3)]))
+        touched = stored.transform(revisions.touched_by(frame(spark, [pitch(2, game_pk=1), pitch(7, game_pk=3)])))
         assert mapping(touched, "row_id", "game_pk") == {2: 1, 7: 3}
 
     def test_a_stopped_merge_leaves_the_old_table(self, spark, store):

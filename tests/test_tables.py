@@ -120,6 +120,8 @@ class TestVersionedTable:
         table.upsert(self.rows(spark, c=10), 10)
         assert mapping(table.read(), "key", "value") == {"a": 0, "b": 1, "c": 10, "d": 2}
         assert mapping(table.read(as_of=1), "key", "value") == {"a": 0, "b": 1, "c": 1}
+        some = table.read(only=lambda rows: rows.where(F.col("key").isin("a", "c")))
+        assert mapping(some, "key", "value") == {"a": 0, "c": 10}
 
     def test_a_repeated_version_changes_nothing(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path), ["key"])
