@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -83,6 +85,17 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"Could not create {path}")
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new, uniquely named folder under ``parent`` and remove it again when the block ends."""
+    path = create_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder under ``parent`` that goes away when the application ends."""
     path = child(parent, f"{label}-{uuid4().hex}")

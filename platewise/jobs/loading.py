@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise import files
 from platewise.functions.pitch import season
 from platewise.plans.cleaning import first_copies
 from platewise.plans.seasons import SEASON_RANGES, DateRange, select_seasons
@@ -17,7 +16,7 @@ from platewise.schema import PITCH_COLUMNS, PITCH_KEY, PITCHES
 from platewise.sources.feed_csv import parse_feed_lines, read_feed_lines
 from platewise.sources.tables import WrittenTable, read_table, write_table
 from platewise.sources.versioned import VersionedTable
-from platewise.workspace import materialize, scratch_folder
+from platewise.workspace import materialize, staging_folder
 
 log = logging.getLogger(__name__)
 
@@ -74,15 +73,14 @@ def backfill(spark: SparkSession, feed_path: str, table_dir: str, through: int |
         pending = pending.where(F.col("instalment") <= through)
 
     # Filing the deliveries by quarter once spares every instalment a scan of the whole feed.
-    staging = files.child(scratch_folder(spark, "backfill"), "pending")
-    pending.write.partitionBy("instalment").parquet(staging)
-    pending = spark.read.schema(pending.schema).parquet(staging)
-    quarters = pending.groupBy("instalment").agg(F.min("game_pk"), F.max("game_pk")).collect()
-
-    for instalment, first_game, last_game in sorted(quarters):
-        delivered = first_copies(pending.where(F.col("instalment") == instalment))
-        stored = table.read().where(F.col("game_pk").between(first_game, last_game))
-        additions = delivered.join(stored, list(PITCH_KEY), "left_anti")
-        table.append(additions.select(*pending.columns).sortWithinPartitions("season", "game_date"), instalment)
-        log.info("Loaded instalment %d", instalment)
+    with staging_folder(spark, "backfill") as staging:
+        pending.write.mode("append").partitionBy("instalment").parquet(staging)
+        filed = spark.read.schema(pending.schema).parquet(staging)
+        quarters = filed.groupBy("instalment").agg(F.min("game_pk"), F.max("game_pk")).collect()
+        for instalment, first_game, last_game in sorted(quarters):
+            delivered = first_copies(filed.where(F.col("instalment") == instalment))
+            stored = table.read().where(F.col("game_pk").between(first_game, last_game))
+            additions = delivered.join(stored, list(PITCH_KEY), "left_anti").select(*pending.columns)
+            table.append(additions.sortWithinPartitions("season", "game_date"), instalment)
+            log.info("Loaded instalment %d", instalment)
     return table

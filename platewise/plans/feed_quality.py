@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import nan_to_null, nans_to_nulls
 from platewise.functions.pitch import LEGAL_MAXIMUM, VALID_BOUNDS, Bounds, season, within_bounds
 from platewise.operators.joins import Lookup
+from platewise.operators.sequences import with_next_value
 from platewise.plans.cleaning import filter_bounds, first_copies
 from platewise.plans.rankings import MIN_PITCHES
-from platewise.schema import AT_BAT, MEASUREMENTS, PITCH_KEY
+from platewise.schema import AT_BAT, COUNT, MEASUREMENTS, PITCH_KEY
 
 COMPARED_BETWEEN_COPIES = ("pitch_type", *MEASUREMENTS, "description", "delta_run_exp")
 
@@ -118,22 +119,21 @@ def duplicate_conflicts(raw: DataFrame, compared: Sequence[str] = COMPARED_BETWE
 
 def sequence_audit(raw: DataFrame) -> DataFrame:
     """At-bats with missing pitches, impossible counts or counts that run backward."""
-    in_order = Window.partitionBy(*AT_BAT).orderBy("pitch_number")
-
-    def fell(name: str) -> Column:
-        return F.col(name) < F.lag(name).over(in_order)
-
-    faults = {
-        "n_gaps": F.col("pitch_number") != F.lag("pitch_number", 1, 0).over(in_order).cast("bigint") + 1,
-        "n_illegal": ~within_bounds({name: (0, highest) for name, highest in LEGAL_MAXIMUM.items()}),
-        "n_backward": fell("balls") | fell("strikes"),
-    }
+    pitches = first_copies(raw).select(*PITCH_KEY, *LEGAL_MAXIMUM, F.struct("pitch_number", *COUNT).alias("this"))
+    skips_a_number = F.col("next.pitch_number") != F.col("pitch_number").cast("bigint") + 1
+    starts_late = F.min("pitch_number") != 1
+    is_legal = within_bounds({name: (0, highest) for name, highest in LEGAL_MAXIMUM.items()})
+    count_falls = (F.col("next.balls") < F.col("balls")) | (F.col("next.strikes") < F.col("strikes"))
     return (
-        first_copies(raw)
-        .withColumns(faults)
+        with_next_value(pitches, AT_BAT, ["pitch_number"], "this", "next")
         .groupBy(*AT_BAT)
-        .agg(F.count("*").alias("n_pitches"), *(F.count_if(name).alias(name) for name in faults))
-        .where(F.greatest(*faults) > 0)
+        .agg(
+            F.count("*").alias("n_pitches"),
+            (F.count_if(skips_a_number) + starts_late.cast("int")).alias("n_gaps"),
+            F.count_if(~is_legal).alias("n_illegal"),
+            F.count_if(count_falls).alias("n_backward"),
+        )
+        .where(F.greatest("n_gaps", "n_illegal", "n_backward") > 0)
     )
 
 

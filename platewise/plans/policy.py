@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import weighted_mean
 from platewise.functions.pitch import count_label, square_foot_zone
+from platewise.operators.sequences import with_next_value
 from platewise.operators.sizing import collect_bounded, small_frame
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.schema import AT_BAT, COUNT
@@ -55,13 +56,12 @@ def best_count_policy(bucketed: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 
 def _transitions(bucketed: DataFrame) -> DataFrame:
     """How often, ``n``, and at what mean ``runs`` an action in a count and zone led to each next count."""
-    next_count = F.lead(count_label()).over(Window.partitionBy(*AT_BAT).orderBy("pitch_number"))
+    pitches = bucketed.withColumns({**square_foot_zone(), "this_count": count_label()})
     return (
-        bucketed.withColumns({**square_foot_zone(), "next_count": next_count})
+        with_next_value(pitches, AT_BAT, ["pitch_number"], "this_count", "next_count")
         .where(F.col("delta_run_exp").isNotNull())
-        .groupBy(*COUNT, "zone_x", "zone_z", "is_swing", "next_count")
+        .groupBy(*COUNT, "this_count", "zone_x", "zone_z", "is_swing", "next_count")
         .agg(F.count("*").alias("n"), F.avg("delta_run_exp").alias("runs"))
-        .withColumn("this_count", count_label())
     )
 
 

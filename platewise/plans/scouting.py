@@ -15,7 +15,7 @@ from platewise.operators.joins import Lookup
 from platewise.operators.quantiles import exact_medians, ranked_values
 from platewise.plans.decisions import ACTIONS, on_action
 from platewise.plans.rankings import MIN_PITCHES
-from platewise.schema import AT_BAT, BUCKET, COUNT, LABEL
+from platewise.schema import AT_BAT, BUCKET, COUNT, LABEL, PITCH_KEY
 from platewise.workspace import materialize
 
 ZONE = ("zone_x", "zone_z")
@@ -91,10 +91,11 @@ def sequencing_effects(rated: DataFrame) -> DataFrame:
 
     Needs the pitch key. ``previous_type`` is null where the pitch before is absent, as on a first pitch.
     """
-    pitch_before = Window.partitionBy(*AT_BAT).orderBy("pitch_number").rangeBetween(-1, -1)
+    following = (F.col("pitch_number").cast("bigint") + 1).alias("pitch_number")
+    setups = rated.select(*AT_BAT, following, F.col("pitch_type").alias("previous_type"))
     return (
         _with_bucket_mean(rated, LABEL, "usual")
-        .withColumn("previous_type", F.first("pitch_type").over(pitch_before))
+        .join(setups.hint("merge"), list(PITCH_KEY), "left")
         .groupBy("previous_type", "pitch_type")
         .agg(
             _n_pitches(),

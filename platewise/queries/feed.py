@@ -44,6 +44,7 @@ SELECT row_id, {PITCH_FIELDS} FROM {FEED} WHERE game_date BETWEEN '2022-03-31' A
 def load_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the three default seasons as one raw CSV table, and return its rows."""
     loading.load_seasons(spark, table_path(data_dir, PITCHES), scratch_folder(spark, "seasons"))
+    # The rows come from the feed, because CSV does not tell empty text from none.
     return seasons.select_seasons(load(spark, data_dir, PITCHES)).drop("received_at")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from contextlib import AbstractContextManager
 from pathlib import Path
 from threading import Lock
 from urllib.parse import urlsplit
@@ -42,6 +43,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.create_temporary_folder(spark, shared_folder(spark), label)
 
 
+def staging_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new, empty folder on shared storage that lasts for one ``with`` block."""
+    return files.short_lived_folder(spark, shared_folder(spark), label)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Select the needed columns first: all are stored."""
     shared_folder(frame.sparkSession)

@@ -76,13 +76,13 @@ def random_features(seed: int, n: int) -> list[dict]:
 
 
 def _delivery(random: Random, game: int, at_bat: int, number: int) -> dict:
-    # Game 0 has at-bat numbers far beyond any real game's, and a few copies disagree even about the year.
+    # Game 0 has at-bat and pitch numbers far beyond any real game's, and a few copies disagree even about the year.
     day = date(2022 + (game + (random.random() < 0.02)) % 3, 3, 29) + timedelta(days=game // 3 * 31)
     score = at_bat // 4
     row = pitch(0, **_situation(random)) | {
         "game_pk": game,
         "at_bat_number": at_bat * (700 if game == 0 else 1),
-        "pitch_number": number,
+        "pitch_number": number + (997 if game == 0 else 0),
         "game_date": day,
         "inning": at_bat // 12 + 1,
         "inning_topbot": ("Top", "Bot")[(at_bat // 6 + (random.random() < 0.01)) % 2],

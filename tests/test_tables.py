@@ -93,6 +93,13 @@ def test_scratch_space_lies_under_the_configured_folder(spark):
     assert folder != workspace.scratch_folder(spark, "work")
 
 
+def test_staging_space_is_freed_and_other_scratch_space_is_not(spark):
+    lasting = workspace.scratch_folder(spark, "work")
+    with workspace.staging_folder(spark, "work") as staging:
+        files.write_text(spark, files.child(staging, "note"), "x")
+    assert (files.exists(spark, staging), files.exists(spark, lasting)) == (False, True)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -183,9 +183,10 @@ def test_seeing_the_action_explains_most_of_the_regret(features):
     assert aware.mean(skipna=False) < 0.3 * blind.mean(skipna=False)
 
 
-def test_tuning_saves_the_candidate_with_the_lowest_error(spark, tmp_path, features):
+@pytest.mark.parametrize("grow_all", [False, True])
+def test_tuning_saves_the_candidate_with_the_lowest_error(spark, tmp_path, features, grow_all):
     folder = tmp_path / "tuned"
-    trials = records(modeling.tune(spark, write(tmp_path, ROWS, FEATURES), str(folder), FEW_TREES), "mae")
+    trials = records(modeling.tune(spark, write(tmp_path, ROWS, FEATURES), str(folder), FEW_TREES, grow_all), "mae")
     assert [trial["chosen"] for trial in trials] == [True, False, False, False]
 
     best, model = trials[0], TreeModel.load(spark, str(folder))
