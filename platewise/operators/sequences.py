@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.joins import Lookup
@@ -35,8 +35,10 @@ def with_running_totals(
     group = list(by) or [_WHOLE_TABLE]
     ranged = frame.repartitionByRange(*by, *order).withColumn(_PIECE, F.spark_partition_id())
     # Range boundaries come from a sample. Storing the rows fixes them for every reader and every retry.
+    stored = Observation()
+    ranged = ranged.observe(stored, F.coalesce(F.max(_PIECE), F.lit(0)).alias("last_piece"))
     pieces = materialize(ranged if by else ranged.withColumn(_WHOLE_TABLE, F.lit(0)))
-    n_pieces = max(pieces.rdd.getNumPartitions(), 1)
+    n_pieces = stored.get["last_piece"] + 1
 
     piece = Window.partitionBy(*group, _PIECE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
