@@ -29,13 +29,11 @@ def _bit_length(values: np.ndarray) -> np.ndarray:
 
 def _sections_in_use(headers: np.ndarray) -> list[np.ndarray]:
     """Masks of the header, the bit planes, the exception positions and each byte plane of the exceptions."""
-    lengths = [np.full(len(headers), _HEADER.itemsize), headers["width"].astype(int) * _PLANE_BYTES]
-    lengths.append(headers["n_exceptions"])
-    lengths += [
-        headers["n_exceptions"] * (headers["exception_bytes"] > plane)
-        for plane in range(headers["exception_bytes"].max())
-    ]
-    return [np.arange(length.max(), dtype=np.int16) < length.astype(np.int16)[:, None] for length in lengths]
+    plane_bytes = headers["width"].astype(int) * _PLANE_BYTES
+    lengths = (np.full(len(headers), _HEADER.itemsize), plane_bytes, headers["n_exceptions"])
+    masks = [np.arange(length.max(), dtype=np.int16) < length.astype(np.int16)[:, None] for length in lengths]
+    n_bytes = headers["exception_bytes"][:, None]
+    return [*masks, *(masks[-1] & (n_bytes > plane) for plane in range(n_bytes.max()))]
 
 
 def pack(values: np.ndarray, percentile: float = DEFAULT_PERCENTILE) -> tuple[np.ndarray, np.ndarray]:
