@@ -104,15 +104,15 @@ class ChunkEncoder(ABC):
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
         if self._may_cut and len(data) > 1:
             this, following = data[:-1], data[1:]
-            before_word = self._begins_word(following)
+            before_word = self._begins_word(following) & ~is_cut[1:-1]
             # A space belongs to the word after it, a line feed before a word stands alone, and marks leave a word.
             lone_line_feed = (this == ord("\n")) & before_word
             is_letter = (this >= ord("a")) & (this <= ord("z"))
-            is_cut[:-2] = (this == ord(" ")) & before_word | lone_line_feed
+            is_cut[:-2] |= (this == ord(" ")) & before_word | lone_line_feed
             is_cut[1:-1] |= lone_line_feed | is_letter & ((following == ord(",")) | (following == ord(".")))
-        is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
