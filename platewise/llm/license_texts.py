@@ -24,7 +24,7 @@ class License:
         titles = [title for name in self.names for title in (name, f"The {name}", f"The {name} ({self.spdx_id})")]
         for title, wording in product(["", *titles], self.wordings):
             yield f"{title}\n{wording}"
-        for opening, article, name in product(_NOTICE_OPENINGS, ("", "the", "a"), self.names):
+        for opening, article, name in product(_NOTICE_OPENINGS, ("", "the"), self.names):
             yield f"{opening} under {article} {name}"
         yield f"SPDX-License-Identifier: {self.spdx_id}"
 
@@ -113,7 +113,7 @@ def _gnu(short: str, name: str, version: str) -> License:
 
 def _creative_commons(terms: str, name: str, category: str) -> License:
     names = (f"CC {terms} 4.0", f"CC {terms} 4.0 License", f"Creative Commons {name} 4.0 International License")
-    return License(f"CC-{terms}-4.0", category, names)
+    return License(f"CC-{terms}-4.0", category, (*names, *(f"a {name}" for name in names)))
 
 
 KNOWN_LICENSES = (
