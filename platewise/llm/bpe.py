@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.llm.batches import byte_strings, list_items, portions, text_bytes
-from platewise.llm.chunking import ChunkEncoder, is_plain_byte_bpe, once_per_worker, read_tokenizer
+from platewise.llm.chunking import PORTION_BYTES, ChunkEncoder, is_plain_byte_bpe, once_per_worker, read_tokenizer
+from platewise.llm.expressions import text_of
+from platewise.schema import ddl
 
 # How byte-level tokenizers split a text into the words that they merge within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,8 +99,6 @@ class Encoder(ChunkEncoder):
 class Decoder:
     """Lists of ids to texts, by concatenating the vocabulary's byte strings."""
 
-    _PORTION_IDS = 1 << 20
-
     def __init__(self, tokenizer: str) -> None:
         spec = json.loads(tokenizer)
         byte_of = {char: byte for byte, char in enumerate(byte_alphabet())}
@@ -108,9 +109,6 @@ class Decoder:
         self._spellings = pa.array(by_id, pa.large_binary())
 
     def __call__(self, id_lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.string()), *map(self._decode, portions(id_lists, self._PORTION_IDS))])
-
-    def _decode(self, id_lists: pa.Array) -> pa.Array:
         ids, list_offsets = list_items(id_lists)
         known = np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), self._unknown)
         data, token_offsets = text_bytes(self._spellings.take(known))
@@ -128,35 +126,53 @@ def _read_byte_bpe(path: str | None) -> str:
     return tokenizer
 
 
-def encode(
-    docs: DataFrame, tokenizer_path: str | None = None, text_column: str = "text", ids_column: str = "ids"
+def _convert(
+    frame: DataFrame, source: Column, name: str, results: Mapping[str, str], convert: Callable[[pa.Array], list]
 ) -> DataFrame:
-    """Add the ids of each whole text, as the ``tokenizers`` library gives them without adding special tokens.
+    """Replace the column ``name`` by the ``results`` of ``source``, which leave Python a portion at a time."""
+
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for portion in portions(batch.columns[-1], PORTION_BYTES):
+                passed = batch.slice(done, len(portion)).columns[:-1]
+                yield pa.record_batch([*passed, *convert(portion)], [*batch.column_names[:-1], *results])
+                done += len(portion)
+
+    # Columns cross to Python under plain names, because mapInArrow cannot quote them.
+    others = frame.drop(name, *results).columns
+    renamed = (F.col(f"`{other}`").alias(f"passed_{number}") for number, other in enumerate(others))
+    rows = frame.select(*renamed, source.alias("source"))
+    schema = StructType([*rows.schema[:-1], *StructType.fromDDL(ddl(results))])
+    return rows.mapInArrow(convert_batches, schema).toDF(*others, *results)
+
+
+def encode(docs: DataFrame, tokenizer_path: str | None = None, text_column: str = "text") -> DataFrame:
+    """Replace each whole text by its ``ids``, as the ``tokenizers`` library gives them without adding special tokens.
 
     A special token spelled out in a text becomes its id. The file's truncation and padding are not applied. Null
     and empty texts have no ids. Rows are encoded one by one, so repeated rows stay and an empty table stays empty.
     """
     encoder = once_per_worker(docs.sparkSession, Encoder, _read_byte_bpe(tokenizer_path))
+    return _convert(docs, text_of(text_column), text_column, {"ids": "array<int>"}, lambda texts: [encoder()(texts)])
 
-    @F.arrow_udf("array<int>")
-    def to_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(encoder(), texts)
 
-    # The ids never vary; the flag only keeps Spark from encoding again for each use of the column.
-    return docs.withColumn(ids_column, to_ids.asNondeterministic()(text_column))
-
-
-def decode(
-    encoded: DataFrame, tokenizer_path: str | None = None, ids_column: str = "ids", text_column: str = "decoded"
-) -> DataFrame:
-    """Add the text that each list of ids spells, special tokens included.
+def decode(encoded: DataFrame, tokenizer_path: str | None = None, ids_column: str = "ids") -> DataFrame:
+    """Replace each list of ids by the ``text`` that it spells, special tokens included.
 
     Null lists, null ids and ids outside the vocabulary spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
     decoder = once_per_worker(encoded.sparkSession, Decoder, _read_byte_bpe(tokenizer_path))
+    id_lists = F.col(ids_column).try_cast("array<int>")
+    return _convert(encoded, id_lists, ids_column, {"text": "string"}, lambda ids: [decoder()(ids)])
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None, text_column: str = "text") -> DataFrame:
+    """:func:`encode`, with what the ids :func:`decode` to beside them as ``decoded``, in one visit to Python."""
+    spark, tokenizer = docs.sparkSession, _read_byte_bpe(tokenizer_path)
+    encoder, decoder = once_per_worker(spark, Encoder, tokenizer), once_per_worker(spark, Decoder, tokenizer)
 
-    @F.arrow_udf("string")
-    def to_text(id_lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(decoder(), id_lists)
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        return [ids := encoder()(texts), decoder()(ids)]
 
-    return encoded.withColumn(text_column, to_text(F.col(ids_column).try_cast("array<int>")))
+    return _convert(docs, text_of(text_column), text_column, {"ids": "array<int>", "decoded": "string"}, there_and_back)

@@ -7,6 +7,7 @@ not met before are tokenized. The ids are those of the whole text.
 
 from __future__ import annotations
 
+import gc
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
@@ -18,14 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from platewise.llm.batches import byte_strings, lists_of, portions, text_bytes
+from platewise.llm.batches import byte_strings, lists_of, text_bytes
 
 Built = TypeVar("Built")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ID_LISTS = pa.list_(pa.int32())
+# How much text to encode at once: enough for most chunks to repeat, and little beside a worker's memory.
+PORTION_BYTES = 4 << 20
 _ID_BYTES = 4
-_PORTION_BYTES = 4 << 20
 _MEMORY_BYTES = 80 << 20
 
 # UTF-8 lead bytes with which white space beyond ASCII begins.
@@ -59,6 +60,8 @@ def once_per_worker(spark: SparkSession, build: Callable[[str], Built], tokenize
     def get() -> Built:
         state = shared.value
         if "built" not in state:
+            # What earlier jobs built hangs in reference cycles, which numeric code gives Python no cause to collect.
+            gc.collect()
             state["built"] = build(state["tokenizer"])
         return state["built"]
 
@@ -81,7 +84,11 @@ class ChunkEncoder(ABC):
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text; none for null."""
-        return pa.concat_arrays([pa.array([], ID_LISTS), *map(self._encode, portions(texts, _PORTION_BYTES))])
+        data, text_offsets = text_bytes(texts)
+        cuts = self._cuts(data, text_offsets)
+        chunks = byte_strings(data, cuts).dictionary_encode()
+        packed, chunk_offsets = text_bytes(self._recall(chunks.dictionary).take(chunks.indices))
+        return lists_of(packed.view(np.int32), chunk_offsets[np.searchsorted(cuts, text_offsets)] // _ID_BYTES)
 
     def begin_with_split(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Which chunks are split from whatever is put in front of them."""
@@ -95,13 +102,6 @@ class ChunkEncoder(ABC):
             begins &= leads != doubtful
         return begins
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        data, text_offsets = text_bytes(texts)
-        cuts = self._cuts(data, text_offsets)
-        chunks = byte_strings(data, cuts).dictionary_encode()
-        packed, chunk_offsets = text_bytes(self._recall(chunks.dictionary).take(chunks.indices))
-        return lists_of(packed.view(np.int32), chunk_offsets[np.searchsorted(cuts, text_offsets)] // _ID_BYTES)
-
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True

@@ -180,7 +180,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the text that they spell."""
-    return bpe.decode(bpe.encode(_texts(spark, data_dir))).select(
+    return bpe.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

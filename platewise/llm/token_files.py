@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from platewise import files
 from platewise.llm import pfor
 from platewise.llm.batches import byte_strings, cuts_by_weight, list_items, offsets_of, text_bytes
-from platewise.llm.chunking import ID_LISTS, ChunkEncoder, is_plain_byte_bpe, once_per_worker, read_tokenizer
+from platewise.llm.chunking import PORTION_BYTES, ChunkEncoder, is_plain_byte_bpe, once_per_worker, read_tokenizer
 from platewise.llm.expressions import text_of
 from platewise.llm.storage import deal_files, open_file, publish, read_manifest, write_manifest
 from platewise.operators.sequences import with_running_totals
@@ -35,7 +35,6 @@ NULL_ID = np.iinfo(np.int64).min
 DEFAULT_FILE_TOKENS = 64 << 20
 _INTEGER = np.dtype("<i8")
 _FOOTER_FIELDS = 3
-_PORTION_BYTES = 4 << 20
 _PORTION_TOKENS = 1024 * pfor.BLOCK_VALUES
 _CHUNKS_PER_CALL = 128
 
@@ -81,7 +80,7 @@ def _library_encoder(tokenizer: str) -> Encode:
     library = _load_library(tokenizer)
     if is_plain_byte_bpe(json.loads(tokenizer)):
         return _ChunkedLibrary(library)
-    return lambda texts: pa.array(_library_ids(library, texts), ID_LISTS)
+    return lambda texts: pa.array(_library_ids(library, texts), pa.list_(pa.int32()))
 
 
 class _FileContent:
@@ -172,7 +171,7 @@ def write_token_files(
     folder_uri = files.uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenized = _tokenize(batches, encoder(), end_id, min(_PORTION_BYTES, file_tokens))
+        tokenized = _tokenize(batches, encoder(), end_id, min(PORTION_BYTES, file_tokens))
         for sequence, first in enumerate(tokenized):
             content = _FileContent(chain([first], tokenized), file_tokens, percentile)
             name = publish(folder_uri, sequence, ".tokens", content)
