@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row's text into ``ids``, and record whether they decode to it. A null text has no ids."""
-    encoded = bpe.encode(_documents(docs)).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    return bpe.decode(encoded).select(
+    digested = _documents(docs).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return bpe.round_trip(digested).select(
         "doc_id",
         "lang",
         "source",
