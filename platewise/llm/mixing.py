@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import add_up
 from platewise.llm.expressions import text_of, words
+from platewise.operators.dedup import keep_first
 from platewise.operators.joins import Lookup
 from platewise.operators.sequences import with_position, with_running_totals
 from platewise.workspace import materialize
@@ -29,13 +30,15 @@ BLOCK_SIZE = 2048
 class Mix:
     """A planned mix.
 
-    ``documents`` has each id's ``source``, ``size``, ``source_size``, its source's ``target`` and the amount
-    ``taken`` of it. ``schedule`` fills the blocks: ``length`` tokens of a document, from ``doc_offset`` on, go to
-    ``block_offset`` in the block of a ``slot``. Slots give the order of the blocks and have gaps.
+    ``documents`` has each id's ``source``, ``n_rows``, ``size``, ``source_size``, its source's ``target`` and the
+    amount ``taken`` of it. ``schedule`` fills the blocks: ``length`` tokens of a document, from ``doc_offset`` on, go
+    to ``block_offset`` in the block of a ``slot``. Slots give the order of the blocks and have gaps. Of rows that share
+    an id, the mix uses the one of highest ``precedence``.
     """
 
     documents: DataFrame
     schedule: DataFrame
+    precedence: Column
 
 
 def _targets(
@@ -161,8 +164,10 @@ def mix_sources(
     size = F.size(words(text_of("text"))) if size is None else F.greatest(size, F.lit(0))
     # Inside a struct, null joins and groups like any other value.
     source = F.struct(F.col(source_column).alias("name"))
-    rows = docs.select(F.col(id_column).alias("id"), size.cast("bigint").alias("size"), source.alias("source"))
-    sizes = materialize(rows.groupBy("id").agg(F.max(F.struct("size", "source")).alias("row")).select("id", "row.*"))
+    precedence = F.struct(size.cast("bigint").alias("size"), source.alias("source"))
+    rows = docs.select(F.col(id_column).alias("id"), precedence.alias("row"))
+    by_id = rows.groupBy("id").agg(F.max("row").alias("row"), F.count("*").alias("n_rows"))
+    sizes = materialize(by_id.select("id", "n_rows", "row.*"))
 
     sources = Lookup.computed(_with_block_ranges(_targets(sizes, weights, budget, max_epochs), block_size, max_epochs))
     sized = sources.attach(sizes, "source")
@@ -173,18 +178,23 @@ def mix_sources(
     named = (F.col("id").alias(id_column), F.col("source.name").alias("source"))
     documents = sized.join(taken.hint("merge"), F.col("id").eqNullSafe(F.col("taken_id")), "left")
     return Mix(
-        documents.select(*named, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")),
+        documents.select(*named, "n_rows", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")),
         filled.select("slot", "block_offset", *named, "epoch", "doc_offset", "length"),
+        precedence,
     )
 
 
 def repeat_as_mixed(docs: DataFrame, mix: Mix, id_column: str = "doc_id") -> DataFrame:
-    """Each row of ``docs`` as many times as the mix takes it, for consumers of whole documents.
+    """Each document's row of ``docs``, as many times as the mix takes it, for consumers of whole documents.
 
     The one document per source that is cut counts if at least half of it is taken.
     """
     key = F.struct(F.col(id_column).alias("id")).alias("key")
     n_copies = F.round(F.try_divide("taken", "size")).cast("int").alias("n_copies")
-    copies = Lookup.computed(mix.documents.select(key, n_copies).where(F.col("n_copies") > 0))
-    rows = copies.attach(docs.select(key, F.struct("*").alias("row")), "key")
+    copies = materialize(mix.documents.select(key, "n_rows", n_copies).where(F.col("n_copies") > 0))
+    keyed = docs.select(key, F.struct("*").alias("row"), mix.precedence.alias("precedence"))
+    rows = Lookup.stored(copies.where(F.col("n_rows") == 1)).attach(keyed, "key")
+    if not (shared_ids := copies.where(F.col("n_rows") > 1)).isEmpty():
+        rivals = Lookup.stored(shared_ids).attach(keyed, "key")
+        rows = rows.unionByName(keep_first(rivals, ["key"], [F.desc("precedence"), F.to_json("row")]))
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
