@@ -141,7 +141,8 @@ def fit_encoding(pitches: DataFrame, inputs: Inputs = SITUATION) -> FittedEncodi
 
 
 def _scaling(name: str) -> Column:
-    value = nan_to_null(F.col(name).cast("double"))
+    # One infinite reading would leave every row without a standardized value. Spark orders NaN above infinity.
+    value = F.when(F.abs(F.col(name).cast("double")) < float("inf"), F.col(name).cast("double"))
     return F.struct(
         F.count(value).alias("n_values"),
         F.coalesce(F.avg(value), F.lit(0.0)).alias("center"),

@@ -125,6 +125,18 @@ class TreeModel:
 
         return attribute(*self._kernel_inputs())
 
+    def interactions(self, pairs: Sequence[tuple[str, str]]) -> Column:
+        """A row's SHAP interaction values as an array in the order of ``pairs``: all sorted pairs of inputs."""
+        nodes, sources = self._kernel_nodes(), {slot.slot: slot.source_column for slot in self.encoding.slots}
+
+        @F.arrow_udf("array<double>")
+        def interact(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            explain = kernels.InteractionExplainer(kernels.link_trees(nodes), sources, pairs)
+            for inputs in map(kernels.to_numpy, batches):
+                yield kernels.to_lists(explain(inputs))
+
+        return interact(*self._kernel_inputs())
+
     def _kernel_inputs(self) -> list[Column]:
         return [self.encoding.compact(name).cast("double") for name in self.encoding.by_input()]
 

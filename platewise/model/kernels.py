@@ -1,4 +1,4 @@
-"""The two computations that run in numpy on executors: tree scoring and SHAP values.
+"""What a fitted model computes in numpy on executors: tree scores and SHAP values.
 
 An ensemble written as nested CASE expressions is already slower at 60 trees, so each Arrow batch is
 evaluated with array operations instead. Both kernels take one array per model input, in the compact
@@ -7,8 +7,10 @@ encoding, with NaN for missing.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -200,14 +202,44 @@ class Explainer:
         A leaf weighs the product, over its slots, of ``follows`` if the slot is known and ``share`` if not.
         The Shapley values of such a game are integrals of a polynomial, which Gauss quadrature gives exactly.
         """
-        slots = sorted({step.slot for step in leaves[0][1]})
         total = 0.0
+        for slots, value, gap, factors in self._games(leaves, outcomes):
+            total += value * gap * (self._weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+        return dict(zip(slots, total))
+
+    def _games(self, leaves: Sequence[tuple], outcomes: Sequence[np.ndarray]) -> Iterator[tuple]:
+        """For each leaf: its slots, its value, what knowing each slot adds to its factor, and the factors by point."""
+        slots = sorted({step.slot for step in leaves[0][1]})
         for value, steps in leaves:
             share, follows = np.ones((len(slots), 1)), np.ones((len(slots), len(outcomes[0])), dtype=bool)
             for step, outcome in zip(steps, outcomes):
                 share[slots.index(step.slot)] *= step.share
                 follows[slots.index(step.slot)] &= outcome == step.went_left
             gap = follows - share
-            factors = share + self._points * gap
-            total += value * gap * (self._weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-        return dict(zip(slots, total))
+            yield slots, value, gap, share + self._points * gap
+
+
+class InteractionExplainer(Explainer):
+    """Exact SHAP interaction values, summed over the slots of each pair of inputs.
+
+    ``sources`` gives each slot's input. An input's effect with itself is its attribution less those with the others.
+    """
+
+    def __init__(self, roots: Sequence[Node], sources: Mapping[int, str], pairs: Sequence[tuple[str, str]]):
+        self._sources = sources
+        super().__init__(roots, pairs)
+
+    def _shapley_values(self, leaves: Sequence[tuple], outcomes: Sequence[np.ndarray]) -> dict[tuple, np.ndarray]:
+        effects = defaultdict(float)
+        for slot, attribution in super()._shapley_values(leaves, outcomes).items():
+            effects[self._sources[slot], self._sources[slot]] += attribution
+        for slots, value, gap, factors in self._games(leaves, outcomes):
+            integrand, ratios = self._weights[:, 0] * factors.prod(axis=1), gap / factors
+            for one, other in combinations(range(len(slots)), 2):
+                first, second = sorted((self._sources[slots[one]], self._sources[slots[other]]))
+                if first != second:
+                    half_index = value / 2 * (integrand * ratios[:, one] * ratios[:, other]).sum(axis=0)
+                    effects[first, second] += half_index
+                    effects[first, first] -= half_index
+                    effects[second, second] -= half_index
+        return effects

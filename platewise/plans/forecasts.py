@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.numeric import per_100, weighted_mean
 from platewise.functions.pitch import decision_regret, season
-from platewise.model.boosting import BoostingSettings, fit_boosted_trees, training_set, training_vector
-from platewise.model.encoding import Inputs, fit_encoding
+from platewise.model.boosting import BoostingSettings, fit_boosted_trees
+from platewise.model.encoding import FittedEncoding, Inputs, fit_encoding
 from platewise.operators.concurrency import run_concurrently
+from platewise.operators.joins import Lookup
 from platewise.plans.cleaning import filter_bounds, first_copies
-from platewise.plans.decisions import ACTIONS
+from platewise.plans.decisions import ACTIONS, ActionValues, bucketed_pitches
 from platewise.plans.seasons import latest_season
 from platewise.schema import COUNT, LABEL, MEASUREMENTS, PITCH_KEY
 from platewise.workspace import materialize
@@ -23,6 +26,16 @@ VALUE_INPUTS = Inputs(numeric=("plate_x", "plate_z", *COUNT), categorical=("pitc
 
 # Single run values are mostly noise, so their trees are few, shallow and large-leaved.
 VALUE_SETTINGS = BoostingSettings(n_trees=30, learning_rate=0.2, max_depth=4, max_bins=64, min_leaf_rows=300)
+SWING_SETTINGS = BoostingSettings(n_trees=75, learning_rate=0.1, max_depth=5, max_bins=64, min_leaf_rows=100)
+_LEAST_CHANCE = 0.01
+# Few batters can make a variance come out at zero or below. At least this share of one is taken as real.
+_LEAST_SIGNAL = 0.1
+
+# MLlib cannot route missing values, so its forest sees them as the mean: 0 once standardized.
+_MISSING_AS = 0.0
+# Scheduling one more task costs a forest about as much as this many rows.
+_TASK_OVERHEAD_ROWS = 25_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def learned_action_values(bucketed: DataFrame, settings: BoostingSettings = VALUE_SETTINGS) -> DataFrame:
@@ -43,6 +56,93 @@ def learned_action_values(bucketed: DataFrame, settings: BoostingSettings = VALU
     return valued.withColumn(LABEL, decision_regret())
 
 
+def swing_chances(raw: DataFrame, settings: BoostingSettings = SWING_SETTINGS) -> DataFrame:
+    """For each pitch of the latest season, the chance that a typical batter swings and that its own batter does.
+
+    Trees learn the league's chance from earlier seasons. Each batter then shifts its log-odds by how much more they
+    swung than expected, shrunk by how far batters really differ; a new batter shifts nothing.
+    """
+    keep = ["row_id", *PITCH_KEY, "game_date", "batter", "stand", "p_throws", "outs_when_up", *MEASUREMENTS]
+    pitches = materialize(bucketed_pitches(raw, keep))
+    is_latest = season() == F.lit(latest_season(pitches))
+    model = fit_boosted_trees(pitches.where(~is_latest), settings, label="is_swing")
+    bounded = F.least(F.greatest(model.prediction(), F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
+    scored, chance = pitches.withColumn("league_chance", bounded), F.col("league_chance")
+
+    surplus, information = F.col("surplus"), F.col("information")
+    habits = materialize(
+        scored.where(~is_latest)
+        .groupBy("batter")
+        .agg(F.sum(F.col("is_swing") - chance).alias("surplus"), F.sum(chance * (1 - chance)).alias("information"))
+    )
+    spread = max(habits.agg(F.sum(surplus**2 / information - 1) / F.sum(information)).first()[0], 0.0)
+    shifts = Lookup.stored(habits.select("batter", (surplus * spread / (information * spread + 1)).alias("shift")))
+    odds = chance / (1 - chance) * F.exp(F.zeroifnull("shift"))
+    return shifts.attach(scored.where(is_latest), "batter", "left").select(
+        *PITCH_KEY, "batter", "is_swing", "league_chance", (odds / (1 + odds)).alias("batter_chance")
+    )
+
+
+def advantage_forecasts(raw: DataFrame) -> DataFrame:
+    """Each batter's advantage projected from the earlier seasons alone, beside what the latest season brought.
+
+    A season's advantage is taken as lasting skill, plus that season's form, plus the luck of its pitches. The
+    forecast is the expected skill: the past seasons, weighted by how much they tell, pulled towards the league.
+    """
+    pitches = materialize(bucketed_pitches(raw, ["batter", "game_date"]).withColumn("season", season()))
+    is_past = F.col("season") < F.lit(latest_season(pitches))
+    rated = ActionValues.estimate(pitches.where(is_past)).rate(pitches).dropna(subset=LABEL)
+    seasons = materialize(
+        rated.groupBy("batter", "season").agg(
+            F.count("*").alias("n"), F.avg(per_100(LABEL)).alias("mean"), F.var_samp(per_100(LABEL)).alias("variance")
+        )
+    )
+    league = Lookup.computed(seasons.groupBy("season").agg(weighted_mean("mean", "n").alias("league")))
+    seasons = league.attach(seasons, "season").withColumn("advantage", F.col("mean") - F.col("league"))
+
+    skill, form, luck = _variance_components(seasons.where(is_past))
+    advantage, n = F.col("advantage"), F.col("n")
+    weight = F.when(is_past, F.try_divide(F.lit(skill), form + luck / n))
+    by_batter = seasons.groupBy("batter").agg(
+        F.sum(F.when(is_past, n)).alias("n_past"),
+        weighted_mean(F.when(is_past, advantage), n).alias("past_per100"),
+        F.zeroifnull(F.sum(weight * advantage) / (1 + F.sum(weight))).alias("forecast_per100"),
+        F.sum(F.when(is_past, 0).otherwise(n)).alias("n_actual"),
+        weighted_mean(F.when(~is_past, advantage), n).alias("actual_per100"),
+    )
+    return by_batter.dropna(subset="n_past")
+
+
+def _variance_components(seasons: DataFrame) -> tuple[float, float, float]:
+    """The variances of skill, of form and of one pitch's luck, by the method of moments."""
+    advantage, n = F.col("advantage"), F.col("n")
+    moments = (weighted_mean("variance", n - 1), weighted_mean(advantage**2, n), F.avg(n))
+    luck, scatter, mean_n = seasons.agg(*moments).first()
+    if luck is None:
+        return 0.0, 0.0, 0.0
+    # What different seasons of one batter have in common is skill. These are sums over all such pairs of seasons.
+    pairs = seasons.groupBy("batter").agg(
+        (F.sum(F.sqrt(n) * advantage) ** 2 - F.sum(n * advantage**2)).alias("products"),
+        F.when(F.count("*") > 1, F.sum(F.sqrt(n)) ** 2 - F.sum(n)).alias("weights"),
+    )
+    shared = pairs.agg(F.try_divide(F.sum("products"), F.sum("weights"))).first()[0]
+    real = max(scatter - luck / mean_n, _LEAST_SIGNAL * scatter)
+    skill = real if shared is None else min(max(shared, _LEAST_SIGNAL * real), real)
+    return skill, real - skill, luck
+
+
+def _training_set(rows: DataFrame, fitted: FittedEncoding, label: Column) -> DataFrame:
+    """``features`` and ``label``, checkpointed in partitions and an order that only the rows decide.
+
+    MLlib samples rows by partition and position, so the same rows then give the same forest on any cluster.
+    """
+    if fitted.n_rows == 0:
+        raise ValueError("There are no labeled rows to train on")
+    n_tasks = math.ceil(max(math.sqrt(fitted.n_rows / _TASK_OVERHEAD_ROWS), fitted.n_rows / _MAX_ROWS_PER_TASK))
+    arranged = rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
+    return materialize(arranged.select(fitted.encoding.vector(_MISSING_AS).alias("features"), label))
+
+
 def infer_pitch_types(raw: DataFrame, n_trees: int = 24, max_depth: int = 9, seed: int = 42) -> DataFrame:
     """A ``predicted_type`` and its ``confidence`` for untyped pitches and for the whole latest season.
 
@@ -61,8 +161,8 @@ def infer_pitch_types(raw: DataFrame, n_trees: int = 24, max_depth: int = 9, see
 
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, maxBins=64, minInstancesPerNode=10, featureSubsetStrategy="0.8", seed=seed
-    ).fit(training_set(examples, readings, label))
-    unknown = pitches.where(~is_example).withColumn("features", training_vector(readings.encoding))
+    ).fit(_training_set(examples, readings, label))
+    unknown = pitches.where(~is_example).withColumn("features", readings.encoding.vector(_MISSING_AS))
     return forest.transform(unknown).select(
         *PITCH_KEY,
         "pitch_type",

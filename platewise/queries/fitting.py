@@ -121,8 +121,8 @@ def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compact model's error on each fold of batters; :func:`train_model` does this for the full one."""
-    return training.cross_validate(training.folded_examples(load(spark, data_dir, FEATURES)), boosting.COMPACT)
+    """The full model's error on each fold of batters, without fitting or saving a final model."""
+    return training.cross_validate(training.folded_examples(load(spark, data_dir, FEATURES)))
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +136,10 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features explain the table's labels: their mean gain in a compact model fitted to it."""
-    model = boosting.fit_boosted_trees(load(spark, data_dir, FEATURES), boosting.COMPACT)
-    return explanations.gain_importance(spark, model)
+    """The mean gain of each feature that the stored model splits on, and how many feature rows have the feature."""
+    model = TreeModel.load(spark, data_dir)
+    coverage = explanations.feature_coverage(load(spark, data_dir, FEATURES), model)
+    return explanations.gain_importance(spark, model).join(coverage, "slot")
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,8 +138,14 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, range and direction of every feature's SHAP values over all pitches."""
-    return explanations.shap_summary(*_features_and_model(spark, data_dir))
+    """Size, range and direction of the SHAP values of the twenty strongest features over all pitches, in order."""
+    summary = explanations.shap_summary(*_features_and_model(spark, data_dir))
+    return explanations.top_features(summary, strength="mean_abs_shap")
+
+
+def shap_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every two inputs act together, and each one alone, over all pitches."""
+    return explanations.interaction_summary(*_features_and_model(spark, data_dir))
 
 
 def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,15 @@ class PlainModel:
         if node["slot"] not in known:
             weighted = (tree[child]["cover"] * self._worth(tree, row, known, child) for child in (left, right))
             return sum(weighted) / node["cover"]
+        return self._worth(tree, row, known, self._child(node, row))
+
+    def _child(self, node: Mapping, row: Mapping) -> int:
         value = slot_value(self.slots[node["slot"]], row)
         goes_left = node["missing_left"] if value is None else value <= node["threshold"]
-        return self._worth(tree, row, known, left if goes_left else right)
+        return node["left_node" if goes_left else "right_node"]
+
+    def leaf(self, tree: Mapping, row: Mapping, at: int = 0) -> int:
+        return at if tree[at]["slot"] == -1 else self.leaf(tree, row, self._child(tree[at], row))
 
     def base(self) -> float:
         return sum(self._worth(tree, {}, ()) for tree in self.trees)
@@ -61,6 +67,22 @@ class PlainModel:
             totals[self.slots[slot].source_column] += value
         return dict(totals)
 
+    def interactions_by_input(self, row: Mapping) -> dict[tuple[str, str], float]:
+        effects = defaultdict(float, {(name, name): value for name, value in self.shap_by_input(row).items()})
+        for tree in self.trees:
+            players = {node["slot"] for node in tree.values()} - {-1}
+            for one, other in combinations(players, 2):
+                first, second = sorted(self.slots[slot].source_column for slot in (one, other))
+                rest = players - {one, other}
+                for team in (set(team) for size in range(len(rest) + 1) for team in combinations(rest, size)):
+                    both, only_one, only_other, neither = (
+                        self._worth(tree, row, team | added) for added in ({one, other}, {one}, {other}, set())
+                    )
+                    weight = (first != second) / (2 * (len(rest) + 1) * math.comb(len(rest), len(team)))
+                    for pair, sign in (((first, second), 1), ((first, first), -1), ((second, second), -1)):
+                        effects[pair] += sign * weight * (both - only_one - only_other + neither)
+        return effects
+
 
 def greedy_folds(sizes: Mapping[int, int], n_folds: int) -> dict[int, int]:
     """Each group's fold, dealing them out one by one."""

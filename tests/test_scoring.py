@@ -15,7 +15,7 @@ from platewise.jobs import modeling
 from platewise.model.encoding import NUMERIC, Encoding, Slot
 from platewise.model.ensemble import TreeModel
 from platewise.plans import diagnostics, explanations
-from platewise.queries import inspection
+from platewise.queries import fitting, inspection
 from platewise.schema import FEATURES, LABEL, MODEL_INPUTS, MODEL_NODES
 from platewise.sources.tables import load
 from tests.brute_force import PlainModel, slot_value
@@ -177,3 +177,29 @@ def test_a_half_saved_model_is_refused(spark, tmp_path):
         shutil.copytree(tmp_path / save / table, tmp_path / "mixed" / table)
     with pytest.raises(ValueError, match="half-saved"):
         TreeModel.load(spark, str(tmp_path / "mixed"))
+
+
+@pytest.mark.parametrize("depths", [[0, 6, 3], [9]])
+def test_interactions_equal_the_interaction_index_over_all_coalitions(spark, depths):
+    model, rows = random_model(seed=6, depths=depths, slots=(2, 3, 5, 8, 10)), ROWS[:6]
+    by_row = [PlainModel(model).interactions_by_input(row) for row in rows]
+    found = records(explanations.interaction_summary(frame(spark, rows, FEATURES), model))
+    assert len(found) == 66
+    for pair in found:
+        effects = np.array([effects[pair["input_a"], pair["input_b"]] for effects in by_row])
+        expected = (6, effects.mean(), np.abs(effects).mean())
+        assert (pair["n_rows"], pair["mean_effect"], pair["mean_abs_effect"]) == pytest.approx(expected, abs=1e-14)
+
+
+def test_the_feature_rankings_are_those_of_the_stored_models_explanation(spark, tiny_dir):
+    explained = inspection.explain_model(spark, tiny_dir).toPandas()
+    for query, rank in ((fitting.top_features, "gain_rank"), (inspection.shap_summary, "shap_rank")):
+        ranked = explained.dropna(subset=rank).sort_values(rank)["feature"]
+        assert query(spark, tiny_dir).toArrow()["feature"].to_pylist() == list(ranked)
+    assert len(ranked) == 20 < len(explained)
+
+
+def test_coverage_counts_present_numbers_and_set_indicators(features):
+    values = {slot: [slot_value(slot, row) for row in ROWS] for slot in ENCODING.slots}
+    expected = {slot.slot: len(ROWS) - own.count(None if slot.kind == NUMERIC else 0) for slot, own in values.items()}
+    assert mapping(explanations.feature_coverage(features, MODEL), "slot", "n_pitches") == expected

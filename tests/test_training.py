@@ -1,4 +1,4 @@
-"""Fitting: encodings, folds, the export of MLlib's trees, and accuracy on what was held out."""
+"""Fitting: encodings, folds, boosting against plain arithmetic, and accuracy on what was held out."""
 
 from __future__ import annotations
 
@@ -14,22 +14,24 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from platewise.jobs import modeling
-from platewise.model import boosting, folds
+from platewise.model import boosting, folds, histograms
 from platewise.model.encoding import Inputs, fit_encoding
 from platewise.model.ensemble import TreeModel
 from platewise.plans import explanations, forecasts, training
 from platewise.plans.decisions import bucketed_pitches
 from platewise.queries import fitting
 from platewise.schema import FEATURES, LABEL, PITCH_KEY
-from tests.brute_force import greedy_folds
+from tests.brute_force import PlainModel, greedy_folds
 from tests.comparison import assert_same_rows, run_sql
 from tests.leagues import random_features
 from tests.rows import NAN, frame, mapping, pitch, records, write
 
 FEW_TREES = boosting.BoostingSettings(n_trees=4, learning_rate=0.3, max_depth=3)
+EXACT = replace(FEW_TREES, row_share=1.0, column_share=1.0, leaf_penalty=0.0)
 ROWS = random_features(seed=21, n=2500)
 EXAMPLES = pd.DataFrame(ROWS).dropna(subset=LABEL)
 EXAMPLES["fold"] = EXAMPLES["batter"].map(greedy_folds(Counter(EXAMPLES["batter"]), 5))
@@ -97,30 +99,53 @@ def test_too_few_batters_or_no_labels_are_errors(spark):
         boosting.fit_boosted_trees(frame(spark, [pitch(1, decision_delta=NAN)], FEATURES))
 
 
-def test_the_full_settings_reach_the_estimator():
-    estimator = boosting.FULL.estimator()
-    names = ("maxIter", "stepSize", "maxDepth", "subsamplingRate", "featureSubsetStrategy", "seed", "lossType")
-    assert [estimator.getOrDefault(name) for name in names] == [600, 0.025, 6, 0.85, "0.8", 42, "squared"]
-
-
-def test_exported_trees_predict_as_mllib_does(spark, features):
-    examples = boosting.labeled(features)
-    fitted = fit_encoding(examples)
-    deep = replace(FEW_TREES, max_depth=6, min_leaf_rows=1)
-    trees = deep.estimator().fit(boosting.training_set(examples, fitted, F.col(LABEL).alias("label")))
-    exported = boosting.export_trees(spark, trees, fitted.encoding)
-    native = trees.transform(features.withColumn("features", boosting.training_vector(fitted.encoding)))
-    assert_same_rows(exported.predict(features).select("row_id", "prediction"), native.select("row_id", "prediction"))
+def test_every_tree_is_a_boosting_step_on_what_all_earlier_trees_leave(features):
+    overlapping = replace(EXACT, n_trees=45, learning_rate=0.05, leaf_penalty=2.0)
+    assert overlapping.trees_per_pass > 1
+    model = boosting.fit_boosted_trees(features, overlapping)
+    rows, plain = EXAMPLES.to_dict("records"), PlainModel(model)
+    start = EXAMPLES[LABEL].mean()
+    residuals = EXAMPLES[LABEL] - start
+    for tree in plain.trees:
+        leaves = pd.Series([plain.leaf(tree, row) for row in rows], EXAMPLES.index)
+        by_leaf = residuals.groupby(leaves)
+        steps = 0.05 * by_leaf.sum() / (by_leaf.size() + 2)
+        assert [tree[leaf]["leaf_value"] - start for leaf in steps.index] == pytest.approx(list(steps), abs=1e-8)
+        assert [tree[leaf]["cover"] for leaf in steps.index] == list(by_leaf.size())
+        residuals, start = residuals - leaves.map(steps), 0
 
 
 def test_gain_is_the_fall_in_squared_error_and_the_rate_scales_residuals(features):
-    exact = replace(FEW_TREES, n_trees=2, row_share=1.0, column_share=1.0)
-    model = boosting.fit_boosted_trees(features, exact)
+    model = boosting.fit_boosted_trees(features, replace(EXACT, n_trees=2))
     squared_errors = (F.sum((model.first_trees(n).prediction() - F.col(LABEL)) ** 2) for n in (1, 2))
-    after_one, after_two = boosting.labeled(features).agg(*squared_errors).first()
-    first_gain, second_gain = model.nodes.groupby("tree")["gain"].sum()
-    assert first_gain == pytest.approx(len(EXAMPLES) * EXAMPLES[LABEL].var(ddof=0) - after_one)
-    assert after_one - after_two == pytest.approx(second_gain * (1 - (1 - exact.learning_rate) ** 2))
+    errors = [len(EXAMPLES) * EXAMPLES[LABEL].var(ddof=0), *boosting.labeled(features).agg(*squared_errors).first()]
+    gains = model.nodes.groupby("tree")["gain"].sum()
+    assert list(-np.diff(errors)) == pytest.approx(list(gains * (1 - (1 - EXACT.learning_rate) ** 2)))
+
+
+@pytest.mark.parametrize(
+    ("column", "low", "high"),
+    [
+        ("release_extension", [5.0, None, NAN], [6.0, 7.0]),
+        ("release_extension", [5.0, 6.0], [7.0, math.inf, None]),
+        ("pitch_type", ["CU", "SL", None], ["FF"]),
+    ],
+)
+def test_a_stump_finds_the_split_and_the_side_for_missing_values(spark, column, low, high):
+    cases = [(value, -1.0) for value in low] + [(value, 0.0) for value in high]
+    rows = [pitch(row_id, decision_delta=label, **{column: value}) for row_id, (value, label) in enumerate(cases)]
+    examples = frame(spark, rows, FEATURES)
+    stump = boosting.fit_boosted_trees(examples, replace(EXACT, n_trees=1, max_depth=1, learning_rate=1.0))
+    predicted = mapping(stump.predict(examples), "row_id", "prediction")
+    assert predicted == pytest.approx({row["row_id"]: row[LABEL] for row in rows}, abs=1e-8)
+
+
+def test_rows_and_features_are_sampled_anew_for_every_tree(features):
+    sampled = replace(FEW_TREES, n_trees=12, learning_rate=0.05, row_share=0.5, column_share=0.25)
+    model = boosting.fit_boosted_trees(features, sampled)
+    covers, splits = model.nodes.query("node == 0")["cover"], model.nodes.query("slot >= 0")
+    assert covers.mean() == pytest.approx(0.5 * len(EXAMPLES), rel=0.03) and covers.nunique() > 6
+    assert splits.groupby("tree")["slot"].nunique().max() <= len(model.encoding.slots) / 4 < splits["slot"].nunique()
 
 
 def test_the_planted_signal_leads_and_the_action_is_not_seen(spark, features, model):
@@ -129,8 +154,13 @@ def test_the_planted_signal_leads_and_the_action_is_not_seen(spark, features, mo
     assert model.predict(features.drop("is_swing")).count() == len(ROWS)
 
 
-def test_a_fit_does_not_depend_on_the_layout_of_its_input(features, model):
+@pytest.mark.parametrize("n_cores", [1, 7])
+def test_a_fit_depends_neither_on_the_layout_of_its_input_nor_on_the_cores(features, model, monkeypatch, n_cores):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(histograms, "BLOCK_ROWS", 150)
     again = boosting.fit_boosted_trees(features.repartition(5), FEW_TREES)
+    pd.testing.assert_frame_equal(again.nodes, model.nodes, rtol=1e-12)
     assert_same_rows(again.predict(features), model.predict(features))
 
 
@@ -183,10 +213,29 @@ def test_seeing_the_action_explains_most_of_the_regret(features):
     assert aware.mean(skipna=False) < 0.3 * blind.mean(skipna=False)
 
 
-@pytest.mark.parametrize("grow_all", [False, True])
-def test_tuning_saves_the_candidate_with_the_lowest_error(spark, tmp_path, features, grow_all):
+def test_the_training_query_fits_six_full_models(spark, awkward_dir, monkeypatch):
+    fitted, to_model = [], boosting._to_model
+    monkeypatch.setattr(boosting, "_to_model", lambda *trees: fitted.append(model := to_model(*trees)) or model)
+    scores = fitting.train_model(spark, awkward_dir).toPandas()
+    assert (scores["mae"] < scores["baseline_mae"]).all()
+    assert [model.n_trees for model in fitted] == [600] * 6
+    assert all(63 < model.nodes.groupby("tree").size().max() <= 127 for model in fitted)
+    covers = [model.nodes.query("node == 0")["cover"].mean() for model in fitted]
+    assert max(covers) == pytest.approx(0.85 * scores["n_rows"].sum(), rel=0.01)
+
+
+def test_tuning_picks_the_tree_count_of_lowest_absolute_error(features):
+    held_out, overfitting = F.col("batter") == 2, replace(FEW_TREES, n_trees=10, learning_rate=0.6)
+    tuned, error = boosting.fit_with_validation(features, held_out, overfitting)
+    whole = boosting.fit_boosted_trees(features.where(~held_out), overfitting)
+    by_count = (F.avg(F.abs(whole.first_trees(n).prediction() - F.col(LABEL))) for n in range(1, 11))
+    errors = list(boosting.labeled(features).where(held_out).agg(*by_count).first())
+    assert (tuned.n_trees, error) == (np.argmin(errors) + 1, pytest.approx(min(errors)))
+
+
+def test_tuning_saves_the_candidate_with_the_lowest_error(spark, tmp_path, features):
     folder = tmp_path / "tuned"
-    trials = records(modeling.tune(spark, write(tmp_path, ROWS, FEATURES), str(folder), FEW_TREES, grow_all), "mae")
+    trials = records(modeling.tune(spark, write(tmp_path, ROWS, FEATURES), str(folder), FEW_TREES), "mae")
     assert [trial["chosen"] for trial in trials] == [True, False, False, False]
 
     best, model = trials[0], TreeModel.load(spark, str(folder))
