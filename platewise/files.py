@@ -98,8 +98,13 @@ def short_lived_folder(spark: SparkSession, parent: str, label: str) -> Iterator
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder, if it is still there. Call this only for what the running process has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -46,14 +46,14 @@ def refresh_bucket_totals(spark: SparkSession, store_dir: str) -> VersionedTable
     """Bring a store's bucket totals up to its pitches, using only the pitches that changed.
 
     Each version of the pitches is applied once: what it replaced is taken out and what it brought is put in.
+    Totals are rebuilt if they lag behind versions that have expired.
     """
     pitches, totals = pitch_table(spark, store_dir), totals_table(spark, store_dir)
-    if not totals.versions():
-        totals.replace(revisions.bucket_totals(pitches.read()), pitches.versions()[-1])
-    applied = totals.versions()[-1]
-    for version in pitches.versions():
-        if version > applied:
-            added = pitches.changes(version)
-            removed = pitches.read(as_of=version - 1, only=revisions.touched_by(added))
-            totals.replace(revisions.adjusted_totals(totals.read(), removed, added), version)
+    kept, applied = pitches.versions(), max(totals.versions(), default=None)
+    if applied is None or not set(range(applied, kept[-1])) <= set(kept):
+        totals.replace(revisions.bucket_totals(pitches.read()), applied := kept[-1])
+    for version in range(applied + 1, kept[-1] + 1):
+        added = pitches.changes(version)
+        removed = pitches.read(as_of=version - 1, only=revisions.touched_by(added))
+        totals.replace(revisions.adjusted_totals(totals.read(), removed, added), version)
     return totals

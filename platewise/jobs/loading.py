@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,22 +12,49 @@ from pyspark.sql import functions as F
 
 from platewise.functions.pitch import season
 from platewise.plans.cleaning import first_copies
-from platewise.plans.seasons import SEASON_RANGES, DateRange, select_seasons
+from platewise.plans.seasons import SEASON_RANGES, DateRange, append_tables, select_seasons, with_season
 from platewise.schema import PITCH_COLUMNS, PITCH_KEY, PITCHES
 from platewise.sources.feed_csv import parse_feed_lines, read_feed_lines
-from platewise.sources.tables import WrittenTable, read_table, write_table
+from platewise.sources.tables import WrittenTable, holds_csv, read_table, without_missing_marks, write_table
 from platewise.sources.versioned import VersionedTable
 from platewise.workspace import materialize, staging_folder
 
 log = logging.getLogger(__name__)
 
 
+def _appended(spark: SparkSession, paths: str | Sequence[str], marks_in_prose: bool = False) -> DataFrame:
+    """The pitch tables at some paths, appended by column name. Each needs only its ``game_date``.
+
+    A table without ``row_id`` is numbered in file order, after the tables before it.
+    """
+    layout, tables = replace(PITCHES, optional=tuple(PITCHES.columns)).requiring(["game_date"]), []
+    for path in [paths] if isinstance(paths, str) else map(str, paths):
+        table = read_table(spark, path, layout)
+        if marks_in_prose and holds_csv(spark, path):
+            table = without_missing_marks(table, set(layout.prose) & set(table.columns))
+        if tables and "row_id" not in read_table(spark, path, replace(layout, columns={})).columns:
+            last_id = append_tables(tables).agg(F.zeroifnull(F.max("row_id"))).first()[0]
+            table = table.withColumn("row_id", F.col("row_id") + last_id)
+        tables.append(table)
+    return append_tables(tables)
+
+
 def load_seasons(
-    spark: SparkSession, feed_path: str, out_dir: str, ranges: Sequence[DateRange] = SEASON_RANGES
+    spark: SparkSession, feed_paths: str | Sequence[str], out_dir: str, ranges: Sequence[DateRange] = SEASON_RANGES
 ) -> WrittenTable:
-    """Save the pitches of some date ranges, uncleaned and with every column, as the CSV table ``raw``."""
-    feed = read_table(spark, feed_path, PITCHES.requiring(["game_date"]))
-    return write_table(select_seasons(feed, ranges), out_dir, "raw", "csv")
+    """Save the pitches of some date ranges, uncleaned and with every column, as the CSV table ``raw``.
+
+    The feed can be several tables, such as one per season, whose columns differ.
+    """
+    return write_table(select_seasons(_appended(spark, feed_paths), ranges), out_dir, "raw", "csv")
+
+
+def append_exports(spark: SparkSession, export_paths: Sequence[str], out_dir: str) -> WrittenTable:
+    """Append CSV and Parquet exports by column name into the table ``raw``, losing no row or column.
+
+    Exports mark missing values in every column, so ``NA``, ``NaN`` and ``null`` are missing even in their prose.
+    """
+    return write_table(with_season(_appended(spark, export_paths, marks_in_prose=True)), out_dir, "raw")
 
 
 class Ingest(NamedTuple):
@@ -57,12 +85,17 @@ def _instalment() -> Column:
     return F.year(day) * 10 + F.quarter(day)
 
 
-def backfill(spark: SparkSession, feed_path: str, table_dir: str, through: int | None = None) -> VersionedTable:
+def backfill(
+    spark: SparkSession, feed_path: str, table_dir: str, through: int | None = None, feed_is_complete: bool = False
+) -> VersionedTable:
     """Load the feed into a table partitioned by season, one quarter of delivery time after another.
 
     An instalment adds only the pitches not stored yet and is recorded when finished, so a rerun resumes at
-    the first unfinished one. Pass the last closed quarter as ``through`` while the feed is still growing.
+    the first unfinished one. A finished quarter is never read again, so either name the last closed one as
+    ``through``, such as 20243, or declare the feed complete.
     """
+    if through is None and not feed_is_complete:
+        raise ValueError("Name the last closed quarter as through, or declare the feed complete")
     table = VersionedTable(spark, table_dir, PITCH_KEY, partition_by=["season"])
     feed = read_table(spark, feed_path, PITCHES.requiring(["game_date", "received_at"]))
     pending = feed.withColumns({"season": season(), "instalment": _instalment()})

@@ -26,12 +26,12 @@ SEASON_RANGES: tuple[DateRange, ...] = (
 def in_date_ranges(pitches: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
     """The pitches played in any of the ranges, ends included, from one scan.
 
-    A table partitioned by ``season`` is pruned to the years involved.
+    A table partitioned by ``season`` is pruned to the years involved and the rows that name none.
     """
     days = [[date.fromisoformat(str(day)) for day in ends] for ends in ranges]
     if "season" in pitches.columns:
         years = {year for first, last in days for year in range(first.year, last.year + 1)}
-        pitches = pitches.where(F.col("season").isin(years))
+        pitches = pitches.where(F.col("season").isin(years) | F.col("season").isNull())
     return pitches.where(reduce(or_, (F.col("game_date").between(*ends) for ends in days), F.lit(False)))
 
 
@@ -40,10 +40,15 @@ def append_tables(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def select_seasons(pitches: DataFrame, ranges: Sequence[DateRange] = SEASON_RANGES) -> DataFrame:
-    """The uncleaned pitches of the ranges, tagged with their ``season``."""
+def with_season(pitches: DataFrame) -> DataFrame:
+    """Uncleaned pitches, with NaN as null, tagged with their ``season``."""
     rest = [f"`{name}`" for name in pitches.columns if name not in ("row_id", "season")]
-    return nans_to_nulls(in_date_ranges(pitches, ranges)).select("row_id", season().alias("season"), *rest)
+    return nans_to_nulls(pitches).select("row_id", season().alias("season"), *rest)
+
+
+def select_seasons(pitches: DataFrame, ranges: Sequence[DateRange] = SEASON_RANGES) -> DataFrame:
+    """The pitches of the ranges, as :func:`with_season` gives them."""
+    return with_season(in_date_ranges(pitches, ranges))
 
 
 def latest_season(pitches: DataFrame) -> int | None:

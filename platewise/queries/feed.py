@@ -75,7 +75,8 @@ def ingest_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_game_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed quarter by quarter into a stored table, and summarize what each day ended up with."""
-    table = loading.backfill(spark, table_path(data_dir, PITCHES), scratch_folder(spark, "backfilled"))
+    folder = scratch_folder(spark, "backfilled")
+    table = loading.backfill(spark, table_path(data_dir, PITCHES), folder, feed_is_complete=True)
     return feed_quality.game_day_summary(table.read())
 
 

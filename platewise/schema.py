@@ -73,12 +73,14 @@ class Table:
     """Declared layout of a table.
 
     Files may lack the ``optional`` columns and may hold undeclared ones. Where ``row_id`` is declared but
-    absent, readers derive it from file order.
+    absent, readers derive it from file order. ``prose`` columns hold free text: in CSV it may span lines, and a
+    word such as ``NA`` is not a mark for a missing value there.
     """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    prose: tuple[str, ...] = ()
 
     @property
     def required(self) -> list[str]:
@@ -94,6 +96,7 @@ PITCHES = Table(
     "pitches",
     {"row_id": "bigint", "season": "int", **PITCH_COLUMNS, **PLAY_COLUMNS, "received_at": "timestamp_ntz"},
     optional=("row_id", "season", "game_date", "delta_run_exp", *PLAY_COLUMNS, "received_at"),
+    prose=("play_text",),
 )
 REVISIONS = Table(
     "pitch_revisions",

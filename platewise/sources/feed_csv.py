@@ -14,9 +14,7 @@ from platewise.operators.sequences import with_position
 from platewise.operators.sizing import spread
 from platewise.schema import PITCH_COLUMNS, PITCH_KEY
 from platewise.sources.file_order import with_file_order
-
-# The ways an export spells a missing value.
-MISSING_TOKENS = ("", "NA", "NaN", "null")
+from platewise.sources.tables import MISSING_MARKS
 
 # Possessive quantifiers keep long fields from exhausting the regex engine's stack.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -105,7 +103,7 @@ def _unquote(field: Column) -> Column:
 
 def _field_at(position: Column) -> Column:
     field = F.get("_fields", position)
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+    return F.when(~field.isin(*MISSING_MARKS), field)
 
 
 def _typed(text: Column, kind: str) -> Column:

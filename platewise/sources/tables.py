@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,15 +21,19 @@ log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "csv")
 MAX_REPORT_ROWS = 100_000
+# A file whose records span lines cannot be split between tasks, so none is left to grow beyond one task's share.
+MAX_CSV_FILE_ROWS = 500_000
+# The ways an export spells a missing value.
+MISSING_MARKS = ("", "NA", "NaN", "null")
 
 # Standard CSV: quotes are doubled, backslashes are ordinary characters and nothing is trimmed.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 class MissingColumnsError(ValueError):
@@ -57,14 +62,15 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
     """Read a Parquet or CSV file or folder as ``table``.
 
     Declared columns get their declared type, other columns pass through, and a missing required column
-    is an error.
+    is an error. So is a CSV record with too few or too many fields. Records may span lines if the file has a
+    prose column or ``multi_line`` is set; each such file is then read by one task.
     """
     path = str(path)
-    frame = _scan_csv(spark, path) if _holds_csv(spark, path) else spark.read.parquet(path)
+    frame = _scan_csv(spark, path, table.prose, multi_line) if holds_csv(spark, path) else spark.read.parquet(path)
     found = dict(frame.dtypes)
     if missing := [name for name in table.required if name not in found]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
@@ -78,26 +84,34 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return frame.withColumns(casts) if casts else frame
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is CSV and not Parquet."""
     if path.endswith(".parquet"):
         return False
     return path.endswith((".csv", ".csv.gz")) or files.any_match(spark, files.child(path, "*.csv*"))
 
 
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def _scan_csv(spark: SparkSession, path: str, prose: Sequence[str], multi_line: bool) -> DataFrame:
     """Read every field as text. Files whose headers disagree fail, rather than bind by position."""
-    reader = spark.read.options(**_CSV_DIALECT, enforceSchema=False)
-    leaves_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    if spark.read.text(path).where(leaves_quote_open).isEmpty():
-        return reader.csv(path)
-    # Some field holds a line break, so files cannot be split between tasks. Naming the separator keeps
-    # carriage returns inside quotes. In a Windows file, bare line feeds are what fields break with.
-    verbatim = reader.csv(path, multiLine=True, lineSep="\n")
-    return reader.csv(path, lineSep="\r\n") if verbatim.columns[-1].endswith("\r") else verbatim
+    # A parser that skips the unused fields would not notice how many a record has.
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST", columnPruning=False)
+    frame = reader.csv(path)
+    if multi_line or set(prose) & set(frame.columns):
+        # Naming the separator keeps carriage returns inside quotes. In a Windows file, fields break with line feeds.
+        frame = reader.csv(path, multiLine=True, lineSep="\n")
+        if frame.columns[-1].endswith("\r"):
+            frame = reader.csv(path, lineSep="\r\n")
+    return without_missing_marks(frame, [name for name in frame.columns if name not in prose])
+
+
+def without_missing_marks(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Turn the ``MISSING_MARKS`` of some text columns into null."""
+    fields = {name: F.col(f"`{name}`") for name in names}
+    return frame.withColumns({name: F.when(~field.isin(*MISSING_MARKS), field) for name, field in fields.items()})
 
 
 def _from_text(text: Column, kind: str) -> Column:
-    """Parse a CSV field. What does not fit, such as ``NA``, is missing; ids may be written ``123.0``."""
+    """Parse a CSV field. What does not fit its type is missing; ids may be written ``123.0``."""
     if kind in ("int", "bigint"):
         return F.when(text.contains("."), F.regexp_replace(text, r"\.0*$", "")).otherwise(text).try_cast(kind)
     return nan_to_null(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
@@ -113,10 +127,13 @@ def write_table(frame: DataFrame, folder: str, name: str, file_format: str = "pa
     written = Observation()
     writer = frame.observe(written, F.count("*").alias("n_rows")).write.mode("overwrite")
     if file_format == "csv":
-        writer.options(**_CSV_DIALECT, timestampNTZFormat=_CSV_TIMESTAMP, lineSep="\n").csv(path)
+        writer.options(**CSV_DIALECT, timestampNTZFormat=CSV_TIMESTAMP, maxRecordsPerFile=MAX_CSV_FILE_ROWS)
+        writer.csv(path, lineSep="\n")
     else:
         writer.parquet(path)
-    result = WrittenTable(path, Table(name, dict(frame.dtypes)), written.get["n_rows"])
+    # Missing values are written empty, so all text reads back as it is.
+    layout = Table(name, dict(frame.dtypes), prose=tuple(column for column, kind in frame.dtypes if kind == "string"))
+    result = WrittenTable(path, layout, written.get["n_rows"])
     log.info("Wrote %d rows to %s", result.n_rows, path)
     return result
 

@@ -7,10 +7,12 @@ invisible, and repeating a finished one does nothing. A table has one writer at
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from platewise import files
 from platewise.operators.dedup import keep_first
+from platewise.workspace import materialize
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 _SNAPSHOT, _UPSERT, _APPEND = "snapshot", "upsert", "append"
-_VERSION = "table_version"
+_VERSION, _FILE = "table_version", "table_file"
 _MARKERS = "_finished"
 
 
@@ -39,12 +42,17 @@ class _Write(NamedTuple):
         return files.child(self.kind, f"{_VERSION}={self.version}")
 
 
+# By table, the writes that this process made and has not removed again.
+_written_here: dict[str, set[_Write]] = defaultdict(set)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A keyed table whose updates cost what they change.
 
-    Readers lay the upserts over the latest snapshot; every ``snapshot_every`` upserts a new snapshot is
-    written so that this stays cheap. Old versions are kept.
+    Readers lay the upserts over the latest snapshot. Every ``snapshot_every`` upserts they are merged into a new
+    snapshot, which rewrites only the files that hold a changed key and inherits the rest. Versions before the last
+    ``retained_snapshots`` are then removed, but only those that this process wrote.
     """
 
     spark: SparkSession
@@ -52,6 +60,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     snapshot_every: int = 32
+    retained_snapshots: int = 3
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
@@ -64,8 +73,11 @@ class VersionedTable:
         other rows that shuffle.
         """
         writes = self._in_effect(as_of)
-        if not writes:
-            raise FileNotFoundError(f"{self.path} has no finished version")
+        if not writes or as_of not in (None, writes[-1].version):
+            raise FileNotFoundError(f"{self.path} has no such finished version")
+        return self._reconcile(writes, only)
+
+    def _reconcile(self, writes: Sequence[_Write], only: KeyFilter = lambda rows: rows) -> DataFrame:
         base = [write for write in writes if write.kind != _UPSERT]
         upserts = [write for write in writes if write.kind == _UPSERT]
         if not upserts:
@@ -86,6 +98,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, _Write(version, _SNAPSHOT))
+        self._expire()
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows whose keys are not in the table yet."""
@@ -95,7 +108,39 @@ class VersionedTable:
         """Insert or replace by key; ``rows`` holds each key at most once."""
         self._commit(rows, _Write(version, _UPSERT))
         if sum(write.kind == _UPSERT for write in self._in_effect(version)) >= self.snapshot_every:
-            self.replace(self.read(version).sort(*self.key), version)
+            self._compact(version)
+            self._expire()
+
+    def _compact(self, version: int) -> None:
+        snapshot, *later = writes = self._in_effect(version)
+        if snapshot.kind != _SNAPSHOT:
+            self._commit(self._reconcile(writes).sort(*self.key), _Write(version, _SNAPSHOT))
+            return
+        changed, stored = materialize(self._reconcile(later)), self._scan([snapshot])
+        filed, lead = stored.withColumn(_FILE, F.col("_metadata.file_name")), changed.schema[self.key[0]]
+        ends = changed.agg(F.min(lead.name).cast("string"), F.max(lead.name).cast("string")).first()
+        nearby = filed.where(F.col(lead.name).between(*(F.lit(end).cast(lead.dataType) for end in ends)))
+        # At most one row for each file that the scan has already listed.
+        stale = {row[0] for row in nearby.join(changed, list(self.key), "left_semi").select(_FILE).distinct().collect()}
+        survivors = filed.where(F.col(_FILE).isin(stale)).join(changed, list(self.key), "left_anti")
+        paths = (unquote(uri[uri.rindex(f"{_SNAPSHOT}/{_VERSION}=") :]) for uri in stored.inputFiles())
+        inherited = [path for path in paths if path.rpartition("/")[2] not in stale]
+        rows = changed.unionByName(survivors.drop(_FILE, _VERSION)).sort(*self.key)
+        self._commit(rows, _Write(version, _SNAPSHOT), inherited)
+
+    def _expire(self) -> None:
+        retained = [write for write in self._writes() if write.kind == _SNAPSHOT][-self.retained_snapshots :]
+        if len(retained) < self.retained_snapshots:
+            return
+        # A file stays, with its partition folder if it has one, for as long as a retained snapshot inherits it.
+        needed = {"/".join(path.split("/")[:3]) for write in retained for path in self._details(write)["inherited"]}
+        for write in sorted(write for write in _written_here[self.path] if write.version < retained[0].version):
+            names = files.list_names(self.spark, files.child(self.path, write.folder))
+            entries = {files.child(write.folder, name) for name in names}
+            for unneeded in (write.marker, *(entries - needed if entries & needed else [write.folder])):
+                files.remove_own(self.spark, files.child(self.path, unneeded))
+            if not entries & needed:
+                _written_here[self.path].remove(write)
 
     def _writes(self) -> list[_Write]:
         names = files.list_names(self.spark, files.child(self.path, _MARKERS))
@@ -110,22 +155,27 @@ class VersionedTable:
             return writes
         return [snapshots[-1], *(write for write in writes if write.version > snapshots[-1].version)]
 
+    def _details(self, write: _Write) -> dict:
+        """A write's marker: its schema, and the files of earlier snapshots that are ``inherited``."""
+        return {"inherited": [], **json.loads(files.read_text(self.spark, files.child(self.path, write.marker)))}
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        """The rows of some writes, each with its version. A marker holds its write's schema."""
+        """The rows of some writes, each with its version."""
         scans = []
         for kind in sorted({write.kind for write in writes}):
             alike = [write for write in writes if write.kind == kind]
-            stored = files.read_text(self.spark, files.child(self.path, alike[-1].marker))
-            schema = StructType.fromJson(json.loads(stored)).add(_VERSION, "long")
+            details = self._details(alike[-1])
+            schema = StructType.fromJson(details).add(_VERSION, "long")
             reader = self.spark.read.schema(schema).option("basePath", files.child(self.path, kind))
-            folders = [files.child(self.path, write.folder) for write in alike]
-            scans.append(reader.parquet(*folders).select(*schema.names))
+            paths = [*(write.folder for write in alike), *details["inherited"]]
+            scans.append(reader.parquet(*(files.child(self.path, path) for path in paths)).select(*schema.names))
         return reduce(lambda top, bottom: top.unionByName(bottom), scans)
 
-    def _commit(self, rows: DataFrame, write: _Write) -> None:
+    def _commit(self, rows: DataFrame, write: _Write, inherited: Sequence[str] = ()) -> None:
         marker = files.child(self.path, write.marker)
         if files.exists(self.spark, marker):
             return
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(files.child(self.path, write.folder))
-        files.create_marker(self.spark, marker, rows.schema.json())
+        files.create_marker(self.spark, marker, json.dumps({**rows.schema.jsonValue(), "inherited": inherited}))
+        _written_here[self.path].add(write)

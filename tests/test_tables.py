@@ -6,15 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from platewise import files, workspace
 from platewise.operators.sizing import small_frame, spread
 from platewise.schema import PITCHES, RUN_EXPECTANCY, Table
-from platewise import files, workspace
-from platewise.sources import tables
+from platewise.sources import tables, versioned
 from platewise.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 from tests.rows import frame, mapping, pitch, records
 
-SMALL = Table("small", {"row_id": "bigint", "runner": "bigint", "speed": "double", "note": "string"}, ("row_id",))
+SMALL_COLUMNS = {"row_id": "bigint", "runner": "bigint", "speed": "double", "note": "string"}
+SMALL = Table("small", SMALL_COLUMNS, optional=("row_id",), prose=("note",))
+WITHOUT_PROSE = Table("small", SMALL_COLUMNS, optional=("row_id",))
 
 
 def test_csv_keeps_any_text_exactly(spark, tmp_path):
@@ -47,7 +49,35 @@ def test_row_ids_follow_file_order_across_files_and_splits(spark, tmp_path, conf
     configure("spark.sql.files.maxPartitionBytes", "700")
     for name, runners in (("a", range(1, 41)), ("b", range(41, 401))):
         (tmp_path / f"{name}.csv").write_text("runner,speed,note\n" + "".join(f"{n},1,x\n" for n in runners))
-    assert mapping(tables.read_table(spark, tmp_path, SMALL), "row_id", "runner") == {n: n for n in range(1, 401)}
+    table = tables.read_table(spark, tmp_path, WITHOUT_PROSE)
+    assert mapping(table, "row_id", "runner") == {n: n for n in range(1, 401)}
+
+
+def test_missing_marks_are_null_in_all_text_but_prose(spark, tmp_path):
+    marks = ["NA", "NaN", "null", "", '""', " NA", "na"]
+    (tmp_path / "in.csv").write_text("runner,speed,note,extra\n" + "".join(f"1,2,{mark},{mark}\n" for mark in marks))
+    rows = records(tables.read_table(spark, tmp_path, WITHOUT_PROSE), "row_id")
+    assert [row["note"] for row in rows] == [row["extra"] for row in rows] == [None] * 5 + [" NA", "na"]
+
+
+@pytest.mark.parametrize("layout", [SMALL, WITHOUT_PROSE])
+@pytest.mark.parametrize("broken", ["9,1", "9,1,2,x,surplus"])
+def test_a_broken_line_fails_even_if_its_fault_is_in_an_unused_column(spark, tmp_path, layout, broken):
+    (tmp_path / "in.csv").write_text(f"row_id,runner,speed,note\n1,1,2,x\n{broken}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        tables.read_table(spark, tmp_path, layout).select("runner").collect()
+
+
+def test_only_files_that_may_span_lines_are_left_unsplit(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CSV_FILE_ROWS", 100)
+    rows = small_frame(spark, ((n, n, 1.0, "x") for n in range(250)), SMALL_COLUMNS).coalesce(1)
+    path = tables.write_table(rows, str(tmp_path), "out", "csv").path
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    n_tasks = [
+        tables.read_table(spark, path, WITHOUT_PROSE, multi_line).select(F.spark_partition_id()).distinct().count()
+        for multi_line in (True, False)
+    ]
+    assert n_tasks[0] == 3 < n_tasks[1]
 
 
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
@@ -152,6 +182,28 @@ class TestVersionedTable:
         assert {Path(uri).parent.name for uri in table.read().inputFiles()} == {"table_version=2", "table_version=3"}
         assert mapping(table.changes(2), "key", "value") == {"c": 2}
 
+    def test_many_batches_leave_untouched_files_alone_and_storage_bounded(self, spark, tmp_path):
+        folder = tmp_path / "año 1"
+        table = VersionedTable(spark, str(folder), ["key"], snapshot_every=4, retained_snapshots=2)
+        table.replace(self.rows(spark, a=0, b=0, y=0, z=0).repartitionByRange(2, "key"), 0)
+        untouched, touched = sorted(folder.glob("snapshot/*/*.parquet"))
+        for version in range(1, 35):
+            table.upsert(self.rows(spark, **{"xz"[version % 2]: version}), version)
+            assert len(list(folder.rglob("*.parquet"))) <= 11 and len(table.versions()) <= 8
+        assert mapping(table.read(), "key", "value") == {"a": 0, "b": 0, "x": 34, "y": 0, "z": 33}
+        assert mapping(table.read(as_of=31), "key", "value") == {"a": 0, "b": 0, "x": 30, "y": 0, "z": 31}
+        assert untouched.exists() and not touched.exists()
+
+    def test_what_an_earlier_process_wrote_is_never_removed(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), ["key"], retained_snapshots=1)
+        table.replace(self.rows(spark, a=0), 0)
+        versioned._written_here.clear()
+        for version in (1, 2):
+            table.replace(self.rows(spark, a=version), version)
+        assert table.versions() == [0, 2]
+        with pytest.raises(FileNotFoundError):
+            table.read(as_of=1)
+
     def test_an_empty_partitioned_version_keeps_its_columns(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path), ["key"], partition_by=["value"])
         table.append(self.rows(spark, a=1).where(F.lit(False)), 0)
