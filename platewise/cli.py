@@ -15,11 +15,13 @@ from platewise.session import build_session
 
 JOBS: dict[str, Callable] = {
     "load-seasons": loading.load_seasons,
+    "append-exports": loading.append_exports,
     "ingest-exports": loading.ingest_exports,
     "backfill": loading.backfill,
     "clean": preparation.clean,
     "quarantine": preparation.quarantine_rejects,
     "features": preparation.build_features,
+    "at-bats": preparation.build_at_bats,
     "run-expectancy": preparation.estimate_run_expectancy,
     "cardinality": preparation.summarize_cardinality,
     "train": modeling.train,
@@ -28,6 +30,7 @@ JOBS: dict[str, Callable] = {
     "retrain": modeling.retrain,
     "explain": modeling.explain,
     "leaderboard": reporting.publish_leaderboard,
+    "action-leaderboard": reporting.publish_action_leaderboard,
     "profile": reporting.publish_profile,
     "create-store": corrections.create_store,
     "merge-revisions": corrections.merge_revisions,
@@ -51,6 +54,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
             parser.add_argument(_flag(name), type=type(value), default=value, help="default: %(default)s")
     elif parameter.name == "ranges":
         parser.add_argument("--range", dest="ranges", action="append", nargs=2, metavar=("FIRST_DAY", "LAST_DAY"))
+    elif parameter.name.endswith("_paths"):
+        parser.add_argument(flag, nargs="+", required=True)
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif default is parameter.empty:

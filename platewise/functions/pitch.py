@@ -106,12 +106,12 @@ def count_slot() -> Column:
     return F.when(position > 0, position - 1).otherwise(len(PROFILE_COUNTS)).cast("int")
 
 
-def chosen_value(is_swing: Column | str = "is_swing") -> Column:
+def chosen_value() -> Column:
     """Expected value of the action the batter took."""
-    return F.when(as_column(is_swing) == 1, F.col("ev_swing")).otherwise(F.col("ev_take"))
+    return F.when(F.col("is_swing") == 1, F.col("ev_swing")).otherwise(F.col("ev_take"))
 
 
-def decision_regret(is_swing: Column | str = "is_swing") -> Column:
+def decision_regret() -> Column:
     """Chosen value minus the better value: never positive, and null unless both values are known."""
     both_known = F.col("ev_swing").isNotNull() & F.col("ev_take").isNotNull()
-    return F.when(both_known, chosen_value(is_swing) - F.greatest("ev_swing", "ev_take"))
+    return F.when(both_known, chosen_value() - F.greatest("ev_swing", "ev_take"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numeric import as_column, nan_to_null, nans_to_nulls, weighted_mean
+from platewise.functions.numeric import RANKING_PLACES, as_column, nan_to_null, nans_to_nulls, weighted_mean
 from platewise.functions.pitch import CELL_SIZE, decision_regret, grid_cell, swing_flag
 from platewise.operators.joins import Lookup
 from platewise.plans.cleaning import clean_pitches, filter_bounds, first_copies, typed_only
@@ -145,6 +145,11 @@ def rated_pitches(raw: DataFrame, keep: Sequence[str] = PITCH_CONTEXT) -> DataFr
     return pitch_regret(raw, keep).where(F.col(LABEL).isNotNull())
 
 
+def is_mistake() -> Column:
+    """Whether a rated pitch drew the worse action, by more than summation noise."""
+    return F.col(LABEL) < -(10.0**-RANKING_PLACES)
+
+
 def has_feed_values(clean: DataFrame) -> bool:
     """Whether any pitch brings its own run value."""
     return "delta_run_exp" in clean.columns and not clean.dropna(subset="delta_run_exp").isEmpty()

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.numeric import as_loss, ranking_value
-from platewise.schema import HALF_INNING, LABEL
+from platewise.functions.numeric import as_loss, nan_to_null, ranking_value
+from platewise.plans.cleaning import first_copies
+from platewise.plans.decisions import is_mistake, rated_pitches
+from platewise.schema import AT_BAT, HALF_INNING, LABEL, PITCH_KEY
 
 REPORT_KEY = ("game_pk", "batter")
 
@@ -23,6 +25,29 @@ def batter_reports(rated: DataFrame) -> DataFrame:
     )
 
 
+def at_bat_ledger(raw: DataFrame) -> DataFrame:
+    """One row per at-bat: who took part, the choices and what they cost, and how it ended.
+
+    ``choices`` has a letter per pitch in order: S for a swing and T for a take, in lower case if it was the worse
+    action, and ? if the pitch could not be rated. The people and the result are those of the last pitch present.
+    """
+    rated = rated_pitches(raw, PITCH_KEY).select(*PITCH_KEY, "is_swing", LABEL)
+    pitches = first_copies(raw).join(rated, list(PITCH_KEY), "left")
+    letter = F.when(F.col("is_swing") == 1, "S").when(F.col("is_swing") == 0, "T").otherwise("?")
+    choice = F.struct("pitch_number", F.when(is_mistake(), F.lower(letter)).otherwise(letter).alias("letter"))
+    last = F.max_by(F.struct("game_date", "batter", "pitcher", "play_result"), "pitch_number")
+    return pitches.groupBy(*AT_BAT).agg(
+        *(last[name].alias(name) for name in ("game_date", "batter", "pitcher")),
+        F.count("*").alias("n_pitches"),
+        F.count(LABEL).alias("n_rated"),
+        F.array_join(F.sort_array(F.collect_list(choice))["letter"], "").alias("choices"),
+        as_loss(F.sum(LABEL)).alias("runs_lost"),
+        last["play_result"].alias("play_result"),
+        F.sum(F.col("post_bat_score").cast("bigint") - F.col("bat_score")).alias("runs"),
+        F.sum(nan_to_null("delta_run_exp")).alias("run_value"),
+    )
+
+
 def half_inning_summaries(pitches: DataFrame) -> DataFrame:
     """Size, runs and path of each half-inning. Only the pitches that change its ``state`` are gathered."""
     in_order = Window.partitionBy(*HALF_INNING).orderBy("at_bat_number", "pitch_number")

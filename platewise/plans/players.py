@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.names import full_name, name_key, name_slug
 from platewise.operators.joins import Lookup
 from platewise.plans.rankings import MIN_PITCHES
+from platewise.workspace import materialize
 
 
 class UnknownBatterError(ValueError):
@@ -77,13 +78,13 @@ def resolve_batters(requests: DataFrame, pitches: DataFrame, names: DataFrame) -
 
 
 def find_batter(name: str, pitches: DataFrame, names: DataFrame) -> DataFrame:
-    """At most one row: the batter with this name, in any case; among namesakes, the first in the file."""
-    return _batters_by_name(pitches, names.where(name_key("batter_name") == name_key(F.lit(name))))
+    """One row: the batter with this name, in any case; among namesakes, the first in the file. None is an error."""
+    match = materialize(_batters_by_name(pitches, names.where(name_key("batter_name") == name_key(F.lit(name)))))
+    if match.isEmpty():
+        raise UnknownBatterError(f"No batter is named '{name}'")
+    return match
 
 
 def resolve_batter(name: str, pitches: DataFrame, names: DataFrame) -> int:
-    """The id that :func:`find_batter` finds; an unknown name is an error."""
-    match = find_batter(name, pitches, names).first()
-    if match is None:
-        raise UnknownBatterError(f"No batter is named '{name}'")
-    return match["batter"]
+    """The id that :func:`find_batter` finds."""
+    return find_batter(name, pitches, names).first()["batter"]

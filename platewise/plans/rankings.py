@@ -70,9 +70,9 @@ def is_ranked(min_pitches: int = MIN_PITCHES) -> Column:
     return F.col("batter_name").isNotNull() & (F.col("n_pitches") >= min_pitches)
 
 
-def best_first(value: str = ADVANTAGE) -> list[Column]:
-    """The order of a ranking; ties go to the lower id."""
-    return [ranking_value(value).desc(), F.col("batter").asc()]
+def best_first(merit: Column | None = None) -> list[Column]:
+    """The order of a ranking, by default on the advantage without its summation noise; ties go to the lower id."""
+    return [(ranking_value(ADVANTAGE) if merit is None else merit).desc(), F.col("batter").asc()]
 
 
 def top_batters(ranked: DataFrame, n: int = BOARD_LENGTH) -> DataFrame:
@@ -85,28 +85,38 @@ def bottom_batters(ranked: DataFrame, n: int = BOARD_LENGTH) -> DataFrame:
     return ranked.orderBy(ranking_value(ADVANTAGE), F.desc("batter")).limit(n).orderBy(*best_first())
 
 
-def _places(batters: DataFrame, min_pitches: int, value: str) -> DataFrame:
+def _places(batters: DataFrame, min_pitches: int, merit: Column | None = None) -> DataFrame:
     """The ranked batters with their ``place`` and the number of them, ``n_ranked``."""
-    return with_position(batters.where(is_ranked(min_pitches)), [], best_first(value), "place", size="n_ranked")
+    return with_position(batters.where(is_ranked(min_pitches)), [], best_first(merit), "place", size="n_ranked")
 
 
-def with_places(batters: DataFrame, min_pitches: int = MIN_PITCHES, value: str = ADVANTAGE) -> DataFrame:
+def with_places(batters: DataFrame, min_pitches: int = MIN_PITCHES, merit: Column | None = None) -> DataFrame:
     """All batters, with a ``place`` that is null for those who are not ranked."""
     batters = materialize(batters)
-    ranked = _places(batters, min_pitches, value).drop("n_ranked")
+    ranked = _places(batters, min_pitches, merit).drop("n_ranked")
     return ranked.unionByName(batters.where(~is_ranked(min_pitches)), allowMissingColumns=True)
 
 
 def league_table(batters: DataFrame, min_pitches: int = MIN_PITCHES) -> DataFrame:
     """The ranked batters in order, each with the percentage of them that they beat."""
     percentile = 100.0 * (F.col("n_ranked") - F.col("place")) / F.col("n_ranked")
-    ranked = _places(batters, min_pitches, ADVANTAGE)
+    ranked = _places(batters, min_pitches)
     return ranked.withColumn("percentile", percentile).drop("n_ranked").orderBy("place")
 
 
-def boards(batters: DataFrame, min_pitches: int = MIN_PITCHES, length: int = BOARD_LENGTH) -> DataFrame:
-    """The ``top`` and ``bottom`` boards. With few ranked batters, one can be on both."""
+def with_boards(batters: DataFrame, min_pitches: int = MIN_PITCHES, length: int = BOARD_LENGTH) -> DataFrame:
+    """The ranked batters with their ``place``, and whether it is ``in_top`` or ``in_bottom``; it can be both."""
     place = F.col("place")
-    on_boards = F.array(F.when(place <= length, "top"), F.when(place > F.col("n_ranked") - length, "bottom"))
-    ranked = _places(batters, min_pitches, ADVANTAGE)
-    return ranked.select(F.explode(F.array_compact(on_boards)).alias("board"), "place", *BOARD_COLUMNS)
+    flags = {"in_top": place <= length, "in_bottom": place > F.col("n_ranked") - length}
+    return _places(batters, min_pitches).withColumns(flags).drop("n_ranked")
+
+
+def boards(batters: DataFrame, min_pitches: int = MIN_PITCHES, length: int = BOARD_LENGTH) -> DataFrame:
+    """The ``top`` and ``bottom`` boards."""
+    return board_rows(with_boards(batters, min_pitches, length))
+
+
+def board_rows(placed: DataFrame) -> DataFrame:
+    """A row for each board that a batter of :func:`with_boards` is on."""
+    on_boards = F.array(F.when(F.col("in_top"), "top"), F.when(F.col("in_bottom"), "bottom"))
+    return placed.select(F.explode(F.array_compact(on_boards)).alias("board"), "place", *BOARD_COLUMNS)

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import exactly_summable, nan_to_null, nans_to_nulls
+from platewise.functions.pitch import VALID_BOUNDS
+from platewise.operators.concurrency import run_concurrently
 from platewise.operators.dedup import keep_first
 from platewise.operators.sizing import fits_broadcast
 from platewise.plans.cleaning import filter_bounds, first_copies, typed_only
-from platewise.plans.decisions import TOTALS, VALUES, action_totals, into_buckets, summed_totals, with_supported_values
-from platewise.schema import BUCKET, PITCH_COLUMNS, PITCH_KEY
+from platewise.plans.decisions import (
+    TOTALS,
+    VALUES,
+    ActionValues,
+    action_totals,
+    into_buckets,
+    summed_totals,
+    with_supported_values,
+)
+from platewise.plans.rankings import ADVANTAGE, batter_advantages, center_on_league, with_places
+from platewise.schema import BUCKET, COUNT, LABEL, PITCH_COLUMNS, PITCH_KEY
 from platewise.workspace import materialize
 
 RECENCY = ("revised_at", "revision_id")
@@ -102,3 +114,46 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     earlier = before.select(*BUCKET, F.col("n_rows").alias("rows_before"))
     compared = with_supported_values(after).join(earlier, list(BUCKET), "full")
     return compared.fillna(0, ["rows_before", "n_rows", "n_swing", "n_take"]).select(*BUCKET, "rows_before", *VALUES)
+
+
+def _standings(pitches: DataFrame, names: DataFrame, side: str) -> DataFrame:
+    """Batters ranked by their own choices, with values and a league mean from just these distinct pitches."""
+    bucketed = into_buckets(typed_only(filter_bounds(pitches)))
+    rated = ActionValues.estimate(bucketed).rate(bucketed).dropna(subset=LABEL)
+    placed = with_places(batter_advantages(center_on_league(rated, LABEL), names))
+    return placed.withColumnsRenamed({"n_pitches": f"n_{side}", ADVANTAGE: f"adv_{side}", "place": f"place_{side}"})
+
+
+def revision_impact(raw: DataFrame, revisions: DataFrame, names: DataFrame) -> DataFrame:
+    """Each batter's advantage and place before and after a batch of corrections, and their pitches among them.
+
+    Corrections also move bucket values and the league mean, so a batter can move without a revised pitch.
+    """
+    readings = F.struct("batter", "pitch_type", *VALID_BOUNDS, *COUNT, "description", "delta_run_exp")
+    delivered = nans_to_nulls(first_copies(raw)).select(*PITCH_KEY, readings.alias("before"))
+    revised = latest_revisions(revisions).select(*PITCH_KEY, "change_kind", readings.alias("revised"))
+    is_revised = F.col("change_kind").isNotNull()
+    after = F.when(~is_revised, F.col("before")).when(~is_delete(), F.col("revised"))
+    paired = delivered.join(revised, list(PITCH_KEY), "full")
+    both = materialize(paired.select("before", after.alias("after"), is_revised.alias("is_revised")))
+
+    sides = [partial(_standings, both.select(f"{side}.*"), names, side) for side in ("before", "after")]
+    earlier, later = run_concurrently(raw.sparkSession, sides)
+    owners = F.explode(F.array_distinct(F.array("before.batter", "after.batter"))).alias("batter")
+    n_revised = both.where("is_revised").select(owners).groupBy("batter").count()
+    return (
+        earlier.join(later.withColumnRenamed("batter_name", "later_name"), "batter", "full")
+        .join(n_revised, "batter", "left")
+        .select(
+            "batter",
+            F.coalesce("batter_name", "later_name").alias("batter_name"),
+            F.zeroifnull("count").alias("n_revised"),
+            *(F.zeroifnull(name).alias(name) for name in ("n_before", "n_after")),
+            "adv_before",
+            "adv_after",
+            (F.col("adv_after") - F.col("adv_before")).alias("adv_change"),
+            "place_before",
+            "place_after",
+            (F.col("place_before") - F.col("place_after")).alias("places_gained"),
+        )
+    )

@@ -38,8 +38,8 @@ def _swings() -> Column:
 
 def _summed_regret() -> Column:
     """The regret of a group of ``n_rows`` pitches that share their values, ``swings`` of them swung at."""
-    takes = F.col("n_rows") - F.col("swings")
-    return F.col("swings") * decision_regret(F.lit(1)) + takes * decision_regret(F.lit(0))
+    takes, best = F.col("n_rows") - F.col("swings"), F.greatest("ev_swing", "ev_take")
+    return F.col("swings") * (F.col("ev_swing") - best) + takes * (F.col("ev_take") - best)
 
 
 def distance_band_values(bucketed: DataFrame, min_obs: int = MIN_OBSERVATIONS) -> DataFrame:

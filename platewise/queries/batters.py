@@ -81,7 +81,7 @@ FROM labeled_pitches LEFT JOIN ({NAME_FORMS_SQL}) USING (batter) GROUP BY ALL
 
 
 def resolve_batter(spark: SparkSession, data_dir: str, name: str = FEATURED_BATTER) -> DataFrame:
-    """The batter that a name stands for, and how many batters share it."""
+    """The batter that a name stands for, and how many batters share it; an unknown name is an error."""
     return players.find_batter(name, load(spark, data_dir, FEATURES), registered_names(spark, data_dir))
 
 

@@ -116,7 +116,7 @@ WITH batters AS (
     FROM (SELECT *, avg(100 * prediction) OVER () AS everyone FROM {PREDICTED}) LEFT JOIN {NAMES} USING (batter)
     GROUP BY batter, batter_name)
 SELECT * EXCLUDE (ranked),
-    CASE WHEN ranked THEN row_number() OVER (PARTITION BY ranked ORDER BY round(per100, 9) DESC, batter) END AS place
+    CASE WHEN ranked THEN row_number() OVER (PARTITION BY ranked ORDER BY per100 DESC, batter) END AS place
 FROM batters
 """
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import archetypes, decisions, ratings, scouting, trends
-from platewise.queries.feed import KEY
+from platewise.jobs import preparation
+from platewise.plans import archetypes, comparables, decisions, forecasts, ratings, scouting, trends
+from platewise.queries.feed import FEED, IS_FIRST_COPY, KEY
 from platewise.queries.values import BUCKET_KEY, RATED
 from platewise.schema import PITCH_KEY, PITCHES, PLAYING_ORDER
-from platewise.sources.tables import load
+from platewise.sources.tables import load, table_path
+from platewise.workspace import scratch_folder
 
 _REGRETS = f"""(
     SELECT *, floor(plate_x)::INT AS zone_x, floor(plate_z)::INT AS zone_z, year(game_date)::INT AS season
@@ -207,3 +209,39 @@ def batter_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batters grouped into four approach types by when they swing."""
     bucketed = decisions.bucketed_pitches(load(spark, data_dir, PITCHES), ["batter"])
     return archetypes.cluster_batters(archetypes.swing_rates(bucketed))
+
+
+def at_bat_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of at-bats, each with its sequence of choices and their cost, and return it."""
+    folder = scratch_folder(spark, "at_bats")
+    return preparation.build_at_bats(spark, table_path(data_dir, PITCHES), folder).read(spark)
+
+
+AT_BAT_LEDGER_SQL = f"""
+WITH once AS (
+    SELECT *, CASE is_swing WHEN 1 THEN 'S' WHEN 0 THEN 'T' ELSE '?' END AS letter
+    FROM (FROM {FEED} QUALIFY {IS_FIRST_COPY})
+    LEFT JOIN (SELECT {KEY}, is_swing, decision_delta FROM {_REGRETS}) USING ({KEY}))
+SELECT game_pk, at_bat_number, last(game_date ORDER BY pitch_number) AS game_date,
+    last(batter ORDER BY pitch_number) AS batter, last(pitcher ORDER BY pitch_number) AS pitcher,
+    count(*) AS n_pitches, count(decision_delta) AS n_rated,
+    string_agg(if(decision_delta < -1e-9, lower(letter), letter), '' ORDER BY pitch_number) AS choices,
+    -sum(decision_delta) AS runs_lost, last(play_result ORDER BY pitch_number) AS play_result,
+    sum(post_bat_score - bat_score)::BIGINT AS runs, sum(delta_run_exp) AS run_value
+FROM once GROUP BY game_pk, at_bat_number
+"""
+
+
+def comparable_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad decision beside the five most similar pitches on which a batter chose the other way."""
+    return comparables.comparable_pitches(load(spark, data_dir, PITCHES))
+
+
+def forecast_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter's advantage as projected from earlier seasons, beside the latest season's."""
+    return forecasts.advantage_forecasts(load(spark, data_dir, PITCHES))
+
+
+def swing_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of a swing at each pitch of the latest season, for a typical batter and for its own."""
+    return forecasts.swing_chances(load(spark, data_dir, PITCHES))

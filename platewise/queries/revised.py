@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.jobs import corrections
 from platewise.plans import revisions
+from platewise.queries.batters import registered_names
 from platewise.queries.feed import DEDUP_KEEP_FIRST_SQL, IN_BOUNDS, KEY, PITCH_FIELDS, without_nan
-from platewise.queries.values import BUCKET_KEY, SUPPORTED_VALUES, bucketed_sql
+from platewise.queries.standings import observed_ranking_sql
+from platewise.queries.values import BUCKET_KEY, SUPPORTED_VALUES, bucketed_sql, rated_sql
 from platewise.schema import MEASUREMENTS, PITCHES, REVISIONS
-from platewise.sources.tables import table_path
+from platewise.sources.tables import load, table_path
 from platewise.workspace import scratch_folder
 
 LATEST_REVISIONS = f"""(
@@ -57,3 +59,24 @@ SELECT {BUCKET_KEY}, coalesce(n, 0) AS rows_before, coalesce(n_rows, 0) AS n_row
     coalesce(n_take, 0) AS n_take, ev_swing, ev_take
 FROM earlier FULL JOIN rebuilt USING ({BUCKET_KEY})
 """
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose advantage and place the corrections moved."""
+    raw, changes = load(spark, data_dir, PITCHES), load(spark, data_dir, REVISIONS)
+    return revisions.revision_impact(raw, changes, registered_names(spark, data_dir))
+
+
+_BEFORE, _AFTER = (
+    observed_ranking_sql(rated_sql(bucketed_sql(f"FROM {side} WHERE {IN_BOUNDS}"))) for side in ("delivered", "merged")
+)
+REVISION_IMPACT_SQL = f"""
+WITH delivered AS ({DEDUP_KEEP_FIRST_SQL}), merged AS ({MERGE_REVISIONS_SQL}),
+owners AS (SELECT {KEY}, batter FROM delivered UNION SELECT {KEY}, batter FROM merged),
+revised AS (SELECT batter, count(*) AS n FROM owners SEMI JOIN pitch_revisions USING ({KEY}) GROUP BY batter)
+SELECT batter, coalesce(b.batter_name, a.batter_name) AS batter_name, coalesce(n, 0) AS n_revised,
+    coalesce(b.n_pitches, 0) AS n_before, coalesce(a.n_pitches, 0) AS n_after,
+    b.decision_adv_per100 AS adv_before, a.decision_adv_per100 AS adv_after, adv_after - adv_before AS adv_change,
+    b.place AS place_before, a.place AS place_after, place_before - place_after AS places_gained
+FROM ({_BEFORE}) b FULL JOIN ({_AFTER}) a USING (batter) LEFT JOIN revised USING (batter)
+"""

@@ -180,10 +180,19 @@ def observed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.with_places(rankings.batter_advantages(scored, registered_names(spark, data_dir)))
 
 
-OBSERVED_RANKING_SQL = f"""
-SELECT * EXCLUDE (ranked)
-FROM {_advantages_sql(_scored_sql(f"{RATED} WHERE decision_delta IS NOT NULL", "decision_delta"))}
-"""
+def observed_ranking_sql(rated: str) -> str:
+    """SQL that ranks the batters of some rated pitches."""
+    scored = _scored_sql(f"{rated} WHERE decision_delta IS NOT NULL", "decision_delta")
+    return f"SELECT * EXCLUDE (ranked) FROM {_advantages_sql(scored)}"
+
+
+OBSERVED_RANKING_SQL = observed_ranking_sql(RATED)
+
+
+def action_aware_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a model that sees whether the batter swung, publish its boards and return every ranked batter."""
+    features, register = table_path(data_dir, FEATURES), table_path(data_dir, PLAYERS)
+    return reporting.publish_action_leaderboard(spark, features, scratch_folder(spark, "boards"), register)
 
 
 def count_label(spark: SparkSession, data_dir: str) -> DataFrame:

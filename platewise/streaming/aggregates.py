@@ -46,7 +46,7 @@ def maintain_standings(
         named = batters.join(names, "batter", "left").select(
             "batter", "batter_name", "n_pitches", "per100", (F.col("per100") - F.lit(league)).alias("advantage_per100")
         )
-        _standings_table(spark, folder).replace(with_places(named, min_pitches, "per100"), version)
+        _standings_table(spark, folder).replace(with_places(named, min_pitches, F.col("per100")), version)
 
     by_batter = model.predict(features).groupBy("batter")
     running = by_batter.agg(F.count("*").alias("n_pitches"), F.avg(per_100("prediction")).alias("per100"))

@@ -13,14 +13,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from platewise import cli
-from platewise import files
+from platewise import cli, files
 from platewise.jobs import corrections, end_to_end, loading, modeling, preparation, reporting
 from platewise.model.boosting import BoostingSettings
+from platewise.model.ensemble import TreeModel
 from platewise.model.registry import ModelRegistry
 from platewise.plans import revisions
 from platewise.plans.players import UnknownBatterError
-from platewise.queries import feed, values
+from platewise.queries import batters, feed, values
 from platewise.queries.batters import FEATURED_BATTER
 from platewise.schema import FEATURES, LABEL, PITCHES, PLAYERS, REVISIONS, RUN_EXPECTANCY
 from platewise.sources.tables import MissingColumnsError, load, read_table, table_path, write_table
@@ -146,16 +146,64 @@ def test_a_stopped_backfill_resumes_at_the_first_unfinished_instalment(spark, tm
     ]
     feed_path, folder = write(tmp_path, deliveries), tmp_path / "table"
     with stopped_at("20233.append"):
-        loading.backfill(spark, feed_path, str(folder))
+        loading.backfill(spark, feed_path, str(folder), feed_is_complete=True)
     first_files = set(folder.glob("append/*=20232/season=2023/*.parquet"))
 
     assert loading.backfill(spark, feed_path, str(folder), through=20234).versions() == [0, 20232, 20233]
     for _ in range(2):
-        table = loading.backfill(spark, feed_path, str(folder))
+        table = loading.backfill(spark, feed_path, str(folder), feed_is_complete=True)
         assert mapping(table.read(), "row_id", "instalment") == {5: 20232, 2: 20233, 3: 20241}
     assert first_files and all(path.exists() for path in first_files)
 
 
+def test_a_quarter_that_is_still_growing_is_not_loaded_until_it_is_closed(spark, tmp_path):
+    deliveries, folder = [pitch(n, received_at=datetime(2023, 7, n)) for n in (1, 2)], str(tmp_path / "table")
+    with pytest.raises(ValueError, match="last closed quarter"):
+        loading.backfill(spark, write(tmp_path, deliveries[:1]), folder)
+    assert loading.backfill(spark, write(tmp_path, deliveries[:1]), folder, through=20232).read().count() == 0
+    assert loading.backfill(spark, write(tmp_path, deliveries), folder, through=20233).read().count() == 2
+
+
+def test_seasons_load_from_files_whose_columns_differ(spark, tmp_path):
+    earlier = pd.DataFrame([pitch(n, game_date=date(2022, 6, n), pitch_type=None, season=None) for n in (1, 2)])
+    earlier.drop(columns=["row_id", "delta_run_exp"]).to_csv(tmp_path / "2022.csv", index=False, na_rep="NA")
+    later = pd.DataFrame([pitch(3, delta_run_exp=0.5, season=2023, spin_axis="010")]).drop(columns="row_id")
+    later[later.columns[::-1]].to_csv(tmp_path / "2023.csv", index=False)
+
+    raw = loading.load_seasons(spark, [tmp_path / "2022.csv", tmp_path / "2023.csv"], str(tmp_path / "out"))
+    assert mapping(raw.read(spark), "row_id", "season", "pitch_type", "delta_run_exp", "spin_axis") == {
+        1: (2022, None, None, None),
+        2: (2022, None, None, None),
+        3: (2023, "FF", 0.5, "010"),
+    }
+
+
+def test_the_name_query_refuses_an_unknown_name(spark, awkward_dir):
+    with pytest.raises(UnknownBatterError):
+        batters.resolve_batter(spark, awkward_dir, "never batted")
+
+
+def test_a_model_that_sees_the_action_ranks_batters_by_their_choices(spark, tmp_path):
+    # All face the same pitch, at which a swing costs 0.2 runs, and swing once, five or nine times in ten.
+    rows = [
+        pitch(100 * batter + n, batter=batter, is_swing=int(swung), decision_delta=-0.2 * swung)
+        for batter, swings in ((1, 9), (2, 1), (3, 5))
+        for n, swung in enumerate([True] * 10 * swings + [False] * (100 - 10 * swings))
+    ]
+    # The names are made up for the test.
+    register = write(tmp_path, ({"key_mlbam": n, "name_first": "é", "name_last": str(n)} for n in (1, 2, 3)), PLAYERS)
+    settings = BoostingSettings(n_trees=6, learning_rate=0.9, max_depth=1, column_share=1.0)
+    features, out = write(tmp_path, rows, FEATURES), tmp_path / "out"
+    ranked = reporting.publish_action_leaderboard(spark, features, str(out), register, 100, 2, settings)
+    assert mapping(ranked, "batter", "decision_adv_per100", "observed_per100", "place", "in_top", "in_bottom") == {
+        2: (pytest.approx(8), pytest.approx(8), 1, True, False),
+        3: (pytest.approx(0), pytest.approx(0), 2, True, True),
+        1: (pytest.approx(-8), pytest.approx(-8), 3, False, True),
+    }
+    assert [row["batter_name"] for row in read_report(out / "bottom2.csv")] == ["é 3", "é 1"]
+    assert "is_swing" in TreeModel.load(spark, str(out / "model")).encoding.by_input()
+
+
 class TestCorrections:
     @pytest.fixture
     def store(self, spark, tmp_path) -> str:

@@ -163,3 +163,14 @@ def test_only_a_newer_revision_revives_a_deleted_pitch(spark, tmp_path):
     latest = aggregates.read_latest_revisions(spark, live.folder)
     expected = {1: (1, True, 2), 2: (3, False, 2)}
     assert mapping(latest, "at_bat_number", "revision_id", "deleted", "n_revisions") == expected
+
+
+def test_live_standings_are_decided_by_differences_of_any_size(spark, tmp_path):
+    model = random_model(seed=2, depths=[3], slots=(5,))
+    model.nodes["leaf_value"] *= 1e-12
+    worse, better = sorted((0, 3), key=lambda balls: PlainModel(model).predict(pitch(1, balls=balls)))
+    names = small_frame(spark, [(1, "one"), (2, "two")], {"batter": "bigint", "batter_name": "string"})
+    maintain = partial(aggregates.maintain_standings, model=model, names=names, min_pitches=1)
+    live = Live(spark, tmp_path, FEATURES, maintain)
+    live.deliver(pitch(1, batter=1, balls=worse), pitch(2, batter=2, balls=better))
+    assert mapping(aggregates.read_standings(spark, live.folder), "batter", "place") == {2: 1, 1: 2}
