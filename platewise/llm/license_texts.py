@@ -1,4 +1,4 @@
-"""Known licences: the wording of the short ones, standard headers, and one-line notices."""
+"""Known licences: the wording of the short ones, digests of the long ones, standard headers and one-line notices."""
 
 from __future__ import annotations
 
@@ -101,6 +101,22 @@ distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 _UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
+# The canonical digests of the entire texts of the long licences, in the copies that Debian distributes.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "CC0-1.0": "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de",
+    "GFDL-1.2": "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c",
+    "GFDL-1.3": "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4",
+    "GPL-1.0": "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+    "GPL-2.0": "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
+    "GPL-3.0": "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+    "LGPL-2.0": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+
 
 def _versioned(version: str, *names: str) -> tuple[str, ...]:
     return tuple(f"{name} {marker}{version}" for name, marker in product(names, ("", "v", "version ")))
@@ -131,9 +147,14 @@ KNOWN_LICENSES = (
     ),
     _creative_commons("BY", "Attribution", "permissive"),
     _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    License("MPL-1.1", "copyleft", _versioned("1.1", "MPL", "Mozilla Public License")),
     License("MPL-2.0", "copyleft", _versioned("2.0", "MPL", "Mozilla Public License"), (_MOZILLA_HEADER,)),
+    License("GFDL-1.2", "copyleft", _versioned("1.2", "GFDL", "GNU Free Documentation License")),
+    License("GFDL-1.3", "copyleft", _versioned("1.3", "GFDL", "GNU Free Documentation License")),
+    _gnu("LGPL", "GNU Library General Public License", "2"),
     _gnu("LGPL", "GNU Lesser General Public License", "2.1"),
     _gnu("LGPL", "GNU Lesser General Public License", "3"),
+    _gnu("GPL", "GNU General Public License", "1"),
     _gnu("GPL", "GNU General Public License", "2"),
     _gnu("GPL", "GNU General Public License", "3"),
     _gnu("AGPL", "GNU Affero General Public License", "3"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.expressions import literal_table, text_of
-from platewise.llm.license_texts import CATEGORIES, KNOWN_LICENSES, License
+from platewise.llm.license_texts import CATEGORIES, FULL_TEXT_DIGESTS, KNOWN_LICENSES, License
 from platewise.operators.joins import Lookup
 
 # Spellings that mean the same in a licence, as they read once spaces and punctuation are gone.
@@ -63,10 +63,15 @@ def canonical_digest(text: Column | str) -> Column:
 
 
 def license_digests(spark: SparkSession, licenses: Sequence[License] = KNOWN_LICENSES) -> DataFrame:
-    """The catalogue that :func:`scan_licenses` joins to: ``digest``, ``license`` and ``category``."""
-    rows = ((text, known.spdx_id, known.category) for known in licenses for text in known.texts())
-    texts = literal_table(spark, rows, {"text": "string", "license": "string", "category": "string"})
-    return texts.select(canonical_digest("text").alias("digest"), "license", "category")
+    """The catalogue that :func:`scan_licenses` joins to: ``digest``, ``license`` and ``category``.
+
+    Any table of licence texts extends it: take their :func:`canonical_digest` and append the rows.
+    """
+    rows = [(text, None, known.spdx_id, known.category) for known in licenses for text in known.texts()]
+    rows += [(None, FULL_TEXT_DIGESTS.get(known.spdx_id), known.spdx_id, known.category) for known in licenses]
+    entries = literal_table(spark, rows, dict.fromkeys(("text", "digest", "license", "category"), "string"))
+    digest = F.coalesce("digest", canonical_digest("text")).alias("digest")
+    return entries.dropna("all", subset=["text", "digest"]).select(digest, "license", "category")
 
 
 def scan_licenses(

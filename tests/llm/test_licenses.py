@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.rows import mapping
 
 WORDINGS = {known.spdx_id: known.wordings[0] for known in KNOWN_LICENSES if known.wordings}
 RESERVED = "LicenseRef-All-Rights-Reserved"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 # The copyright holders are made up for the test.
 CASES = [
@@ -59,6 +61,14 @@ def test_the_digest_is_that_of_the_canonical_letters(spark):
     assert found == {0: hashlib.sha256(b"thelicenserandd").hexdigest(), 1: hashlib.sha256(b"").hexdigest()}
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_known_by_their_entire_text(spark):
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0")]
+    reworded = [textwrap.indent(text.replace("License", "LICENCE"), "# ") for text in texts]
+    found = mapping(licenses.scan_licenses(documents(spark, [*reworded, texts[1][:-200]])), "doc_id", "text_license")
+    assert found == {0: "Apache-2.0", 1: "GPL-3.0", 2: "MPL-2.0", 3: None}
+
+
 def test_no_two_licences_share_a_digest(spark):
     shared = licenses.license_digests(spark).groupBy("digest").agg(F.count_distinct("license").alias("n"))
     assert shared.where("n > 1").isEmpty()
