@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.batches import portions, text_bytes
+from platewise.llm.expressions import text_of
 from platewise.operators.sequences import with_position
 from platewise.operators.sizing import collect_bounded
 from platewise.workspace import materialize
@@ -81,7 +82,7 @@ def count_ngrams(docs: DataFrame, bucket_bits: int = BUCKET_BITS, text_column: s
                 np.add.at(counts, buckets, 1)
         yield pa.record_batch({"bucket": np.arange(n_buckets), "n": counts}).filter(counts > 0)
 
-    partial = docs.select(text_column).mapInArrow(count, "bucket bigint, n bigint")
+    partial = docs.select(text_of(text_column).alias("text")).mapInArrow(count, "bucket bigint, n bigint")
     totals = collect_bounded(partial.groupBy("bucket").agg(F.sum("n").alias("n")), n_buckets, "buckets")
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), n_buckets)
 
@@ -116,7 +117,7 @@ def log_weight(spark: SparkSession, text: Column | str, log_ratios: np.ndarray)
         for batch in batches:
             yield pa.array(np.concatenate([np.zeros(0), *map(of_portion, portions(batch, _PORTION_BYTES))]))
 
-    return weigh(text)
+    return weigh(text_of(text))
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0, id_column: str = "doc_id") -> DataFrame:

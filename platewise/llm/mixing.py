@@ -5,7 +5,7 @@ size. The slots of the mix take the points of the van der Corput sequence, and t
 point into a source. A source's first slot then gets its first block, and so on.
 
 Everything here is built-in Spark functions over ids and sizes. Running totals and ranks are range-partitioned, so
-a source of any size spreads over the cluster.
+a source of any size spreads over the cluster; only the table with one row per source is sorted in one task.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ def _targets(
     cap = F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
     filling = Window.orderBy(F.try_divide(cap, "weight"), "source")
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    later = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Summing backwards is linear, where a frame that reaches forward to the end is quadratic.
+    later = Window.orderBy(F.try_divide(cap, "weight").desc(), F.desc("source"))
     everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unspent = F.sum("source_size").over(everyone) * float(budget) - F.coalesce(F.sum(cap).over(earlier), F.lit(0.0))
     return (

@@ -157,7 +157,8 @@ def _replacements(texts: DataFrame, policy: Policy) -> DataFrame:
     if not policy.everywhere:
         revealed = Lookup(revealing.rows.select("entity").distinct(), revealing.is_small)
         exposed = Lookup.computed(revealed.attach(mentions.select("entity", "text_key"), "entity").distinct())
-        texts = Lookup(exposed.rows.select("text_key"), exposed.is_small).attach(texts, "text_key", "left_semi")
+        suspects = texts if exposed.is_small else texts.where(_may_hold_entities(F.col("text"), policy))
+        texts = Lookup(exposed.rows.select("text_key"), exposed.is_small).attach(suspects, "text_key", "left_semi")
     spellings = texts.select("text_key", F.explode(_terms(F.col("text"))).alias("spelling"))
     found = revealing.attach(spellings.withColumn("term", F.lower("spelling")), "term")
     if not policy.everywhere:

@@ -181,11 +181,12 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps. Of rows that share an id, the least text stays."""
-    verdicts = find_near_duplicates(docs, shingle_words, max_distance, id_column, text_column).dropna(subset=id_column)
-    by_id = verdicts.groupBy(id_column).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected = materialize(by_id.where(~F.col("kept") | (F.col("n_rows") > 1)))
-    kept = Lookup.stored(affected.select(id_column)).attach(docs, id_column, "left_anti")
-    if not (repeated_ids := affected.where("kept").select(id_column)).isEmpty():
-        repeated = Lookup.stored(repeated_ids).attach(docs, id_column, "left_semi")
-        kept = kept.unionByName(keep_first(repeated, [id_column], [text_column]))
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    verdicts = find_near_duplicates(docs, shingle_words, max_distance, id_column, text_column)
+    by_id = verdicts.groupBy(F.col(id_column).alias("id")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    affected = materialize(by_id.where(~F.col("kept") | (F.col("n") > 1)).dropna())
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    kept = Lookup.stored(affected.select("id")).attach(rows, "id", "left_anti")
+    if not (repeated_ids := affected.where("kept").select("id")).isEmpty():
+        repeated = Lookup.stored(repeated_ids).attach(rows, "id", "left_semi")
+        kept = kept.unionByName(keep_first(repeated, ["id"], [F.col("row")[text_column], F.to_json("row")]))
+    return kept.select("row.*")

@@ -6,6 +6,7 @@ content, only when it is complete, and readers go by the manifest, which Spark c
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable
 from uuid import uuid4
@@ -21,9 +22,14 @@ from platewise import files
 MANIFEST = "manifest.parquet"
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop and Arrow spell this one scheme differently.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def publish(folder_uri: str, sequence: int, suffix: str, pieces: Iterable[bytes]) -> str:
     """Stream a task's file into a folder and return its name. Names sort by partition, then by ``sequence``."""
-    file_system, folder = FileSystem.from_uri(folder_uri)
+    file_system, folder = _locate(folder_uri)
     file_system.create_dir(folder)
     draft, checksum = f"{folder}/.draft-{uuid4().hex}", 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -37,7 +43,7 @@ def publish(folder_uri: str, sequence: int, suffix: str, pieces: Iterable[bytes]
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _locate(uri)
     return file_system.open_input_file(path)
 
 
