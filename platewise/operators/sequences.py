@@ -8,11 +8,12 @@ only a small summary across each cut.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import Lookup
 from platewise.workspace import materialize
 
 _PIECE = "_piece"
@@ -107,24 +108,23 @@ def with_trailing_mean(
 
 
 def with_next_value(
-    frame: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, piece_span: int = 1_000
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, piece_rows: int = 40_000
 ) -> DataFrame:
-    """Add the following row's ``value``, which must not be null; the last row of a group gets null.
+    """Add the following row's ``value``; the last row of a group gets null.
 
-    Groups are cut every ``piece_span`` steps of the first, integer, order column. The last row of a piece
-    takes its successor from a lookup that lists only the groups that were cut.
+    The integer ``order`` columns must be unique within a group. No task sorts more than ``piece_rows`` rows of a
+    group: longer ones are cut by position, and each piece borrows the first row of the next.
     """
-    # Usually nothing needs cutting, which Parquet statistics answer without a row being read.
-    if frame.where(~F.col(order[0]).between(0, piece_span - 1)).isEmpty():
+    # Small order values prove that no group is long, and Parquet statistics show that without a row being read.
+    span = int(piece_rows ** (1 / len(order)))
+    if frame.where(reduce(or_, (~F.col(column).between(0, span - 1) for column in order))).isEmpty():
         return frame.withColumn(name, F.lead(value).over(Window.partitionBy(*by).orderBy(*order)))
 
-    pieces = materialize(frame.withColumn(_PIECE, F.floor(F.col(order[0]) / piece_span)))
-    handovers = (
-        pieces.groupBy(*by, _PIECE)
-        .agg(F.min_by(value, F.struct(*order)).alias("_opening"))
-        .select(*by, _PIECE, F.lead("_opening").over(Window.partitionBy(*by).orderBy(_PIECE)).alias("_handover"))
-        .where(F.col("_handover").isNotNull())
+    home, lent_to = (F.floor((F.col("_position") - step) / piece_rows) for step in (1, 2))
+    return (
+        with_position(frame, by, order, "_position")
+        .withColumn(_PIECE, F.explode(F.sequence(F.greatest(lent_to, F.lit(0)), home)))
+        .withColumn(name, F.lead(value).over(Window.partitionBy(*by, _PIECE).orderBy("_position")))
+        .where(F.col(_PIECE) == home)
+        .select(*frame.columns, name)
     )
-    within_piece = F.lead(value).over(Window.partitionBy(*by, _PIECE).orderBy(*order))
-    linked = Lookup.computed(handovers).attach(pieces, [*by, _PIECE], "left")
-    return linked.select(*frame.columns, F.coalesce(within_piece, "_handover").alias(name))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import as_loss, nan_to_null, ranking_value
+from platewise.operators.sequences import with_next_value
 from platewise.plans.cleaning import first_copies
 from platewise.plans.decisions import is_mistake, rated_pitches
 from platewise.schema import AT_BAT, HALF_INNING, LABEL, PITCH_KEY
@@ -49,20 +50,20 @@ def at_bat_ledger(raw: DataFrame) -> DataFrame:
 
 
 def half_inning_summaries(pitches: DataFrame) -> DataFrame:
-    """Size, runs and path of each half-inning. Only the pitches that change its ``state`` are gathered."""
-    in_order = Window.partitionBy(*HALF_INNING).orderBy("at_bat_number", "pitch_number")
+    """Size, runs and path of each half-inning. Only the pitches that end a ``state`` are gathered in one place."""
+    order = ["at_bat_number", "pitch_number"]
+    situations = pitches.withColumn("now", F.struct("at_bat_number", "state"))
 
-    def differs_from_last(name: str) -> Column:
-        return ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+    def ends(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.col(f"next.{name}"))
 
-    changes = {"new_at_bat": differs_from_last("at_bat_number"), "new_state": differs_from_last("state")}
-    steps = F.collect_list(F.when(F.col("new_state"), F.struct("at_bat_number", "pitch_number", "state")))
+    steps = F.collect_list(F.when(ends("state"), F.struct(*order, "state")))
     return (
-        pitches.withColumns(changes)
+        with_next_value(situations, HALF_INNING, order, "now", "next")
         .groupBy(*HALF_INNING)
         .agg(
             F.count("*").alias("n_pitches"),
-            F.count_if("new_at_bat").alias("n_at_bats"),
+            F.count_if(ends("at_bat_number")).alias("n_at_bats"),
             (F.max("post_bat_score") - F.min("bat_score")).alias("runs"),
             F.array_join(F.sort_array(steps)["state"], ">").alias("state_path"),
         )

@@ -19,19 +19,19 @@ from platewise.queries.revised import LATEST_REVISIONS
 from platewise.queries.standings import PREDICTED
 from platewise.queries.values import BUCKET_VALUES_SQL, BUCKETED, rated_sql
 from platewise.schema import FEATURES, MODEL_INPUTS, PITCH_COLUMNS, PITCHES, REVISIONS
-from platewise.sources.tables import load
+from platewise.sources.tables import load, table_path
 from platewise.streaming import aggregates, pitches
-from platewise.streaming.runner import replay
+from platewise.streaming.runner import replay, replay_table
 from platewise.workspace import materialize, scratch_folder
 
 
-def _replayed(raw: DataFrame, columns: Iterable[str] = PITCH_COLUMNS) -> DataFrame:
-    return replay(raw.select("row_id", *columns))
+def _replayed(spark: SparkSession, data_dir: str, columns: Iterable[str] = PITCH_COLUMNS) -> DataFrame:
+    return replay_table(spark, table_path(data_dir, PITCHES), PITCHES, ["row_id", *columns])
 
 
 def stream_clean_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table as the streaming feed leaves it, with gaps filled from the feature table's medians."""
-    feed, folder = _replayed(load(spark, data_dir, PITCHES)), scratch_folder(spark, "live")
+    feed, folder = _replayed(spark, data_dir), scratch_folder(spark, "live")
     pitches.maintain_clean_pitches(feed, load(spark, data_dir, FEATURES), folder).awaitTermination()
     return pitches.read_clean_pitches(spark, folder)
 
@@ -49,7 +49,7 @@ FROM winners LEFT JOIN history USING (pitch_type) WHERE pitch_type IS NOT NULL
 
 def stream_bucket_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket values as the streaming feed leaves them."""
-    feed, folder = _replayed(load(spark, data_dir, PITCHES), pitches.VALUE_COLUMNS), scratch_folder(spark, "live")
+    feed, folder = _replayed(spark, data_dir, pitches.VALUE_COLUMNS), scratch_folder(spark, "live")
     pitches.maintain_bucket_values(feed, folder).awaitTermination()
     return pitches.read_bucket_values(spark, folder)
 
@@ -65,7 +65,8 @@ def stream_game_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ActionValues.estimate(bucketed.where(season() < F.lit(year)))
     # Whole games are replayed, so that a copy dated in another year still competes for its pitch.
     games = Lookup.computed(raw.where(season() == F.lit(year)).select("game_pk").distinct())
-    feed = _replayed(games.attach(raw, "game_pk", "left_semi"), [*pitches.VALUE_COLUMNS, "game_date", "batter"])
+    columns = ["row_id", *pitches.VALUE_COLUMNS, "game_date", "batter"]
+    feed = replay(games.attach(raw, "game_pk", "left_semi").select(*columns))
     pitches.maintain_game_feedback(feed, values, year, folder).awaitTermination()
     return pitches.read_game_feedback(spark, folder)
 
@@ -82,7 +83,7 @@ WHERE NOT is_history GROUP BY game_pk, batter
 
 def stream_half_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every half-inning's runs and path of states, assembled from the streaming feed."""
-    feed, folder = _replayed(load(spark, data_dir, PITCHES), pitches.STATE_COLUMNS), scratch_folder(spark, "live")
+    feed, folder = _replayed(spark, data_dir, pitches.STATE_COLUMNS), scratch_folder(spark, "live")
     pitches.maintain_half_innings(feed, folder).awaitTermination()
     return pitches.read_half_innings(spark, folder)
 
@@ -103,7 +104,7 @@ GROUP BY ALL
 def stream_batter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live standings after the stored model has scored the streaming feature rows."""
     folder = scratch_folder(spark, "live")
-    features = replay(load(spark, data_dir, FEATURES).select("batter", *MODEL_INPUTS))
+    features = replay_table(spark, table_path(data_dir, FEATURES), FEATURES, ["batter", *MODEL_INPUTS])
     model, names = TreeModel.load(spark, data_dir), materialize(registered_names(spark, data_dir))
     aggregates.maintain_standings(features, model, names, folder).awaitTermination()
     return aggregates.read_standings(spark, folder)
@@ -123,7 +124,7 @@ FROM batters
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid, untyped and late deliveries of the streaming feed in sliding 24-hour windows."""
-    feed, folder = _replayed(load(spark, data_dir, PITCHES), aggregates.HEALTH_COLUMNS), scratch_folder(spark, "live")
+    feed, folder = _replayed(spark, data_dir, aggregates.HEALTH_COLUMNS), scratch_folder(spark, "live")
     aggregates.maintain_feed_health(feed, folder).awaitTermination()
     return aggregates.read_feed_health(spark, folder)
 
@@ -140,7 +141,7 @@ GROUP BY ALL
 def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest correction of every pitch, from a change stream that repeats and reorders its messages."""
     folder = scratch_folder(spark, "live")
-    changes = replay(load(spark, data_dir, REVISIONS))
+    changes = replay_table(spark, table_path(data_dir, REVISIONS), REVISIONS, list(REVISIONS.columns))
     aggregates.maintain_latest_revisions(changes, folder).awaitTermination()
     return aggregates.read_latest_revisions(spark, folder)
 

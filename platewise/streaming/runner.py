@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise import files
 from platewise.schema import Table, ddl
+from platewise.sources.tables import read_table
 from platewise.workspace import materialize, scratch_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -21,14 +22,27 @@ def read_landing_folder(spark: SparkSession, folder: str, table: Table, files_pe
     return reader.parquet(str(folder))
 
 
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
+
+
 def replay(rows: DataFrame, n_batches: int = 3) -> DataFrame:
-    """Stream stored rows, unchanged, in ``n_batches`` batches: to build a live table's history or to rehearse it."""
+    """Stream any rows, unchanged, in ``n_batches`` batches: to build a live table's history or to rehearse it."""
     spark = rows.sparkSession
     landing = files.child(scratch_folder(spark, "replay"), "landing")
     rows_per_file = math.ceil(rows.count() / (n_batches * spark.sparkContext.defaultParallelism))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, landing))
-    return read_landing_folder(spark, landing, Table("landing", dict(rows.dtypes)), math.ceil(n_files / n_batches))
+    files_per_batch = math.ceil(_count_files(spark, landing) / n_batches)
+    return read_landing_folder(spark, landing, Table("landing", dict(rows.dtypes)), files_per_batch)
+
+
+def replay_table(spark: SparkSession, path: str, table: Table, columns: Sequence[str], n_batches: int = 3) -> DataFrame:
+    """:func:`replay` some columns of a stored table, in place if it is a folder of enough Parquet files."""
+    n_files = _count_files(spark, path)
+    declared = {name: table.columns[name] for name in columns}
+    if n_files >= n_batches and declared.items() <= dict(spark.read.parquet(path).dtypes).items():
+        return read_landing_folder(spark, path, Table(table.name, declared), math.ceil(n_files / n_batches))
+    return replay(read_table(spark, path, table).select(*columns), n_batches)
 
 
 def start(stream: DataFrame, folder: str, apply_batch: BatchWriter, interval: str | None) -> StreamingQuery:

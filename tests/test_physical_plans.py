@@ -39,7 +39,7 @@ def test_all_season_ranges_share_one_filtered_scan(spark, tiny_dir, plan_of):
 
 
 def test_a_backfilled_table_is_pruned_by_season(spark, tmp_path, plan_of):
-    table = loading.backfill(spark, write(tmp_path, [pitch(1)]), str(tmp_path / "table"))
+    table = loading.backfill(spark, write(tmp_path, [pitch(1)]), str(tmp_path / "table"), feed_is_complete=True)
     plan = plan_of(seasons.in_date_ranges(table.read(), [("2023-05-01", "2023-07-01")]))
     assert re.search(r"PartitionFilters: \[[^]]*season#\d+ = 2023", plan)
 

@@ -68,6 +68,14 @@ def test_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     assert sum(batches) == 50
 
 
+def test_a_folder_of_files_is_replayed_where_it_lies(spark, tmp_path):
+    paths, batches = {write(tmp_path / "feed", [pitch(n)], name=f"day{n}") for n in range(6)}, []
+    stream = runner.replay_table(spark, str(tmp_path / "feed"), PITCHES, ["row_id"]).select("_metadata.file_path")
+    runner.start(stream, str(tmp_path), lambda batch, _: batches.append(batch.collect()), None).awaitTermination()
+    assert len(batches) == 3
+    assert {row[0].removeprefix("file:") for batch in batches for row in batch} == paths
+
+
 def test_the_first_valid_copy_wins_even_if_it_arrives_last(spark, tmp_path):
     history = frame(spark, [pitch(1, release_extension=6.0), pitch(2, release_extension=7.0)], FEATURES)
     live = Live(spark, tmp_path, PITCHES, partial(pitches.maintain_clean_pitches, history=history))
