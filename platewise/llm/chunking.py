@@ -7,7 +7,6 @@ not met before are tokenized. The ids are those of the whole text.
 
 from __future__ import annotations
 
-import gc
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
@@ -60,8 +59,6 @@ def once_per_worker(spark: SparkSession, build: Callable[[str], Built], tokenize
     def get() -> Built:
         state = shared.value
         if "built" not in state:
-            # What earlier jobs built hangs in reference cycles, which numeric code gives Python no cause to collect.
-            gc.collect()
             state["built"] = build(state["tokenizer"])
         return state["built"]
 
