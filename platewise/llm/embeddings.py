@@ -34,6 +34,15 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
 
 
+def _spanning_links(rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Forests that connect the ids that a matrix links. In a dense one, every id's first link nearly suffices."""
+    first_columns = np.where(linked.any(axis=1), columns[linked.argmax(axis=1)], rows)
+    first_rows = np.where(linked.any(axis=0), rows[linked.argmax(axis=0)], columns)
+    nodes, roots = star_forest(np.append(rows, columns), np.append(first_columns, first_rows))
+    left, right = np.nonzero(linked & (roots[nodes.searchsorted(rows), None] != roots[nodes.searchsorted(columns)]))
+    return [(nodes, roots), star_forest(rows[left], columns[right])]
+
+
 @dataclass(frozen=True)
 class _JoinSteps:
     """What tasks do in the three steps of the join."""
@@ -87,8 +96,7 @@ class _JoinSteps:
                     rows, columns = start + rows, start + columns
                     n_links[rows] += linked @ n_copies[columns]
                     n_links[columns] += n_copies[rows] @ linked
-                    left, right = np.nonzero(linked)
-                    forests.append(star_forest(ids[rows[left]], ids[columns[right]]))
+                    forests += _spanning_links(ids[rows], ids[columns], linked)
             nodes, roots = star_forest(*map(np.concatenate, zip(*forests, strict=True)))
             found = {"node": ids, "parent": roots[np.searchsorted(nodes, ids)], "n_links": n_links}
             yield pa.record_batch(found).filter(n_links > 0)

@@ -32,7 +32,9 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left * left).sum(axis=1)[:, None] + ((right * right).sum(axis=1) - (2 * left) @ right.T)
+    """All distances in one matrix product, which two more columns make add the squared lengths as well."""
+    left = np.column_stack([-2 * left, (left * left).sum(axis=1), np.ones(len(left))])
+    return left @ np.column_stack([right, np.ones(len(right)), (right * right).sum(axis=1)]).T
 
 
 class Subspaces:
