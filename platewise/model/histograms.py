@@ -18,6 +18,8 @@ LABEL_UNITS = 1 << 28
 
 # One addition does the work of two: the upper bits of a block's sum count its rows, the lower add up residuals.
 _COUNT_SHIFT = 47
+# An empty range of bins sends nothing right.
+_NO_SPLIT = np.array([[0], [1], [0]])
 
 
 class Block(NamedTuple):
@@ -136,32 +138,37 @@ class Pass(NamedTuple):
     def _best_splits(self, tree: Tree, sums: np.ndarray) -> np.ndarray:
         """The level whose splits lower the penalized squared error most. A node without one sends all rows left."""
         n_nodes = 1 << len(tree.levels)
-        level, best = np.tile([[0], [1], [0]], n_nodes), np.zeros(n_nodes)
         ends = np.cumsum([n_nodes * self.n_bins[source] for source in tree.choices])
-        for (source, allowed), part in zip(tree.choices.items(), np.split(sums.reshape(2, -1), ends[:-1], axis=1)):
-            first, last = _right_hand_ranges(self.n_bins[source], allowed)
-            running = np.pad(part.reshape(2, n_nodes, -1).cumsum(axis=2), ((0, 0), (0, 0), (1, 0))).astype(float)
-            whole, right = running[:, :, -1:], running.take(last + 1, axis=2) - running.take(first, axis=2)
-            left = whole - right
-            gains = self._worth(left) + self._worth(right) - self._worth(whole)
-            gains *= np.minimum(left[0], right[0]) >= max(self.min_leaf_rows, 1)
-            chosen, gain = gains.argmax(axis=1), gains.max(axis=1)
-            level = np.where(gain > best, [np.full(n_nodes, source), first[chosen], last[chosen]], level)
-            best = np.maximum(gain, best)
-        return level
+        parts = [part.reshape(2, n_nodes, -1) for part in np.split(sums.reshape(2, -1), ends[:-1], axis=1)]
+        options = [option for choice, part in zip(tree.choices.items(), parts) for option in _splits(*choice, part)]
+        splits = np.hstack([_NO_SPLIT, *(splits for splits, _ in options)])
+        right = np.concatenate([np.zeros((2, n_nodes, 1)), *(right for _, right in options)], axis=2)
+        whole = parts[0].sum(axis=2, keepdims=True).astype(float)
+        left = whole - right
+        gains = self._worth(left) + self._worth(right) - self._worth(whole)
+        gains *= np.minimum(left[0], right[0]) >= max(self.min_leaf_rows, 1)
+        return splits[:, gains.argmax(axis=1)]
 
     def _worth(self, rows_and_residuals: np.ndarray) -> np.ndarray:
         n_rows, residuals = rows_and_residuals
         return residuals * residuals / np.maximum(n_rows + self.leaf_penalty, 1)
 
 
-def _right_hand_ranges(n_bins: int, allowed_levels: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The bins that a split may send right: one level, or all above a cut, without or with the missing values."""
-    if allowed_levels is not None:
-        return allowed_levels, allowed_levels
-    above = np.arange(1, max(n_bins - 1, 2))
-    with_missing = above[above < n_bins - 1]
-    return np.append(above, with_missing), np.repeat([n_bins - 2, n_bins - 1], [len(above), len(with_missing)])
+def _splits(source: int, levels: np.ndarray | None, sums: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """An input's possible splits, laid out like a level, with the sums that each sends right in every node.
+
+    A category sends one of its ``levels`` right. A number sends all above a cut, and its missing values either way.
+    """
+    if levels is not None:
+        yield np.array([np.full(len(levels), source), levels, levels]), sums[:, :, levels]
+        return
+    missing_bin = sums.shape[2] - 1
+    splits = np.full((3, missing_bin - 1), [[source], [0], [missing_bin - 1]])
+    splits[1] = np.arange(missing_bin - 1, 0, -1)
+    above = sums[:, :, missing_bin - 1 : 0 : -1].cumsum(axis=2)
+    yield splits, above
+    if sums[0, :, missing_bin].any():
+        yield splits + [[0], [0], [1]], above + sums[:, :, missing_bin:]
 
 
 def _weights(block: Block, tree: Tree) -> np.ndarray:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,29 +27,31 @@ BLOCK_CANDIDATES = 256
 # Coordinates are expected to be standardized. Those beyond this reach share the rim of the curve's cube.
 _REACH = 8.0
 _QUERIES_AT_ONCE = 256
+_BLOCK = ("line", "stretch")
 _MATCHES = "id bigint, distances array<double>, match_ids array<bigint>"
 
 
-def _z_order(coordinates: Sequence[str], n_curves: int) -> Column:
-    """A point's place on its row's ``curve``: the bits of its shifted coordinates, interleaved."""
+def _with_z_order(points: DataFrame, coordinates: Sequence[str], n_curves: int) -> DataFrame:
+    """Add ``z``, a point's place on its row's ``curve``: the bits of its shifted coordinates, interleaved."""
     n_dims, n_bits = len(coordinates), min(62 // len(coordinates), 16)
-    terms = []
+    cells = {}
     for axis, name in enumerate(coordinates):
-        share = f"least(greatest((`{name}` + {_REACH}) / {2 * _REACH}, 0), 1) + curve / {n_curves}"
-        cell = f"bigint(({share}) * {1 << n_bits - 1})"
-        terms += (f"shiftleft({cell} & {1 << bit}, {bit * (n_dims - 1) + axis})" for bit in range(n_bits))
-    return F.expr(" | ".join(terms))
+        share = F.least(F.greatest((F.col(name) + _REACH) / (2 * _REACH), F.lit(0.0)), F.lit(1.0))
+        cells[f"cell_{axis}"] = ((share + F.col("curve") / n_curves) * (1 << n_bits - 1)).cast("bigint")
+    bits = product(range(n_dims), range(n_bits))
+    z = " | ".join(f"shiftleft(cell_{axis} & {1 << bit}, {bit * (n_dims - 1) + axis})" for axis, bit in bits)
+    return points.withColumns(cells).select(*points.columns, F.expr(z).alias("z"))
 
 
 def _search(batches: Iterator[pa.RecordBatch], coordinates: Sequence[str], k: int) -> Iterator[pa.RecordBatch]:
     """Each query's nearest among its block's candidates, which arrive ahead of the block's queries."""
     block = candidates = candidate_ids = None
     for batch in filter(len, batches):
-        blocks, ids, is_query = (batch[name].to_numpy(zero_copy_only=False) for name in ("block", "id", "is_query"))
-        points, found = np.column_stack([batch[name] for name in coordinates]), []
-        for start, end in pairwise([0, *np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(batch)]):
-            if blocks[start] != block:
-                block, candidates, candidate_ids = blocks[start], points[:0], ids[:0]
+        ids, is_query, found = batch["id"].to_numpy(), batch["is_query"].to_numpy(zero_copy_only=False), []
+        blocks, points = (np.column_stack([batch[name] for name in names]) for names in (_BLOCK, coordinates))
+        for start, end in pairwise([0, *np.flatnonzero((blocks[1:] != blocks[:-1]).any(axis=1)) + 1, len(batch)]):
+            if tuple(blocks[start]) != block:
+                block, candidates, candidate_ids = tuple(blocks[start]), points[:0], ids[:0]
             first_query = end - is_query[start:end].sum()
             candidates = np.concatenate([candidates, points[start:first_query]])
             candidate_ids = np.concatenate([candidate_ids, ids[start:first_query]])
@@ -85,18 +87,16 @@ def nearest_neighbours(
         for side, is_query in ((queries, True), (candidates, False))
     )
     points = asked.unionByName(offered).withColumn("curve", F.explode(F.lit(list(range(n_curves)))))
-    along_curves = with_running_totals(
-        points.withColumn("z", _z_order(coordinates, n_curves)),
-        ["curve", *by],
-        ["z", "id", "is_query"],
-        {"rank": (~F.col("is_query")).cast("int")},
+    # A line is one group on one curve.
+    lines = _with_z_order(points, coordinates, n_curves).select(
+        F.xxhash64("curve", *by, *map(F.isnull, by)).alias("line"), "z", "id", "is_query", *coordinates
     )
+    ranked = with_running_totals(lines, ["line"], ["z", "id", "is_query"], {"rank": (~F.col("is_query")).cast("int")})
     # Candidates near the end of a block are lent to the next, so that every query has some on both sides.
     reach = F.when(F.col("is_query"), 0).otherwise(margin)
     spanned = F.sequence(*(F.floor((F.col("rank") + step) / block_candidates) for step in (-reach, reach)))
-    block = F.unhex(F.md5(F.to_json(F.struct("curve", *by, "stretch")))).alias("block")
-    dealt = along_curves.withColumn("stretch", F.explode(spanned)).select(block, "is_query", "id", *coordinates)
-    in_blocks = dealt.repartition("block").sortWithinPartitions("block", "is_query", "id")
+    dealt = ranked.select("line", F.explode(spanned).alias("stretch"), "is_query", "id", *coordinates)
+    in_blocks = dealt.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "is_query", "id")
     found = in_blocks.mapInArrow(partial(_search, coordinates=coordinates, k=k), _MATCHES)
 
     pooled = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distances", "match_ids"))))
