@@ -108,7 +108,7 @@ class Pass(NamedTuple):
     def decide(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From all tasks' sums, a growing tree's next level or a full-grown tree's totals."""
         rows = (row for batch in batches for row in zip(*batch.columns))
-        totals = _totals((tree.as_py(), np.frombuffer(sums.as_py(), np.int64)) for tree, sums in rows)
+        totals = _totals((tree.as_py(), read_sums(sums.as_py())) for tree, sums in rows)
         growing = {tree.number: tree for tree in self.growing}
         for number, sums in totals.items():
             yield _sums_row(number, self._best_splits(growing[number], sums) if number in growing else sums)
@@ -194,4 +194,11 @@ def _totals(terms: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
 
 
 def _sums_row(number: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"tree": pa.array([number], pa.int32()), "sums": pa.array([sums.tobytes()], pa.binary())})
+    # Sums are mostly zero bytes, and compressing them costs less than the copies made on the way to the shuffle.
+    packed = sums.nbytes.to_bytes(8, "little") + pa.compress(sums.tobytes(), "lz4", asbytes=True)
+    return pa.record_batch({"tree": pa.array([number], pa.int32()), "sums": pa.array([packed], pa.binary())})
+
+
+def read_sums(packed: bytes) -> np.ndarray:
+    """The integers in a row of ``SUMS``."""
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "lz4"), np.int64)
