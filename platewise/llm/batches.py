@@ -8,6 +8,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have a session that sets no limit of its own hand texts to Python a few megabytes at a time.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

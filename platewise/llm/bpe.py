@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.llm.batches import byte_strings, list_items, portions, text_bytes
+from platewise.llm.batches import byte_strings, limit_batch_bytes, list_items, portions, text_bytes
 from platewise.llm.chunking import PORTION_BYTES, ChunkEncoder, is_plain_byte_bpe, once_per_worker, read_tokenizer
 from platewise.llm.expressions import text_of
 from platewise.schema import ddl
@@ -139,6 +139,7 @@ def _convert(
                 yield pa.record_batch([*passed, *convert(portion)], [*batch.column_names[:-1], *results])
                 done += len(portion)
 
+    limit_batch_bytes(frame.sparkSession)
     # Columns cross to Python under plain names, because mapInArrow cannot quote them.
     others = frame.drop(name, *results).columns
     renamed = (F.col(f"`{other}`").alias(f"passed_{number}") for number, other in enumerate(others))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.batches import portions, text_bytes
+from platewise.llm.batches import limit_batch_bytes, portions, text_bytes
 from platewise.llm.expressions import text_of
 from platewise.operators.sequences import with_position
 from platewise.operators.sizing import collect_bounded
@@ -82,6 +82,7 @@ def count_ngrams(docs: DataFrame, bucket_bits: int = BUCKET_BITS, text_column: s
                 np.add.at(counts, buckets, 1)
         yield pa.record_batch({"bucket": np.arange(n_buckets), "n": counts}).filter(counts > 0)
 
+    limit_batch_bytes(docs.sparkSession)
     partial = docs.select(text_of(text_column).alias("text")).mapInArrow(count, "bucket bigint, n bigint")
     totals = collect_bounded(partial.groupBy("bucket").agg(F.sum("n").alias("n")), n_buckets, "buckets")
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), n_buckets)

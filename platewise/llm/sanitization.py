@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_128_digest
 
-from platewise.llm.batches import few_rows_at_a_time
+from platewise.llm.batches import few_rows_at_a_time, limit_batch_bytes
 from platewise.llm.expressions import bind, text_of
 from platewise.llm.identifiers import EntityFinder, Span, blank_spans, in_order, replace_spans
 from platewise.operators.joins import Lookup
@@ -188,6 +188,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
     but as one text towards the support of a term. A disclosure exactly on the threshold is allowed, an entity in
     every document cannot be given away, and an empty table stays empty.
     """
+    limit_batch_bytes(docs.sparkSession)
     text = text_of(text_column)
     texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
     names = tuple(policy.protected_names)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from platewise.llm import hamming
-from platewise.llm.batches import cuts_by_weight, expand_ranges
+from platewise.llm.batches import cuts_by_weight, expand_ranges, limit_batch_bytes
 from platewise.llm.components import LINKS, connected_components, contract
 from platewise.llm.expressions import text_of
 from platewise.llm.tiles import deal_into_tiles, whole_tiles
@@ -168,6 +168,7 @@ def find_near_duplicates(
     wordless texts link like any other. A row with a null id links with nothing, has no component and is kept. Rows
     that share an id each get a result, and an empty table gives an empty one.
     """
+    limit_batch_bytes(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("fingerprint"))
     grouped = group_fingerprints(rows, max_distance)
     return grouped.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_column)

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from platewise import files
 from platewise.llm import pfor
-from platewise.llm.batches import byte_strings, cuts_by_weight, list_items, offsets_of, text_bytes
+from platewise.llm.batches import byte_strings, cuts_by_weight, limit_batch_bytes, list_items, offsets_of, text_bytes
 from platewise.llm.chunking import PORTION_BYTES, ChunkEncoder, is_plain_byte_bpe, once_per_worker, read_tokenizer
 from platewise.llm.expressions import text_of
 from platewise.llm.storage import deal_files, open_file, publish, read_manifest, write_manifest
@@ -167,6 +167,7 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
     spark = docs.sparkSession
+    limit_batch_bytes(spark)
     encoder = once_per_worker(spark, _library_encoder, read_tokenizer(tokenizer_path))
     folder_uri = files.uri(spark, folder)
 

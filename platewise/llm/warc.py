@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from platewise import files
-from platewise.llm.batches import few_rows_at_a_time
+from platewise.llm.batches import few_rows_at_a_time, limit_batch_bytes
 from platewise.llm.expressions import text_of
 from platewise.llm.storage import deal_files, open_file, publish, read_manifest, write_manifest
 from platewise.operators.joins import Lookup, salted_join
@@ -110,6 +110,7 @@ def write_archives(
     Captures without a time are dated 1970-01-01. A null id counts as the largest, equal ids are decided by url and
     time, and a row that is repeated exactly is written alike each time. An empty table gives an empty manifest.
     """
+    limit_batch_bytes(pages.sparkSession)
     folder_uri = files.uri(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
