@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.batches import limit_batch_bytes, portions, text_bytes
+from platewise.llm.batches import cuts_by_weight, limit_batch_bytes, portions, text_bytes
 from platewise.llm.expressions import text_of
 from platewise.operators.sequences import with_position
 from platewise.operators.sizing import collect_bounded
@@ -39,7 +39,7 @@ class NgramHasher:
     """The buckets of the unigrams and bigrams of texts.
 
     A token is a run of letters and digits or a run of punctuation, with its case. Its hash is a polynomial of its
-    bytes, which one pass over a whole portion of text gives for all tokens.
+    bytes, which one pass over a stretch of text gives for all its tokens.
     """
 
     def __init__(self, bucket_bits: int) -> None:
@@ -49,9 +49,6 @@ class NgramHasher:
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For the unigrams and then the bigrams: their buckets, and the position of each one's text."""
         data, offsets = text_bytes(texts)
-        if len(data) > len(self._powers):
-            bases = (_BASE, pow(_BASE, -1, 1 << 64))
-            self._powers, self._inverse_powers = (np.full(2 * len(data), base, np.uint64).cumprod() for base in bases)
         classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
         begins_run = np.ones(len(data) + 1, bool)
         begins_run[1:-1] = classes[1:] != classes[:-1]
@@ -60,7 +57,9 @@ class NgramHasher:
         starts = np.flatnonzero(begins_run[:-1] & is_visible)
         if not len(starts):
             return
-        hashes = np.add.reduceat(data * is_visible * self._powers[: len(data)], starts) * self._inverse_powers[starts]
+        visible, bounds = data * is_visible, np.append(starts, len(data))
+        stretches = cuts_by_weight(np.diff(bounds), _PORTION_BYTES)
+        hashes = np.concatenate([self._polynomials(visible, bounds[first : end + 1]) for first, end in stretches])
         hashes = (hashes ^ hashes >> np.uint64(31)) * _MIXER
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
         yield (hashes >> self._shift).view(np.int64), owners
@@ -68,6 +67,13 @@ class NgramHasher:
         same_text = owners[:-1] == owners[1:]
         yield (pairs[same_text] >> self._shift).view(np.int64), owners[1:][same_text]
 
+    def _polynomials(self, visible: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        stretch, starts = visible[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0]
+        if len(stretch) > len(self._powers):
+            bases, length = (_BASE, pow(_BASE, -1, 1 << 64)), len(stretch) + _PORTION_BYTES
+            self._powers, self._inverse_powers = (np.full(length, base, np.uint64).cumprod() for base in bases)
+        return np.add.reduceat(stretch * self._powers[: len(stretch)], starts) * self._inverse_powers[starts]
+
 
 def count_ngrams(docs: DataFrame, bucket_bits: int = BUCKET_BITS, text_column: str = "text") -> np.ndarray:
     """How many unigrams and bigrams of all texts fall into each of ``2 ** bucket_bits`` buckets."""
