@@ -21,6 +21,7 @@ JOBS: dict[str, Callable] = {
     "clean": preparation.clean,
     "quarantine": preparation.quarantine_rejects,
     "features": preparation.build_features,
+    "rate": preparation.rate_pitches,
     "at-bats": preparation.build_at_bats,
     "run-expectancy": preparation.estimate_run_expectancy,
     "cardinality": preparation.summarize_cardinality,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from os import PathLike
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from platewise.functions.pitch import season
 from platewise.plans.cleaning import first_copies
 from platewise.plans.seasons import SEASON_RANGES, DateRange, append_tables, select_seasons, with_season
-from platewise.schema import PITCH_COLUMNS, PITCH_KEY, PITCHES
+from platewise.schema import PITCH_COLUMNS, PITCH_KEY, PITCHES, Table
 from platewise.sources.feed_csv import parse_feed_lines, read_feed_lines
 from platewise.sources.tables import WrittenTable, holds_csv, read_table, without_missing_marks, write_table
 from platewise.sources.versioned import VersionedTable
@@ -25,18 +26,20 @@ log = logging.getLogger(__name__)
 def _appended(spark: SparkSession, paths: str | Sequence[str], marks_in_prose: bool = False) -> DataFrame:
     """The pitch tables at some paths, appended by column name. Each needs only its ``game_date``.
 
-    A table without ``row_id`` is numbered in file order, after the tables before it.
+    Tables without ``row_id`` are numbered in file order, one after another, above the ids that the others bring.
     """
-    layout, tables = replace(PITCHES, optional=tuple(PITCHES.columns)).requiring(["game_date"]), []
-    for path in [paths] if isinstance(paths, str) else map(str, paths):
+    layout = replace(PITCHES, optional=tuple(PITCHES.columns)).requiring(["game_date"])
+    numbered, unnumbered = [], []
+    for path in map(str, [paths] if isinstance(paths, (str, PathLike)) else paths):
         table = read_table(spark, path, layout)
         if marks_in_prose and holds_csv(spark, path):
             table = without_missing_marks(table, set(layout.prose) & set(table.columns))
-        if tables and "row_id" not in read_table(spark, path, replace(layout, columns={})).columns:
-            last_id = append_tables(tables).agg(F.zeroifnull(F.max("row_id"))).first()[0]
-            table = table.withColumn("row_id", F.col("row_id") + last_id)
-        tables.append(table)
-    return append_tables(tables)
+        brings_ids = "row_id" in read_table(spark, path, Table(layout.name, {})).columns
+        (numbered if brings_ids else unnumbered).append(table)
+    for table in unnumbered:
+        last_id = append_tables(numbered).agg(F.zeroifnull(F.max("row_id"))).first()[0] if numbered else 0
+        numbered.append(table.withColumn("row_id", F.col("row_id") + last_id))
+    return append_tables(numbered)
 
 
 def load_seasons(

@@ -19,6 +19,7 @@ from platewise.sources.file_order import with_file_order
 
 log = logging.getLogger(__name__)
 
+MULTI_LINE_SETTING = "spark.platewise.csvMultiLine"
 FILE_FORMATS = ("parquet", "csv")
 MAX_REPORT_ROWS = 100_000
 # A file whose records span lines cannot be split between tasks, so none is left to grow beyond one task's share.
@@ -62,15 +63,15 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
-def read_table(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a Parquet or CSV file or folder as ``table``.
 
     Declared columns get their declared type, other columns pass through, and a missing required column
     is an error. So is a CSV record with too few or too many fields. Records may span lines if the file has a
-    prose column or ``multi_line`` is set; each such file is then read by one task.
+    prose column or the session sets ``MULTI_LINE_SETTING``; each such file is then read by one task.
     """
     path = str(path)
-    frame = _scan_csv(spark, path, table.prose, multi_line) if holds_csv(spark, path) else spark.read.parquet(path)
+    frame = _scan_csv(spark, path, table.prose) if holds_csv(spark, path) else spark.read.parquet(path)
     found = dict(frame.dtypes)
     if missing := [name for name in table.required if name not in found]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
@@ -91,12 +92,12 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith((".csv", ".csv.gz")) or files.any_match(spark, files.child(path, "*.csv*"))
 
 
-def _scan_csv(spark: SparkSession, path: str, prose: Sequence[str], multi_line: bool) -> DataFrame:
+def _scan_csv(spark: SparkSession, path: str, prose: Sequence[str]) -> DataFrame:
     """Read every field as text. Files whose headers disagree fail, rather than bind by position."""
     # A parser that skips the unused fields would not notice how many a record has.
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST", columnPruning=False)
     frame = reader.csv(path)
-    if multi_line or set(prose) & set(frame.columns):
+    if spark.conf.get(MULTI_LINE_SETTING, "false") == "true" or set(prose) & set(frame.columns):
         # Naming the separator keeps carriage returns inside quotes. In a Windows file, fields break with line feeds.
         frame = reader.csv(path, multiLine=True, lineSep="\n")
         if frame.columns[-1].endswith("\r"):

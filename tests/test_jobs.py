@@ -18,9 +18,9 @@ from platewise.jobs import corrections, end_to_end, loading, modeling, preparati
 from platewise.model.boosting import BoostingSettings
 from platewise.model.ensemble import TreeModel
 from platewise.model.registry import ModelRegistry
-from platewise.plans import revisions
+from platewise.plans import revisions, scouting
 from platewise.plans.players import UnknownBatterError
-from platewise.queries import batters, feed, values
+from platewise.queries import batters, feed, reports, values
 from platewise.queries.batters import FEATURED_BATTER
 from platewise.schema import FEATURES, LABEL, PITCHES, PLAYERS, REVISIONS, RUN_EXPECTANCY
 from platewise.sources.tables import MissingColumnsError, load, read_table, table_path, write_table
@@ -67,6 +67,11 @@ def test_seasons_to_features_through_csv_files(spark, awkward_dir, tmp_path):
     assert_same_rows(read_table(spark, features.path, FEATURES), run_sql(values.DECISION_FEATURES_SQL, awkward_dir))
 
 
+def test_reports_run_from_the_stored_rated_table(spark, awkward_dir, tmp_path):
+    rated = preparation.rate_pitches(spark, table_path(awkward_dir, PITCHES), str(tmp_path)).read(spark)
+    assert_same_rows(scouting.regret_splits(rated), run_sql(reports.REGRET_SPLITS_SQL, awkward_dir))
+
+
 def test_cleaning_a_csv_without_row_ids_keeps_the_first_line_of_a_pitch(spark, tmp_path):
     lines = pd.DataFrame([pitch(1, release_speed=speed) for speed in (59.0, 91.0, 92.0)])
     lines = lines.assign(on_1b=7.0, on_2b=None, on_3b=None, spin_axis="010")

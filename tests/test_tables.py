@@ -73,10 +73,10 @@ def test_only_files_that_may_span_lines_are_left_unsplit(spark, tmp_path, config
     rows = small_frame(spark, ((n, n, 1.0, "x") for n in range(250)), SMALL_COLUMNS).coalesce(1)
     path = tables.write_table(rows, str(tmp_path), "out", "csv").path
     configure("spark.sql.files.maxPartitionBytes", "300")
-    n_tasks = [
-        tables.read_table(spark, path, WITHOUT_PROSE, multi_line).select(F.spark_partition_id()).distinct().count()
-        for multi_line in (True, False)
-    ]
+    n_tasks = []
+    for multi_line in ("true", "false"):
+        configure(tables.MULTI_LINE_SETTING, multi_line)
+        n_tasks.append(tables.read_table(spark, path, WITHOUT_PROSE).select(F.spark_partition_id()).distinct().count())
     assert n_tasks[0] == 3 < n_tasks[1]
 
 
