@@ -42,7 +42,7 @@ def contract(links: Iterable[tuple[np.ndarray, np.ndarray]], at_once: int = LINK
         return pa.record_batch({"node": nodes, "parent": roots}).filter(nodes != roots)
 
     held, n_held = [], 0
-    for pair in links:
+    for pair in (pair for pair in links if len(pair[0])):
         held.append(pair)
         if (n_held := n_held + len(pair[0])) >= at_once:
             yield forest(held)

@@ -7,7 +7,7 @@ emit a forest instead of the pairs they find, so a group of copies costs no more
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ MAX_DISTANCE = 3
 TILE_ROWS = 4096
 _BUCKET = ("key", "partition")
 _SIGNATURES = "id bigint, fingerprint bigint, key bigint, partition tinyint, is_entry boolean, is_probe boolean"
-_CANDIDATES_AT_ONCE = 1 << 20
+_CANDIDATES_AT_ONCE = 1 << 17
+_CROWDED_ENTRIES = 64
 _VOTES_AT_ONCE = np.iinfo(np.uint16).max
 
 
@@ -93,18 +94,38 @@ def plan_probes(distinct: DataFrame, distance: int, n_partitions: int | None = N
     return hamming.ProbePlan(distance, n, partitions, shares)
 
 
+def _are_close(left: np.ndarray, right: np.ndarray, distance: int) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64)) <= distance
+
+
+def _close_in_ranges(
+    probes: np.ndarray, entries: np.ndarray, firsts: np.ndarray, ends: np.ndarray, distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the probes and of those entries in each one's range that are close to it."""
+    is_crowded = ends - firsts >= _CROWDED_ENTRIES
+    sparse, crowded = np.flatnonzero(~is_crowded), np.flatnonzero(is_crowded)
+    for start, end in cuts_by_weight((ends - firsts)[sparse], _CANDIDATES_AT_ONCE):
+        owners, found = expand_ranges(firsts[sparse[start:end]], ends[sparse[start:end]])
+        close = _are_close(probes[askers := sparse[start + owners]], entries[found], distance)
+        yield askers[close], found[close]
+    # The probes of a crowded bucket share their range, so they are compared as a matrix and no candidate is listed.
+    for start, end in pairwise([*np.flatnonzero(np.diff(firsts[crowded], prepend=-1)), len(crowded)]):
+        first = firsts[crowded[start]]
+        shared = entries[first : ends[crowded[start]]]
+        for askers in np.array_split(crowded[start:end], (end - start) * len(shared) // _CANDIDATES_AT_ONCE + 1):
+            rows, columns = np.divmod(np.flatnonzero(_are_close(probes[askers, None], shared, distance)), len(shared))
+            yield askers[rows], first + columns
+
+
 def _verified_pairs(rows: pa.RecordBatch, offsets: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The ids of the probes and entries that meet in a batch of tiles and are close enough."""
     ids, fingerprints, sides = (rows[name].to_numpy() for name in ("id", "fingerprint", "side"))
     probes, entries = (np.flatnonzero(rows[name].to_numpy(zero_copy_only=False)) for name in ("is_probe", "is_entry"))
     tiles = 3 * np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     places, wanted = (tiles + sides)[entries], (tiles - sides)[probes]
-    firsts, ends = np.searchsorted(places, wanted, "left"), np.searchsorted(places, wanted, "right")
-    for start, end in cuts_by_weight(ends - firsts, _CANDIDATES_AT_ONCE):
-        askers, found = expand_ranges(firsts[start:end], ends[start:end])
-        askers, found = probes[start:end][askers], entries[found]
-        close = np.bitwise_count((fingerprints[askers] ^ fingerprints[found]).view(np.uint64)) <= distance
-        askers, found = ids[askers[close]], ids[found[close]]
+    ranges = (np.searchsorted(places, wanted, end) for end in ("left", "right"))
+    for askers, found in _close_in_ranges(fingerprints[probes], fingerprints[entries], *ranges, distance):
+        askers, found = ids[probes[askers]], ids[entries[found]]
         # Each of two close fingerprints finds the other, and one direction is enough.
         yield askers[askers > found], found[askers > found]
 

@@ -112,6 +112,15 @@ class TestSimHash:
         best = [min(allowed, key=lambda steps: costs[range(3), steps, case].sum()) for case in range(40)]
         np.testing.assert_array_equal(hamming.cheapest_thresholds(costs).T + 1, best)
 
+    def test_sparse_and_crowded_buckets_are_verified_alike(self):
+        values = skewed_fingerprints(900).view("i8")
+        sizes = np.array([3, 500, 1, 64, 63, 200, 5])
+        ends = np.repeat(sizes.cumsum(), sizes)
+        firsts, values = ends - np.repeat(sizes, sizes), values[: len(ends)]
+        found = np.hstack(list(simhash._close_in_ranges(values, values, firsts, ends, 3)))
+        close = (np.bitwise_count((values[:, None] ^ values).view("u8")) <= 3) & (ends[:, None] == ends)
+        assert sorted(found.T.tolist()) == np.argwhere(close).tolist()
+
     def test_keys_widen_as_the_corpus_grows(self):
         assert [hamming.choose_partition_count(n, 3) for n in (10**5, 10**8, 10**10)] == [4, 3, 2]
 
