@@ -24,9 +24,10 @@ Built = TypeVar("Built")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How much text to encode at once: enough for most chunks to repeat, and little beside a worker's memory.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 _ID_BYTES = 4
-_MEMORY_BYTES = 80 << 20
+_MAX_CHUNKS = 1_500_000
+_BYTES_PER_CHUNK = 20
 
 # UTF-8 lead bytes with which white space beyond ASCII begins.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -65,12 +66,29 @@ def once_per_worker(spark: SparkSession, build: Callable[[str], Built], tokenize
     return get
 
 
+class _Shelf:
+    """Byte strings in one buffer of fixed size, which is never copied and takes memory only as it fills."""
+
+    def __init__(self, max_items: int, max_bytes: int) -> None:
+        self._data, self._offsets = np.empty(max_bytes, np.uint8), np.zeros(max_items + 1, np.int32)
+
+    def first(self, n: int) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)])
+
+    def put(self, at: int, items: pa.Array) -> bool:
+        """Store items from a position on, if they fit."""
+        (data, offsets), start = text_bytes(items), int(self._offsets[at])
+        if fits := at + len(offsets) <= len(self._offsets) and start + len(data) <= len(self._data):
+            self._data[start : start + len(data)], self._offsets[at : at + len(offsets)] = data, start + offsets
+        return fits
+
+
 class ChunkEncoder(ABC):
-    """Texts to lists of ids, remembering up to ``memory_bytes`` of chunks and their ids."""
+    """Texts to lists of ids, remembering up to ``max_chunks`` chunks and their ids."""
 
-    def __init__(self, added_tokens: Mapping[str, int], memory_bytes: int = _MEMORY_BYTES) -> None:
-        self._memory_bytes = memory_bytes
-        self._chunks = self._packed_ids = pa.array([], pa.large_binary())
+    def __init__(self, added_tokens: Mapping[str, int], max_chunks: int = _MAX_CHUNKS) -> None:
+        self._chunks, self._packed_ids = (_Shelf(max_chunks, _BYTES_PER_CHUNK * max_chunks) for _ in range(2))
+        self._n_known = 0
         # Added tokens are matched before the pattern applies, so no cut may fall in or just before one.
         self._may_cut = not any(char.isspace() or char in ".," for token in added_tokens for char in token)
         self._doubtful_leads = {*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in added_tokens)}
@@ -83,7 +101,7 @@ class ChunkEncoder(ABC):
         """The ids of each text; none for null."""
         data, text_offsets = text_bytes(texts)
         cuts = self._cuts(data, text_offsets)
-        chunks = byte_strings(data, cuts).dictionary_encode()
+        chunks = byte_strings(data, cuts).cast(pa.binary()).dictionary_encode()
         packed, chunk_offsets = text_bytes(self._recall(chunks.dictionary).take(chunks.indices))
         return lists_of(packed.view(np.int32), chunk_offsets[np.searchsorted(cuts, text_offsets)] // _ID_BYTES)
 
@@ -114,20 +132,15 @@ class ChunkEncoder(ABC):
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of distinct chunks, from memory where possible."""
-        found = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(found >= 0)
-        rows = np.full(len(distinct), -1)
-        rows[found[remembered]] = remembered
-        if (is_new := rows < 0).any():
-            new = distinct.filter(is_new)
-            rows[is_new] = len(self._chunks) + np.arange(len(new))
-            ids, offsets = self.encode_chunks(new.cast(pa.large_string()))
-            packed = byte_strings(ids.astype(np.int32).view(np.uint8), offsets * _ID_BYTES)
-            self._chunks = pa.concat_arrays([self._chunks, new])
-            self._packed_ids = pa.concat_arrays([self._packed_ids, packed])
-        recalled = self._packed_ids.take(rows)
-        # Frequent chunks turn up early, so the later half is the one to forget.
-        while len(self._chunks) and self._chunks.nbytes + self._packed_ids.nbytes > self._memory_bytes:
-            half = len(self._chunks) // 2
-            self._chunks, self._packed_ids = self._chunks[:half], self._packed_ids[:half]
-        return recalled
+        found = pc.index_in(self._chunks.first(self._n_known), distinct)
+        recalled, places = self._packed_ids.first(self._n_known).filter(found.is_valid()), found.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), places)
+        if len(unknown):
+            new = distinct.take(unknown)
+            ids, offsets = self.encode_chunks(new.cast(pa.string()))
+            packed = byte_strings(ids.astype(np.int32).view(np.uint8), offsets * _ID_BYTES).cast(pa.binary())
+            recalled, places = pa.concat_arrays([recalled, packed]), np.append(places, unknown)
+            is_stored = self._chunks.put(self._n_known, new) and self._packed_ids.put(self._n_known, packed)
+            # Frequent chunks turn up early, so the later half is the one to forget.
+            self._n_known = self._n_known + len(new) if is_stored else self._n_known // 2
+        return recalled.take(np.argsort(places))

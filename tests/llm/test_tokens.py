@@ -30,7 +30,7 @@ from tests.rows import mapping, records
 LIBRARY = library_tokenizer()
 ENCODERS = {
     "own": bpe.Encoder(read_tokenizer()),
-    "forgetful": bpe.Encoder(read_tokenizer(), memory_bytes=200),
+    "forgetful": bpe.Encoder(read_tokenizer(), max_chunks=12),
     "chunked library": token_files._library_encoder(read_tokenizer()),
 }
 DECODER = bpe.Decoder(read_tokenizer())
