@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.sizing import fits_broadcast
+from platewise.operators.sizing import broadcast_limit, fits_broadcast, total_bytes
 from platewise.workspace import materialize
 
 HOT_KEY_SETTING = "spark.platewise.hotKeyRows"
@@ -19,6 +19,11 @@ MAX_HOT_KEYS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that the session leaves to one task."""
+    return int(spark.conf.get(HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join: broadcast if its measured size allows, and otherwise shuffled with salt."""
@@ -28,8 +33,10 @@ class Lookup:
 
     @classmethod
     def computed(cls, rows: DataFrame) -> Lookup:
-        """A lookup that takes work to produce, and is therefore checkpointed."""
-        return cls.stored(materialize(rows))
+        """A lookup that takes work to produce. It is checkpointed, and measured on its way to storage."""
+        size = Observation()
+        stored = materialize(rows.observe(size, total_bytes(rows).alias("n_bytes")))
+        return cls(stored, size.get["n_bytes"] <= broadcast_limit(rows.sparkSession))
 
     @classmethod
     def stored(cls, rows: DataFrame) -> Lookup:
@@ -50,14 +57,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     Hot keys are found in a sample, which decides only where rows go and never which rows come out. The salt
     is the input partition, so that a retried task sends its rows to the same places.
     """
-    hot_key_rows = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS))
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_key_rows)
+    rows_per_salt = hot_key_rows(facts.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / rows_per_salt)
     key_hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in key))
     hot_keys = materialize(
         facts.select(key_hash.alias("_hot_key"))
         .sample(fraction, seed=0)
         .groupBy("_hot_key")
-        .agg(F.ceil(F.count("*") / fraction / hot_key_rows).cast("int").alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / fraction / rows_per_salt).cast("int").alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
         .limit(MAX_HOT_KEYS)

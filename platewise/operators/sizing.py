@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -21,20 +21,30 @@ _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def measure_bytes(frame: DataFrame) -> int:
-    """Uncompressed size of a frame's rows, measured by a scan and not taken from estimates."""
+def total_bytes(frame: DataFrame) -> Column:
+    """The aggregate that adds up the uncompressed size of a frame's rows."""
     fields = frame.schema.fields
     variable = add_up(
         F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
         for field in fields
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     )
-    return frame.agg(F.sum(variable + _BYTES_PER_FIELD * (len(fields) + 1))).first()[0] or 0
+    return F.coalesce(F.sum(variable + _BYTES_PER_FIELD * (len(fields) + 1)), F.lit(0))
+
+
+def measure_bytes(frame: DataFrame) -> int:
+    """Uncompressed size of a frame's rows, measured by a scan and not taken from estimates."""
+    return frame.agg(total_bytes(frame)).first()[0]
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame's measured size is within the session's broadcast limit."""
-    return measure_bytes(frame) <= int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT))
+    return measure_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
