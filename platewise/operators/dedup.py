@@ -1,4 +1,4 @@
-"""First rows per key."""
+"""First rows, per key or of a whole table."""
 
 from __future__ import annotations
 
@@ -23,3 +23,18 @@ def top_per_group(
 def keep_first(frame: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in ``order``, where ``dropDuplicates`` would keep an arbitrary one."""
     return top_per_group(frame, key, order, 1, place="_copy").drop("_copy")
+
+
+def lowest_rows(frame: DataFrame, number: str, n: int) -> DataFrame:
+    """The ``n`` rows of lowest ``number``, in order, for an ``n`` too large to take from every partition.
+
+    Counting that column alone, in rings that double in width around its minimum, gives a bound on the answer.
+    The bound reaches the scan, so the rest of the table is neither read whole nor sent to the task that merges.
+    """
+    lowest = frame.agg(F.min(number)).first()[0]
+    ring = F.floor(F.log2(F.col(number).cast("double") - F.lit(lowest) + 1)).alias("ring")
+    rings = frame.groupBy(ring).agg(F.max(number).alias("last"), F.count(number).alias("n"))
+    within = rings.withColumn("n", F.sum("n").over(Window.orderBy("ring")))
+    bound = within.where(F.col("n") >= n).agg(F.min("last")).first()[0]
+    near = frame if bound is None else frame.where(F.col(number) <= bound)
+    return near.orderBy(F.asc_nulls_last(number)).limit(n)

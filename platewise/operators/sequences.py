@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.joins import Lookup, hot_key_rows
 from platewise.workspace import materialize
 
 _PIECE = "_piece"
@@ -79,34 +80,57 @@ def with_position(
     return with_running_totals(frame, by, order, {name: F.lit(1)}, {size: F.lit(1)} if size else None)
 
 
-def with_trailing_mean(
-    frame: DataFrame,
-    by: Sequence[str],
-    position: str,
-    value: str,
-    width: int,
-    name: str,
-    piece_rows: int = 20_000,
+def with_moving_means(
+    frame: DataFrame, by: Sequence[str], blocks: Sequence[str], order: Sequence[str], value: str, width: int
 ) -> DataFrame:
-    """Add the mean of ``value`` over the last ``width`` rows of the group; null until there are that many.
+    """Add each row's ``position`` in its group, from 1, the ``running_mean`` of ``value`` and its ``trailing_mean``.
 
-    ``position`` numbers the group's rows from 1 without gaps. Each piece borrows the tail of the piece
-    before it, and a window is the difference of two running sums, so its width costs nothing.
+    The trailing mean covers the last ``width`` rows, and is null until there are that many. Rows are ordered by
+    ``blocks``, such as games, and then by ``order``. Only hot groups are cut, between blocks and by the blocks' totals,
+    so the rows themselves are shuffled once and never stored. ``frame`` should be cheap to read again.
     """
-    piece_rows = max(piece_rows, width)
-    home = F.floor((F.col(position) - 1) / piece_rows)
-    last_needed_in = F.floor((F.col(position) + width - 2) / piece_rows)
-    piece = Window.partitionBy(*by, _PIECE).orderBy(position)
-    window_sum = F.col("_running") - F.lag("_running", width, 0.0).over(piece)
+    piece_rows = max(hot_key_rows(frame.sparkSession), width)
+    # Inside a struct, null joins like any other value.
+    rows = frame.withColumns({"_group": F.struct(*by), "_block": F.struct(*blocks)})
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_n"))
+    hot = Lookup.computed(sizes.where(F.col("_n") > piece_rows).select(F.struct(*by).alias("_group")))
+    uncut = _placement(F.lit(0), F.lit(0.0), F.array(F.lit(0)))
+    if hot.rows.isEmpty():
+        rows = rows.withColumn("_at", uncut)
+    else:
+        placements = _place_blocks(hot.attach(rows, "_group", "left_semi"), value, width, piece_rows)
+        rows = placements.attach(rows, ["_group", "_block"], "left").withColumn("_at", F.coalesce("_at", uncut))
+
+    piece = Window.partitionBy(*by, _PIECE).orderBy(*blocks, *order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position, in_piece = F.col("position"), F.col("_in_piece")
+    trailing_sum = in_piece - F.lag(in_piece, width, 0.0).over(piece)
     return (
-        frame.withColumn(_PIECE, F.explode(F.sequence(home, last_needed_in)))
-        .withColumn("_running", F.sum(value).over(piece.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn(name, F.when(F.col(position) >= width, window_sum / width))
-        .where(F.col(_PIECE) == home)
-        .drop(_PIECE, "_running")
+        rows.select("*", "_at.n_before", "_at.sum_before", F.posexplode("_at.pieces").alias("_loan", _PIECE))
+        .withColumn("position", F.first("n_before").over(so_far) + F.row_number().over(piece))
+        .withColumn("_in_piece", F.sum(value).over(so_far))
+        .withColumn("running_mean", (F.first("sum_before").over(so_far) + in_piece) / position)
+        .withColumn("trailing_mean", F.when(position >= width, trailing_sum / width))
+        .where(F.col("_loan") == 0)
+        .select(*frame.columns, "position", "running_mean", "trailing_mean")
     )
 
 
+def _placement(n_before: Column, sum_before: Column, pieces: Column) -> Column:
+    layout = "struct<n_before bigint, sum_before double, pieces array<bigint>>"
+    return F.struct(n_before, sum_before, pieces).cast(layout)
+
+
+def _place_blocks(rows: DataFrame, value: str, width: int, piece_rows: int) -> Lookup:
+    """For each block, what precedes it and its pieces: the one it starts in, then those whose windows borrow it."""
+    totals = rows.groupBy("_group", "_block").agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+    ends = with_running_totals(totals, ["_group"], ["_block"], {"end": F.col("n"), "end_sum": F.col("sum")})
+    start, end = F.col("end") - F.col("n"), F.col("end")
+    pieces = F.array_distinct(F.array(*(F.floor(row / piece_rows) for row in (start, end, end + width - 2))))
+    placement = _placement(start, F.col("end_sum") - F.col("sum"), pieces)
+    return Lookup.computed(ends.select("_group", "_block", placement.alias("_at")))
+
+
 def with_next_value(
     frame: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, piece_rows: int = 40_000
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from platewise.functions.numeric import correlation, per_100, weighted_mean
 from platewise.functions.pitch import season
 from platewise.operators.joins import Lookup
 from platewise.operators.resampling import resampled_means
-from platewise.operators.sequences import with_position, with_running_totals, with_trailing_mean
+from platewise.operators.sequences import with_moving_means, with_position
 from platewise.plans.rankings import MIN_PITCHES
 from platewise.schema import LABEL, PITCH_KEY, PLAYING_ORDER
 from platewise.workspace import materialize
@@ -41,14 +41,14 @@ def season_over_season(rated: DataFrame) -> DataFrame:
 def rolling_form(rated: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """At every pitch, the batter's regret per 100 over the last ``window`` pitches and over their record."""
     pitches = rated.select("batter", *PLAYING_ORDER, LABEL)
-    careers = with_running_totals(pitches, ["batter"], PLAYING_ORDER, {"seq": F.lit(1), "so_far": F.col(LABEL)})
-    return with_trailing_mean(careers, ["batter"], "seq", LABEL, window, "form").select(
+    game, within_game = PLAYING_ORDER[:2], PLAYING_ORDER[2:]
+    return with_moving_means(pitches, ["batter"], game, within_game, LABEL, window).select(
         *PITCH_KEY,
         "batter",
         "game_date",
-        "seq",
-        per_100("form").alias("form_per100"),
-        per_100(F.col("so_far") / F.col("seq")).alias("career_per100"),
+        F.col("position").alias("seq"),
+        per_100("trailing_mean").alias("form_per100"),
+        per_100("running_mean").alias("career_per100"),
     )
 
 

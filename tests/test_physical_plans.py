@@ -61,6 +61,10 @@ def test_a_bucket_table_over_the_limit_is_not_broadcast(spark, tiny_dir, plan_of
     assert "BroadcastHashJoin [g_x" not in plan
 
 
+def test_the_first_rows_are_bounded_at_the_scan(spark, small_dir, plan_of):
+    assert "LessThanOrEqual(row_id," in plan_of(inspection.head_rows(spark, small_dir))
+
+
 def test_a_board_needs_no_full_sort(spark, tiny_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(standings.top_batters(spark, tiny_dir))
 
