@@ -28,14 +28,22 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def publish(folder_uri: str, sequence: int, suffix: str, pieces: Iterable[bytes]) -> str:
-    """Stream a task's file into a folder and return its name. Names sort by partition, then by ``sequence``."""
+    """Stream a task's file into a folder and return its name. Names sort by partition, then by ``sequence``.
+
+    A task that fails on the way removes its own draft.
+    """
     file_system, folder = _locate(folder_uri)
     file_system.create_dir(folder)
     draft, checksum = f"{folder}/.draft-{uuid4().hex}", 0
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for piece in pieces:
-            stream.write(piece)
-            checksum = zlib.crc32(piece, checksum)
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            for piece in pieces:
+                stream.write(piece)
+                checksum = zlib.crc32(piece, checksum)
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
     name = f"{TaskContext.get().partitionId():08d}-{sequence:06d}-{checksum:08x}{suffix}"
     file_system.move(draft, f"{folder}/{name}")
     return name
