@@ -153,6 +153,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, text_column: str
 
     A special token spelled out in a text becomes its id. The file's truncation and padding are not applied. Null
     and empty texts have no ids. Rows are encoded one by one, so repeated rows stay and an empty table stays empty.
+    Among merges of equal rank the leftmost goes first. Other columns pass through, unless ``ids`` replaces one.
     """
     encoder = once_per_worker(docs.sparkSession, Encoder, _read_byte_bpe(tokenizer_path))
     return _convert(docs, text_of(text_column), text_column, {"ids": "array<int>"}, lambda texts: [encoder()(texts)])

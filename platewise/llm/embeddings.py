@@ -140,7 +140,8 @@ def find_near_duplicates(
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero, or holds a null
     or non-finite component; with a null id it has no component and is kept. Vectors of different lengths never
-    link. Repeated rows link with each other, and an empty table gives an empty result.
+    link. Repeated rows link with each other, and an empty table gives an empty result. A cosine exactly on the
+    threshold links, and other columns are not read.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")

@@ -153,7 +153,8 @@ def resample(
 
     Null and wordless texts have weight one, and so have all texts if the target is empty, which makes the draw
     uniform. Repeated rows, like rows with a null id, share their noise and are drawn one after another, and exactly
-    ``k`` rows are kept if there are as many. An empty table gives an empty result.
+    ``k`` rows are kept if there are as many. An empty table gives an empty result. Texts of any length are weighed
+    whole, a tie goes to the smaller id, and other columns are not read.
     """
     log_ratios = fit_log_ratios(raw, target, bucket_bits, text_column=text_column)
     weighted = raw.select(id_column, log_weight(raw.sparkSession, text_column, log_ratios).alias("log_weight"))

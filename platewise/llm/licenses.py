@@ -88,6 +88,7 @@ def scan_licenses(
 
     A licence with one word changed is not that licence. Null is the empty text, which matches nothing. Rows that
     share an id pool their findings under their smallest digest, and an empty table gives an empty result.
+    Texts of any length are digested whole, and other columns are not read.
     """
     known = Lookup.computed(license_digests(docs.sparkSession) if catalogue is None else catalogue)
     text, is_entire = F.col("text"), F.col("unit_no") == 0

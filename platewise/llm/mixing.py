@@ -158,7 +158,7 @@ def mix_sources(
 
     A null source is a source like any other. Null and wordless texts have size zero and are never taken. Rows that
     share an id, null or not, are one document: the largest of them. An empty table gives an empty mix, and reruns
-    with the same ``seed`` agree.
+    with the same ``seed`` agree. A long document spans as many blocks as it needs, and other columns are not read.
     """
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
         raise ValueError("There must be weights, and none may be negative")

@@ -149,7 +149,8 @@ def apply_rules(
     ``failed_rules`` names the rules it breaks, in their order, and it is ``kept`` if it fails nothing.
 
     A value exactly on a bound passes. Null is the empty text: all counts are zero and the base fails. Rows are
-    judged one by one, so repeated rows stay repeated and an empty table stays empty.
+    judged one by one, so repeated rows stay repeated and an empty table stays empty. Texts of any length are counted
+    whole. Other columns pass through, unless a count or a verdict of the same name replaces them.
     """
 
     def judge(counts: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import regex
@@ -155,10 +155,10 @@ def _replacements(texts: DataFrame, policy: Policy) -> DataFrame:
     mentions = _mentions(texts, policy)
     revealing = _revealing_terms(texts, mentions, policy)
     if not policy.everywhere:
-        revealed = Lookup(revealing.rows.select("entity").distinct(), revealing.is_small)
+        revealed = replace(revealing, rows=revealing.rows.select("entity").distinct())
         exposed = Lookup.computed(revealed.attach(mentions.select("entity", "text_key"), "entity").distinct())
         suspects = texts if exposed.is_small else texts.where(_may_hold_entities(F.col("text"), policy))
-        texts = Lookup(exposed.rows.select("text_key"), exposed.is_small).attach(suspects, "text_key", "left_semi")
+        texts = replace(exposed, rows=exposed.rows.select("text_key")).attach(suspects, "text_key", "left_semi")
     spellings = texts.select("text_key", F.explode(_terms(F.col("text"))).alias("spelling"))
     found = revealing.attach(spellings.withColumn("term", F.lower("spelling")), "term")
     if not policy.everywhere:
@@ -186,7 +186,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
 
     A null or empty text has no spans and stays as it is. Repeated rows are treated alike; they count as documents,
     but as one text towards the support of a term. A disclosure exactly on the threshold is allowed, an entity in
-    every document cannot be given away, and an empty table stays empty.
+    every document cannot be given away, and an empty table stays empty. Texts of any length are searched whole.
+    Other columns pass through, unless ``spans`` or ``sanitized`` replaces them.
     """
     limit_batch_bytes(docs.sparkSession)
     text = text_of(text_column)

@@ -187,7 +187,8 @@ def find_near_duplicates(
 
     A component is all documents that chains of links connect, and its smallest id names it and is kept. Null and
     wordless texts link like any other. A row with a null id links with nothing, has no component and is kept. Rows
-    that share an id each get a result, and an empty table gives an empty one.
+    that share an id each get a result, and an empty table gives an empty one. Texts of any length are hashed whole,
+    a bit whose votes tie is zero, and other columns are not read.
     """
     limit_batch_bytes(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("fingerprint"))

@@ -163,6 +163,7 @@ def write_token_files(
     The texts are shuffled once, into ranges of ids. A file is closed at a document's end, soon after it has
     ``file_tokens`` tokens. A null or empty text is just ``end_id``. Rows that share an id are all written, in an
     order that their texts decide. Null ids come first, as ``NULL_ID``. An empty table gives an empty manifest.
+    A document of any length stays in one file, and other columns are not read.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")

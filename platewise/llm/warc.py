@@ -109,6 +109,7 @@ def write_archives(
     A null html is an empty payload, a null or empty url is ``about:blank``, and white space in a url is escaped.
     Captures without a time are dated 1970-01-01. A null id counts as the largest, equal ids are decided by url and
     time, and a row that is repeated exactly is written alike each time. An empty table gives an empty manifest.
+    A page of any size is one record, and other columns are not read.
     """
     limit_batch_bytes(pages.sparkSession)
     folder_uri = files.uri(pages.sparkSession, folder)
