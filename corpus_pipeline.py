@@ -2,11 +2,17 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Stages hand over through
 Parquet on shared storage, so none is computed twice and a lost executor costs only its own tasks. Columns other than
-``DOCUMENT_COLUMNS`` are left behind, and an empty table passes through every stage.
+``DOCUMENT_COLUMNS`` are left behind, texts of any length are handled whole, and an empty table passes through every
+stage.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +20,9 @@ from platewise import files
 from platewise.llm import bpe, mixing, quality_rules, sanitization, simhash
 from platewise.llm.queries import STANDARD_MIX
 from platewise.operators.sizing import spread
+from platewise.progress import Progress
+from platewise.session import build_session
+from platewise.sources.tables import write_table
 from platewise.workspace import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -68,14 +77,41 @@ STAGES = [
 ]
 
 
+def _unused_name(spark: SparkSession, out_dir: str, stage: str) -> str:
+    """The stage's name, numbered if stopped runs have left folders of that name, which are not touched."""
+    names = (stage if attempt == 1 else f"{stage}-{attempt}" for attempt in count(1))
+    return next(name for name in names if not files.exists(spark, files.child(out_dir, name)))
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents.parquet`` in ``sf_dir`` and return what the last one wrote.
 
-    Each stage writes a new folder of its name under ``out_dir``, by default one that lasts as long as the application.
+    Each stage writes a new folder of its name under ``out_dir``, by default one that lasts as long as the application,
+    and is then recorded with its number of rows. Run again on the same folders, it resumes after the last such stage.
     """
     out_dir = out_dir or scratch_folder(spark, "corpus")
-    docs = spark.read.parquet(files.child(sf_dir, "documents.parquet"))
+    source = files.child(sf_dir, "documents.parquet")
+    docs = spark.read.parquet(source)
+    progress = Progress(spark, out_dir, {"documents": files.uri(spark, source), "stages": list(dict(STAGES))})
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(files.child(out_dir, name))
-        docs = spark.read.parquet(files.child(out_dir, name))
+        if not progress.is_finished(name):
+            folder = _unused_name(spark, out_dir, name)
+            written = write_table(stage(spark, docs, sf_dir), out_dir, folder)
+            progress.finish(name, folder=folder, n_rows=written.n_rows)
+        docs = spark.read.parquet(files.child(out_dir, progress.facts(name)["folder"]))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and log how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description="From raw documents to the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where the stages are kept; name it again to resume a stopped run")
+    options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("platewise").setLevel(logging.INFO)
+    run(build_session(), options.data_dir, options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pyarrow as pa
@@ -59,5 +60,38 @@ def test_a_stage_takes_odd_rows_of_its_own(spark, name, n_rows):
     assert len(records(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))) == n_rows
 
 
+def test_the_mixing_stage_takes_odd_rows_of_its_own(spark):
+    texts = [None, "", " \n", prose(1), prose(1), prose(2)]
+    docs = documents(spark, texts, ids=[0, 1, 2, 20, 20, None], sources=[None] * len(texts))
+    mixed = corpus_pipeline.mix_sources(spark, with_clashing_columns(docs, "size", "taken", "row", "key"), "")
+    # Two documents of equal size share one and a half times their words.
+    times_taken = Counter(row["doc_id"] for row in records(mixed))
+    assert set(times_taken) == {20, None} and sorted(times_taken.values()) == [1, 2]
+
+
+def test_a_stopped_run_resumes_and_leaves_its_unfinished_folder_alone(spark, tmp_path, monkeypatch):
+    data_dir, out = data_folder(tmp_path, documents=table([prose(1), prose(2), "short"])), tmp_path / "out"
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], ("bpe", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, str(out))
+    # A half-written file, made up for the test.
+    (out / "bpe").mkdir()
+    (out / "bpe" / "part-0.parquet").write_text("cut short")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality_rules", stop), ("bpe", corpus_pipeline.tokenize)])
+    corpus_pipeline.main([data_dir, str(out)])
+    assert json.loads((out / "_progress" / "bpe").read_text()) == {"folder": "bpe-2", "n_rows": 2}
+    assert (out / "bpe" / "part-0.parquet").read_text() == "cut short"
+    assert sorted(row["doc_id"] for row in records(corpus_pipeline.run(spark, data_dir, str(out)))) == [0, 1]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="other arguments"):
+        corpus_pipeline.run(spark, data_folder(tmp_path / "other", documents=table([])), str(out))
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, data_folder(tmp_path, documents=table([])))) == []
