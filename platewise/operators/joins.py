@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.sizing import broadcast_limit, fits_broadcast, total_bytes
+from platewise.operators.sizing import broadcast_limit, measure_bytes, total_bytes
 from platewise.workspace import materialize
 
 HOT_KEY_SETTING = "spark.platewise.hotKeyRows"
@@ -26,32 +26,44 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """The smaller side of a join: broadcast if its measured size allows, and otherwise shuffled with salt."""
+    """The smaller side of a join: broadcast if its measured size allows, and otherwise shuffled with salt.
+
+    After a shuffle, each task hashes its share of the lookup if that is within the broadcast limit. The large side,
+    which may hold whole texts, then streams past it and is neither sorted nor spilled.
+    """
 
     rows: DataFrame
-    is_small: bool
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the lookup is broadcast."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     @classmethod
     def computed(cls, rows: DataFrame) -> Lookup:
         """A lookup that takes work to produce. It is checkpointed, and measured on its way to storage."""
         size = Observation()
         stored = materialize(rows.observe(size, total_bytes(rows).alias("n_bytes")))
-        return cls(stored, size.get["n_bytes"] <= broadcast_limit(rows.sparkSession))
+        return cls(stored, size.get["n_bytes"])
 
     @classmethod
     def stored(cls, rows: DataFrame) -> Lookup:
         """A lookup that is cheap to read again."""
-        return cls(rows, fits_broadcast(rows))
+        return cls(rows, measure_bytes(rows))
 
     def attach(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         key = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), key, how)
-        return salted_join(facts, self.rows, key, how)
+        spark = facts.sparkSession
+        task_bytes = self.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if task_bytes <= broadcast_limit(spark) else "merge"
+        return salted_join(facts, self.rows, key, how, strategy)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hint: str = "merge") -> DataFrame:
     """A shuffle join that deals each hot key's rows to several tasks and gives each the key's lookup rows.
 
     Hot keys are found in a sample, which decides only where rows go and never which rows come out. The salt
@@ -74,4 +86,4 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     n_salts = F.coalesce("_n_salts", F.lit(1))
     dealt = facts.withColumn("_salt", F.spark_partition_id() % n_salts).drop(*hot_keys.columns)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(*hot_keys.columns)
-    return dealt.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint(hint), [*key, "_salt"], how).drop("_salt")
