@@ -6,8 +6,9 @@ term's *disclosure* of an entity is their pointwise mutual information over the
 
     log(P(entity | term) / P(entity)) / -log P(entity)
 
-which is 1 if the term occurs only beside the entity and 0 if it says nothing about it. The probabilities are shares
-of all documents. Texts are read several times and are not shuffled while the findings are small enough to broadcast.
+which is 1 if the term occurs only in documents with the entity and 0 if it says nothing about it. The probabilities
+are shares of all documents. Texts are read several times and are not shuffled while the findings are small enough to
+broadcast.
 """
 
 from __future__ import annotations
@@ -55,16 +56,18 @@ def by_taxonomy(broader: Mapping[str, str]) -> Generalize:
 class Policy:
     """What to protect, and how strictly.
 
-    A term occurs *with* an entity if it lies within ``context_chars`` of it. It gives the entity away if its
+    A term occurs *with* an entity if a text holds both, however far apart. It gives the entity away if its
     disclosure exceeds ``max_disclosure`` and they occur together in ``min_support`` different texts, since one text
     says nothing about chance. Such a term is generalized, or removed if its generalization is null or gives the entity
     away too. That happens in the texts that mention the entity, or with ``everywhere`` in all texts.
+
+    Setting ``context_chars`` spares the terms that never come that close to the entity. It changes no disclosure.
     """
 
     protected_names: Sequence[str] = ()
     max_disclosure: float = 0.9
     min_support: int = 2
-    context_chars: int = 100
+    context_chars: int | None = None
     generalize: Generalize = by_initials
     everywhere: bool = False
 
@@ -86,9 +89,11 @@ def _may_hold_entities(text: Column, policy: Policy) -> Column:
     return F.lit(True) if policy.protected_names else text.rlike("[0-9@]")
 
 
-def _contexts(text: str, find: EntityFinder, reach: int) -> dict[str, set[str]]:
-    """The whole terms near each entity of a text, other than those inside entities."""
+def _contexts(text: str, find: EntityFinder, reach: int | None) -> dict[str, set[str]]:
+    """Each entity of a text and, given a ``reach``, the whole terms near it other than those inside entities."""
     entities, contexts = find(text), defaultdict(set)
+    if reach is None:
+        return {entity: set() for entity in entities.values()}
     rest = blank_spans(text, in_order(entities))
     for span, entity in entities.items():
         near = _WHOLE_TERMS.finditer(rest, max(span.start - reach, 0), span.end + reach + 1)
@@ -122,27 +127,50 @@ def _document_counts(texts: DataFrame, wanted: Lookup, policy: Policy) -> Lookup
     return Lookup.computed(occurrences.groupBy("term").count().join(wanted.rows.hint("merge"), "term"))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` for the terms and generalizations with enough support."""
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    repeated = Lookup.computed(entities.where(F.col("n_entity") >= policy.min_support)).attach(mentions, "entity")
-    together = materialize(
-        repeated.withColumn("term", F.explode(_features(F.col("context"), policy)))
-        .groupBy("entity", "n_entity", "term")
+def _texts_with(mentions: Lookup, texts: DataFrame, policy: Policy) -> DataFrame:
+    """The documents that hold any of some mentions."""
+    suspects = texts if mentions.is_small else texts.where(_may_hold_entities(F.col("text"), policy))
+    return replace(mentions, rows=mentions.rows.select("text_key")).attach(suspects, "text_key", "left_semi")
+
+
+def _repeated_mentions(mentions: DataFrame, policy: Policy) -> Lookup:
+    """Each ``entity`` that enough texts mention, once for each ``text_key``, with its ``n_entity`` documents."""
+    by_text = mentions.groupBy("entity", "text_key").count()
+    entities = by_text.groupBy("entity").agg(F.sum("count").alias("n_entity"), F.count("*").alias("support"))
+    repeated = Lookup.computed(entities.where(F.col("support") >= policy.min_support).drop("support"))
+    return Lookup.computed(repeated.attach(by_text.drop("count"), "entity"))
+
+
+def _risky_pairs(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` with every ``term`` or generalization that gives it away, counted over whole documents."""
+    prior = F.col("n_entity") / max(texts.count(), 1)
+
+    def discloses(n_together: Column) -> Column:
+        return F.try_divide(F.log(n_together / F.col("count") / prior), -F.log(prior)) > policy.max_disclosure
+
+    repeated = _repeated_mentions(mentions, policy)
+    term = F.explode(_features(F.col("text"), policy)).alias("term")
+    terms = _texts_with(repeated, texts, policy).select("text_key", term)
+    wanted = terms.groupBy("term").count().where(F.col("count") >= policy.min_support).select("term")
+    counted = _document_counts(texts, Lookup.computed(wanted), policy)
+    risky = (
+        repeated.attach(counted.attach(terms, "term"), "text_key")
+        # Most terms are so common that they would be harmless even if all the entity's documents held them.
+        .where(discloses(F.least("n_entity", "count")))
+        .groupBy("entity", "n_entity", "term", "count")
         .agg(F.count("*").alias("n_together"), F.count_distinct("text_key").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+        .where((F.col("support") >= policy.min_support) & discloses(F.col("n_together")))
+        .select("entity", "term")
     )
-    counted = _document_counts(texts, Lookup.computed(together.select("term").distinct()), policy)
-    prior = F.col("n_entity") / max(texts.count(), 1)
-    posterior = F.col("n_together") / F.greatest("count", "n_together")
-    disclosure = F.try_divide(F.log(posterior / prior), -F.log(prior))
-    return counted.attach(together, "term", "left").select("entity", "term", disclosure.alias("disclosure"))
+    if policy.context_chars is None:
+        return risky
+    near = mentions.select("entity", F.explode(_features(F.col("context"), policy)).alias("term")).distinct()
+    return risky.join(near.hint("merge"), ["entity", "term"], "left_semi")
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> Lookup:
     """Each ``term`` that gives an ``entity`` away, with its ``general`` form if that does not."""
-    scored = _disclosures(texts, mentions, policy)
-    risky = materialize(scored.where(F.col("disclosure") > policy.max_disclosure).select("entity", "term").dropna())
+    risky = materialize(_risky_pairs(texts, mentions, policy))
     risky_forms = Lookup.stored(risky.select("entity", F.col("term").alias("general"), F.lit(True).alias("is_risky")))
     generalized = risky.withColumn("general", policy.generalize(F.col("term")))
     judged = risky_forms.attach(generalized, ["entity", "general"], "left")
@@ -157,8 +185,7 @@ def _replacements(texts: DataFrame, policy: Policy) -> DataFrame:
     if not policy.everywhere:
         revealed = replace(revealing, rows=revealing.rows.select("entity").distinct())
         exposed = Lookup.computed(revealed.attach(mentions.select("entity", "text_key"), "entity").distinct())
-        suspects = texts if exposed.is_small else texts.where(_may_hold_entities(F.col("text"), policy))
-        texts = replace(exposed, rows=exposed.rows.select("text_key")).attach(suspects, "text_key", "left_semi")
+        texts = _texts_with(exposed, texts, policy)
     spellings = texts.select("text_key", F.explode(_terms(F.col("text"))).alias("spelling"))
     found = revealing.attach(spellings.withColumn("term", F.lower("spelling")), "term")
     if not policy.everywhere:

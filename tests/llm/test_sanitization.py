@@ -102,6 +102,36 @@ def test_revealing_terms_are_generalized_or_removed(spark, request, policy, firs
     assert [found[doc_id] for doc_id in range(5, 40)] == CORPUS[5:]
 
 
+FILLER = "and so on " * 500
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_term_reveals_an_entity_from_thousands_of_characters_away(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("at_scale")
+    letters = [f"Quarnby {verb} {FILLER}ada@example.com" for verb in ("wrote", "asked")]
+    others = [f"{FILLER}{n}" for n in range(20)]
+    found = mapping(sanitize(documents(spark, [*letters, *others])), "doc_id", "sanitized")
+    expected = [f"[REDACTED] {verb} {FILLER}[EMAIL]" for verb in ("wrote", "asked")]
+    assert found == dict(enumerate([*expected, *others]))
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(context_chars=100)])
+def test_far_occurrences_are_no_evidence_against_near_ones(spark, policy):
+    near = [f"{n} {FILLER}Quarnby ada@example.com" for n in range(4)]
+    far = [f"{n} Quarnby {FILLER}ada@example.com" for n in range(4, 10)]
+    docs = documents(spark, [*near, *far, *[FILLER] * 30])
+    found = mapping(sanitize(docs, policy), "doc_id", "sanitized")
+    assert sorted(doc_id for doc_id, text in found.items() if "[REDACTED]" in text) == list(range(10))
+    assert not any("Quarnby" in text for text in found.values())
+
+
+def test_a_name_inside_the_address_is_no_evidence_against_it(spark):
+    texts = [f"{start} ada@example.com" for start in ("Ada is", "Ada has", "ask", "try", "see")]
+    found = mapping(sanitize(documents(spark, [*texts, *["nothing"] * 20])), "doc_id", "sanitized")
+    assert [found[doc_id] for doc_id in range(3)] == ["[REDACTED] is [EMAIL]", "[REDACTED] has [EMAIL]", "ask [EMAIL]"]
+
+
 def test_names_can_be_protected_and_copies_are_no_evidence(spark):
     texts = ["ADA  the luthier", "luthier Ada", "Adams", *["cooper bob@example.org"] * 3, None, ""]
     docs = with_clashing_columns(documents(spark, texts, ids=[0, 1, 2, 3, 3, None, 6, 7]), "spans", "row", "terms")
