@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Stages hand over through
 Parquet on shared storage, so none is computed twice and a lost executor costs only its own tasks. Columns other than
-``DOCUMENT_COLUMNS`` are left behind, texts of any length are handled whole, and an empty table passes through every
-stage.
+``DOCUMENT_COLUMNS`` and a row's place in the mix are left behind, texts of any length are handled whole, and an empty
+table passes through every stage.
 """
 
 from __future__ import annotations
@@ -50,14 +50,23 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the standard mix takes it: none, one or two. Wordless texts get none."""
+    """Give each document as many rows as the standard mix takes it: none, one or two. Wordless texts get none.
+
+    Rows leave in the order of the mix, which their ``slot`` and ``block_offset`` record.
+    """
     docs = _documents(docs)
-    return mixing.repeat_as_mixed(docs, mixing.mix_sources(docs, **STANDARD_MIX))
+    return mixing.repeat_as_mixed(docs, mixing.mix_sources(docs, **STANDARD_MIX), keep_place=True)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row's text into ``ids``, and record whether they decode to it. A null text has no ids."""
-    digested = _documents(docs).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    """Turn each row's text into ``ids``, and record whether they decode to it. A null text has no ids.
+
+    Rows that have a place in a mix keep it, and leave in that order.
+    """
+    place = mixing.PLACE if set(mixing.PLACE) <= set(docs.columns) else ()
+    # A scan takes files by size, so even rows that were stored in order have to be sorted again.
+    docs = docs.select(*DOCUMENT_COLUMNS, *place).sort(*place) if place else _documents(docs)
+    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     return bpe.round_trip(digested).select(
         "doc_id",
         "lang",
@@ -65,6 +74,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
         (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trips"),
+        *place,
     )
 
 

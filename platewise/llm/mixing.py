@@ -24,6 +24,7 @@ from platewise.operators.sequences import with_position, with_running_totals
 from platewise.workspace import materialize
 
 BLOCK_SIZE = 2048
+PLACE = ("slot", "block_offset")
 
 
 @dataclass(frozen=True)
@@ -185,17 +186,24 @@ def mix_sources(
     )
 
 
-def repeat_as_mixed(docs: DataFrame, mix: Mix, id_column: str = "doc_id") -> DataFrame:
-    """Each document's row of ``docs``, as many times as the mix takes it, for consumers of whole documents.
+def repeat_as_mixed(docs: DataFrame, mix: Mix, id_column: str = "doc_id", keep_place: bool = False) -> DataFrame:
+    """Each document's row of ``docs``, as often and in the order that the mix takes it, for consumers of whole ones.
 
-    The one document per source that is cut counts if at least half of it is taken.
+    Copies are sorted by the ``slot`` and ``block_offset`` of their first token, which ``keep_place`` adds as columns
+    in place of any so named. The one document per source that is cut counts if at least half of it is taken.
     """
     key = F.struct(F.col(id_column).alias("id")).alias("key")
     n_copies = F.round(F.try_divide("taken", "size")).cast("int").alias("n_copies")
-    copies = materialize(mix.documents.select(key, "n_rows", n_copies).where(F.col("n_copies") > 0))
+    counts = mix.documents.select(key, "n_rows", n_copies).where(F.col("n_copies") > 0)
+    starts = mix.schedule.where(F.col("doc_offset") == 0).select(key, F.struct("epoch", *PLACE).alias("start"))
+    placed = counts.join(starts.groupBy("key").agg(F.collect_list("start").alias("starts")).hint("merge"), "key")
+    copies = materialize(placed.select("key", "n_rows", F.slice(F.sort_array("starts"), 1, "n_copies").alias("starts")))
     keyed = docs.select(key, F.struct("*").alias("row"), mix.precedence.alias("precedence"))
     rows = Lookup.stored(copies.where(F.col("n_rows") == 1)).attach(keyed, "key")
     if not (shared_ids := copies.where(F.col("n_rows") > 1)).isEmpty():
         rivals = Lookup.stored(shared_ids).attach(keyed, "key")
         rows = rows.unionByName(keep_first(rivals, ["key"], [F.desc("precedence"), F.to_json("row")]))
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+    ordered = rows.select("row", F.inline("starts")).sort(*PLACE)
+    if not keep_place:
+        return ordered.select("row.*")
+    return ordered.select(*(F.col("row")[name].alias(name) for name in docs.drop(*PLACE).columns), *PLACE)

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from platewise.llm import mixing
+from platewise.llm.queries import STANDARD_MIX
 from tests.llm.samples import (
     ODD_TEXTS,
     data_folder,
@@ -32,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         pq.read_table(tmp_path / "out" / name).sort_by("doc_id").to_pydict() for name, _ in corpus_pipeline.STAGES[:-1]
     )
 
-    assert all(tuple(stage) == corpus_pipeline.DOCUMENT_COLUMNS for stage in (screened, distinct, sanitized, mixed))
+    assert all(tuple(stage) == corpus_pipeline.DOCUMENT_COLUMNS for stage in (screened, distinct, sanitized))
+    assert tuple(mixed) == (*corpus_pipeline.DOCUMENT_COLUMNS, "slot", "block_offset")
     assert (screened["doc_id"], distinct["doc_id"]) == (list(range(63)), list(range(61)))
     assert sanitized["text"] == [*clean, private.replace("ada@example.com", "[EMAIL]")]
     assert sanitized["n_chars"] == list(map(len, sanitized["text"]))
@@ -69,6 +72,22 @@ def test_the_mixing_stage_takes_odd_rows_of_its_own(spark):
     assert set(times_taken) == {20, None} and sorted(times_taken.values()) == [1, 2]
 
 
+def test_sources_stored_one_after_another_are_written_in_the_order_of_the_mix(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = documents(spark, [prose(seed, 700) for seed in range(60)], sources=sorted("abc" * 20))
+    starts = mixing.mix_sources(docs, **STANDARD_MIX).schedule.toPandas().sort_values(["slot", "block_offset"])
+    starts["taken"] = starts.groupby(["doc_id", "epoch"])["length"].transform("sum")
+    columns = ["doc_id", "source", "slot", "block_offset"]
+    expected = starts.query("doc_offset == 0 and taken >= 350")[columns].to_dict("records")
+
+    for name, stage in corpus_pipeline.STAGES[-2:]:
+        stage(spark, docs, "").write.parquet(str(tmp_path / name))
+        docs, parts = spark.read.parquet(str(tmp_path / name)), sorted((tmp_path / name).glob("*.parquet"))
+        written = [row for part in parts for row in pq.read_table(part).to_pylist()]
+        assert len(parts) > 1 and {row["source"] for row in written[:24]} == set("abc")
+        assert [{column: row[column] for column in columns} for row in written] == expected
+
+
 def test_a_stopped_run_resumes_and_leaves_its_unfinished_folder_alone(spark, tmp_path, monkeypatch):
     data_dir, out = data_folder(tmp_path, documents=table([prose(1), prose(2), "short"])), tmp_path / "out"
 
