@@ -1,17 +1,17 @@
-"""Nearest neighbours in a few dimensions, within groups of any size.
+"""Exact nearest neighbours in a few dimensions, within groups of any size.
 
-Points that are close in space are mostly close along a Z-order curve, and those that one curve separates are close
-along a shifted one. Each query is compared with the few hundred candidates around it on each of several curves
-(Zhang, Li and Jestes, "Efficient Parallel kNN Joins for Large Data in MapReduce", 2012). The work per query is
-therefore fixed, however crowded its surroundings. Distances are exact; rarely, a nearer neighbour is missed.
+A large group is cut into tiles: boxes that hold about equally many points. Every query is first answered within its
+own tile. Only if another tile lies nearer than its last match is it asked again there. A candidate is thus shuffled
+twice at most, and no task holds more than a tile.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import pairwise, product
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -19,52 +19,109 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.sequences import with_running_totals
+from platewise.functions.numeric import add_up
+from platewise.operators.joins import Lookup
+from platewise.schema import ddl
+from platewise.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_CANDIDATES = 256
-# Coordinates are expected to be standardized. Those beyond this reach share the rim of the curve's cube.
-_REACH = 8.0
-_QUERIES_AT_ONCE = 256
-_BLOCK = ("line", "stretch")
-_MATCHES = "id bigint, distances array<double>, match_ids array<bigint>"
-
-
-def _with_z_order(points: DataFrame, coordinates: Sequence[str], n_curves: int) -> DataFrame:
-    """Add ``z``, a point's place on its row's ``curve``: the bits of its shifted coordinates, interleaved."""
-    n_dims, n_bits = len(coordinates), min(62 // len(coordinates), 16)
-    cells = {}
-    for axis, name in enumerate(coordinates):
-        share = F.least(F.greatest((F.col(name) + _REACH) / (2 * _REACH), F.lit(0.0)), F.lit(1.0))
-        cells[f"cell_{axis}"] = ((share + F.col("curve") / n_curves) * (1 << n_bits - 1)).cast("bigint")
-    bits = product(range(n_dims), range(n_bits))
-    z = " | ".join(f"shiftleft(cell_{axis} & {1 << bit}, {bit * (n_dims - 1) + axis})" for axis, bit in bits)
-    return points.withColumns(cells).select(*points.columns, F.expr(z).alias("z"))
-
-
-def _search(batches: Iterator[pa.RecordBatch], coordinates: Sequence[str], k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's nearest among its block's candidates, which arrive ahead of the block's queries."""
-    block = candidates = candidate_ids = None
-    for batch in filter(len, batches):
-        ids, is_query, found = batch["id"].to_numpy(), batch["is_query"].to_numpy(zero_copy_only=False), []
-        blocks, points = (np.column_stack([batch[name] for name in names]) for names in (_BLOCK, coordinates))
-        for start, end in pairwise([0, *np.flatnonzero((blocks[1:] != blocks[:-1]).any(axis=1)) + 1, len(batch)]):
-            if tuple(blocks[start]) != block:
-                block, candidates, candidate_ids = tuple(blocks[start]), points[:0], ids[:0]
-            first_query = end - is_query[start:end].sum()
-            candidates = np.concatenate([candidates, points[start:first_query]])
-            candidate_ids = np.concatenate([candidate_ids, ids[start:first_query]])
-            for at in range(first_query, end, _QUERIES_AT_ONCE) if len(candidates) else ():
-                rows = slice(at, min(at + _QUERIES_AT_ONCE, end))
-                squares = sum((own[:, None] - theirs) ** 2 for own, theirs in zip(points[rows].T, candidates.T))
-                nearest = squares.argpartition(min(k, len(candidates)) - 1, axis=1)[:, :k]
-                offsets = pa.array(np.arange(len(nearest) + 1, dtype=np.int32) * nearest.shape[1])
-                lists = (np.sqrt(np.take_along_axis(squares, nearest, axis=1)), candidate_ids[nearest])
-                columns = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in lists]
-                found.append(pa.record_batch([ids[rows], *columns], ["id", "distances", "match_ids"]))
-        if found:
-            yield pa.concat_batches(found)
+TILE_ROWS = 400_000
+_SAMPLES_PER_TILE = 200
+_QUERIES_AT_ONCE = 128
+
+
+def _boxes(points: np.ndarray, low: np.ndarray, high: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve a box until no part holds over ``most`` points. The last axis is a lot, which parts only equal points."""
+    if len(points) <= most or not (extent := np.ptp(points, axis=0)).any():
+        yield low, high
+        return
+    axis = extent[:-1].argmax() if extent[:-1].any() else len(extent) - 1
+    values, on_axis = points[:, axis], np.arange(len(extent)) == axis
+    cut = max(np.median(values), values[values > values.min()].min())
+    yield from _boxes(points[values < cut], low, np.where(on_axis, cut, high), most)
+    yield from _boxes(points[values >= cut], np.where(on_axis, cut, low), high, most)
+
+
+def _tiles(points: DataFrame, axes: Sequence[str], tile_rows: int) -> Lookup:
+    """The tiles of the groups that need several. A sample places their borders, which changes no distance found."""
+    n_samples = min(_SAMPLES_PER_TILE, tile_rows)
+
+    def cut_up(sample: pa.Table) -> pa.Table:
+        everywhere = np.full(len(axes), np.inf)
+        low, high = zip(*_boxes(_matrix(sample, axes), -everywhere, everywhere, n_samples))
+        groups = [sample["group"][0].as_py()] * len(low)
+        tiles = pa.table({"group": groups, "tile": range(len(low)), "low": list(low), "high": list(high)})
+        return tiles if len(tiles) > 1 else tiles.slice(0, 0)
+
+    sample = points.where(F.pmod(F.xxhash64("id", "group"), F.lit(tile_rows)) < n_samples).select("group", *axes)
+    layout = "group bigint, tile bigint, low array<double>, high array<double>"
+    return Lookup.computed(sample.groupBy("group").applyInArrow(cut_up, layout))
+
+
+def _matrix(rows: pa.Table, axes: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in axes])
+
+
+def _nearest(queries: np.ndarray, candidates: np.ndarray, reach: np.ndarray, k: int, block: int) -> tuple:
+    """The squared distances and positions of each query's ``k`` nearest candidates within ``reach``; -1 for none.
+
+    The candidates are halved down to blocks. A query meets the block it lies in, and then those that could do better.
+    """
+    squares, found = np.repeat(reach[:, None] ** 2, k, axis=1), np.full((len(queries), k), -1)
+    home = np.full(len(queries), -1)
+
+    def compare(asking: np.ndarray, offered: np.ndarray) -> None:
+        for rows in (asking[at : at + _QUERIES_AT_ONCE] for at in range(0, len(asking), _QUERIES_AT_ONCE)):
+            new = sum((own[:, None] - theirs[offered]) ** 2 for own, theirs in zip(queries[rows].T, candidates.T))
+            best = new.argpartition(min(k, len(offered)) - 1, axis=1)[:, :k]
+            pooled = np.hstack([squares[rows], np.take_along_axis(new, best, axis=1)])
+            kept = pooled.argsort(axis=1, kind="stable")[:, :k]
+            found[rows] = np.take_along_axis(np.hstack([found[rows], offered[best]]), kept, axis=1)
+            squares[rows] = np.take_along_axis(pooled, kept, axis=1)
+
+    def settle(asking: np.ndarray, offered: np.ndarray) -> tuple:
+        points = np.array([values[offered] for values in candidates.T])
+        low, high = points.min(axis=1), points.max(axis=1)
+        if len(offered) <= block:
+            compare(asking, offered)
+            home[asking] = offered[0]
+            return low, high, offered, ()
+        axis, half = (high - low).argmax(), len(offered) // 2
+        offered = offered[points[axis].argpartition(half)]
+        below = queries[asking, axis] < candidates[offered[half], axis]
+        return low, high, None, (settle(asking[below], offered[:half]), settle(asking[~below], offered[half:]))
+
+    def improve(asking: np.ndarray, low: np.ndarray, high: np.ndarray, offered: np.ndarray, halves: tuple) -> None:
+        points = queries.take(asking, axis=0)
+        asking = asking[sum(gaps**2 for gaps in (points - points.clip(low, high)).T) < squares[asking, -1]]
+        if not halves:
+            compare(asking[home[asking] != offered[0]], offered)
+        for half in halves if len(asking) else ():
+            improve(asking, *half)
+
+    if len(queries) and len(candidates):
+        improve(everyone := np.arange(len(queries)), *settle(everyone, np.arange(len(candidates))))
+    return squares, found
+
+
+def _search(points: DataFrame, axes: Sequence[str], k: int, block_candidates: int) -> DataFrame:
+    """Each query with its matches in its tile, nearest first. Queries have a ``reach`` and candidates have none."""
+    kept = ["id", "group", "tile", *axes]
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        sides = tile["reach"].is_valid(), tile["reach"].is_null()
+        asked, offered = (tile.filter(side).sort_by("id") for side in sides)
+        reach = asked["reach"].to_numpy()
+        squares, found = _nearest(_matrix(asked, axes), _matrix(offered, axes), reach, k, block_candidates)
+        offsets = pa.array(np.append(0, (found >= 0).sum(axis=1).cumsum()), pa.int32())
+        matches = np.sqrt(squares[found >= 0]), offered["id"].to_numpy()[found[found >= 0]]
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in matches]
+        return pa.table([*asked.select(kept).combine_chunks().columns, *lists], [*kept, "distances", "match_ids"])
+
+    layout = f"{ddl(dict(points.select(*kept).dtypes))}, distances array<double>, match_ids array<bigint>"
+    return points.select(*kept, "reach").groupBy("group", "tile").applyInArrow(search_tile, layout)
 
 
 def nearest_neighbours(
@@ -74,33 +131,42 @@ def nearest_neighbours(
     coordinates: Sequence[str],
     k: int,
     block_candidates: int = BLOCK_CANDIDATES,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each query's ``id``, the ``k`` nearest candidates of its group: ``place``, ``match_id`` and ``distance``.
 
-    Both sides have a unique integer ``id``, the ``by`` columns and ``coordinates`` without nulls. A query gets fewer
-    rows only if its group has fewer candidates.
+    Both sides have a unique integer ``id``, the ``by`` columns and finite ``coordinates``, and should be cheap to read
+    again. A query gets fewer rows only if its group has fewer candidates.
     """
-    # An odd number of even shifts puts the cell borders of the curves apart at every scale.
-    n_curves, margin = len(coordinates) | 1, max(block_candidates // 4, k)
+    axes = [f"axis_{at}" for at in range(len(coordinates))]
     asked, offered = (
-        side.select("id", *by, *coordinates, F.lit(is_query).alias("is_query"))
-        for side, is_query in ((queries, True), (candidates, False))
-    )
-    points = asked.unionByName(offered).withColumn("curve", F.explode(F.lit(list(range(n_curves)))))
-    # A line is one group on one curve.
-    lines = _with_z_order(points, coordinates, n_curves).select(
-        F.xxhash64("curve", *by, *map(F.isnull, by)).alias("line"), "z", "id", "is_query", *coordinates
+        side.select(
+            F.col("id").cast("bigint"),
+            F.xxhash64(F.lit(0), *by, *map(F.isnull, by)).alias("group"),
+            *(F.col(name).cast("double").alias(axis) for name, axis in zip(coordinates, axes)),
+            F.hash("id").cast("double").alias("lot"),
+            F.lit(reach).cast("double").alias("reach"),
+        )
+        for side, reach in ((queries, math.inf), (candidates, None))
     )
-    ranked = with_running_totals(lines, ["line"], ["z", "id", "is_query"], {"rank": (~F.col("is_query")).cast("int")})
-    # Candidates near the end of a block are lent to the next, so that every query has some on both sides.
-    reach = F.when(F.col("is_query"), 0).otherwise(margin)
-    spanned = F.sequence(*(F.floor((F.col("rank") + step) / block_candidates) for step in (-reach, reach)))
-    dealt = ranked.select("line", F.explode(spanned).alias("stretch"), "is_query", "id", *coordinates)
-    in_blocks = dealt.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "is_query", "id")
-    found = in_blocks.mapInArrow(partial(_search, coordinates=coordinates, k=k), _MATCHES)
-
-    pooled = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distances", "match_ids"))))
-    best = found.groupBy("id").agg(F.slice(F.sort_array(pooled), 1, k).alias("matches"))
+    points = asked.unionByName(offered)
+    tiles = _tiles(points, [*axes, "lot"], tile_rows)
+    sides = [(F.col("low")[at], F.col(axis), F.col("high")[at]) for at, axis in enumerate([*axes, "lot"])]
+    is_inside = reduce(and_, ((low <= value) & (value < high) for low, value, high in sides))
+    placed = tiles.attach(points, "group", "left").where(F.isnull("tile") | is_inside)
+    search = partial(_search, axes=axes, k=k, block_candidates=block_candidates)
+    at_home = materialize(search(placed))
+
+    gap = F.sqrt(add_up(F.greatest(low - value, value - high, F.lit(0.0)) ** 2 for low, value, high in sides[:-1]))
+    reach = F.coalesce(F.get("distances", k - 1), F.lit(math.inf)).alias("reach")
+    visits = tiles.attach(at_home.select("id", "group", F.col("tile").alias("home"), *axes, reach), "group")
+    visitors = visits.where((F.col("tile") != F.col("home")) & (gap < F.col("reach")))
+    hosts = placed.where(F.isnotnull("tile") & F.isnull("reach"))
+    found = at_home.unionByName(search(visitors.unionByName(hosts, allowMissingColumns=True)))
+
+    pooled = F.flatten(F.collect_list(F.arrays_zip("distances", "match_ids")))
+    by_query = found.select("id", "distances", "match_ids").where(F.array_size("match_ids") > 0).repartition("id")
+    best = by_query.groupBy("id").agg(F.slice(F.sort_array(pooled), 1, k).alias("matches"))
     return best.select("id", F.posexplode("matches").alias("position", "match")).select(
         "id",
         (F.col("position") + 1).alias("place"),
