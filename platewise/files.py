@@ -54,6 +54,13 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files at or below whatever a path or glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches anything."""
     file_system, location = _locate(spark, pattern)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -16,6 +18,10 @@ from platewise.schema import ddl
 
 BROADCAST_LIMIT_SETTING = "spark.platewise.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = str(32 * 1024 * 1024)
+TASK_BYTES_SETTING = "spark.platewise.taskInputBytes"
+DEFAULT_TASK_BYTES = str(16 * 1024 * 1024)
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -62,6 +68,26 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def size_tasks_for(spark: SparkSession, path: str) -> None:
+    """Have the session give a larger table more tasks, and not larger ones, in scans and after shuffles.
+
+    A stored pitch takes some fifteen times its bytes once it is a row to be sorted, so splits of Spark's usual size
+    fill a task's memory and spill. Splits are only ever made smaller and partitions more; adaptive execution merges
+    those that turn out small. A table that fits one task changes nothing.
+    """
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
+    n_tasks = math.ceil(files.total_size(spark, path) / task_bytes)
+    if n_tasks > 1 and task_bytes < _in_bytes(spark.conf.get(_SPLIT_BYTES)):
+        spark.conf.set(_SPLIT_BYTES, task_bytes)
+    if n_tasks > int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, n_tasks)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a table whose files are too small to split, ahead of work that is heavy per row."""
     spark, inputs = frame.sparkSession, frame.inputFiles()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platewise import files
 from platewise.functions.numeric import nan_to_null
-from platewise.operators.sizing import collect_bounded
+from platewise.operators.sizing import collect_bounded, size_tasks_for
 from platewise.schema import Table
 from platewise.sources.file_order import with_file_order
 
@@ -69,8 +69,10 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Declared columns get their declared type, other columns pass through, and a missing required column
     is an error. So is a CSV record with too few or too many fields. Records may span lines if the file has a
     prose column or the session sets ``MULTI_LINE_SETTING``; each such file is then read by one task.
+    The session's tasks are sized for the table by :func:`size_tasks_for`.
     """
     path = str(path)
+    size_tasks_for(spark, path)
     frame = _scan_csv(spark, path, table.prose) if holds_csv(spark, path) else spark.read.parquet(path)
     found = dict(frame.dtypes)
     if missing := [name for name in table.required if name not in found]:

@@ -17,6 +17,7 @@ from platewise.functions.numeric import nans_to_nulls
 from platewise.functions.pitch import VALID_BOUNDS, base_out_state, season
 from platewise.jobs.corrections import pitch_table, refresh_bucket_totals, totals_table
 from platewise.operators.dedup import keep_first
+from platewise.operators.joins import Lookup
 from platewise.plans import games
 from platewise.plans.cleaning import fill_with_medians, filter_bounds, median_lookup, typed_only
 from platewise.plans.decisions import ActionValues, into_buckets, with_supported_values
@@ -43,7 +44,8 @@ def _admit_first_copies(table: VersionedTable, batch: DataFrame, version: int) -
         arrivals = materialize(arrivals)
         held = table.read(only=touched_by(arrivals, table.key)).select(*table.key, F.col("row_id").alias("held_row_id"))
         is_first = F.col("held_row_id").isNull() | (F.col("row_id") < F.col("held_row_id"))
-        arrivals = arrivals.join(held, list(table.key), "left").where(is_first)
+        # Few arrivals are held already, so the batch itself seldom needs a second shuffle.
+        arrivals = Lookup.computed(held).attach(arrivals, table.key, "left").where(is_first)
     table.upsert(arrivals.select(*batch.columns), version)
 
 

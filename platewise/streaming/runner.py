@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise import files
+from platewise.operators.sizing import size_tasks_for
 from platewise.schema import Table, ddl
 from platewise.sources.tables import read_table
 from platewise.workspace import materialize, scratch_folder
@@ -18,6 +19,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 def read_landing_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the table's declared schema."""
+    size_tasks_for(spark, folder)
     reader = spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
 
