@@ -19,6 +19,9 @@ LABEL_UNITS = 1 << 28
 
 # One addition does the work of two: the upper bits of a block's sum count its rows, the lower add up residuals.
 _COUNT_SHIFT = 46
+# Doubles add up faster than integers, and just as exactly for as long as a sum fits their digits.
+_DOUBLE_DIGITS = 53
+_DOUBLE_COUNT_SHIFT = 40
 # Several trees, and several inputs, share one histogram for as long as it stays in the processor's cache.
 _MAX_JOINT_NODES = 100
 _MAX_JOINT_BINS = 300
@@ -57,7 +60,7 @@ class Router:
 
     def __init__(self, bins: np.ndarray, n_bins: Sequence[int]):
         self._n_rows = bins.shape[1]
-        self._starts = np.cumsum([0, *(width + 1 for width in n_bins)])
+        self._starts = np.cumsum([0, *(width + 1 for width in n_bins)]).tolist()
         # For every input and bin, the rows in that bin or a higher one. Each binary digit doubles the bins covered.
         self._at_least = np.empty((self._starts[-1], math.ceil(self._n_rows / 64)), np.uint64)
         padded = np.pad(bins, ((0, 0), (0, -self._n_rows % 64)))
@@ -67,23 +70,29 @@ class Router:
                 has_digit, upper = np.packbits((values & digit) != 0).view(np.uint64), sets[digit : 2 * digit]
                 np.bitwise_and(sets[: len(upper)], has_digit, out=upper)
                 sets[:digit] |= has_digit
-        self._scratch = np.empty((3, 0, 0), np.uint64)
+        self._sets, self._members = list(self._at_least), np.empty((0, 0), np.uint64)
+        self._highest = bins.max(axis=1).tolist()
+
+    def _within(self, source: int, first: int, last: int) -> np.ndarray:
+        """The rows that have an input in a range of its bins."""
+        start = self._starts[source]
+        from_first = self._sets[start + first]
+        return from_first if last >= self._highest[source] else from_first ^ self._sets[start + last + 1]
 
     def nodes(self, tree: Tree) -> np.ndarray:
         """The node that each row reaches below the last level."""
-        if self._scratch.shape[1] < tree.n_nodes:
-            self._scratch = np.empty((3, tree.n_nodes, self._at_least.shape[1]), np.uint64)
-        members, from_first, beyond_last = self._scratch
+        if len(self._members) < tree.n_nodes:
+            self._members = np.empty((tree.n_nodes, self._at_least.shape[1]), np.uint64)
+        members = self._members
         members[0] = self._at_least[0]
         # A left child takes its parent's place in ``members`` and the right ones are appended, so no set is moved.
         nodes, order = np.zeros(self._n_rows, np.min_scalar_type(tree.n_nodes)), np.zeros(1, np.intp)
         for level in tree.levels:
-            (sources, first, last), n = level[:, order], len(order)
-            starts, right = self._starts[sources], members[n : 2 * n]
-            passing = self._at_least.take(starts + first, axis=0, out=from_first[:n], mode="clip")
-            passing ^= self._at_least.take(starts + last + 1, axis=0, out=beyond_last[:n], mode="clip")
-            members[:n] ^= np.bitwise_and(members[:n], passing, out=right)
-            nodes += nodes
+            parents, right = members[: len(order)], members[len(order) : 2 * len(order)]
+            for parent, child, split in zip(parents, right, level.T[order].tolist()):
+                np.bitwise_and(parent, self._within(*split), child)
+            parents ^= right
+            nodes = nodes + nodes
             nodes += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=self._n_rows)
             order = np.concatenate([2 * order, 2 * order + 1])
         return nodes
@@ -144,8 +153,12 @@ class Pass(NamedTuple):
 
     def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each tree's sums over a task's blocks."""
-        totals = _totals(sums for block in Block.read_all(batches) for sums in self._sums(block))
-        return (_sums_row(number, sums) for number, sums in totals.items())
+        bundled = _bundles([tree.n_nodes + 1 for tree in self.growing], _MAX_JOINT_NODES)
+        groves = [[self.growing[member] for member in members] for members in bundled]
+        totals = _totals(sums for block in Block.read_all(batches) for sums in self._sums(block, groves))
+        growing = {tree.number: tree for tree in self.growing}
+        for number, sums in totals.items():
+            yield _sums_row(number, self._by_input(growing[number], sums) if number in growing else sums)
 
     def decide(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From all tasks' sums, a growing tree's next level or a full-grown tree's totals."""
@@ -155,50 +168,66 @@ class Pass(NamedTuple):
         for number, sums in totals.items():
             yield _sums_row(number, self._best_splits(growing[number], sums) if number in growing else sums)
 
-    def _sums(self, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    def _sums(self, block: Block, groves: Sequence[Sequence[Tree]]) -> Iterator[tuple[int, np.ndarray]]:
         router = Router(block.bins, self.n_bins)
-        weights = block.after(self.unapplied, router).residuals + (1 << _COUNT_SHIFT)
-        yield from self._histograms(block, router, weights)
-        yield from self._leaf_sums(block, router, weights)
+        block = block.after(self.unapplied, router)
+        yield from self._histograms(block, router, groves)
+        yield from self._leaf_sums(block, router)
 
-    def _histograms(self, block: Block, router: Router, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Rows and residuals by input, node and bin.
+    def _histograms(
+        self, block: Block, router: Router, groves: Sequence[Sequence[Tree]]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Rows and residuals by node and by the joint bin of each bundle of inputs.
 
-        Visiting the rows is what costs. So they are added up by the nodes of several trees and the bins of several
+        Visiting the rows is what costs. So they are added up by the nodes of a grove's trees and the bins of several
         inputs at once, and each histogram is a margin of such a joint table.
         """
         bundles = _bundles(self.n_bins, _MAX_JOINT_BINS)
-        widths = [[self.n_bins[source] for source in sources] for sources in bundles]
-        joint_bins = [_joint(block.bins[sources], sizes) for sources, sizes in zip(bundles, widths)]
-        cells = np.empty(len(weights), np.intp)
-        for members in _bundles([tree.n_nodes + 1 for tree in self.growing], _MAX_JOINT_NODES):
-            trees, found = [self.growing[member] for member in members], {}
+        sizes = [[self.n_bins[source] for source in sources] for sources in bundles]
+        joint_bins = [_joint(block.bins[sources], shape) for sources, shape in zip(bundles, sizes)]
+        weights, shifts = zip(*_packings(block.residuals, joint_bins))
+        widths = [math.prod(shape) for shape in sizes]
+        starts, shifts = np.cumsum([0, *widths]), np.repeat(shifts, widths)
+        cells = np.empty(len(block.lots), np.intp)
+        for trees in groves:
             heights = [tree.n_nodes + 1 for tree in trees]
             joint_nodes = _joint([tree.in_sample(router.nodes(tree), block.lots) for tree in trees], heights)
-            for sources, sizes, bins in zip(bundles, widths, joint_bins):
+            joint_nodes = joint_nodes.astype(np.min_scalar_type(math.prod(heights) * max(widths)))
+            found = [np.zeros((tree.n_nodes, starts[-1]), np.int64) for tree in trees]
+            for sources, bins, packed, start, width in zip(bundles, joint_bins, weights, starts, widths):
                 if not any(source in tree.choices for tree in trees for source in sources):
                     continue
-                shape = math.prod(heights), math.prod(sizes)
-                cells[:] = _joint([joint_nodes, bins], shape)
-                table = _add_at(cells, weights, math.prod(shape)).reshape(*heights, -1)
-                for axis, tree in enumerate(trees):
-                    by_node = _margin(table, axis, len(trees))[1:].reshape(-1, *sizes)
-                    found |= {(axis, source): _margin(by_node, 0, at) for at, source in enumerate(sources, 1)}
-            for axis, tree in enumerate(trees):
-                yield tree.number, _unpacked(np.concatenate([found[axis, source].ravel() for source in tree.choices]))
-
-    def _leaf_sums(self, block: Block, router: Router, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+                cells[:] = joint_nodes * width + bins
+                table = _add_at(cells, packed, math.prod(heights) * width).reshape(*heights, width)
+                for axis, by_node in enumerate(found):
+                    by_node[:, start : start + width] = _margin(table, axis, len(trees))[1:]
+            for tree, by_node in zip(trees, found):
+                yield tree.number, _unpacked(by_node, shifts)
+
+    def _by_input(self, tree: Tree, sums: np.ndarray) -> np.ndarray:
+        """Rows and residuals by input, node and bin. Bundles are taken apart once per task, and not per block."""
+        found = {}
+        for sources in _bundles(self.n_bins, _MAX_JOINT_BINS):
+            shape = [self.n_bins[source] for source in sources]
+            table, sums = np.split(sums, [math.prod(shape)], axis=2)
+            # With the nodes innermost, a margin adds up long runs.
+            table = np.ascontiguousarray(table.reshape(2 * tree.n_nodes, -1).T).reshape(*shape, -1)
+            found |= {source: _margin(table, axis, len(shape)).T for axis, source in enumerate(sources)}
+        return np.hstack([found[source].reshape(2, -1) for source in tree.choices]).ravel()
+
+    def _leaf_sums(self, block: Block, router: Router) -> Iterator[tuple[int, np.ndarray]]:
         """Rows and residuals by leaf, then for each earlier tree how those rows spread over its leaves."""
-        earlier, cells = [], np.empty(len(weights), np.intp)
+        earlier, cells, weights = [], np.empty(len(block.lots), np.intp), block.residuals + (1 << _COUNT_SHIFT)
         for tree in self.full_grown:
             leaves, n_leaves, shared = router.nodes(tree), tree.n_nodes, []
             cells[:] = sampled = tree.in_sample(leaves, block.lots)
-            own = _unpacked(_add_at(cells, weights, n_leaves + 1)[1:])
+            own = _unpacked(_add_at(cells, weights, n_leaves + 1)[1:], _COUNT_SHIFT)
+            offsets = sampled.astype(np.min_scalar_type((n_leaves + 1) * n_leaves)) * n_leaves
             for others in earlier:
-                cells[:] = _joint([sampled, others], [n_leaves + 1, n_leaves])
-                shared.append(_counts(_add_at(cells, weights, (n_leaves + 1) * n_leaves)[n_leaves:]))
-            yield tree.number, np.concatenate([own, *shared])
-            earlier.append(leaves)
+                cells[:] = offsets + others
+                shared.append(np.bincount(cells, minlength=(n_leaves + 1) * n_leaves)[n_leaves:])
+            yield tree.number, np.concatenate([*own, *shared])
+            earlier.append(leaves.astype(offsets.dtype))
 
     def _best_splits(self, tree: Tree, sums: np.ndarray) -> np.ndarray:
         """The level whose splits lower the penalized squared error most. A node without one sends all rows left."""
@@ -263,25 +292,41 @@ def _margin(table: np.ndarray, *kept: int) -> np.ndarray:
     return table.sum(axis=others) if others else table
 
 
+def _packings(residuals: np.ndarray, joint_bins: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, int]]:
+    """For each bundle, every row's count and residual as one number, and the bit at which the count starts.
+
+    The numbers are doubles if neither the count nor the residuals of any bin can outgrow their bits.
+    """
+    as_doubles, as_integers = residuals + float(1 << _DOUBLE_COUNT_SHIFT), residuals + (1 << _COUNT_SHIFT)
+    room, most_rows = 1 << _DOUBLE_COUNT_SHIFT - 1, 1 << _DOUBLE_DIGITS - _DOUBLE_COUNT_SHIFT
+    claims = np.maximum(np.abs(residuals), room / most_rows)
+    for bins in joint_bins:
+        fits = np.bincount(bins, claims).max() < room
+        yield (as_doubles, _DOUBLE_COUNT_SHIFT) if fits else (as_integers, _COUNT_SHIFT)
+
+
 def _add_at(cells: np.ndarray, weights: np.ndarray, n_cells: int) -> np.ndarray:
+    if weights.dtype == np.float64:
+        return np.bincount(cells, weights, n_cells)
     sums = np.zeros(n_cells, np.int64)
     np.add.at(sums, cells, weights)
     return sums
 
 
-def _counts(packed: np.ndarray) -> np.ndarray:
-    return (packed + (1 << _COUNT_SHIFT - 1)) >> _COUNT_SHIFT
-
-
-def _unpacked(packed: np.ndarray) -> np.ndarray:
-    counts = _counts(packed)
-    return np.concatenate([counts, packed - (counts << _COUNT_SHIFT)])
+def _unpacked(packed: np.ndarray, shift: np.ndarray | int) -> np.ndarray:
+    counts, residuals = both = np.empty((2, *packed.shape), np.int64)
+    np.right_shift(np.add(packed, 1 << shift - 1, residuals), shift, counts)
+    np.subtract(packed, np.left_shift(counts, shift, residuals), residuals)
+    return both
 
 
 def _totals(terms: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals = {}
     for number, sums in terms:
-        totals[number] = totals[number] + sums if number in totals else sums
+        if number in totals:
+            totals[number] += sums
+        else:
+            totals[number] = sums.copy()
     return totals
 
 

@@ -69,3 +69,22 @@ def test_a_full_block_of_extreme_residuals_fits_one_cell(residual):
     block = Block(np.zeros((1, n_rows), np.uint16), np.zeros(n_rows, np.uint32), np.full(n_rows, residual))
     found = _sums(Pass([], [Tree(0, np.uint32(1), 0, {0: None})], [], [2], 1, 1.0), block)
     assert list(found[0]) == [n_rows, 0, n_rows * residual, 0]
+
+
+@pytest.mark.parametrize("sign", [-1, 1])
+@pytest.mark.parametrize(
+    ("n_rows", "residual", "added_as"),
+    [
+        (8191, (1 << 26) - 1, np.float64),
+        (8193, 1, np.int64),
+        (2048, histograms.LABEL_UNITS - 1, np.float64),
+        (2049, histograms.LABEL_UNITS - 1, np.int64),
+    ],
+)
+def test_sums_are_taken_in_doubles_only_while_those_are_exact(monkeypatch, n_rows, residual, added_as, sign):
+    used, add_at = [], histograms._add_at
+    monkeypatch.setattr(histograms, "_add_at", lambda *arguments: used.append(arguments[1].dtype) or add_at(*arguments))
+    block = Block(np.zeros((1, n_rows), np.uint16), np.zeros(n_rows, np.uint32), np.full(n_rows, sign * residual))
+    found = _sums(Pass([], [Tree(0, np.uint32(1), 0, {0: None})], [], [2], 1, 1.0), block)
+    assert list(found[0]) == [n_rows, 0, n_rows * sign * residual, 0]
+    assert used == [added_as]
