@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.pitch import season
+from platewise.operators.joins import Lookup
 from platewise.plans.cleaning import first_copies
 from platewise.plans.seasons import SEASON_RANGES, DateRange, append_tables, select_seasons, with_season
 from platewise.schema import PITCH_COLUMNS, PITCH_KEY, PITCHES, Table
@@ -112,10 +113,14 @@ def backfill(
     with staging_folder(spark, "backfill") as staging:
         pending.write.mode("append").partitionBy("instalment").parquet(staging)
         filed = spark.read.schema(pending.schema).parquet(staging)
-        quarters = filed.groupBy("instalment").agg(F.min("game_pk"), F.max("game_pk")).collect()
+        games = materialize(filed.select("instalment", "game_pk").distinct())
+        quarters = games.groupBy("instalment").agg(F.min("game_pk"), F.max("game_pk")).collect()
         for instalment, first_game, last_game in sorted(quarters):
-            delivered = first_copies(filed.where(F.col("instalment") == instalment))
-            stored = table.read().where(F.col("game_pk").between(first_game, last_game))
+            is_due = F.col("instalment") == instalment
+            delivered = first_copies(filed.where(is_due))
+            # One late pitch stretches the range over every game since, so only the games named are compared.
+            nearby = table.read().where(F.col("game_pk").between(first_game, last_game))
+            stored = Lookup.stored(games.where(is_due).select("game_pk")).attach(nearby, "game_pk", "left_semi")
             additions = delivered.join(stored, list(PITCH_KEY), "left_anti").select(*pending.columns)
             table.append(additions.sortWithinPartitions("season", "game_date"), instalment)
             log.info("Loaded instalment %d", instalment)

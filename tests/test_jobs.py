@@ -169,6 +169,26 @@ def test_a_quarter_that_is_still_growing_is_not_loaded_until_it_is_closed(spark,
     assert loading.backfill(spark, write(tmp_path, deliveries), folder, through=20233).read().count() == 2
 
 
+def test_a_late_pitch_is_compared_with_its_own_game_and_not_with_all_since(spark, tmp_path, monkeypatch):
+    spring, summer = datetime(2023, 6, 1), datetime(2023, 7, 1)
+    deliveries = [pitch(game, game_pk=game, received_at=spring) for game in range(1, 30)]
+    deliveries += [pitch(30, game_pk=1, at_bat_number=1, received_at=summer), pitch(31, game_pk=1, received_at=summer)]
+    deliveries += [pitch(32, game_pk=40, received_at=summer), pitch(33, game_pk=None, received_at=summer)]
+    frame_type, compared = type(spark.range(0)), []
+    join = frame_type.join
+
+    def counting_join(left, right, on, how):
+        if how == "left_anti":
+            compared.append(right.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame_type, "join", counting_join)
+    table = loading.backfill(spark, write(tmp_path, deliveries), str(tmp_path / "table"), feed_is_complete=True)
+    expected = dict.fromkeys(range(1, 30), 20232) | dict.fromkeys([31, 32, 33], 20233)
+    assert mapping(table.read(), "row_id", "instalment") == expected
+    assert compared == [0, 1]
+
+
 def test_seasons_load_from_files_whose_columns_differ(spark, tmp_path):
     earlier = pd.DataFrame([pitch(n, game_date=date(2022, 6, n), pitch_type=None, season=None) for n in (1, 2)])
     earlier.drop(columns=["row_id", "delta_run_exp"]).to_csv(tmp_path / "2022.csv", index=False, na_rep="NA")
