@@ -164,6 +164,20 @@ def test_a_fit_depends_neither_on_the_layout_of_its_input_nor_on_the_cores(featu
     assert_same_rows(again.predict(features), model.predict(features))
 
 
+def test_a_fit_of_few_trees_per_pass_does_not_apply_them_again_and_again(features, monkeypatch):
+    applied, run_pass, one_by_one = Counter(), boosting._run_pass, replace(FEW_TREES, n_trees=13, learning_rate=0.5)
+
+    def counting_pass(blocks, work, n_tasks):
+        applied.update(tree.number for tree in work.unapplied)
+        return run_pass(blocks, work, n_tasks)
+
+    monkeypatch.setattr(boosting, "_run_pass", counting_pass)
+    model = boosting.fit_boosted_trees(features, one_by_one)
+    assert max(applied.values()) == 9
+    monkeypatch.setattr(boosting, "_PASSES_BETWEEN_CHECKPOINTS", one_by_one.n_trees)
+    pd.testing.assert_frame_equal(boosting.fit_boosted_trees(features, one_by_one).nodes, model.nodes, rtol=1e-12)
+
+
 def _walk_readable(nodes: dict, tree: int, row: dict) -> float:
     node = nodes[tree, 0]
     while node["feature"]:
