@@ -32,6 +32,7 @@ from tests.rows import NAN, frame, mapping, pitch, records, write
 
 FEW_TREES = boosting.BoostingSettings(n_trees=4, learning_rate=0.3, max_depth=3)
 EXACT = replace(FEW_TREES, row_share=1.0, column_share=1.0, leaf_penalty=0.0)
+STUMP = replace(FEW_TREES, n_trees=1, max_depth=1)
 ROWS = random_features(seed=21, n=2500)
 EXAMPLES = pd.DataFrame(ROWS).dropna(subset=LABEL)
 EXAMPLES["fold"] = EXAMPLES["batter"].map(greedy_folds(Counter(EXAMPLES["batter"]), 5))
@@ -178,6 +179,28 @@ def test_a_fit_of_few_trees_per_pass_does_not_apply_them_again_and_again(feature
     pd.testing.assert_frame_equal(boosting.fit_boosted_trees(features, one_by_one).nodes, model.nodes, rtol=1e-12)
 
 
+@pytest.fixture
+def tasks_by_pass(monkeypatch):
+    """How many tasks each boosting pass gets, on ten cores and with rows enough for all of them."""
+    counts, run_pass = [], boosting._run_pass
+
+    def counting_pass(blocks, work, n_tasks):
+        counts.append(blocks.rdd.getNumPartitions())
+        return run_pass(blocks, work, n_tasks)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 10)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "_run_pass", counting_pass)
+    return counts
+
+
+@pytest.mark.parametrize(("long_task_rows", "n_tasks"), [(len(ROWS), 2), (100, 10)])
+def test_folds_share_the_cores_until_tasks_grow_long(features, tasks_by_pass, monkeypatch, long_task_rows, n_tasks):
+    monkeypatch.setattr(boosting, "_LONG_TASK_ROWS", long_task_rows)
+    training.cross_validate(training.folded_examples(features), STUMP)
+    assert tasks_by_pass == [n_tasks] * 10
+
+
 def _walk_readable(nodes: dict, tree: int, row: dict) -> float:
     node = nodes[tree, 0]
     while node["feature"]:
