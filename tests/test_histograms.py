@@ -57,6 +57,19 @@ def test_trees_and_inputs_share_their_visits_to_the_rows(monkeypatch):
     assert len(visits) < 0.4 * sum(len(tree.choices) for tree in trees)
 
 
+def test_inputs_that_are_never_missing_give_the_same_sums_in_fewer_visits(monkeypatch):
+    visits, add_at = [], histograms._add_at
+    monkeypatch.setattr(histograms, "_add_at", lambda *arguments: visits.append(1) or add_at(*arguments))
+    block, complete = _block(500), range(3, len(N_BINS))
+    for source in complete:
+        block.bins[source] %= N_BINS[source] - 1
+    work = Pass([], [_tree(0, 5)._replace(choices=dict.fromkeys(range(len(N_BINS))))], [], N_BINS, 1, 1.0)
+    expected = _sums(work, block)
+    assert len(visits) == 7
+    np.testing.assert_equal(_sums(work._replace(complete=complete), block), expected)
+    assert len(visits) == 7 + 6
+
+
 @pytest.mark.parametrize(("n_rows", "depth"), [(1, 0), (64, 1), (1001, 6), (1001, 8), (300, 10)])
 def test_sets_of_rows_reach_the_nodes_that_single_rows_do(n_rows, depth):
     block, tree = _block(n_rows), _tree(depth, depth)

@@ -201,6 +201,17 @@ def test_folds_share_the_cores_until_tasks_grow_long(features, tasks_by_pass, mo
     assert tasks_by_pass == [n_tasks] * 10
 
 
+def test_the_final_fit_shares_the_cores_with_the_folds(spark, tmp_path, tasks_by_pass):
+    modeling.train(spark, write(tmp_path, ROWS, FEATURES), str(tmp_path / "model"), STUMP)
+    assert tasks_by_pass == [2] * 12
+
+
+def test_an_input_is_complete_only_if_every_row_has_it(spark):
+    rows = frame(spark, [pitch(1, plate_x=NAN, pitch_type=None, stand="L"), pitch(2, stand="R")])
+    inputs = Inputs(("plate_x", "plate_z"), ("pitch_type", "stand"))
+    assert list(filter(fit_encoding(rows, inputs).is_complete, inputs.columns)) == ["plate_z", "stand"]
+
+
 def _walk_readable(nodes: dict, tree: int, row: dict) -> float:
     node = nodes[tree, 0]
     while node["feature"]:
