@@ -296,6 +296,15 @@ def test_tuning_saves_the_candidate_with_the_lowest_error(spark, tmp_path, featu
     assert best["mae"] == pytest.approx((predictions - held_out[LABEL]).abs().mean())
 
 
+def test_candidates_share_one_encoding_and_the_cores(features, tasks_by_pass, monkeypatch):
+    encodings = []
+    monkeypatch.setattr(boosting, "fit_encoding", lambda *arguments: encodings.append(1) or fit_encoding(*arguments))
+    outcome = training.tune(features, depths=[1], rate_percents=[10, 20, 30, 40], base=STUMP)
+    assert (len(encodings), tasks_by_pass) == (1, [3] * 8)
+    _, alone = boosting.fit_with_validation(training.folded_examples(features), F.col("fold") == 0, outcome.settings)
+    assert outcome.trials.where("chosen").first()["mae"] == pytest.approx(alone, rel=1e-12)
+
+
 def _two_seasons(n: int = 3000) -> list[dict]:
     """A made-up feed: speed tells the type, swings pay inside and takes pay outside."""
     random, rows = Random(8), []
