@@ -22,6 +22,10 @@ TASK_BYTES_SETTING = "spark.platewise.taskInputBytes"
 DEFAULT_TASK_BYTES = str(16 * 1024 * 1024)
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_USUAL_MERGED_BYTES = "64m"
+# Rows in a shuffle compress far less than columns in a file.
+_SHUFFLE_GROWTH = 4
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -73,14 +77,19 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
 
     A stored pitch takes some fifteen times its bytes once it is a row to be sorted, so splits of Spark's usual size
     fill a task's memory and spill. Splits are only ever made smaller and partitions more; adaptive execution merges
-    those that turn out small. A table that fits one task changes nothing.
+    those that turn out small, up to the size of a split. A table that fits one task changes nothing.
     """
     task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
     n_tasks = math.ceil(files.total_size(spark, path) / task_bytes)
-    if n_tasks > 1 and task_bytes < _in_bytes(spark.conf.get(_SPLIT_BYTES)):
+    if n_tasks <= 1:
+        return
+    if task_bytes < _in_bytes(spark.conf.get(_SPLIT_BYTES)):
         spark.conf.set(_SPLIT_BYTES, task_bytes)
-    if n_tasks > int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(_INITIAL_PARTITIONS, n_tasks)
+    if task_bytes < _in_bytes(spark.conf.get(_MERGED_BYTES, _USUAL_MERGED_BYTES)):
+        spark.conf.set(_MERGED_BYTES, task_bytes)
+    n_partitions = _SHUFFLE_GROWTH * n_tasks
+    if n_partitions > int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, n_partitions)
 
 
 def _in_bytes(size: str) -> int:

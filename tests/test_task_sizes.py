@@ -44,6 +44,14 @@ def test_no_task_sorts_more_copies_as_the_feed_grows(session, tmp_path, n_files)
         assert sum(sizes) == n_files * FILE_ROWS and max(sizes) < 2 * FILE_ROWS
 
 
+@pytest.mark.parametrize("n_files", [4, 16])
+def test_shuffled_rows_are_not_merged_back_into_large_tasks(session, tmp_path, n_files):
+    session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    sizes = _rows_by_task(first_copies(read_table(session, _feed(tmp_path, n_files), PITCHES)))
+    assert sum(sizes) == n_files * FILE_ROWS and max(sizes) < 4 * FILE_ROWS
+
+
 def test_a_batch_of_a_stream_is_split_like_a_table(session, tmp_path):
     sizes, feed = [], read_landing_folder(session, _feed(tmp_path / "landing", 4), PITCHES)
     start(feed, str(tmp_path / "live"), lambda batch, _: sizes.extend(_rows_by_task(batch)), None).awaitTermination()
