@@ -117,7 +117,7 @@ def backfill(
         quarters = games.groupBy("instalment").agg(F.min("game_pk"), F.max("game_pk")).collect()
         for instalment, first_game, last_game in sorted(quarters):
             is_due = F.col("instalment") == instalment
-            delivered = first_copies(filed.where(is_due))
+            delivered = first_copies(filed.where(is_due), for_join=True)
             # One late pitch stretches the range over every game since, so only the games named are compared.
             nearby = table.read().where(F.col("game_pk").between(first_game, last_game))
             stored = Lookup.stored(games.where(is_due).select("game_pk")).attach(nearby, "game_pk", "left_semi")

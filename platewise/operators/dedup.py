@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.sizing import broadcast_limit, reads_large_files
+from platewise.workspace import materialize
+
+# A Bloom filter is kept as a table of 64-bit words. A key sets a few bits, all in one word.
+_BITS_PER_KEY = 4
+_BYTES_PER_WORD_ROW = 32
+
 
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, place: str = "place"
@@ -25,6 +33,33 @@ def keep_first(frame: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return top_per_group(frame, key, order, 1, place="_copy").drop("_copy")
 
 
+def drop_rare_copies(frame: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows of :func:`keep_first`, for a stored table in which most keys occur once and need not be moved.
+
+    The keys alone are counted, and those that repeat go into a Bloom filter within the broadcast limit. Only rows that
+    match it are sorted and shuffled. A false match costs that detour and changes no result. ``frame`` is read three
+    times, which does not pay for a small table, and must give the same rows each time.
+    """
+    n_words = broadcast_limit(frame.sparkSession) // _BYTES_PER_WORD_ROW
+    if n_words < 1 or not reads_large_files(frame):
+        return keep_first(frame, key, order)
+    word, bits = _bloom_position(key, n_words)
+    repeated = frame.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    bloom = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = frame.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    single, rivals = (probed.where(side).drop(*bloom.columns) for side in (~may_repeat, may_repeat))
+    return single.union(keep_first(rivals, key, order))
+
+
+def _bloom_position(key: Sequence[str], n_words: int) -> tuple[Column, Column]:
+    """A key's word and its bits in that word, each taken from its own part of one hash."""
+    digest, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(lambda low, high: low.bitwiseOR(high), (F.call_function("shiftleft", one, at) for at in places))
+    return F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % n_words, bits
+
+
 def lowest_rows(frame: DataFrame, number: str, n: int) -> DataFrame:
     """The ``n`` rows of lowest ``number``, in order, for an ``n`` too large to take from every partition.
 

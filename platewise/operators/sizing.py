@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,6 +93,13 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
         spark.conf.set(_INITIAL_PARTITIONS, n_partitions)
 
 
+def reads_large_files(frame: DataFrame) -> bool:
+    """Whether the files behind a frame add up to more than one task's share."""
+    spark = frame.sparkSession
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
+    return any(total > task_bytes for total in accumulate(files.size(spark, uri) for uri in frame.inputFiles()))
+
+
 def _in_bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit)

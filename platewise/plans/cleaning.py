@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import nan_to_null, nans_to_nulls
 from platewise.functions.pitch import VALID_BOUNDS, Bounds, within_bounds
-from platewise.operators.dedup import keep_first
+from platewise.operators.dedup import drop_rare_copies, keep_first
 from platewise.operators.joins import Lookup
 from platewise.operators.quantiles import exact_medians
 from platewise.schema import MEASUREMENTS, PITCH_KEY
@@ -20,9 +20,13 @@ def filter_bounds(pitches: DataFrame, bounds: Bounds = VALID_BOUNDS) -> DataFram
     return pitches.where(within_bounds(bounds))
 
 
-def first_copies(pitches: DataFrame) -> DataFrame:
-    """The first delivery of each pitch, in file order."""
-    return keep_first(pitches, PITCH_KEY, ["row_id"])
+def first_copies(pitches: DataFrame, for_join: bool = False) -> DataFrame:
+    """The first delivery of each pitch, in file order.
+
+    In a large feed, pitches delivered once stay where they are. ``for_join`` shuffles them all by pitch key instead,
+    which a join on that key would have to do anyway.
+    """
+    return (keep_first if for_join else drop_rare_copies)(pitches, PITCH_KEY, ["row_id"])
 
 
 def typed_only(pitches: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def at_bat_ledger(raw: DataFrame) -> DataFrame:
     action, and ? if the pitch could not be rated. The people and the result are those of the last pitch present.
     """
     rated = rated_pitches(raw, PITCH_KEY).select(*PITCH_KEY, "is_swing", LABEL)
-    pitches = first_copies(raw).join(rated, list(PITCH_KEY), "left")
+    pitches = first_copies(raw, for_join=True).join(rated, list(PITCH_KEY), "left")
     letter = F.when(F.col("is_swing") == 1, "S").when(F.col("is_swing") == 0, "T").otherwise("?")
     choice = F.struct("pitch_number", F.when(is_mistake(), F.lower(letter)).otherwise(letter).alias("letter"))
     last = F.max_by(F.struct("game_date", "batter", "pitcher", "play_result"), "pitch_number")

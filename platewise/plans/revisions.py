@@ -130,7 +130,7 @@ def revision_impact(raw: DataFrame, revisions: DataFrame, names: DataFrame) -> D
     Corrections also move bucket values and the league mean, so a batter can move without a revised pitch.
     """
     readings = F.struct("batter", "pitch_type", *VALID_BOUNDS, *COUNT, "description", "delta_run_exp")
-    delivered = nans_to_nulls(first_copies(raw)).select(*PITCH_KEY, readings.alias("before"))
+    delivered = nans_to_nulls(first_copies(raw, for_join=True)).select(*PITCH_KEY, readings.alias("before"))
     revised = latest_revisions(revisions).select(*PITCH_KEY, "change_kind", readings.alias("revised"))
     is_revised = F.col("change_kind").isNotNull()
     after = F.when(~is_revised, F.col("before")).when(~is_delete(), F.col("revised"))
