@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from platewise.jobs import preparation
 from platewise.operators.dedup import keep_first
 from platewise.plans import cleaning, decisions
 from platewise.schema import PITCH_KEY, PITCHES, RUN_EXPECTANCY
@@ -99,3 +100,7 @@ def test_features_reach_csv_without_a_shuffle_of_the_feed(session, feed, expecta
         return write_table(features, str(tmp_path), "features", "csv").n_rows
 
     assert _shuffled_bytes(session, job) < LITTLE
+
+
+def test_cleaning_shuffles_only_repeated_pitches(session, feed, tmp_path):
+    assert _shuffled_bytes(session, lambda: preparation.clean(session, feed, str(tmp_path)).n_rows) < LITTLE
