@@ -18,7 +18,7 @@ from platewise.functions.pitch import CELL_SIZE, decision_regret, grid_cell, swi
 from platewise.operators.joins import Lookup
 from platewise.plans.cleaning import clean_pitches, filter_bounds, first_copies, typed_only
 from platewise.plans.run_expectancy import expectancy_deltas
-from platewise.schema import BUCKET, FEATURES, LABEL, PITCH_KEY, SITUATION_COLUMNS
+from platewise.schema import BUCKET, COUNT, FEATURES, LABEL, PITCH_KEY, SITUATION_COLUMNS
 from platewise.workspace import materialize
 
 MIN_OBSERVATIONS = 30
@@ -30,6 +30,8 @@ VALUES = ("n_rows", "n_swing", "n_take", "ev_swing", "ev_take")
 
 # The columns of a pitch that ``pitch_regret`` carries along unless told otherwise.
 PITCH_CONTEXT = ("row_id", *PITCH_KEY, "game_date", "batter", "pitcher", "stand", "p_throws", "plate_x", "plate_z")
+# The columns of a pitch that decide its bucket, action and run value.
+_VALUE_SOURCES = (*PITCH_KEY, "plate_x", "plate_z", "pitch_type", *COUNT, "description", "delta_run_exp")
 
 
 def drop_missing_location(pitches: DataFrame) -> DataFrame:
@@ -185,15 +187,21 @@ def decision_features(
 
     ``clean`` is read twice and should be a stored table; see :func:`features_from_raw` otherwise.
     """
-    valued = with_run_value(feature_sources(clean, keep), expectancy, raw)
-    bucketed = into_buckets(drop_missing_location(valued), cell_size)
-    return project_features(ActionValues.estimate(bucketed, "delta_re", min_obs).rate(bucketed), keep)
+    pitches = feature_sources(clean, keep)
+    if "delta_re" in keep:
+        pitches = valued = with_run_value(pitches, expectancy, raw)
+    else:
+        # Run values reach the features only through the buckets, so whole rows need not be joined to them.
+        evidence = pitches.select(*(name for name in pitches.columns if name in _VALUE_SOURCES))
+        valued = with_run_value(evidence, expectancy, raw)
+    valued, pitches = (into_buckets(drop_missing_location(rows), cell_size) for rows in (valued, pitches))
+    return project_features(ActionValues.estimate(valued, "delta_re", min_obs).rate(pitches), keep)
 
 
 def features_from_raw(raw: DataFrame, expectancy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean a raw feed and build its feature table, without storing the full clean table in between."""
     clean = feature_sources(clean_pitches(raw), keep)
-    # Without the feed's run values the rows are checkpointed later, once they have been given theirs.
+    # Without the feed's run values only the columns behind the bucket values are checkpointed, once they have theirs.
     return decision_features(materialize(clean) if "delta_run_exp" in raw.columns else clean, expectancy, raw, keep)
 
 

@@ -104,3 +104,18 @@ def test_features_reach_csv_without_a_shuffle_of_the_feed(session, feed, expecta
 
 def test_cleaning_shuffles_only_repeated_pitches(session, feed, tmp_path):
     assert _shuffled_bytes(session, lambda: preparation.clean(session, feed, str(tmp_path)).n_rows) < LITTLE
+
+
+def test_whole_pitches_are_not_shuffled_to_meet_their_state_values(session, feed, expectancy, tmp_path):
+    def job() -> int:
+        features = decisions.features_from_raw(read_table(session, feed, PITCHES).drop("delta_run_exp"), expectancy)
+        return write_table(features, str(tmp_path), "features").n_rows
+
+    assert _shuffled_bytes(session, job) < LITTLE
+
+
+def test_features_are_the_same_whether_or_not_they_keep_the_state_value(session, feed, expectancy):
+    raw = read_table(session, feed, PITCHES).drop("delta_run_exp")
+    kept = decisions.features_from_raw(raw, expectancy, keep=["delta_re"]).toArrow()
+    assert kept["delta_re"].null_count == 0 and min(kept["decision_delta"].to_pylist()) < 0
+    assert_same_rows(decisions.features_from_raw(raw, expectancy), kept.drop_columns("delta_re"))
