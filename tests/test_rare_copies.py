@@ -119,3 +119,8 @@ def test_features_are_the_same_whether_or_not_they_keep_the_state_value(session,
     kept = decisions.features_from_raw(raw, expectancy, keep=["delta_re"]).toArrow()
     assert kept["delta_re"].null_count == 0 and min(kept["decision_delta"].to_pylist()) < 0
     assert_same_rows(decisions.features_from_raw(raw, expectancy), kept.drop_columns("delta_re"))
+
+
+def test_rating_sorts_only_repeated_pitches(session, feed):
+    raw = read_table(session, feed, PITCHES)
+    assert _shuffled_bytes(session, lambda: decisions.rated_pitches(raw).count()) < LITTLE
