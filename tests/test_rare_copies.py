@@ -124,3 +124,8 @@ def test_features_are_the_same_whether_or_not_they_keep_the_state_value(session,
 def test_rating_sorts_only_repeated_pitches(session, feed):
     raw = read_table(session, feed, PITCHES)
     assert _shuffled_bytes(session, lambda: decisions.rated_pitches(raw).count()) < LITTLE
+
+
+def test_pitches_delivered_once_stay_where_they_are(session, feed):
+    raw = read_table(session, feed, PITCHES)
+    assert _shuffled_bytes(session, lambda: cleaning.first_copies(raw).toArrow().num_rows) < LITTLE
