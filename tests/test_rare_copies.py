@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from platewise.jobs import preparation
+from platewise.jobs import corrections, preparation
 from platewise.operators.dedup import keep_first
 from platewise.plans import cleaning, decisions
 from platewise.schema import PITCH_KEY, PITCHES, RUN_EXPECTANCY
@@ -126,6 +126,14 @@ def test_rating_sorts_only_repeated_pitches(session, feed):
     assert _shuffled_bytes(session, lambda: decisions.rated_pitches(raw).count()) < LITTLE
 
 
+def test_filling_a_store_sorts_only_repeated_pitches(session, feed, tmp_path):
+    def job() -> int:
+        corrections.create_store(session, feed, str(tmp_path))
+        return corrections.pitch_table(session, str(tmp_path)).read().count()
+
+    assert _shuffled_bytes(session, job) < LITTLE
+
+
 def test_pitches_delivered_once_stay_where_they_are(session, feed):
     raw = read_table(session, feed, PITCHES)
     assert _shuffled_bytes(session, lambda: cleaning.first_copies(raw).toArrow().num_rows) < LITTLE
